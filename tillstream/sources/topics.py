@@ -5,10 +5,13 @@ which one it is reading.
 """
 
 import json
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Literal, Protocol
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,8 @@ from tillstream.schema import TOPIC_RECORD
 from tillstream.sources.files import Folder, scratch_space
 from tillstream.sources.tables import stream_parquet
 
+log = logging.getLogger(__name__)
+
 # Given offsets are a frame of partition_id and start_offset.
 StartPosition = Literal["earliest", "latest"] | DataFrame
 
@@ -124,6 +129,7 @@ class FolderTopic:
 
     folder: Folder
     partitions: int = 8
+    retries: int = 3
     max_files_per_batch: int | None = None
 
     def records(self) -> DataFrame:
@@ -150,9 +156,16 @@ class FolderTopic:
     def publish(self, records: DataFrame, delivery: str) -> int:
         """Delivery is exactly once, and readers see all of its records or none."""
         segment = self.folder / delivery
-        if not segment.exists():
-            with scratch_space(self.folder.spark) as scratch:
-                segment.write_once(self._placed(records, scratch))
+        failures = 0
+        while not segment.exists():
+            try:
+                with scratch_space(self.folder.spark) as scratch:
+                    segment.write_once(self._placed(records, scratch))
+            except (OSError, Py4JJavaError, PySparkException) as failure:
+                failures += 1
+                if failures > self.retries:
+                    raise
+                log.warning("Writing %s failed and is tried again: %s", segment.path, failure)
         return self.folder.spark.read.schema(TOPIC_RECORD).parquet(segment.path).count()
 
     def _placed(self, records: DataFrame, scratch: Folder) -> DataFrame:
