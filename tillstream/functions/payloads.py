@@ -30,14 +30,9 @@ def sealed_text(payload: Column) -> Column:
     trimmed = F.when(text.endswith("}"), text).otherwise(F.rtrim(text, F.lit(_WHITE_SPACE)))
     raw = trimmed.cast("binary")
     unclosed = F.substring(raw, 1, F.length(raw) - 1).cast("string")
-    readable = trimmed.endswith("}") & F.is_valid_utf8(text)
-    return F.when(readable, F.concat(unclosed, F.lit(f',"{SEAL}":true}}')))
-
-
-def is_empty_object(payload: Column) -> Column:
-    """True for ``{}``, the one object that is no longer JSON once it is sealed."""
-    gap = f"[{_WHITE_SPACE}]*"
-    return payload.cast("string").rlike(rf"\A{gap}\{{{gap}\}}{gap}\z")
+    # An object without a quote has no field to set the seal apart from.
+    seal = F.when(text.contains('"'), f',"{SEAL}":true}}').otherwise(f'"{SEAL}":true}}')
+    return F.when(trimmed.endswith("}") & F.is_valid_utf8(text), F.concat(unclosed, seal))
 
 
 def mark_strings(json_text: Column) -> Column:

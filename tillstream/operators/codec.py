@@ -90,12 +90,12 @@ def _parse(
 
     # Spark copies a projection into each filter on it, but never a generator. Expanding an array
     # of one therefore keeps the work at one parse per record, whatever the caller does next.
-    first_look = F.from_json(payloads.sealed_text(F.col("value")), by_type, _OPTIONS)
-    parsed = records.select("*", F.inline(F.transform(F.array(first_look), look_again)))
+    first_look = F.from_json("_text", by_type, _OPTIONS)
+    texts = records.withColumn("_text", payloads.sealed_text(F.col("value")))
+    parsed = texts.select("*", F.inline(F.transform(F.array(first_look), look_again))).drop("_text")
 
     # Any value can be read as a token, so only bad syntax is rejected the second time.
-    complete = F.col("_typed")[SEAL] & F.col("_tokens")[_REJECTED].isNull()
-    is_object = F.coalesce(complete | payloads.is_empty_object(F.col("value")), F.lit(False))
+    is_object = F.col("_typed")[SEAL].isNotNull() & F.col("_tokens")[_REJECTED].isNull()
     return parsed.withColumn("_is_object", is_object)
 
 

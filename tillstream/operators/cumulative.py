@@ -86,7 +86,8 @@ def _in_blocks(
     )
     opened = rows.withColumn("_block", block).unionByName(openings)
     worked = _in_window(opened, figures, [*by, "_block"])
-    return worked.where(block == F.col("_block")).drop("_block")
+    # With a plain equality, Spark would add a null check to one branch's input and not the other's.
+    return worked.where(block.eqNullSafe(F.col("_block"))).drop("_block")
 
 
 def _in_window(rows: DataFrame, figures: Mapping[str, Running], by: list[str]) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions import payloads
+from tillstream.functions.evaluation import evaluated_once
 from tillstream.functions.money import sum_or_zero
 from tillstream.functions.payloads import SEAL, STRING_MARK
 from tillstream.schema import EVENT, EVENT_FIELDS
@@ -17,39 +18,48 @@ def schema_drift(records: DataFrame) -> DataFrame:
 
     New, renamed and retyped fields show up here, whereas decoding loses them without a sound.
     """
-    by_type = _fields(records).groupBy("field_path", payloads.json_type(F.col("token")).alias("type"))
-    counted = by_type.agg(
-        F.count("*").alias("records"),
-        F.min("arrived_at").alias("first_seen"),
-        F.max("arrived_at").alias("last_seen"),
-    )
-    return counted.groupBy("field_path").agg(
+    fields = _fields(_shapes(records)).withColumn("type", payloads.json_type(F.col("token")))
+    return fields.groupBy("field_path").agg(
         F.col("field_path").isin(*KNOWN_PATHS).alias("is_known"),
-        F.sum("records").alias("record_count"),
-        sum_or_zero(F.when(F.isnull("type"), F.col("records"))).alias("null_count"),
+        F.sum("seen.records").alias("record_count"),
+        sum_or_zero(F.when(F.isnull("type"), F.col("seen.records"))).alias("null_count"),
         F.array_join(F.array_sort(F.collect_set("type")), ",").alias("value_types"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
+        F.min("seen.first").alias("first_seen"),
+        F.max("seen.last").alias("last_seen"),
+    )
+
+
+def _shapes(records: DataFrame) -> DataFrame:
+    """One ``example`` for all payloads with the same fields and types, and when those were ``seen``.
+
+    There are few shapes, so only few payloads have to be taken apart field by field. A payload whose
+    shape Spark cannot tell, as when it repeats a name, stands for itself.
+    """
+    texts = records.select("arrived_at", payloads.sealed_text(F.col("value")).alias("text"))
+    shape = F.coalesce(F.schema_of_variant(F.try_parse_json("text")), "text")
+    seen = F.struct(
+        F.count("*").alias("records"),
+        F.min("arrived_at").alias("first"),
+        F.max("arrived_at").alias("last"),
     )
+    return texts.groupBy(shape).agg(F.first("text").alias("example"), seen.alias("seen"))
 
 
-def _fields(records: DataFrame) -> DataFrame:
-    """One row per field of every complete payload, and per field inside its location."""
-    marked = payloads.mark_strings(payloads.sealed_text(F.col("value")))
-    parsed = records.select("arrived_at", F.explode(F.array(_tokens(marked))).alias("tokens"))
+def _fields(shapes: DataFrame) -> DataFrame:
+    """One row per field of every complete example, and per field inside its location."""
+    tokens = _tokens(payloads.mark_strings(F.col("example")))
+    parsed = shapes.select("seen", evaluated_once(tokens).alias("tokens"))
     complete = parsed.where(F.map_contains_key("tokens", STRING_MARK + SEAL))
-    outer = complete.select("arrived_at", F.map_entries("tokens").alias("outer"))
+    outer = complete.select("seen", F.map_entries("tokens").alias("outer"))
 
     locations = F.filter("outer", lambda field: field.key == STRING_MARK + _NESTED)
     location = _tokens(F.try_element_at(locations, F.lit(-1))["value"])
     inner = F.transform(F.map_entries(location), _inside_location)
-    both = outer.select("arrived_at", F.concat("outer", F.coalesce(inner, F.array())).alias("all"))
+    both = outer.select("seen", F.concat("outer", F.coalesce(inner, F.array())).alias("all"))
 
-    fields = both.select("arrived_at", F.inline(_last_of_each_name(F.col("all"))))
+    fields = both.select("seen", F.inline(_last_of_each_name(F.col("all"))))
     return fields.where(F.col("key") != STRING_MARK + SEAL).select(
-        "arrived_at",
-        payloads.unmarked(F.col("key")).alias("field_path"),
-        F.col("value").alias("token"),
+        "seen", payloads.unmarked(F.col("key")).alias("field_path"), F.col("value").alias("token")
     )
 
 

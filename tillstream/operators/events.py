@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.evaluation import evaluated_once
 from tillstream.functions.money import base_amount, discounted, to_money
 from tillstream.functions.times import date_of, parse_instant, report_instant
 from tillstream.operators.codec import decode_events
@@ -28,8 +29,7 @@ def as_purchases(events: DataFrame, zone: str = "UTC") -> DataFrame:
 
 def as_dated_purchases(events: DataFrame, zone: str = "UTC") -> DataFrame:
     """Like :func:`as_purchases`, without the events whose time is unknown."""
-    # A generator keeps Spark from copying the parse into the filter, which would double the work.
-    instant = F.explode(F.array(parse_instant(F.col("timestamp"))))
+    instant = evaluated_once(parse_instant(F.col("timestamp")))
     timed = events.withColumn("event_timestamp", instant).where(F.isnotnull("event_timestamp"))
     return with_amount(timed.withColumn("event_date", date_of("event_timestamp", zone)))
 

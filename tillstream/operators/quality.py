@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions import rules
+from tillstream.functions.evaluation import evaluated_once
 from tillstream.functions.money import is_finite, or_zero, ratio, sum_or_zero, to_money
 from tillstream.functions.rules import DEFAULT_LIMITS, Limits, any_broken
 from tillstream.operators.codec import decode_events
@@ -39,9 +40,8 @@ def validate(records: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
             "timestamp": rules.timestamp_problem().isNotNull(),
         }
     )
-    # Callers filter on the outcome. Through a generator, that does not run the rules again.
     events = decode_events(records, with_faults=True)
-    return events.withColumn("violations", F.explode(F.array(violations))).drop("faults")
+    return events.withColumn("violations", evaluated_once(violations)).drop("faults")
 
 
 def required_fields(events: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
