@@ -34,5 +34,8 @@ def cluster_customers(purchases: DataFrame, clusters: int = 3, seed: int = 1) ->
     points = profiles.withColumn("point", array_to_vector(point))
     scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
     scaled = scaler.fit(points).transform(points)
-    k_means = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_id")
+    # The other solver fails where there are fewer distinct points than clusters.
+    k_means = KMeans(
+        k=clusters, seed=seed, maxIter=50, tol=0.01, solver="row", predictionCol="cluster_id"
+    )
     return k_means.fit(scaled).transform(scaled).drop("point", "features")

@@ -27,14 +27,13 @@ def first_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column |
 def exact_quantiles(
     rows: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, float], bucket_width: int
 ) -> DataFrame:
-    """One row per non-null group ``by``, with a column for each of the named ``quantiles``.
+    """One row per group ``by`` that has values, with a column for each of the named ``quantiles``.
 
     Of a group's n non-null values in ascending order, quantile q is the one at position q * n,
     rounded up. A histogram tells which bucket holds that position, and only the distinct values of
     that bucket are sorted. ``bucket_width`` affects the speed, not the result.
     """
-    tally = rows.groupBy(*by, value).agg(F.count("*").alias("_count"))
-    tally = tally.where(F.isnotnull(value))
+    tally = rows.groupBy(*by, value).agg(F.count(value).alias("_count"))
     tally = tally.withColumn("_bucket", F.floor(F.col(value).cast("double") / bucket_width))
 
     group = Window.partitionBy(*by)
@@ -52,7 +51,10 @@ def exact_quantiles(
     targets = histogram.select("*", F.inline(F.array(*places)))
     targets = targets.where(F.col("_place").between(1, F.col("_count")))
 
-    candidates = tally.join(targets.select(*by, "_bucket", "_name", "_place"), [*by, "_bucket"])
+    # A struct is never null: null groups match, and no null check sets the two uses of the tally
+    # apart, so Spark computes it once.
+    cell = F.struct(*by, "_bucket").alias("_cell")
+    candidates = tally.select("*", cell).join(targets.select(cell, "_name", "_place"), "_cell")
     reached = F.sum("_count").over(Window.partitionBy(*by, "_bucket", "_name").orderBy(value))
     far_enough = candidates.withColumn("_reached", reached).where("_reached >= _place")
     return far_enough.groupBy(*by).agg(

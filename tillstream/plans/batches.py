@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.functions.money import as_doubles
 from tillstream.operators import batches, report
 from tillstream.operators.events import decode_purchases, stamp
-from tillstream.plans.inputs import DECODED, REPORT_TIME, STORED, purchases
-from tillstream.sources.files import materialize
+from tillstream.plans.inputs import DECODED, REPORT_TIME, STORED, footer_sql, purchases
+from tillstream.sources.files import write_table
 from tillstream.sources.tables import read_table
 
 _TOTALS = f"""{STORED},
@@ -234,11 +234,11 @@ FROM stored QUALIFY line_no <= 10
 """
 
 
-def batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the full report of every stored batch, and return its lines as read back."""
+def batch_report(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Write the full report of every stored batch to a table, and list its lines."""
     stored = purchases(spark, data_dir)
     lines = report.report_lines(stored, batches.running_total(stored))
-    written = materialize(report.in_reading_order(lines))
+    written = write_table(report.in_reading_order(lines), table)
     return as_doubles(
         written.select("batch_id", "section", "line_no", "label", "amount", "transaction_count")
     )
@@ -261,6 +261,6 @@ UNION ALL
 SELECT batch_id, 'categories', category_rank, product_category, category_total, transaction_count
 FROM categories WHERE category_rank <= 20
 UNION ALL
-SELECT batch_id, 'footer', 1, format('RUNNING TOTAL: ${{:,.2f}}', running), running::DOUBLE, NULL
+SELECT batch_id, 'footer', 1, {footer_sql("running")}, running::DOUBLE, NULL
 FROM totals
 """

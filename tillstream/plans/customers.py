@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.functions.money import as_doubles
 from tillstream.operators import customers, sketches
 from tillstream.plans.inputs import STORED, dated_purchases
-from tillstream.sources.files import materialize
+from tillstream.sources.files import write_table
 from tillstream.sources.tables import read_table
 
 _HISTORY = f"""{STORED},
@@ -68,7 +68,9 @@ FROM members JOIN sizes USING (cohort_week) GROUP BY cohort_week, week_number, c
 """
 
 
-def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_customers(
+    spark: SparkSession, data_dir: str, table: str | None = None
+) -> DataFrame:
     """Store a small sketch per day, and estimate daily and seven-day buyers from those alone."""
-    stored = materialize(sketches.customer_sketches(dated_purchases(spark, data_dir)))
+    stored = write_table(sketches.customer_sketches(dated_purchases(spark, data_dir)), table)
     return sketches.distinct_customers(stored)

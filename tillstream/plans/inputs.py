@@ -23,6 +23,11 @@ def money_sql(number: str) -> str:
     return f"TRY_CAST(CAST({number} AS VARCHAR) AS DECIMAL(28, 2))"
 
 
+def footer_sql(total: str) -> str:
+    return f"""format('RUNNING TOTAL: ${{}}{{:,}}{{}}', if({total} < 0, '-', ''),
+                      trunc(abs({total}))::HUGEINT, right(({total})::VARCHAR, 3))"""
+
+
 def _number_sql(field: str) -> str:
     return f"""CASE WHEN json_type(doc, '$.{field}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
                       OR (doc ->> '{field}') IN ('NaN', 'Infinity', '-Infinity')

@@ -13,7 +13,7 @@ from tillstream.operators.delivery import partition_balance
 from tillstream.operators.events import decode_purchases, with_amount
 from tillstream.operators.merges import DailyStatsTable, backfill
 from tillstream.operators.report import combine_summaries
-from tillstream.plans.inputs import DAILY_FIGURES, DECODED, PENDING, STORED, purchases
+from tillstream.plans.inputs import DAILY_FIGURES, DECODED, PENDING, STORED, footer_sql, purchases
 from tillstream.sources.files import work_folder
 from tillstream.sources.tables import read_table, stream_table
 from tillstream.sources.topics import FolderTopic
@@ -64,7 +64,7 @@ CONSUME_AND_REPORT_SQL = f"""
 WITH {DECODED}
 SELECT event_date, sum(amount)::DOUBLE AS daily_total, count(event_id) AS transaction_count,
        coalesce(sum(sum(amount)) OVER (), 0)::DOUBLE AS running_total,
-       format('RUNNING TOTAL: ${{:,.2f}}', running_total) AS footer
+       {footer_sql("coalesce(sum(sum(amount)) OVER (), 0)")} AS footer
 FROM decoded GROUP BY event_date
 """
 

@@ -6,7 +6,7 @@ from tillstream.functions.money import as_doubles
 from tillstream.operators import drift, duplicates, quality
 from tillstream.plans import inputs
 from tillstream.plans.inputs import DECODED, STORED
-from tillstream.sources.files import materialize
+from tillstream.sources.files import write_table
 from tillstream.sources.tables import read_table
 
 
@@ -177,10 +177,10 @@ FROM variants GROUP BY event_id HAVING row_count > 1
 """
 
 
-def deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def deduplicate_events(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Write a copy of the stored events with only the first delivery of each id, and list it."""
-    kept = materialize(duplicates.first_deliveries(read_table(spark, data_dir, "purchase_events")))
-    return kept.select(
+    kept = duplicates.first_deliveries(read_table(spark, data_dir, "purchase_events"))
+    return write_table(kept, table).select(
         "batch_id", "event_id", "timestamp", "customer_id", "product_id", "total_amount"
     )
 

@@ -2,9 +2,12 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
+_CHANGING_OPTIONS = RLock()
+
 
 def open_session(app_name: str, options: Mapping[str, object] | None = None) -> SparkSession:
     """A session that takes what ``options`` leave open, such as its master, from spark-submit."""
@@ -19,13 +22,23 @@ def open_session(app_name: str, options: Mapping[str, object] | None = None) ->
 
 
 @contextmanager
-def default_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of the ``options`` that the user has not set themselves."""
-    applied = [name for name in options if spark.conf.get(name, None) is None]
-    for name in applied:
-        spark.conf.set(name, options[name])
-    try:
-        yield
-    finally:
-        for name in applied:
-            spark.conf.unset(name)
+def session_options(
+    spark: SparkSession, options: Mapping[str, str], override: bool = False
+) -> Iterator[None]:
+    """Apply ``options`` within the block. Those that the user has set stay, unless ``override``.
+
+    A stream copies the session's options as it starts, so this is how one job gets its own.
+    """
+    with _CHANGING_OPTIONS:
+        before = {name: spark.conf.get(name, None) for name in options}
+        for name, value in options.items():
+            if override or before[name] is None:
+                spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -125,13 +125,17 @@ def scratch_space(spark: SparkSession) -> Iterator[Folder]:
         scratch.remove()
 
 
+def write_table(frame: DataFrame, path: str | None = None) -> DataFrame:
+    """Write a new Parquet table and read it back. Without a path it goes to working space."""
+    path = path or (work_folder(frame.sparkSession, "table") / "rows").path
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def materialize(frame: DataFrame, within: Folder | None = None) -> DataFrame:
-    """Compute a frame once, into a table in working space, and read that instead.
+    """Compute an intermediate result once, into working space or the scratch space ``within``.
 
     The table outlives lost executors and ends the lineage. Spark also learns its true size, so a
     join broadcasts it only while it is under the broadcast threshold and shuffles it beyond that.
     """
-    spark = frame.sparkSession
-    table = (within or work_folder(spark, "table")) / f"rows-{uuid4().hex}"
-    frame.write.parquet(table.path)
-    return spark.read.schema(frame.schema).parquet(table.path)
+    return write_table(frame, (within / uuid4().hex).path if within else None)

@@ -4,7 +4,6 @@ After a failure Spark hands the last micro-batch to its sink again. Every batch
 a folder of its own, exactly once: a repeat finds the folder and changes nothing.
 """
 
-from collections import deque
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -20,10 +19,19 @@ class BatchTable:
     def __init__(self, folder: Folder, columns: str):
         self.folder = folder
         self.columns = columns
+        self._written: list[int] = []
 
     def write(self, batch_id: int, rows: DataFrame) -> bool:
         """Store a batch unless it is stored already, and say whether it was new."""
-        return self.partition(batch_id).write_once(rows.drop("batch_id"))
+        is_new = self.partition(batch_id).write_once(rows.drop("batch_id"))
+        if is_new:
+            self._written.append(batch_id)
+        return is_new
+
+    def expire(self, keep: int) -> None:
+        """Remove all but the last batches that this object wrote. Those of other runs stay."""
+        while len(self._written) > keep:
+            self.partition(self._written.pop(0)).remove()
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of all batches, or of the given ones, with their ``batch_id``."""
@@ -57,22 +65,17 @@ class BatchTable:
 class SnapshotTable(BatchTable):
     """A table that each batch writes in full. Its current content is :meth:`latest`.
 
-    The last few versions are kept for readers that are still at work. Older ones are removed if
-    this object wrote them; those of earlier runs are left alone.
+    The last few versions are kept for readers that are still at work.
     """
 
     def __init__(self, folder: Folder, columns: str, kept_versions: int = 10):
         super().__init__(folder, columns)
         self._kept_versions = kept_versions
-        self._written: deque[Folder] = deque()
 
     def write(self, batch_id: int, rows: DataFrame) -> bool:
-        if not super().write(batch_id, rows):
-            return False
-        self._written.append(self.partition(batch_id))
-        if len(self._written) > self._kept_versions:
-            self._written.popleft().remove()
-        return True
+        is_new = super().write(batch_id, rows)
+        self.expire(self._kept_versions)
+        return is_new
 
 
 class KeyedTable:
@@ -94,6 +97,7 @@ class KeyedTable:
         is_new = self._changes.write(batch_id, rows)
         if (batch_id + 1) % self._compact_every == 0:
             self._snapshots.write(batch_id, self.latest())
+            self._changes.expire(keep=self._compact_every)
         return is_new
 
     def latest(self) -> DataFrame:

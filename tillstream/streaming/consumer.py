@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillstream.operators.events import decode_purchases
 from tillstream.operators.report import LINE_COLUMNS, render_report, report_lines
 from tillstream.sources.outputs import BatchTable
-from tillstream.streaming.job import PerBatchJob
+from tillstream.streaming.job import PerBatchJob, cached
 from tillstream.streaming.ledger import Ledger
 
 
@@ -37,15 +37,11 @@ class ReportJob(PerBatchJob):
         return purchases.drop("key", "value", "timestamp", "total_amount")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        # Without the cache, every section would fetch and decode the batch anew.
-        purchases = rows.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
-        try:
+        with cached(rows.withColumn("batch_id", F.lit(batch_id).cast("long"))) as purchases:
             entry = self.ledger.enter(batch_id, purchases)
             if entry is None:
                 return
             self.reports.write(batch_id, report_lines(purchases, entry, zone=self.zone))
-        finally:
-            purchases.unpersist()
         if self.console:
             self.console(render_report(self.reports.read([batch_id]), batch_id))
 

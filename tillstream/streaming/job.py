@@ -7,7 +7,8 @@ whole, and :class:`UpsertJob` for a large one of which each batch changes a few
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from threading import Event
@@ -17,7 +18,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillstream.session import default_options
+from tillstream.session import session_options
 from tillstream.sources.files import Folder, work_folder
 from tillstream.sources.outputs import KeyedTable, SnapshotTable
 
@@ -31,6 +32,9 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Otherwise Spark runs an extra, empty micro-batch whenever the watermark has moved.
+ONLY_BATCHES_WITH_DATA = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 # On a local disk, the default way of writing checkpoints starts several processes for each file.
 _LOCAL_CHECKPOINTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -81,7 +85,7 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame) -> StreamingQuery:
         # A new checkpoint counts batches from 0 again, and they would pass for repeats.
-        if self.output.names() and not (self.checkpoint / "metadata").exists():
+        if not (self.checkpoint / "metadata").exists() and self.output.names():
             raise FileExistsError(
                 f"{self.output.path} holds the output of another checkpoint than "
                 f"{self.checkpoint.path}; use that checkpoint or an empty output folder"
@@ -90,7 +94,7 @@ class StreamJob(ABC):
         writer = self.attach_sink(writer.option("checkpointLocation", self.checkpoint.path))
         timing = {"processingTime": self.trigger} if self.trigger else {"availableNow": True}
         options = {**(_LOCAL_CHECKPOINTS if self.checkpoint.is_local else {}), **self.spark_options}
-        with default_options(self.spark, options):
+        with session_options(self.spark, options):
             return writer.trigger(**timing).start()
 
     def run(self, *streams: DataFrame, stop: Event | None = None) -> DataFrame:
@@ -192,6 +196,16 @@ class UpsertJob(_TableJob):
         return KeyedTable(self.output, self.columns, self.key)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch, or something made of it, so that using it twice fetches it only once."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def consume(rows: DataFrame) -> None:
     """Run a repeated micro-batch without storing it: Spark saves state only as its rows are read."""
     rows.write.format("noop").mode("append").save()

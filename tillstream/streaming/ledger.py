@@ -9,7 +9,7 @@ from tillstream.operators.events import with_amount
 from tillstream.schema import ARRIVAL_ORDER
 from tillstream.sources.files import Folder
 from tillstream.sources.outputs import BatchTable
-from tillstream.streaming.job import PerBatchJob
+from tillstream.streaming.job import PerBatchJob, cached
 
 _ENTRY = (
     "first_arrival timestamp, last_arrival timestamp, record_count bigint, "
@@ -31,29 +31,12 @@ class Ledger:
 
     def enter(self, batch_id: int, purchases: DataFrame) -> DataFrame | None:
         """Enter a batch of decoded records and return its entry, or None if the batch is empty."""
-        if purchases.isEmpty():
-            return None
-        partitions = purchases.groupBy("partition_id").agg(
-            F.min("arrived_at").alias("first_arrival"),
-            F.max("arrived_at").alias("last_arrival"),
-            F.struct(
-                "partition_id",
-                F.count("*").alias("record_count"),
-                F.min("record_offset").alias("first_offset"),
-                F.max("record_offset").alias("last_offset"),
-                sum_or_zero("amount").alias("partition_total"),
-            ).alias("read"),
-        )
         carried = self._entries.latest(before=batch_id).select("running_total").scalar()
-        entry = partitions.agg(
-            F.min("first_arrival").alias("first_arrival"),
-            F.max("last_arrival").alias("last_arrival"),
-            F.sum("read.record_count").alias("record_count"),
-            F.sum("read.partition_total").alias("batch_total"),
-            F.array_sort(F.collect_list("read")).alias("partitions"),
-        )
-        entry = entry.withColumn("running_total", or_zero(carried) + F.col("batch_total"))
-        self._entries.write(batch_id, entry)
+        running_total = or_zero(carried) + F.col("batch_total")
+        with cached(_summarise(purchases).withColumn("running_total", running_total)) as entry:
+            if entry.isEmpty():
+                return None
+            self._entries.write(batch_id, entry)
         return self._entries.read([batch_id])
 
     def entries(self) -> DataFrame:
@@ -74,6 +57,29 @@ class Ledger:
         )
 
 
+def _summarise(purchases: DataFrame) -> DataFrame:
+    """One row for the whole batch, or none if it is empty."""
+    partitions = purchases.groupBy("partition_id").agg(
+        F.min("arrived_at").alias("first_arrival"),
+        F.max("arrived_at").alias("last_arrival"),
+        F.struct(
+            "partition_id",
+            F.count("*").alias("record_count"),
+            F.min("record_offset").alias("first_offset"),
+            F.max("record_offset").alias("last_offset"),
+            sum_or_zero("amount").alias("partition_total"),
+        ).alias("read"),
+    )
+    batch = partitions.agg(
+        F.min("first_arrival").alias("first_arrival"),
+        F.max("last_arrival").alias("last_arrival"),
+        F.sum("read.record_count").alias("record_count"),
+        F.sum("read.partition_total").alias("batch_total"),
+        F.array_sort(F.collect_list("read")).alias("partitions"),
+    )
+    return batch.where(F.col("record_count") > 0)
+
+
 class RunningTotalJob(PerBatchJob):
     """Keep a ledger of the running total, one entry per non-empty micro-batch."""
 

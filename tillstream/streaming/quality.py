@@ -9,7 +9,7 @@ from tillstream.functions.rules import DEFAULT_LIMITS, Limits
 from tillstream.operators.codec import decode_events
 from tillstream.operators.quality import price_alerts, validate
 from tillstream.schema import ARRIVAL_ORDER, DELIVERED_EVENT, EVENT_FIELDS, POSITION
-from tillstream.streaming.job import STATE_ON_DISK, AppendJob
+from tillstream.streaming.job import ONLY_BATCHES_WITH_DATA, STATE_ON_DISK, AppendJob
 
 
 @dataclass
@@ -79,7 +79,7 @@ class DeduplicationJob(AppendJob):
     lanes: int = 1024
 
     # No row waits for the watermark here, so old ids can be cleared out with the next records.
-    spark_options = {**STATE_ON_DISK, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    spark_options = {**STATE_ON_DISK, **ONLY_BATCHES_WITH_DATA}
     columns = DELIVERED_EVENT
 
     def transform(self, records: DataFrame) -> DataFrame:

@@ -5,18 +5,17 @@ the job one delivery after another instead, so that watermarks and running total
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.times import DAY, period_number
-from tillstream.session import default_options
+from tillstream.session import session_options
 from tillstream.sources.files import work_folder
 from tillstream.sources.topics import FolderTopic, StartPosition
-from tillstream.streaming.job import StreamJob
-
-AS_FAST_AS_POSSIBLE = "0 seconds"
+from tillstream.streaming.job import ONLY_BATCHES_WITH_DATA, StreamJob
 
 
 class Replay:
@@ -44,9 +43,9 @@ class Replay:
 
     def start(self, job: StreamJob, start: StartPosition = "earliest") -> StreamingQuery:
         """Start a job on this topic, such that only deliveries lead to micro-batches."""
-        job.trigger = job.trigger or AS_FAST_AS_POSSIBLE
-        with default_options(job.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-            return job.start(self.topic.subscribe(start, job.checkpoint))
+        records = self.topic.subscribe(start, job.checkpoint)
+        with session_options(job.spark, ONLY_BATCHES_WITH_DATA, override=True):
+            return replace(job, trigger=job.trigger or "0 seconds").start(records)
 
     def feed(self, query: StreamingQuery, numbers: Sequence[int]) -> None:
         """Make deliveries to a running query, each as soon as it is done with the one before."""

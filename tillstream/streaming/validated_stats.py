@@ -13,7 +13,7 @@ from tillstream.operators.quality import validate
 from tillstream.operators.ranking import first_per_group
 from tillstream.schema import ARRIVAL_ORDER
 from tillstream.sources.outputs import BatchTable, SnapshotTable
-from tillstream.streaming.job import STATE_ON_DISK, PerBatchJob, consume
+from tillstream.streaming.job import STATE_ON_DISK, PerBatchJob, cached, consume
 
 
 @dataclass
@@ -69,16 +69,13 @@ class ValidatedStatsJob(PerBatchJob):
         if self.daily.partition(batch_id).exists():
             consume(rows)
             return
-        changes = rows.persist()
-        try:
+        with cached(rows) as changes:
             newly_counted = changes.where(F.isnotnull("event_id") & F.col("counts_now")).select(
                 "event_id", "first.event_date", "first.amount", "replaces"
             )
             self.counted.write(batch_id, newly_counted)
             valid_counts = changes.where(F.isnull("event_id")).select("event_date", "valid_count")
             self.daily.write(batch_id, self._totals_after(batch_id, valid_counts))
-        finally:
-            changes.unpersist()
 
     def result(self) -> DataFrame:
         return self.daily.latest()
