@@ -66,5 +66,6 @@ def _sort_key(value: object) -> str:
 
 def _same_value(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, rel_tol=1e-12) or math.isnan(found) and math.isnan(wanted)
+        both_nan = math.isnan(found) and math.isnan(wanted)
+        return both_nan or math.isclose(found, wanted, rel_tol=1e-12)
     return found == wanted

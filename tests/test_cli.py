@@ -58,7 +58,7 @@ def test_an_interrupt_ends_the_consumer_after_its_batch(run, feed, tmp_path, mon
 
 
 def test_a_job_takes_parameters_and_offsets(spark, run, feed, tmp_path):
-    feed.add(sale(1.0, "10:00:00"), sale(2.0, "10:20:00"), sale(4.0, "10:40:00"), sale(8.0, "11:10:00"))
+    feed.add(sale(1.0), sale(2.0, "10:20:00"), sale(4.0, "10:40:00"), sale(8.0, "11:10:00"))
     command = "stream window-totals --topic-folder ~/topic --output ~/o --checkpoint ~/c --once"
     run(command, "--start", '{"0": 1}', "--with", "length=1 hour")
     assert values(spark.read.parquet(str(tmp_path / "o")), "window_total") == [(6.0,)]

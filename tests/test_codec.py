@@ -80,7 +80,8 @@ def test_fields_are_read_as_a_json_parser_reads_them(spark, payloads):
     decoded = values(decode_events(records(spark, *payloads), FIELDS), "record_offset", *FIELDS)
     for payload, (_, *found) in zip(payloads, decoded, strict=True):
         document = parse(payload) or {}
-        assert repr(found) == repr([read_field(name, document.get(name)) for name in FIELDS]), payload
+        expected = [read_field(name, document.get(name)) for name in FIELDS]
+        assert repr(found) == repr(expected), payload
 
 
 def test_faults_are_those_that_a_json_parser_sees(spark, payloads):
@@ -124,8 +125,8 @@ def test_anything_but_one_object_is_an_event_of_nulls(spark):
 
 
 def test_a_number_too_large_for_a_double_is_not_finite(spark):
-    faults = type_faults(records(spark, '{"unit_price":1e999}', '{"unit_price":-1e999,"location":1}'))
-    assert values(faults, "record_offset", "field_name", "problem") == [
+    topic = records(spark, '{"unit_price":1e999}', '{"unit_price":-1e999,"location":1}')
+    assert values(type_faults(topic), "record_offset", "field_name", "problem") == [
         (0, "unit_price", "not_finite"),
         (1, "location", "wrong_type"),
         (1, "unit_price", "not_finite"),

@@ -19,10 +19,8 @@ from tillstream.schema import STORED_EVENT
 @pytest.mark.parametrize("block_bits", [(), (0,), (3,), (2, 2)])
 def test_running_figures_do_not_depend_on_the_blocks(spark, block_bits):
     dice = random.Random(2)
-    rows = [
-        (number, dice.choice([None, "a", "b"]), dice.randrange(-60, 60), dice.choice([None, -3, 5, 8]))
-        for number in range(200)
-    ]
+    choices = [None, "a", "b"], range(-60, 60), [None, -3, 5, 8]
+    rows = [(number, *map(dice.choice, choices)) for number in range(200)]
     figures = {
         "total": Running.total("value"),
         "total_before": Running.total("value", before=True),

@@ -44,8 +44,8 @@ def test_what_is_no_amount_becomes_null(spark):
 
 
 def test_a_ratio_is_rounded_only_once(spark):
-    pairs = [("1", "4"), ("-1", "4"), ("1", "-4"), ("2499999.99", "10000000"), ("0", "-3"), ("2", "3")]
-    rows = [(Decimal(a), Decimal(b)) for a, b in [*pairs, ("1", "0")]]
+    pairs = [(1, 4), (-1, 4), (1, -4), ("2499999.99", 10_000_000), (0, -3), (2, 3)]
+    rows = [(Decimal(a), Decimal(b)) for a, b in [*pairs, (1, 0)]]
     ratio = rounded_ratio(F.col("a"), F.col("b"), 1)
     *found, by_zero = column_of(spark, rows, "a decimal(38,2), b decimal(38,2)", ratio)
     for (a, b), result in zip(pairs, found):
@@ -76,8 +76,8 @@ def test_dollars(spark):
     ],
 )
 def test_pricing(spark, quantity, price, discount, expected):
-    pending = stored(spark, event(quantity=quantity, unit_price=price, discount_percentage=discount))
-    priced = price_events(pending.drop("total_amount"))
+    pending = event(quantity=quantity, unit_price=price, discount_percentage=discount)
+    priced = price_events(stored(spark, pending).drop("total_amount"))
     assert values(priced, "base_amount", "discount_amount", "total_amount") == [expected]
 
 
@@ -125,7 +125,8 @@ def test_dates_and_clock_text_follow_the_report_zone(spark):
         ("Asia/Jakarta", date(2024, 3, 10), "2024-03-10 02:30:00"),
     ]:
         timed = with_event_time(late_evening, zone)
-        assert values(timed.select("event_date", clock_text("event_timestamp", zone))) == [(day, text)]
+        shown = timed.select("event_date", clock_text("event_timestamp", zone))
+        assert values(shown) == [(day, text)]
 
 
 def test_the_last_instant_before_1970_belongs_to_1969(spark):

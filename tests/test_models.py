@@ -21,7 +21,7 @@ from tillstream.models.price_bands import fit_price_bands
 from tillstream.models.recommendations import recommend
 from tillstream.models.segments import SEGMENTS, classify_segments, held_out_accuracy
 from tillstream.operators.sketches import customer_sketches, customers_between
-from tillstream.plans.inputs import STORED
+from tillstream.plans.sql import STORED
 from tillstream.schema import STORED_EVENT
 
 
@@ -76,9 +76,10 @@ def test_price_bands_match_clipping_one_category_at_a_time(spark):
 def test_clusters_are_tight_and_customers_lie_nearest_to_their_own(spark, any_data):
     clustered = QUERIES["customer_clusters"](spark, any_data)
     profiles = f"""WITH {STORED}
-        SELECT customer_id, count(*) AS purchase_count, sum(amount)::DOUBLE / count(*) AS avg_amount,
-               count(*) FILTER (isfinite(discount_percentage) AND discount_percentage > 0) / count(*)
-                   AS discounted_share
+        SELECT customer_id, count(*) AS purchase_count,
+               sum(amount)::DOUBLE / count(*) AS avg_amount,
+               count(*) FILTER (isfinite(discount_percentage) AND discount_percentage > 0)
+                   / count(*) AS discounted_share
         FROM stored WHERE customer_id IS NOT NULL AND amount > 0 GROUP BY customer_id"""
     assert_matches_sql(clustered.drop("cluster_id"), profiles, any_data)
 
@@ -176,7 +177,7 @@ def test_offers_are_new_and_bought_more_often_than_best_sellers(spark, sample_da
     )
 
     offers = values(QUERIES["product_recommendations"](spark, sample_data))
-    assert [row[:2] for row in offers] == [(c, rank) for c in sorted(owned) for rank in range(1, 11)]
+    assert [row[:2] for row in offers] == [(c, n) for c in sorted(owned) for n in range(1, 11)]
     assert len({(customer, product) for customer, _, product, _, _ in offers}) == len(offers)
     for customer, _, product, _, bought_later in offers:
         assert product in buyers and product not in owned[customer]
@@ -232,5 +233,6 @@ def test_percentiles_are_estimated_closely(spark, any_data):
         amounts = ordered[day, category]
         assert count == len(amounts)
         for share, estimate in zip((0.5, 0.9, 0.99), found):
-            near = [a for at, a in enumerate(amounts, 1) if abs(at - share * count) <= count / 1000 + 1]
+            slack = count / 1000 + 1
+            near = [a for place, a in enumerate(amounts, 1) if abs(place - share * count) <= slack]
             assert near[0] <= estimate <= near[-1]

@@ -1,11 +1,13 @@
 """The validation rules on single events. The faulty events are made up for these tests."""
 
+import json
 from decimal import Decimal
 
 from tests.builders import NAN, event, records, stored, values
 from tillstream.functions.rules import Limits
 from tillstream.operators.duplicates import duplicate_ids, first_deliveries
 from tillstream.operators.quality import quality_scorecard, validate
+from tillstream.operators.repair import repair
 
 VERDICTS = [
     (event(), ""),
@@ -38,6 +40,11 @@ VERDICTS = [
 ]
 
 
+def quarantined(spark, *payloads):
+    topic = records(spark, *payloads)
+    return validate(topic).where("violations <> ''").select(*topic.columns, "violations")
+
+
 def test_each_fault_breaks_its_own_rule(spark):
     validated = validate(records(spark, *(payload for payload, _ in VERDICTS)))
     found = values(validated, "record_offset", "violations")
@@ -72,3 +79,31 @@ def test_deduplicating_twice_removes_nothing_more(spark):
     once = first_deliveries(stored(spark, *events))
     assert values(once, "event_id", "quantity") == [(None, 2), (None, 2), ("purchase_1", 3)]
     assert values(first_deliveries(once)) == values(once)
+
+
+def test_repair_restores_the_event_that_was_meant(spark):
+    renamed = {**event(total_amount=None, currency=None), "totalAmount": 36.0, "Currency": "USD"}
+    garbled = [
+        renamed,
+        event(quantity="2", unit_price="20.0", total_amount="36", discount_percentage="10"),
+        event(quantity=2.0, is_new_customer="yes"),
+        event(timestamp="2024-01-01 10:00:00"),
+    ]
+    repaired = repair(quarantined(spark, *garbled))
+    assert values(repaired, "violations") == [("",)] * len(garbled)
+    assert all(json.loads(value) == event() for (value,) in values(repaired, "value"))
+
+
+def test_repair_does_not_guess(spark):
+    doubtful = [
+        (event(quantity=2.5), "required"),
+        (event(unit_price="$20"), "required"),
+        (event(total_amount=None), "required"),
+        (event(total_amount=40.0), "amount"),
+        (event(discount_percentage="ten"), "amount"),
+        (event(timestamp="2024-01-01"), "timestamp"),
+        (json.dumps(event())[:-1], "required"),
+    ]
+    repaired = repair(quarantined(spark, *(payload for payload, _ in doubtful)))
+    found = values(repaired, "record_offset", "violations")
+    assert found == list(enumerate(verdict for _, verdict in doubtful))

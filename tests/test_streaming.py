@@ -60,7 +60,9 @@ def state_rows(folder) -> list[int]:
         (PriceAlertJob, "streaming_price_alerts"),
     ],
 )
-def test_splits_restarts_and_a_repeated_batch_change_nothing(spark, feed, folder, tmp_path, kind, query):
+def test_splits_restarts_and_a_repeated_batch_change_nothing(
+    spark, feed, folder, tmp_path, kind, query
+):
     rows = odd_rows(seed=1)
     topic = rows["topic_records"]
     bands = frame(spark, rows["price_bands"], PRICE_BAND)
@@ -76,8 +78,8 @@ def test_splits_restarts_and_a_repeated_batch_change_nothing(spark, feed, folder
 
 
 def test_an_earlier_record_of_an_id_takes_the_place_of_the_counted_one(feed, folder):
-    for day, amount, arrival in [(3, 30.0, "12:00:00"), (2, 20.0, "11:00:00"), (1, 10.0, "10:00:00")]:
-        resent = record(sale(amount, day=f"2024-01-0{day}"), arrived_at=at(arrival))
+    for day in (3, 2, 1):
+        resent = record(sale(10.0 * day, day=f"2024-01-0{day}"), arrived_at=at(f"1{day}:00:00"))
         daily = feed.run(make(ValidatedStatsJob, folder), resent)
     assert values(daily) == [
         (date(2024, 1, 1), 10.0, 1, 0),
@@ -126,7 +128,8 @@ def test_open_windows_survive_a_restart(feed, folder):
 def test_sliding_windows_are_updated_and_then_forgotten(feed, folder):
     with record_progress(folder / "progress"):
         feed.run(make(SlidingTotalsJob, folder), sale(1.0, "10:05:00"))
-        totals = feed.run(make(SlidingTotalsJob, folder), sale(2.0, "10:15:00"), sale(4.0, "20:00:00"))
+        later = [sale(2.0, "10:15:00"), sale(4.0, "20:00:00")]
+        totals = feed.run(make(SlidingTotalsJob, folder), *later)
     in_order = [total for _, total in values(totals, "window_start", "window_total")]
     assert in_order == [1.0, *[3.0] * 5, 2.0, *[4.0] * 6]
     assert state_rows(folder)[-1] == 6
@@ -227,8 +230,8 @@ def test_the_consumer_reads_each_record_once_and_prints_each_batch(spark, tmp_pa
     ]
     data_dir = write_tables(tmp_path, {"topic_records": topic})
 
-    progress = jobs.stream_progress_metrics(spark, data_dir)
-    assert values(progress.where("rows_per_second > 0"), "batch_id", "input_rows") == [(0, 1), (1, 2)]
+    progress = jobs.stream_progress_metrics(spark, data_dir).where("rows_per_second > 0")
+    assert values(progress, "batch_id", "input_rows") == [(0, 1), (1, 2)]
 
     footers = jobs.live_console_report(spark, data_dir).where("section = 'footer'")
     assert values(footers, "batch_id", "amount") == [(0, 1.0), (1, 7.0)]

@@ -12,7 +12,7 @@ from tests.builders import arrow_table, at, event, forget_last_commit, frame, va
 from tests.comparison import assert_matches_sql
 from tests.odd_tables import odd_rows, write_tables
 from tillstream.operators.delivery import offset_gaps
-from tillstream.plans.inputs import PENDING
+from tillstream.plans.sql import PENDING
 from tillstream.plans.jobs import keyed_publish, publish_purchases
 from tillstream.schema import PENDING_PURCHASE, TOPIC_RECORD
 from tillstream.sources.files import Folder
@@ -42,7 +42,8 @@ def test_republished_events_are_neither_split_nor_miskeyed(spark, tmp_path):
 
 def test_offsets_go_on_without_gaps_and_a_delivery_is_taken_once(spark, folder):
     topic = FolderTopic(folder, partitions=3)
-    sent = spark.range(50).selectExpr("binary(string(id % 9)) AS key", "binary(string(id)) AS value")
+    numbers = spark.range(50)
+    sent = numbers.selectExpr("binary(string(id % 9)) AS key", "binary(string(id)) AS value")
     assert [topic.publish(sent, name) for name in ("first", "second", "first")] == [50, 50, 50]
     held = topic.records()
     assert held.count() == held.select("partition_id", "record_offset").distinct().count() == 100

@@ -29,7 +29,8 @@ def forecast_revenue(
     days = _calendar(daily, categories, max(history_weeks * _WEEK, _BASELINE_DAYS))
 
     in_baseline = F.col("day").between(1 - _WEEK - _BASELINE_DAYS, -_WEEK)
-    baseline_sum = F.sum(F.when(in_baseline, F.col("total"))).over(Window.partitionBy("product_category"))
+    category = Window.partitionBy("product_category")
+    baseline_sum = F.sum(F.when(in_baseline, F.col("total"))).over(category)
     days = days.withColumn("baseline_total", ratio(baseline_sum, F.lit(_BASELINE_DAYS)))
 
     cutoff = F.when(F.col("day") > 0, 0).otherwise(-_WEEK)

@@ -23,10 +23,12 @@ _OFFERS = "customer int, product_rank int, product int, score double"
 # At most this many products' factors, some 10 MB, are broadcast at once.
 _PRODUCTS_PER_SHARD = 200_000
 _SCORES_IN_MEMORY = 4_000_000
-_PAIRS_PER_BLOCK = 2_000_000
+_FEWEST_PAIRS_PER_BLOCK, _MOST_PAIRS_PER_BLOCK = 25_000, 2_000_000
 
 
-def recommend_and_backtest(purchases: DataFrame, offers: int = 10, held_out_days: int = 7) -> DataFrame:
+def recommend_and_backtest(
+    purchases: DataFrame, offers: int = 10, held_out_days: int = 7
+) -> DataFrame:
     """Recommend from all but the last days, and mark the offers that were ``bought_later``."""
     pair = ["customer_id", "product_id"]
     pairs = materialize(
@@ -78,7 +80,8 @@ def recommend(
 
 def _factorise(bought: DataFrame, pair_count: int) -> ALSModel:
     cores = bought.sparkSession.sparkContext.defaultParallelism
-    blocks = max(min(cores, math.ceil(pair_count / 25_000)), math.ceil(pair_count / _PAIRS_PER_BLOCK))
+    block_size = min(max(pair_count / cores, _FEWEST_PAIRS_PER_BLOCK), _MOST_PAIRS_PER_BLOCK)
+    blocks = math.ceil(pair_count / block_size)
     return ALS(
         userCol="customer",
         itemCol="product",

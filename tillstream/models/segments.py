@@ -47,7 +47,8 @@ def classify_segments(events: DataFrame, folds: int = 3) -> DataFrame:
         _segment_name("label").alias("recorded_segment"),
         _segment_name("prediction").alias("predicted_segment"),
     )
-    log.info("Segment model on held-out customers: %s", held_out_accuracy(segments).first().asDict())
+    score = held_out_accuracy(segments).first()
+    log.info("Segment model on held-out customers: %s", score.asDict())
     return segments
 
 
@@ -66,7 +67,7 @@ def held_out_accuracy(segments: DataFrame) -> DataFrame:
 
 
 def _habits_and_labels(events: DataFrame) -> DataFrame:
-    """Per customer, the averages that describe their buying and the index of their usual segment."""
+    """Per customer, averages that describe their buying and the index of their usual segment."""
     discount = finite(F.col("discount_percentage"))
     per_purchase = [
         _capped(F.col("quantity"), DEFAULT_LIMITS.max_quantity),

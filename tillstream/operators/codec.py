@@ -49,8 +49,8 @@ def decode_events(
     A missing or mistyped field is null, and a payload that is not exactly one JSON object gives
     only nulls. Naming the ``fields`` that are needed lets the parser skip the others.
 
-    ``with_faults`` adds ``faults``: a struct that holds the problem, if any, of the ``payload``
-    (``empty``, ``unparseable``) and of each field that is not text (``wrong_type``, ``not_finite``).
+    ``with_faults`` adds ``faults``: a struct with the problem, if any, of the ``payload``
+    (``empty``, ``unparseable``) and of each non-text field (``wrong_type``, ``not_finite``).
     """
     wanted = [schema[name] for name in fields or schema.fieldNames()]
     not_text = [field for field in wanted if not isinstance(field.dataType, StringType)]

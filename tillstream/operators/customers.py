@@ -29,8 +29,8 @@ def customer_running_total(purchases: DataFrame, busy: Sequence[int] | None = No
     """Each purchase with its customer's count and spend so far, and their previous purchase time.
 
     An ordinary history is worked through in one task. Those of the :func:`busiest_customers`, such
-    as a shared guest account, are spread over many. Who counts as ``busy`` is looked up unless it is
-    given, and does not affect the result.
+    as a shared guest account, are spread over many. Who counts as ``busy`` is looked up unless it
+    is given, and does not affect the result.
     """
     rows = attributable(purchases).select("customer_id", "event_id", "event_timestamp", "amount")
     busy = busiest_customers(purchases) if busy is None else busy
@@ -110,7 +110,7 @@ def customer_sessions(purchases: DataFrame, gap: str = "30 minutes") -> DataFram
 
 
 def new_customer_mix(purchases: DataFrame) -> DataFrame:
-    """Each day's buyers and revenue, new and returning, and how often the senders' flag is wrong."""
+    """Each day's buyers and revenue, new and returning, and how often senders flag them wrongly."""
     visits = (
         attributable(purchases)
         .groupBy("customer_id", "event_date")
@@ -135,7 +135,8 @@ def new_customer_mix(purchases: DataFrame) -> DataFrame:
 def cohort_retention(purchases: DataFrame) -> DataFrame:
     """How many of each week's first-time buyers come back in later weeks, and what they spend."""
     monday = F.date_sub("event_date", F.weekday("event_date")).alias("week")
-    weeks = attributable(purchases).groupBy("customer_id", monday).agg(F.sum("amount").alias("spent"))
+    by_week = attributable(purchases).groupBy("customer_id", monday)
+    weeks = by_week.agg(F.sum("amount").alias("spent"))
     cohorts = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("customer_id")))
     week_number = (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_number")
     activity = cohorts.groupBy("cohort_week", week_number).agg(

@@ -68,7 +68,7 @@ def latest_commits(commits: DataFrame) -> DataFrame:
 
 
 def resume_offsets(commits: DataFrame, records: DataFrame, consumer_group: str) -> DataFrame:
-    """The ``start_offset`` of a group in each partition; the beginning, where it never committed."""
+    """A group's ``start_offset`` in each partition; the beginning, where it never committed."""
     committed = latest_commits(commits.where(F.col("consumer_group") == consumer_group))
     partitions = records.groupBy("partition_id").agg(F.min("record_offset").alias("earliest"))
     return partitions.join(committed, "partition_id", "left").select(
@@ -94,8 +94,8 @@ def consumer_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
             F.min("arrived_at").alias("oldest"),
         )
     )
-    groups = latest.agg(F.collect_set("consumer_group")).scalar()
-    per_group = stretches.withColumn("groups", groups).withColumn("consumer_group", F.explode("groups"))
+    offered = stretches.withColumn("groups", latest.agg(F.collect_set("consumer_group")).scalar())
+    per_group = offered.withColumn("consumer_group", F.explode("groups"))
 
     pair = ["consumer_group", "partition_id"]
     waiting = F.coalesce(F.col("last_offset") >= F.col("committed_offset"), F.lit(True))
@@ -110,6 +110,24 @@ def consumer_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def consumer_rewinds(commits: DataFrame) -> DataFrame:
+    """The commits that took a group back, so that it got the offsets in between a second time.
+
+    Of several commits at the same instant, the highest counts.
+    """
+    reader = ["consumer_group", "partition_id"]
+    moves = accumulate(
+        commits.groupBy(*reader, "committed_at").agg(F.max("next_offset").alias("to_offset")),
+        F.unix_micros("committed_at"),
+        {"from_offset": Running.previous("to_offset")},
+        by=reader,
+        block_bits=(32,),
+    )
+    rewound = (F.col("from_offset") - F.col("to_offset")).alias("rewound_offsets")
+    rewinds = moves.select(*reader, "committed_at", "from_offset", "to_offset", rewound)
+    return rewinds.where(F.col("rewound_offsets") > 0)
+
+
 def partition_balance(records: DataFrame) -> DataFrame:
     """Per partition: its load, its keys, and how many of those are misplaced or plain wrong."""
     expected_key = F.nullif(F.col("customer_id"), F.lit("")).cast("binary")
@@ -152,7 +170,10 @@ def publish_outages(publish_log: DataFrame, min_failures: int = 3) -> DataFrame:
     moments = (
         publish_log.where(level.isin("info", "error"))
         .groupBy("producer_id", "logged_at")
-        .agg(F.bool_or(level == "info").alias("succeeded"), F.bool_or(level == "error").alias("failed"))
+        .agg(
+            F.bool_or(level == "info").alias("succeeded"),
+            F.bool_or(level == "error").alias("failed"),
+        )
     )
     recoveries = accumulate(
         moments,

@@ -30,10 +30,10 @@ def schema_drift(records: DataFrame) -> DataFrame:
 
 
 def _shapes(records: DataFrame) -> DataFrame:
-    """One ``example`` for all payloads with the same fields and types, and when those were ``seen``.
+    """One ``example`` of all payloads with the same fields and types, and when they were ``seen``.
 
-    There are few shapes, so only few payloads have to be taken apart field by field. A payload whose
-    shape Spark cannot tell, as when it repeats a name, stands for itself.
+    There are few shapes, so only few payloads have to be taken apart field by field. A payload
+    whose shape Spark cannot tell, as when it repeats a name, stands for itself.
     """
     texts = records.select("arrived_at", payloads.sealed_text(F.col("value")).alias("text"))
     shape = F.coalesce(F.schema_of_variant(F.try_parse_json("text")), "text")

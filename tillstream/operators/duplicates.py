@@ -11,7 +11,9 @@ def duplicate_ids(events: DataFrame) -> DataFrame:
     """The ids seen more than once. A ``variant_count`` of 1 means mere redelivery."""
     identified = events.where(F.isnotnull("event_id"))
     variants = identified.groupBy("event_id", *_fingerprint()).agg(
-        F.count("*").alias("copies"), F.min("batch_id").alias("first"), F.max("batch_id").alias("last")
+        F.count("*").alias("copies"),
+        F.min("batch_id").alias("first"),
+        F.max("batch_id").alias("last"),
     )
     ids = variants.groupBy("event_id").agg(
         F.sum("copies").alias("row_count"),

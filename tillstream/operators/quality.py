@@ -1,6 +1,6 @@
 """Checks that find bad events. They report and label; none of them changes or drops an event."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions import rules
@@ -97,7 +97,7 @@ def price_alerts(events: DataFrame, price_bands: DataFrame) -> DataFrame:
 
 
 def timestamp_faults(events: DataFrame) -> DataFrame:
-    """The events whose timestamp is not a full date and time with an offset, with the ``problem``."""
+    """The events whose timestamp is not a full date, time and offset, with the ``problem``."""
     return events.withColumn("problem", rules.timestamp_problem()).where(F.isnotnull("problem"))
 
 
@@ -124,7 +124,7 @@ def distribution_check(
     min_coverage_percent: int = 70,
     discounted_between: tuple[float, float] = (0.1, 0.5),
 ) -> DataFrame:
-    """One row that says whether enough known categories occur and discounts are plausibly common."""
+    """One row: whether enough known categories occur and discounts are plausibly common."""
     sold = events.groupBy("product_category").agg(
         F.count("*").alias("rows"), F.count_if(rules.is_discounted()).alias("discounted")
     )
@@ -155,12 +155,7 @@ def quality_scorecard(events: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Dat
     Joining events to the count of their id would send a stuck sender's rows to one task. Counting
     the ids that occur only once needs no such join: every other row with an id is a duplicate.
     """
-    broken = {
-        "missing_count": any_broken(rules.missing_fields(limits).values()),
-        "non_finite_count": rules.non_finite_number(),
-        "mismatch_count": rules.amount_mismatch(limits),
-        "range_count": any_broken(rules.unbookable_values(limits).values()),
-    }
+    broken = _stored_event_rules(limits)
     flagged = events.withColumns(broken).withColumn("sound", ~any_broken(map(F.col, broken)))
     batches = flagged.groupBy("batch_id").agg(
         F.count("*").alias("row_count"),
@@ -169,7 +164,9 @@ def quality_scorecard(events: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Dat
         *[F.count_if(name).alias(name) for name in broken],
     )
     ids = flagged.groupBy("event_id").agg(
-        F.count("*").alias("rows"), F.min("batch_id").alias("batch_id"), F.min("sound").alias("sound")
+        F.count("*").alias("rows"),
+        F.min("batch_id").alias("batch_id"),
+        F.min("sound").alias("sound"),
     )
     single = ids.where(F.isnotnull("event_id") & (F.col("rows") == 1))
     singles = single.groupBy("batch_id").agg(
@@ -182,3 +179,41 @@ def quality_scorecard(events: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Dat
         (F.col("with_id") - or_zero("single")).alias("duplicate_count"),
         (F.col("sound_without_id") + or_zero("sound_single")).alias("clean_count"),
     )
+
+
+def revenue_bridge(purchases: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Per date, how much of the reported revenue is from invalid events, from repeats and clean.
+
+    The reports count every event. This shows what validation and deduplication would take off.
+    Among the valid events with one id, the first that was delivered is the clean one.
+    """
+    broken = [*_stored_event_rules(limits).values(), rules.timestamp_problem().isNotNull()]
+    valid_id = F.when(~any_broken(broken), F.col("event_id")).alias("valid_id")
+    copies = purchases.groupBy(valid_id, "event_date").agg(
+        F.sum("amount").alias("total"),
+        F.min(F.struct("batch_id", "event_timestamp", "amount")).alias("first"),
+    )
+    # However often an id repeats, the window sees one row of it per date.
+    is_first = F.row_number().over(Window.partitionBy("valid_id").orderBy("first")) == 1
+    is_valid = F.isnotnull("valid_id")
+    days = (
+        copies.withColumn("clean", F.when(is_valid & is_first, F.col("first.amount")))
+        .groupBy("event_date")
+        .agg(
+            sum_or_zero("total").alias("reported_total"),
+            sum_or_zero(F.when(~is_valid, F.col("total"))).alias("invalid_total"),
+            sum_or_zero("clean").alias("clean_total"),
+        )
+    )
+    repeated = F.col("reported_total") - F.col("invalid_total") - F.col("clean_total")
+    return days.withColumn("repeat_total", repeated)
+
+
+def _stored_event_rules(limits: Limits) -> dict[str, Column]:
+    """The rules that a decoded event can be held to by itself, named for their scorecard column."""
+    return {
+        "missing_count": any_broken(rules.missing_fields(limits).values()),
+        "non_finite_count": rules.non_finite_number(),
+        "mismatch_count": rules.amount_mismatch(limits),
+        "range_count": any_broken(rules.unbookable_values(limits).values()),
+    }

@@ -25,7 +25,11 @@ def first_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column |
 
 
 def exact_quantiles(
-    rows: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, float], bucket_width: int
+    rows: DataFrame,
+    by: Sequence[str],
+    value: str,
+    quantiles: Mapping[str, float],
+    bucket_width: int,
 ) -> DataFrame:
     """One row per group ``by`` that has values, with a column for each of the named ``quantiles``.
 

@@ -1,6 +1,6 @@
 """Named, ready-to-run queries over a data folder. Each is a function of ``(spark, data_dir)``.
 
-A query reads its tables, applies operators, models or streaming jobs, and presents money as doubles.
+A query reads its tables, applies operators, models or jobs, and presents money as doubles.
 What it has to write on the way goes to working space in the shared folder, or to the new folder
 ``table`` if it takes one. Where plain SQL can say what a query returns, a DuckDB statement named
 ``<QUERY>_SQL`` stands beside it, and the tests hold the two against each other.

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.functions.money import as_doubles
 from tillstream.operators import batches, report
 from tillstream.operators.events import decode_purchases, stamp
-from tillstream.plans.inputs import DECODED, REPORT_TIME, STORED, footer_sql, purchases
+from tillstream.plans.inputs import REPORT_TIME, purchases
+from tillstream.plans.sql import DECODED, STORED, footer
 from tillstream.sources.files import write_table
 from tillstream.sources.tables import read_table
 
@@ -71,7 +72,7 @@ REPORT_STAMP_SQL = f"SELECT TIMESTAMP '2026-04-06' AS timestamp, * FROM ({RUNNIN
 
 
 def skip_empty_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of empty batches, which got no report, and the running total that stood meanwhile."""
+    """The runs of empty batches, which got no report, and the running total during each."""
     return as_doubles(batches.idle_stretches(purchases(spark, data_dir)))
 
 
@@ -261,6 +262,6 @@ UNION ALL
 SELECT batch_id, 'categories', category_rank, product_category, category_total, transaction_count
 FROM categories WHERE category_rank <= 20
 UNION ALL
-SELECT batch_id, 'footer', 1, {footer_sql("running")}, running::DOUBLE, NULL
+SELECT batch_id, 'footer', 1, {footer("running")}, running::DOUBLE, NULL
 FROM totals
 """

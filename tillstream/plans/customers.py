@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.functions.money import as_doubles
 from tillstream.operators import customers, sketches
-from tillstream.plans.inputs import STORED, dated_purchases
+from tillstream.plans.inputs import dated_purchases
+from tillstream.plans.sql import STORED
 from tillstream.sources.files import write_table
 from tillstream.sources.tables import read_table
 
@@ -35,7 +36,7 @@ WINDOW so_far AS (PARTITION BY customer_id ORDER BY event_timestamp),
 
 
 def new_customer_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's new and returning buyers, and how often the senders' new-customer flag is wrong."""
+    """Each day's new and returning buyers, and how often the new-customer flag is wrong."""
     return as_doubles(customers.new_customer_mix(dated_purchases(spark, data_dir)))
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.functions.money import as_doubles
 from tillstream.operators import delivery, lateness
-from tillstream.plans.inputs import DECODED, STORED, dated_purchases
+from tillstream.plans.inputs import dated_purchases
+from tillstream.plans.sql import DECODED, STORED
 from tillstream.sources.tables import read_table
 
 
@@ -47,9 +48,8 @@ QUALIFY missing_count > 0
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each consumer group is behind in each partition."""
-    return delivery.consumer_lag(
-        read_table(spark, data_dir, "consumer_offsets"), read_table(spark, data_dir, "topic_records")
-    )
+    commits = read_table(spark, data_dir, "consumer_offsets")
+    return delivery.consumer_lag(commits, read_table(spark, data_dir, "topic_records"))
 
 
 CONSUMER_LAG_SQL = f"""
@@ -64,13 +64,33 @@ offered AS (
     FROM payloads
 )
 SELECT consumer_group, partition_id, committed_offset, max(record_offset) + 1 AS end_offset,
-       count(*) FILTER (committed_offset IS NULL OR record_offset >= committed_offset) AS lag_records,
+       count(*) FILTER (committed_offset IS NULL OR record_offset >= committed_offset)
+           AS lag_records,
        min(arrived_at) FILTER (committed_offset IS NULL OR record_offset >= committed_offset)
            AS oldest_waiting
 FROM offered LEFT JOIN latest USING (consumer_group, partition_id) GROUP BY ALL
 """
 
 
+def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times a consumer group went back in a partition, which is where redeliveries begin."""
+    return delivery.consumer_rewinds(read_table(spark, data_dir, "consumer_offsets"))
+
+
+CONSUMER_REWINDS_SQL = """
+WITH positions AS (
+    SELECT consumer_group, partition_id, make_timestamp(epoch_us(committed_at)) AS committed_at,
+           max(next_offset) AS to_offset
+    FROM consumer_offsets GROUP BY ALL
+)
+SELECT consumer_group, partition_id, committed_at,
+       lag(to_offset) OVER (PARTITION BY consumer_group, partition_id ORDER BY committed_at)
+           AS from_offset,
+       to_offset, from_offset - to_offset AS rewound_offsets
+FROM positions QUALIFY rewound_offsets > 0
+"""
+
+
 def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether keying by customer spreads the load and keeps each customer in one partition."""
     return delivery.partition_balance(read_table(spark, data_dir, "topic_records"))
@@ -151,8 +171,8 @@ LATE_EVENT_AUDIT_SQL = f"""
 WITH {STORED},
 marked AS (
     SELECT event_date, amount, date_trunc('minute', event_timestamp) + INTERVAL 1 MINUTE AS closes,
-           max(event_timestamp) OVER (ORDER BY batch_id
-                                      RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_mark
+           max(event_timestamp) OVER (
+               ORDER BY batch_id RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_mark
     FROM stored WHERE event_timestamp IS NOT NULL
 ),
 choices AS (SELECT *, unnest([1, 10, 60, 1440]) AS lateness_minutes FROM marked),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.functions.money import as_doubles
 from tillstream.operators import codec, events
-from tillstream.plans.inputs import DECODED, PENDING, STORED
+from tillstream.plans.sql import DECODED, PENDING, STORED
 from tillstream.schema import EVENT_FIELDS, POSITION
 from tillstream.sources.tables import read_table
 

@@ -13,7 +13,8 @@ from tillstream.operators.delivery import partition_balance
 from tillstream.operators.events import decode_purchases, with_amount
 from tillstream.operators.merges import DailyStatsTable, backfill
 from tillstream.operators.report import combine_summaries
-from tillstream.plans.inputs import DAILY_FIGURES, DECODED, PENDING, STORED, footer_sql, purchases
+from tillstream.plans.inputs import purchases
+from tillstream.plans.sql import DAILY_FIGURES, DECODED, PENDING, STORED, footer
 from tillstream.sources.files import work_folder
 from tillstream.sources.tables import read_table, stream_table
 from tillstream.sources.topics import FolderTopic
@@ -48,7 +49,7 @@ def publish_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the stored events again, keyed by customer, and show how the partitions are loaded."""
+    """Publish the stored events again, keyed by customer, and show each partition's load."""
     topic = FolderTopic(work_folder(spark, "topic"))
     topic.publish(encode_events(read_table(spark, data_dir, "purchase_events")), "stored-events")
     return partition_balance(topic.records())
@@ -64,7 +65,7 @@ CONSUME_AND_REPORT_SQL = f"""
 WITH {DECODED}
 SELECT event_date, sum(amount)::DOUBLE AS daily_total, count(event_id) AS transaction_count,
        coalesce(sum(sum(amount)) OVER (), 0)::DOUBLE AS running_total,
-       {footer_sql("coalesce(sum(sum(amount)) OVER (), 0)")} AS footer
+       {footer("coalesce(sum(sum(amount)) OVER (), 0)")} AS footer
 FROM decoded GROUP BY event_date
 """
 
@@ -81,7 +82,7 @@ def live_console_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Time the consumer's micro-batches on a replay, to see whether it keeps up with its trigger."""
+    """Time the consumer's micro-batches on a replay, to see if it keeps up with its trigger."""
     measurements = work_folder(spark, "progress")
     replay = _replay_in_batches(spark, data_dir)
     with record_progress(measurements):
@@ -89,9 +90,9 @@ def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_progress(measurements).drop("run_id")
 
 
-def checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def checkpoint_resume(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Stop the consumer midway and restart it, to show that nothing is lost or counted twice."""
-    return as_doubles(restart_drill(read_table(spark, data_dir, "topic_records")))
+    return as_doubles(restart_drill(read_table(spark, data_dir, "topic_records"), location))
 
 
 CHECKPOINT_RESUME_SQL = f"""
@@ -164,7 +165,7 @@ FROM decoded GROUP BY event_date, partition_id
 
 
 def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the events that the consumer missed to a copy of the stored ones, and list the actions."""
+    """Add the events that the consumer missed to a copy of the stored ones; list the actions."""
     working_copy = work_folder(spark, "backfill") / "purchase_events"
     working_copy.write_once(read_table(spark, data_dir, "purchase_events"))
     return backfill(working_copy, read_table(spark, data_dir, "topic_records"))
@@ -198,8 +199,8 @@ def daily_stats_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 DAILY_STATS_MERGE_SQL = f"""
 WITH {STORED}, {DECODED}
 SELECT event_date, {DAILY_FIGURES},
-       CASE WHEN bool_and(is_new) THEN 'inserted' WHEN bool_or(is_new) THEN 'updated' ELSE 'kept' END
-           AS merge_action
+       CASE WHEN bool_and(is_new) THEN 'inserted' WHEN bool_or(is_new) THEN 'updated'
+            ELSE 'kept' END AS merge_action
 FROM (SELECT event_date, event_id, amount, false AS is_new FROM stored
       UNION ALL SELECT event_date, event_id, amount, true FROM decoded)
 GROUP BY event_date

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.functions.money import as_doubles
 from tillstream.operators import drift, duplicates, quality
-from tillstream.plans import inputs
-from tillstream.plans.inputs import DECODED, STORED
+from tillstream.plans import sql
+from tillstream.plans.inputs import purchases
+from tillstream.plans.sql import DECODED, STORED
 from tillstream.sources.files import write_table
 from tillstream.sources.tables import read_table
 
@@ -26,7 +27,7 @@ SELECT batch_id, event_id, customer_id,
                       CASE WHEN unit_price IS NULL THEN 'unit_price' END,
                       CASE WHEN total_amount IS NULL THEN 'total_amount' END,
                       CASE WHEN currency IS NULL THEN 'currency' END) AS missing_fields
-FROM purchase_events WHERE {inputs.LACKS_A_FIELD}
+FROM purchase_events WHERE {sql.LACKS_A_FIELD}
 """
 
 
@@ -58,16 +59,15 @@ FROM typed WHERE number IS NULL AND (doc ->> field_name) IS NOT NULL OR NOT isfi
 def amount_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events whose total is more than a cent off their quantity, price and discount."""
     mismatches = quality.amount_mismatches(read_table(spark, data_dir, "purchase_events"))
-    return as_doubles(
-        mismatches.select("batch_id", "event_id", "recorded_amount", "expected_amount", "difference")
-    )
+    amounts = ["recorded_amount", "expected_amount", "difference"]
+    return as_doubles(mismatches.select("batch_id", "event_id", *amounts))
 
 
 AMOUNT_CONSISTENCY_SQL = f"""
 WITH {STORED}
 SELECT batch_id, event_id, amount::DOUBLE AS recorded_amount, priced::DOUBLE AS expected_amount,
        (amount - priced)::DOUBLE AS difference
-FROM stored WHERE {inputs.IS_MISPRICED}
+FROM stored WHERE {sql.IS_MISPRICED}
 """
 
 
@@ -105,7 +105,7 @@ def timestamp_check(spark: SparkSession, data_dir: str) -> DataFrame:
 TIMESTAMP_CHECK_SQL = f"""
 WITH {STORED}
 SELECT batch_id, event_id, timestamp,
-       CASE WHEN {inputs.HAS_FULL_TIMESTAMP} THEN 'impossible' ELSE 'format' END AS problem
+       CASE WHEN {sql.HAS_FULL_TIMESTAMP} THEN 'impossible' ELSE 'format' END AS problem
 FROM stored WHERE timestamp IS NOT NULL AND (problem = 'format' OR event_timestamp IS NULL)
 """
 
@@ -200,20 +200,48 @@ def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 QUALITY_SCORECARD_SQL = f"""
 WITH {STORED},
 flags AS (
-    SELECT batch_id, {inputs.LACKS_A_FIELD} AS missing, {inputs.IS_NOT_FINITE} AS non_finite,
-           {inputs.IS_MISPRICED} AS mismatch, {inputs.IS_OUT_OF_RANGE} AS out_of_range,
+    SELECT batch_id, {sql.LACKS_A_FIELD} AS missing, {sql.IS_NOT_FINITE} AS non_finite,
+           {sql.IS_MISPRICED} AS mismatch, {sql.IS_OUT_OF_RANGE} AS out_of_range,
            count(event_id) OVER (PARTITION BY event_id) > 1 AS duplicate
     FROM stored
 )
 SELECT batch_id, count(*) AS row_count, count(*) FILTER (missing) AS missing_count,
-       count(*) FILTER (non_finite) AS non_finite_count, count(*) FILTER (mismatch) AS mismatch_count,
-       count(*) FILTER (out_of_range) AS range_count, count(*) FILTER (duplicate) AS duplicate_count,
+       count(*) FILTER (non_finite) AS non_finite_count,
+       count(*) FILTER (mismatch) AS mismatch_count,
+       count(*) FILTER (out_of_range) AS range_count,
+       count(*) FILTER (duplicate) AS duplicate_count,
        count(*) FILTER (NOT (missing OR non_finite OR mismatch OR out_of_range OR duplicate))
            AS clean_count
 FROM flags GROUP BY batch_id
 """
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's reported revenue, split into invalid, clean and repeated events."""
+    return as_doubles(quality.revenue_bridge(purchases(spark, data_dir)))
+
+
+REVENUE_BRIDGE_SQL = f"""
+WITH {STORED},
+judged AS (
+    SELECT *, {sql.LACKS_A_FIELD} OR {sql.IS_NOT_FINITE} OR {sql.IS_MISPRICED}
+              OR {sql.IS_OUT_OF_RANGE} OR event_timestamp IS NULL
+              OR NOT {sql.HAS_FULL_TIMESTAMP} AS invalid
+    FROM stored
+),
+ordered AS (
+    SELECT *, row_number() OVER (PARTITION BY event_id, invalid
+                                 ORDER BY batch_id, event_timestamp, amount) AS delivery
+    FROM judged
+)
+SELECT event_date, coalesce(sum(amount), 0)::DOUBLE AS reported_total,
+       coalesce(sum(amount) FILTER (invalid), 0)::DOUBLE AS invalid_total,
+       coalesce(sum(amount) FILTER (NOT invalid AND delivery = 1), 0)::DOUBLE AS clean_total,
+       coalesce(sum(amount) FILTER (NOT invalid AND delivery > 1), 0)::DOUBLE AS repeat_total
+FROM ordered GROUP BY event_date
+"""
+
+
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that payloads really carry, to find new, renamed or retyped ones."""
     return drift.schema_drift(read_table(spark, data_dir, "topic_records"))

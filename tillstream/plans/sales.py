@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.functions.money import as_doubles
 from tillstream.operators import sales, sketches
 from tillstream.operators.events import stamp
-from tillstream.plans.inputs import DAILY_FIGURES, REPORT_TIME, STORED, dated_purchases, purchases
+from tillstream.plans.inputs import REPORT_TIME, dated_purchases, purchases
+from tillstream.plans.sql import DAILY_FIGURES, STORED
 from tillstream.sources.tables import read_table
 
 
@@ -55,7 +56,8 @@ days AS (
 SELECT today.product_category, today.event_date, today.total::DOUBLE AS daily_total,
        (today.total - coalesce(sum(past.total) FILTER (past.event_date = today.event_date - 1), 0)
        )::DOUBLE AS day_change,
-       (sum(past.total) FILTER (past.event_date > today.event_date - 7))::DOUBLE / 7 AS week_average,
+       (sum(past.total) FILTER (past.event_date > today.event_date - 7))::DOUBLE / 7
+           AS week_average,
        sum(past.total)::DOUBLE AS cumulative_total
 FROM days today JOIN days past
   ON past.product_category IS NOT DISTINCT FROM today.product_category
@@ -135,8 +137,8 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_PRODUCTS_SQL = f"""
 WITH {STORED}
 SELECT product_category,
-       row_number() OVER (PARTITION BY product_category
-                          ORDER BY coalesce(sum(amount), 0) DESC, product_id)::INTEGER AS product_rank,
+       row_number() OVER (PARTITION BY product_category ORDER BY coalesce(sum(amount), 0) DESC,
+                          product_id)::INTEGER AS product_rank,
        product_id, coalesce(sum(amount), 0)::DOUBLE AS product_total,
        coalesce(sum(quantity), 0)::BIGINT AS units, count(event_id) AS transaction_count
 FROM stored WHERE product_category IS NOT NULL AND product_id IS NOT NULL
@@ -169,7 +171,8 @@ def discount_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 DISCOUNT_IMPACT_SQL = f"""
 WITH {STORED}
 SELECT event_date, product_category, count(*) AS event_count,
-       count(*) FILTER (isfinite(discount_percentage) AND discount_percentage > 0) AS discounted_count,
+       count(*) FILTER (isfinite(discount_percentage) AND discount_percentage > 0)
+           AS discounted_count,
        sum(base)::DOUBLE AS gross_total, sum(amount)::DOUBLE AS net_total,
        (sum(base) - sum(amount))::DOUBLE AS discount_total,
        discount_total / nullif(gross_total, 0) AS discount_rate

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.functions.money import as_doubles
 from tillstream.functions.times import date_of
 from tillstream.operators.delivery import resume_offsets
-from tillstream.plans import inputs
-from tillstream.plans.inputs import DAILY_FIGURES, DECODED
+from tillstream.operators.repair import repair
+from tillstream.plans import sql
 from tillstream.plans.quality import TYPE_CHECK_SQL
+from tillstream.plans.sql import DAILY_FIGURES, DECODED
 from tillstream.schema import POSITION
 from tillstream.sources.files import Folder, materialize
 from tillstream.sources.tables import read_table, stream_table, table_path
@@ -28,11 +29,11 @@ from tillstream.streaming.validated_stats import ValidatedStatsJob
 _VALIDATED = f"""{DECODED},
 mistyped AS (SELECT DISTINCT partition_id, record_offset, 'type' AS rule FROM ({TYPE_CHECK_SQL})),
 validated AS (
-    SELECT *, concat_ws(',', CASE WHEN {inputs.LACKS_A_FIELD} THEN 'required' END, rule,
-                        CASE WHEN {inputs.IS_MISPRICED} THEN 'amount' END,
-                        CASE WHEN {inputs.IS_OUT_OF_RANGE} THEN 'range' END,
+    SELECT *, concat_ws(',', CASE WHEN {sql.LACKS_A_FIELD} THEN 'required' END, rule,
+                        CASE WHEN {sql.IS_MISPRICED} THEN 'amount' END,
+                        CASE WHEN {sql.IS_OUT_OF_RANGE} THEN 'range' END,
                         CASE WHEN timestamp IS NOT NULL
-                              AND (event_timestamp IS NULL OR NOT {inputs.HAS_FULL_TIMESTAMP})
+                              AND (event_timestamp IS NULL OR NOT {sql.HAS_FULL_TIMESTAMP})
                              THEN 'timestamp' END) AS violations
     FROM decoded LEFT JOIN mistyped USING (partition_id, record_offset)
 )"""
@@ -61,11 +62,13 @@ def topic_source(spark: SparkSession, data_dir: str, consumer_group: str = "audi
 
 TOPIC_SOURCE_SQL = """
 WITH saved AS (
-    SELECT partition_id, first(next_offset ORDER BY committed_at DESC, next_offset DESC) AS resume_at
+    SELECT partition_id,
+           first(next_offset ORDER BY committed_at DESC, next_offset DESC) AS resume_at
     FROM consumer_offsets WHERE consumer_group = 'audit' GROUP BY partition_id
 ),
 offered AS (
-    SELECT *, coalesce(resume_at, min(record_offset) OVER (PARTITION BY partition_id)) AS start_offset,
+    SELECT *,
+           coalesce(resume_at, min(record_offset) OVER (PARTITION BY partition_id)) AS start_offset,
            CASE WHEN record_offset >= start_offset THEN record_offset END AS delivered
     FROM topic_records LEFT JOIN saved USING (partition_id)
 )
@@ -90,7 +93,8 @@ SELECT event_date, {DAILY_FIGURES} FROM decoded GROUP BY event_date
 
 def streaming_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of the running total, with one micro-batch per day of arrival."""
-    ledger = Replay(read_table(spark, data_dir, "topic_records")).run(RunningTotalJob.temporary(spark))
+    replay = Replay(read_table(spark, data_dir, "topic_records"))
+    ledger = replay.run(RunningTotalJob.temporary(spark))
     arrival_date = date_of("first_arrival").alias("arrival_date")
     return as_doubles(ledger.select(arrival_date, "record_count", "batch_total", "running_total"))
 
@@ -116,7 +120,7 @@ STREAMING_WINDOW_TOTALS_SQL = f"WITH {DECODED}, kept AS (SELECT * FROM decoded)
 def watermark_late_data(
     spark: SparkSession, data_dir: str, length: str = "1 minute", lateness: str = "10 minutes"
 ) -> DataFrame:
-    """Window totals with one micro-batch per day of arrival, so that very late events are dropped."""
+    """Window totals with one micro-batch per day of arrival, which drops very late events."""
     job = ClosedWindowsJob.temporary(spark, length=length, lateness=lateness)
     closed = Replay(read_table(spark, data_dir, "topic_records")).run(job, flush=True)
     return as_doubles(closed.drop("timestamp"))
@@ -226,6 +230,14 @@ FROM validated
 """
 
 
+def repair_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend what the validator quarantined, and list what is wrong with each record afterwards."""
+    job = ValidationJob.temporary(spark)
+    job.run(_topic(spark, data_dir))
+    shown = ["event_id", "total_amount", "quarantined_for", "violations"]
+    return repair(job.quarantine()).select(*POSITION, *shown)
+
+
 def validated_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals from valid events only, with each event id counted once."""
     return as_doubles(ValidatedStatsJob.temporary(spark).run(_topic(spark, data_dir)))
@@ -239,7 +251,8 @@ ordered AS (
     FROM validated WHERE violations = ''
 )
 SELECT event_date, coalesce(sum(amount) FILTER (counts), 0)::DOUBLE AS daily_total,
-       count(*) FILTER (counts) AS transaction_count, count(*) FILTER (NOT counts) AS duplicate_count
+       count(*) FILTER (counts) AS transaction_count,
+       count(*) FILTER (NOT counts) AS duplicate_count
 FROM ordered GROUP BY event_date
 """
 
@@ -259,7 +272,8 @@ def streaming_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAMING_PRICE_ALERTS_SQL = f"""
 WITH {DECODED}
 SELECT partition_id, record_offset, event_id, product_category, unit_price,
-       CASE WHEN min_price IS NULL THEN 'unknown_category' WHEN unit_price < min_price THEN 'too_low'
+       CASE WHEN min_price IS NULL THEN 'unknown_category'
+            WHEN unit_price < min_price THEN 'too_low'
             WHEN unit_price > max_price THEN 'too_high' END AS alert,
        CASE alert WHEN 'too_low' THEN min_price WHEN 'too_high' THEN max_price END AS band_limit
 FROM decoded LEFT JOIN price_bands USING (product_category)

@@ -1,4 +1,4 @@
-"""Spark sessions. The library works with any; the command line makes its own with these defaults."""
+"""Spark sessions. The library works with any; the command line makes its own."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager

@@ -43,4 +43,5 @@ class SessionsJob(AppendJob):
     def transform(self, records: DataFrame) -> DataFrame:
         # Events without a customer must not move the watermark.
         purchases = attributable(decode_purchases(records, "customer_id"))
-        return customer_sessions(purchases.withWatermark("event_timestamp", self.lateness), self.gap)
+        timely = purchases.withWatermark("event_timestamp", self.lateness)
+        return customer_sessions(timely, self.gap)

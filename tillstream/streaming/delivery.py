@@ -61,12 +61,12 @@ class DeliveryMatchJob(AppendJob):
     )
 
     def transform(self, records: DataFrame, publish_log: DataFrame) -> DataFrame:
-        lines = acknowledgements(publish_log).select(*POSITION, "producer_id", "event_id", "logged_at")
+        lines = acknowledgements(publish_log).drop("log_level", "error_text")
         lines = lines.withWatermark("logged_at", self.lateness)
         stored = records.select(*ARRIVAL_ORDER).withWatermark("arrived_at", self.lateness)
 
-        tolerance = F.lit(timedelta(seconds=self.tolerance_seconds))
-        in_time = lines.logged_at.between(stored.arrived_at - tolerance, stored.arrived_at + tolerance)
+        slack = F.lit(timedelta(seconds=self.tolerance_seconds))
+        in_time = lines.logged_at.between(stored.arrived_at - slack, stored.arrived_at + slack)
         matches = lines.join(stored, [*(lines[name] == stored[name] for name in POSITION), in_time])
         return matches.select(
             *(lines[name] for name in POSITION),

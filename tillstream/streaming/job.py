@@ -207,5 +207,5 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def consume(rows: DataFrame) -> None:
-    """Run a repeated micro-batch without storing it: Spark saves state only as its rows are read."""
+    """Run a repeated micro-batch without storing it. Spark saves state only as rows are read."""
     rows.write.format("noop").mode("append").save()

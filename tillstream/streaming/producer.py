@@ -7,6 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.money import as_doubles
 from tillstream.operators.codec import encode_events
 from tillstream.operators.events import price_events
 from tillstream.sources.outputs import BatchTable
@@ -33,8 +34,7 @@ class PublishJob(PerBatchJob):
         return BatchTable(self.output, "published_at timestamp, record_count bigint")
 
     def transform(self, pending: DataFrame) -> DataFrame:
-        priced = price_events(pending).withColumn("total_amount", F.col("total_amount").cast("double"))
-        return encode_events(priced).select("key", "value")
+        return encode_events(as_doubles(price_events(pending))).select("key", "value")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         if self.receipts.partition(batch_id).exists():
@@ -50,7 +50,7 @@ class PublishJob(PerBatchJob):
         )
         self.receipts.write(batch_id, receipt)
         self.published += count
-        log.info("Published %d records in batch %d, %d in this run", count, batch_id, self.published)
+        log.info("Batch %d: %d records published, %d in this run", batch_id, count, self.published)
 
     def result(self) -> DataFrame:
         return self.receipts.read()

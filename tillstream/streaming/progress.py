@@ -39,6 +39,7 @@ class _Recorder(StreamingQueryListener):
         progress, run_id = event.progress, str(event.progress.runId)
         if run_id not in self._running or "addBatch" not in progress.durationMs:
             return
+        states = progress.stateOperators
         measurement = {
             "run_id": run_id,
             "batch_id": progress.batchId,
@@ -46,8 +47,8 @@ class _Recorder(StreamingQueryListener):
             "input_rows": sum(source.numInputRows for source in progress.sources),
             "processing_ms": progress.durationMs["triggerExecution"],
             "sink_ms": progress.durationMs["addBatch"],
-            "state_rows": sum(state.numRowsTotal for state in progress.stateOperators),
-            "dropped_as_late": sum(state.numRowsDroppedByWatermark for state in progress.stateOperators),
+            "state_rows": sum(state.numRowsTotal for state in states),
+            "dropped_as_late": sum(state.numRowsDroppedByWatermark for state in states),
         }
         (self._folder / f"{run_id}-{progress.batchId}.json").write_text(json.dumps(measurement))
 

@@ -94,4 +94,5 @@ class DeduplicationJob(AppendJob):
         events = events.withWatermark("seen_at", self.memory)
         if self.lanes > 1:
             events = events.dropDuplicatesWithinWatermark(["identity", "lane"])
-        return events.dropDuplicatesWithinWatermark(["identity"]).drop("identity", "lane", "seen_at")
+        events = events.dropDuplicatesWithinWatermark(["identity"])
+        return events.drop("identity", "lane", "seen_at")

@@ -1,10 +1,11 @@
-"""A drill that shows, on retained records, that the consumer recovers from the worst kind of stop."""
+"""A drill that shows on retained records how the consumer recovers from the worst kind of stop."""
 
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from tillstream.sources.files import Folder, work_folder
 from tillstream.streaming.consumer import ReportJob
 from tillstream.streaming.replay import Replay, equal_spans
 
@@ -23,18 +24,24 @@ class _InterruptedReportJob(ReportJob):
             raise PlannedStop(f"after the output of batch {batch_id}")
 
 
-def restart_drill(records: DataFrame) -> DataFrame:
+def restart_drill(records: DataFrame, location: str | None = None) -> DataFrame:
     """Consume the records in two runs, and return per partition what the ledger then holds.
 
     The first run gets the earlier half of the time span. It dies after storing its last batch but
     before the checkpoint marks that batch as done, which is when a careless sink counts twice. The
     second run has only the folders to go by: it repeats that batch and takes the remaining records.
+    Progress and totals are saved in the new folder ``location``, by default in working space.
     """
+    spark = records.sparkSession
+    folder = Folder(spark, location) if location else work_folder(spark, "drill")
+    if folder.names():
+        raise FileExistsError(f"The drill starts from nothing, but {folder.path} is not empty")
+
     # In quarters, so that the first run has one batch that is finished and one that is not.
     replay = Replay(records, equal_spans(records, 4))
     first_half = [quarter for quarter in replay.waiting() if quarter < 2]
-    first = _InterruptedReportJob.temporary(
-        records.sparkSession, console=None, last_batch_id=len(first_half) - 1
+    first = _InterruptedReportJob(
+        folder / "output", folder / "checkpoint", console=None, last_batch_id=len(first_half) - 1
     )
     query = replay.start(first)
     try:
@@ -44,12 +51,11 @@ def restart_drill(records: DataFrame) -> DataFrame:
             raise
     finally:
         query.stop()
-    balance_at_stop = first.ledger.balance()
+    total_at_stop = first.ledger.balance().scalar()
 
     for number in replay.waiting():
         replay.deliver(number)
     second = ReportJob(first.output, first.checkpoint, console=None)
     second.run(replay.topic.subscribe("earliest", second.checkpoint))
-    return second.ledger.coverage().withColumns(
-        {"total_at_stop": balance_at_stop.scalar(), "running_total": second.ledger.balance().scalar()}
-    )
+    totals = {"total_at_stop": total_at_stop, "running_total": second.ledger.balance().scalar()}
+    return second.ledger.coverage().withColumns(totals)

@@ -32,7 +32,8 @@ class Replay:
         self.topic = FolderTopic((folder / "topic").create())
 
         number = period_number("arrived_at", DAY) if delivery is None else delivery
-        records.withColumn("delivery", number).write.parquet(self._waiting.path, partitionBy="delivery")
+        numbered = records.withColumn("delivery", number)
+        numbered.write.partitionBy("delivery").parquet(self._waiting.path)
 
     def waiting(self) -> list[int]:
         """The numbers of the deliveries still to be made, in order."""
@@ -53,7 +54,9 @@ class Replay:
             self.deliver(number)
             _catch_up(query)
 
-    def run(self, job: StreamJob, start: StartPosition = "earliest", flush: bool = False) -> DataFrame:
+    def run(
+        self, job: StreamJob, start: StartPosition = "earliest", flush: bool = False
+    ) -> DataFrame:
         """Take a job through all deliveries and return its result.
 
         ``flush`` adds an empty batch, in which the final watermark closes what it has passed.
@@ -73,9 +76,9 @@ def equal_spans(records: DataFrame, count: int) -> Column:
     """Delivery numbers from 0 that cut the time from first to last arrival into equal parts."""
     arrival = F.unix_micros("arrived_at")
     earliest, span = records.agg(F.min(arrival), F.max(arrival) - F.min(arrival)).first()
-    elapsed = arrival - F.lit(earliest)
-    passed = [(elapsed * count >= F.lit(span).cast("long") * cut).cast("int") for cut in range(1, count)]
-    return sum(passed, F.lit(0))
+    reached = (arrival - F.lit(earliest)) * count
+    cuts_passed = [(reached >= (span or 0) * cut).cast("int") for cut in range(1, count)]
+    return sum(cuts_passed, F.lit(0))
 
 
 def _catch_up(query: StreamingQuery) -> None:

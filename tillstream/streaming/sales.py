@@ -23,9 +23,9 @@ class DailyStatsJob(SnapshotJob):
     zone: str = "UTC"
 
     columns = (
-        "timestamp timestamp, event_date date, daily_total decimal(38,2), transaction_count bigint, "
-        "avg_transaction_amount double, max_transaction_amount decimal(28,2), "
-        "min_transaction_amount decimal(28,2)"
+        "timestamp timestamp, event_date date, daily_total decimal(38,2), "
+        "transaction_count bigint, avg_transaction_amount double, "
+        "max_transaction_amount decimal(28,2), min_transaction_amount decimal(28,2)"
     )
 
     def transform(self, records: DataFrame) -> DataFrame:
