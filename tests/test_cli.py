@@ -62,6 +62,7 @@ def test_a_job_takes_parameters_and_offsets(spark, run, feed, tmp_path):
     command = "stream window-totals --topic-folder ~/topic --output ~/o --checkpoint ~/c --once"
     run(command, "--start", '{"0": 1}', "--with", "length=1 hour")
     assert values(spark.read.parquet(str(tmp_path / "o")), "window_total") == [(6.0,)]
+    assert "6.00|" in run("show window-totals --output ~/o")
 
 
 def test_queries_and_merges(spark, run, tmp_path):

@@ -39,7 +39,7 @@ def test_snapshots_of_earlier_runs_are_left_alone(spark, folder):
     for batch_id in range(4):
         table.write(batch_id, spark.range(batch_id, batch_id + 1))
     assert table.batch_ids() == [0, 2, 3]
-    assert values(table.latest()) == [(3,)]
+    assert values(table.current()) == [(3,)]
 
 
 def test_upserts_hold_through_compaction(spark, folder):
@@ -49,7 +49,7 @@ def test_upserts_hold_through_compaction(spark, folder):
     for batch_id, changes in enumerate([{"a": 1, None: 1}, {"b": 2}, {None: 3}, {}, {"a": 5}]):
         table.write(batch_id, frame(spark, changes.items(), columns))
         current.update(changes)
-        assert sorted(values(table.latest()), key=str) == sorted(current.items(), key=str)
+        assert sorted(values(table.current()), key=str) == sorted(current.items(), key=str)
     assert (folder / "changes").numbers("batch_id") == [2, 3, 4]
 
 

@@ -85,6 +85,10 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=JOBS, metavar="JOB", help="see the list command")
     stream.add_argument("--data", default=".", help="data folder with price_bands or publish_log")
 
+    show = command("show", _show)
+    show.add_argument("job", choices=JOBS, metavar="JOB", help="see the list command")
+    show.add_argument("--output", required=True, help="folder of the job's table")
+
     query = command("query", _query, _parameter_flags())
     query.add_argument("name", choices=catalog(), metavar="QUERY", help="see the list command")
     query.add_argument("--data", required=True, help="folder of the input tables")
@@ -169,6 +173,11 @@ def _stream(spark: SparkSession, settings: Settings, args: argparse.Namespace) -
     _run(job, args, _subscribe(job, settings), *more_streams)
 
 
+def _show(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
+    """Show the first rows of the table that a streaming job keeps, even while it runs."""
+    JOBS[args.job].read(Folder(spark, args.output)).show(truncate=40)
+
+
 def _query(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Run one of the named queries on a data folder."""
     query = catalog()[args.name]

@@ -54,29 +54,20 @@ def decode_events(
     """
     wanted = [schema[name] for name in fields or schema.fieldNames()]
     not_text = [field for field in wanted if not isinstance(field.dataType, StringType)]
-    parsed = _parse(records, wanted, not_text)
-
-    typed, is_object = F.col("_typed"), F.col("_is_object")
-    values = {field.name: typed[field.name] for field in wanted}
-    tokens = {field.name: F.col("_tokens")[STRING_MARK + field.name] for field in not_text}
-    for field in not_text:
-        values[field.name] = _settle(values[field.name], tokens[field.name], field.dataType)
-    added = {name: F.when(is_object, value) for name, value in values.items()}
-
+    added = {field.name: F.col("_event")[field.name] for field in wanted}
     if with_faults:
-        broken = F.when(F.length("value") > 0, "unparseable").otherwise("empty")
-        problems = [F.when(~is_object, broken).alias("payload")]
-        for field in not_text:
-            problem = _problem(values[field.name], tokens[field.name], field.dataType)
-            problems.append(F.when(is_object, problem).alias(field.name))
-        added["faults"] = F.struct(*problems)
-    return parsed.withColumns(added).drop("_typed", "_tokens", "_is_object")
+        added["faults"] = F.struct(_payload_problem(), *map(_field_problem, not_text))
+    return _parse(records, wanted, not_text).withColumns(added).drop("_event", "_tokens")
 
 
 def _parse(
     records: DataFrame, wanted: Sequence[StructField], not_text: Sequence[StructField]
 ) -> DataFrame:
-    """Parse each payload by type, and the few that this rejects once more as raw tokens."""
+    """Add ``_event``, the typed fields of each payload, which is null if the payload is broken.
+
+    The few payloads that the typed parser rejects are read once more as raw ``_tokens``, to tell a
+    mistyped field from bad syntax and from a non-finite number.
+    """
     rejected = StructField(_REJECTED, StringType())
     by_type = StructType([*wanted, StructField(SEAL, BooleanType()), rejected])
     token_names = [SEAL, *(field.name for field in not_text)]
@@ -84,38 +75,50 @@ def _parse(
         [*(StructField(STRING_MARK + name, StringType()) for name in token_names), rejected]
     )
 
-    def look_again(typed: Column) -> Column:
-        tokens = F.from_json(payloads.mark_strings(typed[_REJECTED]), as_tokens, _OPTIONS)
-        return F.struct(typed.alias("_typed"), tokens.alias("_tokens"))
+    def look_again(event: Column) -> Column:
+        tokens = F.from_json(payloads.mark_strings(event[_REJECTED]), as_tokens, _OPTIONS)
+        return F.struct(event.alias("_event"), tokens.alias("_tokens"))
+
+    def settle(both: Column) -> Column:
+        event, tokens = both["_event"], both["_tokens"]
+        corrected = event
+        for field in not_text:
+            value = _confirmed(event[field.name], tokens[STRING_MARK + field.name], field.dataType)
+            corrected = corrected.withField(f"`{field.name}`", value)
+        # Any value can be read as a token, so only bad syntax is rejected the second time.
+        broken = event[SEAL].isNull() | tokens[_REJECTED].isNotNull()
+        settled = F.when(broken, None).when(tokens.isNull(), event).otherwise(corrected)
+        return F.struct(settled.alias("_event"), tokens.alias("_tokens"))
 
     # Spark copies a projection into each filter on it, but never a generator. Expanding an array
     # of one therefore keeps the work at one parse per record, whatever the caller does next.
-    first_look = F.from_json("_text", by_type, _OPTIONS)
     texts = records.withColumn("_text", payloads.sealed_text(F.col("value")))
-    parsed = texts.select("*", F.inline(F.transform(F.array(first_look), look_again))).drop("_text")
-
-    # Any value can be read as a token, so only bad syntax is rejected the second time.
-    is_object = F.col("_typed")[SEAL].isNotNull() & F.col("_tokens")[_REJECTED].isNull()
-    return parsed.withColumn("_is_object", is_object)
+    first_look = F.array(F.from_json("_text", by_type, _OPTIONS))
+    parsed = F.inline(F.transform(F.transform(first_look, look_again), settle))
+    return texts.select("*", parsed).drop("_text")
 
 
-def _settle(typed: Column, token: Column, kind: DataType) -> Column:
-    """A field's value: as parsed, unless the second look found a token that says otherwise."""
+def _confirmed(typed: Column, token: Column, kind: DataType) -> Column:
+    """The value of a field in a rejected payload, going by its token."""
     if isinstance(kind, IntegralType):
-        settled = token.try_cast(kind)
-    elif isinstance(kind, DoubleType):
+        return token.try_cast(kind)
+    if isinstance(kind, DoubleType):
         spelled_out = token.isin([STRING_MARK + name for name in payloads.NON_FINITE_SPELLINGS])
-        settled = F.when(spelled_out, payloads.unmarked(token).try_cast(kind))
-        settled = settled.when(payloads.json_type(token) == "number", typed)
-    elif type(kind) in _JSON_TYPES:
-        settled = F.when(payloads.json_type(token) == _JSON_TYPES[type(kind)], typed)
-    else:
-        return typed
-    return F.when(token.isNull(), typed).otherwise(settled)
+        non_finite = F.when(spelled_out, payloads.unmarked(token).try_cast(kind))
+        return non_finite.when(payloads.json_type(token) == "number", typed)
+    if type(kind) in _JSON_TYPES:
+        return F.when(payloads.json_type(token) == _JSON_TYPES[type(kind)], typed)
+    return typed
 
 
-def _problem(value: Column, token: Column, kind: DataType) -> Column:
-    problem = F.when(token.isNotNull() & value.isNull(), "wrong_type")
-    if isinstance(kind, DoubleType):
-        return problem.when(~is_finite(value), "not_finite")
-    return problem
+def _payload_problem() -> Column:
+    problem = F.when(F.length("value") > 0, "unparseable").otherwise("empty")
+    return F.when(F.isnull("_event"), problem).alias("payload")
+
+
+def _field_problem(field: StructField) -> Column:
+    value, token = F.col("_event")[field.name], F.col("_tokens")[STRING_MARK + field.name]
+    problem = F.when(token.isNotNull() & F.isnotnull("_event") & value.isNull(), "wrong_type")
+    if isinstance(field.dataType, DoubleType):
+        problem = problem.when(~is_finite(value), "not_finite")
+    return problem.alias(field.name)

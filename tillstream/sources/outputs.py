@@ -33,6 +33,10 @@ class BatchTable:
         while len(self._written) > keep:
             self.partition(self._written.pop(0)).remove()
 
+    def current(self) -> DataFrame:
+        """The content of the table, as its readers should see it."""
+        return self.read()
+
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of all batches, or of the given ones, with their ``batch_id``."""
         spark, schema = self.folder.spark, f"{self.columns}, batch_id bigint"
@@ -63,7 +67,7 @@ class BatchTable:
 
 
 class SnapshotTable(BatchTable):
-    """A table that each batch writes in full. Its current content is :meth:`latest`.
+    """A table that each batch writes in full.
 
     The last few versions are kept for readers that are still at work.
     """
@@ -77,8 +81,11 @@ class SnapshotTable(BatchTable):
         self.expire(self._kept_versions)
         return is_new
 
+    def current(self) -> DataFrame:
+        return self.latest()
+
 
-class KeyedTable:
+class KeyedTable(BatchTable):
     """A table with one current row per key, in which batches insert and replace rows.
 
     A batch stores only its own rows, so its cost does not grow with the table, and reading takes
@@ -87,24 +94,24 @@ class KeyedTable:
     """
 
     def __init__(self, folder: Folder, columns: str, key: Sequence[str], compact_every: int = 100):
-        self._changes = BatchTable(folder / "changes", columns)
+        super().__init__(folder / "changes", columns)
         self._snapshots = SnapshotTable(folder / "snapshots", columns, kept_versions=2)
         self._key = key
         self._compact_every = compact_every
 
     def write(self, batch_id: int, rows: DataFrame) -> bool:
         """Upsert at most one row per key, unless the batch is stored already."""
-        is_new = self._changes.write(batch_id, rows)
+        is_new = super().write(batch_id, rows)
         if (batch_id + 1) % self._compact_every == 0:
-            self._snapshots.write(batch_id, self.latest())
-            self._changes.expire(keep=self._compact_every)
+            self._snapshots.write(batch_id, self.current())
+            self.expire(keep=self._compact_every)
         return is_new
 
-    def latest(self) -> DataFrame:
+    def current(self) -> DataFrame:
         base = self._snapshots.latest_id()
-        since = [n for n in self._changes.batch_ids() if base is None or n > base]
+        since = [n for n in self.batch_ids() if base is None or n > base]
         bases = [] if base is None else [base]
-        rows = self._changes.read(since).unionByName(self._snapshots.read(bases))
+        rows = self.read(since).unionByName(self._snapshots.read(bases))
         if len(since) + len(bases) > 1:
             rows = first_per_group(rows, self._key, [F.desc("batch_id")])
         return rows.drop("batch_id")

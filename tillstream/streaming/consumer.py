@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.events import decode_purchases
 from tillstream.operators.report import LINE_COLUMNS, render_report, report_lines
+from tillstream.sources.files import Folder
 from tillstream.sources.outputs import BatchTable
 from tillstream.streaming.job import PerBatchJob, cached
 from tillstream.streaming.ledger import Ledger
@@ -28,9 +29,9 @@ class ReportJob(PerBatchJob):
     def ledger(self) -> Ledger:
         return Ledger(self.output / "ledger")
 
-    @property
-    def reports(self) -> BatchTable:
-        return BatchTable(self.output / "reports", LINE_COLUMNS)
+    @classmethod
+    def open_table(cls, output: Folder) -> BatchTable:
+        return BatchTable(output / "reports", LINE_COLUMNS)
 
     def transform(self, records: DataFrame) -> DataFrame:
         purchases = decode_purchases(records, "customer_id", "product_category", zone=self.zone)
@@ -41,9 +42,6 @@ class ReportJob(PerBatchJob):
             entry = self.ledger.enter(batch_id, purchases)
             if entry is None:
                 return
-            self.reports.write(batch_id, report_lines(purchases, entry, zone=self.zone))
+            self.table.write(batch_id, report_lines(purchases, entry, zone=self.zone))
         if self.console:
-            self.console(render_report(self.reports.read([batch_id]), batch_id))
-
-    def result(self) -> DataFrame:
-        return self.reports.read()
+            self.console(render_report(self.table.read([batch_id]), batch_id))

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream.session import session_options
 from tillstream.sources.files import Folder, work_folder
-from tillstream.sources.outputs import KeyedTable, SnapshotTable
+from tillstream.sources.outputs import BatchTable, KeyedTable, SnapshotTable
 
 log = logging.getLogger(__name__)
 
@@ -79,9 +79,13 @@ class StreamJob(ABC):
     def attach_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
         """Say where the transformed stream goes."""
 
+    @classmethod
     @abstractmethod
+    def read(cls, output: Folder) -> DataFrame:
+        """What a job of this kind has stored in a folder so far. The job may still be running."""
+
     def result(self) -> DataFrame:
-        """What the job has stored so far."""
+        return self.read(self.output)
 
     def start(self, *streams: DataFrame) -> StreamingQuery:
         # A new checkpoint counts batches from 0 again, and they would pass for repeats.
@@ -140,60 +144,59 @@ class AppendJob(StreamJob):
         writer = writer.format("parquet").option("path", self.output.path)
         return writer.partitionBy(*self.partitioned_by) if self.partitioned_by else writer
 
-    def result(self) -> DataFrame:
-        return self.spark.read.schema(self.columns).parquet(self.output.path)
+    @classmethod
+    def read(cls, output: Folder) -> DataFrame:
+        return output.spark.read.schema(cls.columns).parquet(output.path)
 
 
 class PerBatchJob(StreamJob):
     """Hands each micro-batch to :meth:`write_batch`, which must cope with getting one twice."""
 
-    def attach_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.foreachBatch(self.write_batch)
+    columns: ClassVar[str]
 
-    @abstractmethod
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch of the transformed stream."""
+    @classmethod
+    def open_table(cls, output: Folder) -> BatchTable:
+        return BatchTable(output, cls.columns)
 
+    @cached_property
+    def table(self) -> BatchTable:
+        return self.open_table(self.output)
 
-class _TableJob(PerBatchJob):
-    columns: ClassVar[str]
+    def attach_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.foreachBatch(self.write_batch)
 
-    @property
-    @abstractmethod
-    def table(self) -> SnapshotTable | KeyedTable:
-        """Where the rows are kept."""
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        if not self.table.write(batch_id, self.finish(rows)):
+            consume(rows)
 
     def finish(self, rows: DataFrame) -> DataFrame:
         """A last step for what Spark allows on tables only, such as ranking."""
         return rows
 
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        if not self.table.write(batch_id, self.finish(rows)):
-            consume(rows)
-
-    def result(self) -> DataFrame:
-        return self.table.latest()
+    @classmethod
+    def read(cls, output: Folder) -> DataFrame:
+        return cls.open_table(output).current()
 
 
-class SnapshotJob(_TableJob):
+class SnapshotJob(PerBatchJob):
     """Stores the whole result of an aggregation after each micro-batch."""
 
     output_mode = "complete"
 
-    @cached_property
-    def table(self) -> SnapshotTable:
-        return SnapshotTable(self.output, self.columns)
+    @classmethod
+    def open_table(cls, output: Folder) -> SnapshotTable:
+        return SnapshotTable(output, cls.columns)
 
 
-class UpsertJob(_TableJob):
+class UpsertJob(PerBatchJob):
     """Inserts or replaces, by ``key``, the rows of an aggregation that a micro-batch changed."""
 
     output_mode = "update"
     key: ClassVar[tuple[str, ...]]
 
-    @cached_property
-    def table(self) -> KeyedTable:
-        return KeyedTable(self.output, self.columns, self.key)
+    @classmethod
+    def open_table(cls, output: Folder) -> KeyedTable:
+        return KeyedTable(output, cls.columns, cls.key)
 
 
 @contextmanager

@@ -19,7 +19,7 @@ _ENTRY = (
 )
 
 
-class Ledger:
+class Ledger(BatchTable):
     """One entry per non-empty micro-batch: its amount, the total so far and the offsets it covers.
 
     An entry builds on the last one with a lower batch id. Entering a batch twice therefore gives
@@ -27,28 +27,25 @@ class Ledger:
     """
 
     def __init__(self, folder: Folder):
-        self._entries = BatchTable(folder, _ENTRY)
+        super().__init__(folder, _ENTRY)
 
     def enter(self, batch_id: int, purchases: DataFrame) -> DataFrame | None:
         """Enter a batch of decoded records and return its entry, or None if the batch is empty."""
-        carried = self._entries.latest(before=batch_id).select("running_total").scalar()
+        carried = self.latest(before=batch_id).select("running_total").scalar()
         running_total = or_zero(carried) + F.col("batch_total")
         with cached(_summarise(purchases).withColumn("running_total", running_total)) as entry:
             if entry.isEmpty():
                 return None
-            self._entries.write(batch_id, entry)
-        return self._entries.read([batch_id])
-
-    def entries(self) -> DataFrame:
-        return self._entries.read()
+            self.write(batch_id, entry)
+        return self.read([batch_id])
 
     def balance(self) -> DataFrame:
         """One row with the ``running_total`` as it stands at this call."""
-        return self._entries.latest().agg(sum_or_zero("running_total").alias("running_total"))
+        return self.latest().agg(sum_or_zero("running_total").alias("running_total"))
 
     def coverage(self) -> DataFrame:
         """Per topic partition, the records, offsets and amount that have been entered."""
-        reads = self.entries().select(F.inline("partitions"))
+        reads = self.read().select(F.inline("partitions"))
         return reads.groupBy("partition_id").agg(
             F.sum("record_count").alias("record_count"),
             F.min("first_offset").alias("first_offset"),
@@ -83,12 +80,13 @@ def _summarise(purchases: DataFrame) -> DataFrame:
 class RunningTotalJob(PerBatchJob):
     """Keep a ledger of the running total, one entry per non-empty micro-batch."""
 
+    @classmethod
+    def open_table(cls, output: Folder) -> Ledger:
+        return Ledger(output)
+
     def transform(self, records: DataFrame) -> DataFrame:
         amounts = with_amount(decode_events(records, ["total_amount"]))
         return amounts.select(*ARRIVAL_ORDER, "amount")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        Ledger(self.output).enter(batch_id, rows)
-
-    def result(self) -> DataFrame:
-        return Ledger(self.output).entries()
+        self.table.enter(batch_id, rows)

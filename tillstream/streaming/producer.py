@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tillstream.functions.money import as_doubles
 from tillstream.operators.codec import encode_events
 from tillstream.operators.events import price_events
-from tillstream.sources.outputs import BatchTable
 from tillstream.sources.topics import Topic
 from tillstream.streaming.job import PerBatchJob
 
@@ -29,15 +28,13 @@ class PublishJob(PerBatchJob):
     topic: Topic = field(kw_only=True)
     published: int = field(default=0, init=False)
 
-    @property
-    def receipts(self) -> BatchTable:
-        return BatchTable(self.output, "published_at timestamp, record_count bigint")
+    columns = "published_at timestamp, record_count bigint"
 
     def transform(self, pending: DataFrame) -> DataFrame:
         return encode_events(as_doubles(price_events(pending))).select("key", "value")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        if self.receipts.partition(batch_id).exists():
+        if self.table.partition(batch_id).exists():
             return
         try:
             count = self.topic.publish(rows, f"{self._publisher_id()}-{batch_id:010d}")
@@ -48,13 +45,10 @@ class PublishJob(PerBatchJob):
             F.current_timestamp().alias("published_at"),
             F.lit(count).cast("long").alias("record_count"),
         )
-        self.receipts.write(batch_id, receipt)
+        self.table.write(batch_id, receipt)
         self.published += count
         log.info("Batch %d: %d records published, %d in this run", batch_id, count, self.published)
 
-    def result(self) -> DataFrame:
-        return self.receipts.read()
-
     def _publisher_id(self) -> str:
         """A name that lasts as long as the checkpoint, within which batch ids are unique."""
         ids = self.checkpoint / "publisher"

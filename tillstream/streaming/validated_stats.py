@@ -1,7 +1,6 @@
 """Daily totals from valid events only, with each event id counted once for all time."""
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from tillstream.operators.events import as_purchases
 from tillstream.operators.quality import validate
 from tillstream.operators.ranking import first_per_group
 from tillstream.schema import ARRIVAL_ORDER
+from tillstream.sources.files import Folder
 from tillstream.sources.outputs import BatchTable, SnapshotTable
 from tillstream.streaming.job import STATE_ON_DISK, PerBatchJob, cached, consume
 
@@ -37,10 +37,10 @@ class ValidatedStatsJob(PerBatchJob):
         columns = "event_id string, event_date date, amount decimal(28,2), replaces boolean"
         return BatchTable(self.output / "counted", columns)
 
-    @cached_property
-    def daily(self) -> SnapshotTable:
+    @classmethod
+    def open_table(cls, output: Folder) -> SnapshotTable:
         return SnapshotTable(
-            self.output / "daily",
+            output / "daily",
             "event_date date, daily_total decimal(38,2), transaction_count bigint, "
             "duplicate_count bigint",
         )
@@ -66,7 +66,7 @@ class ValidatedStatsJob(PerBatchJob):
         )
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        if self.daily.partition(batch_id).exists():
+        if self.table.partition(batch_id).exists():
             consume(rows)
             return
         with cached(rows) as changes:
@@ -75,13 +75,10 @@ class ValidatedStatsJob(PerBatchJob):
             )
             self.counted.write(batch_id, newly_counted)
             valid_counts = changes.where(F.isnull("event_id")).select("event_date", "valid_count")
-            self.daily.write(batch_id, self._totals_after(batch_id, valid_counts))
-
-    def result(self) -> DataFrame:
-        return self.daily.latest()
+            self.table.write(batch_id, self._totals_after(batch_id, valid_counts))
 
     def _totals_after(self, batch_id: int, valid_counts: DataFrame) -> DataFrame:
-        before = self.daily.latest(before=batch_id).select(
+        before = self.table.latest(before=batch_id).select(
             "event_date",
             F.col("daily_total").alias("amount"),
             F.col("transaction_count").alias("events"),
