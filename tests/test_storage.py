@@ -18,7 +18,7 @@ def test_a_failed_write_leaves_no_table_behind(spark, folder):
     table = BatchTable(folder, "id bigint")
     with pytest.raises(PySparkException):
         table.write(0, spark.range(3).where(F.assert_true(F.col("id") < 2).isNull()))
-    assert table.batch_ids() == [] and values(table.read()) == []
+    assert folder.names() == [] and values(table.read()) == []
 
     assert table.write(0, spark.range(1))
     assert not table.write(0, spark.range(5))

@@ -30,7 +30,7 @@ from tillstream.streaming.customers import CustomerTotalsJob, SessionsJob
 from tillstream.streaming.delivery import DeliveryMatchJob
 from tillstream.streaming.progress import read_progress, record_progress
 from tillstream.streaming.quality import DeduplicationJob, PriceAlertJob, ValidationJob
-from tillstream.streaming.replay import Replay
+from tillstream.streaming.replay import replay
 from tillstream.streaming.sales import (
     ClosedWindowsJob,
     DailyStatsJob,
@@ -100,9 +100,8 @@ def test_late_events_count_until_their_window_has_closed(spark, folder):
         for day, delivery in enumerate(deliveries, 1)
         for sold in delivery
     ]
-    replay = Replay(records(spark, *topic))
     with record_progress(folder / "progress"):
-        closed = replay.run(make(ClosedWindowsJob, folder), flush=True)
+        closed = replay(records(spark, *topic), make(ClosedWindowsJob, folder), flush=True)
 
     assert values(closed, "window_start", "window_total", "window_count") == [
         (at("10:00:00"), 5.0, 2),

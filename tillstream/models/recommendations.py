@@ -54,7 +54,7 @@ def recommend(
     one shard at a time, and the shards' best offers are then ranked together.
     """
     customers = number_rows(pairs.select("customer_id").distinct(), "customer")
-    products = number_rows(pairs.select("product_id").distinct(), "product")
+    products = materialize(number_rows(pairs.select("product_id").distinct(), "product"))
     bought = materialize(
         pairs.join(customers, "customer_id")
         .join(products, "product_id")

@@ -23,12 +23,9 @@ from tillstream.streaming.consumer import ReportJob
 from tillstream.streaming.producer import PublishJob
 from tillstream.streaming.progress import read_progress, record_progress
 from tillstream.streaming.recovery import restart_drill
-from tillstream.streaming.replay import Replay, equal_spans
+from tillstream.streaming.replay import equal_spans, replay
 from tillstream.streaming.sales import CategoryTotalsJob
 
-# Enough micro-batches to see one report follow from another.
-_REPLAYED_BATCHES = 2
-
 
 def _publish_pending(spark: SparkSession, data_dir: str) -> FolderTopic:
     topic = FolderTopic(work_folder(spark, "topic"))
@@ -36,11 +33,6 @@ def _publish_pending(spark: SparkSession, data_dir: str) -> FolderTopic:
     return topic
 
 
-def _replay_in_batches(spark: SparkSession, data_dir: str) -> Replay:
-    records = read_table(spark, data_dir, "topic_records")
-    return Replay(records, equal_spans(records, _REPLAYED_BATCHES))
-
-
 def publish_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the producer on the pending purchases, and list the records read back from the topic."""
     shown = ["event_id", "timestamp", "customer_id", "total_amount"]
@@ -70,23 +62,24 @@ FROM decoded GROUP BY event_date
 """
 
 
-def live_console_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_console_report(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Follow a topic from its latest offset and print each report, while the records are replayed.
 
     The reports go to standard error, and their lines are returned. To follow a broker until
     stopped, use the ``consume`` command, which runs the same job.
     """
     job = ReportJob.temporary(spark, console=partial(print, file=sys.stderr))
-    lines = _replay_in_batches(spark, data_dir).run(job, start="latest")
+    records = read_table(spark, data_dir, "topic_records")
+    lines = replay(records, job, equal_spans(records, batches), start="latest")
     return as_doubles(lines.select("batch_id", *lines.drop("batch_id", "report_time").columns))
 
 
-def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_progress_metrics(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Time the consumer's micro-batches on a replay, to see if it keeps up with its trigger."""
     measurements = work_folder(spark, "progress")
-    replay = _replay_in_batches(spark, data_dir)
+    records = read_table(spark, data_dir, "topic_records")
     with record_progress(measurements):
-        replay.run(ReportJob.temporary(spark, console=None))
+        replay(records, ReportJob.temporary(spark, console=None), equal_spans(records, batches))
     return read_progress(measurements).drop("run_id")
 
 
@@ -130,8 +123,8 @@ FROM pending GROUP BY event_date, product_category
 
 def micro_batch_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the topic's events under their micro-batch, one per day of arrival, and total them."""
-    replay = Replay(read_table(spark, data_dir, "topic_records"))
-    return as_doubles(batch_totals(with_amount(replay.run(BatchArchiveJob.temporary(spark)))))
+    events = replay(read_table(spark, data_dir, "topic_records"), BatchArchiveJob.temporary(spark))
+    return as_doubles(batch_totals(with_amount(events)))
 
 
 MICRO_BATCH_SINK_SQL = f"""

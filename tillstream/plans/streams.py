@@ -17,7 +17,7 @@ from tillstream.streaming.customers import CustomerTotalsJob, SessionsJob
 from tillstream.streaming.delivery import DeliveryMatchJob, ReadPositionsJob
 from tillstream.streaming.ledger import RunningTotalJob
 from tillstream.streaming.quality import DeduplicationJob, PriceAlertJob, ValidationJob
-from tillstream.streaming.replay import Replay
+from tillstream.streaming.replay import replay
 from tillstream.streaming.sales import (
     ClosedWindowsJob,
     DailyStatsJob,
@@ -93,8 +93,7 @@ SELECT event_date, {DAILY_FIGURES} FROM decoded GROUP BY event_date
 
 def streaming_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of the running total, with one micro-batch per day of arrival."""
-    replay = Replay(read_table(spark, data_dir, "topic_records"))
-    ledger = replay.run(RunningTotalJob.temporary(spark))
+    ledger = replay(read_table(spark, data_dir, "topic_records"), RunningTotalJob.temporary(spark))
     arrival_date = date_of("first_arrival").alias("arrival_date")
     return as_doubles(ledger.select(arrival_date, "record_count", "batch_total", "running_total"))
 
@@ -122,7 +121,7 @@ def watermark_late_data(
 ) -> DataFrame:
     """Window totals with one micro-batch per day of arrival, which drops very late events."""
     job = ClosedWindowsJob.temporary(spark, length=length, lateness=lateness)
-    closed = Replay(read_table(spark, data_dir, "topic_records")).run(job, flush=True)
+    closed = replay(read_table(spark, data_dir, "topic_records"), job, flush=True)
     return as_doubles(closed.drop("timestamp"))
 
 

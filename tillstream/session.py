@@ -14,6 +14,8 @@ def open_session(app_name: str, options: Mapping[str, object] | None = None) ->
     defaults = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Noting the Python line of every expression makes building a plan several times slower.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     }

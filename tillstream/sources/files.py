@@ -3,7 +3,7 @@
 import posixpath
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,20 +64,15 @@ class Folder:
         """
         if self.exists():
             return False
-        staging = self._staging()
-        frame.write.parquet(staging.path)
-        staging.move_to(self)
+        with self._staging() as staging:
+            frame.write.parquet(staging.path)
         return True
 
     def write_text(self, text: str) -> None:
         """Make this path a new text file, which appears whole."""
-        staging = self._staging()
-        stream = self._file_system.create(staging._location, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        staging.move_to(self)
+        with self._staging() as staging:
+            with closing(self._file_system.create(staging._location, False)) as stream:
+                stream.write(text.encode())
 
     def remove(self) -> None:
         """Delete a folder that this run made and no longer needs."""
@@ -90,8 +85,16 @@ class Folder:
         self._file_system.deleteOnExit(child._location)
         return child
 
-    def _staging(self) -> "Folder":
-        return self.parent / f"_staging-{uuid4().hex}"
+    @contextmanager
+    def _staging(self) -> Iterator["Folder"]:
+        """A new hidden path beside this one, which takes its place if the block succeeds."""
+        staging = self.parent / f"_staging-{uuid4().hex}"
+        try:
+            yield staging
+            staging.move_to(self)
+        except BaseException:
+            staging.remove()
+            raise
 
 
 def shared_folder(spark: SparkSession) -> Folder:

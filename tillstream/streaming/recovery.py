@@ -1,13 +1,14 @@
 """A drill that shows on retained records how the consumer recovers from the worst kind of stop."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from tillstream.sources.files import Folder, work_folder
+from tillstream.sources.files import Folder, scratch_space, work_folder
 from tillstream.streaming.consumer import ReportJob
-from tillstream.streaming.replay import Replay, equal_spans
+from tillstream.streaming.replay import Deliveries, equal_spans
 
 
 class PlannedStop(Exception):
@@ -37,25 +38,28 @@ def restart_drill(records: DataFrame, location: str | None = None) -> DataFrame:
     if folder.names():
         raise FileExistsError(f"The drill starts from nothing, but {folder.path} is not empty")
 
-    # In quarters, so that the first run has one batch that is finished and one that is not.
-    replay = Replay(records, equal_spans(records, 4))
-    first_half = [quarter for quarter in replay.waiting() if quarter < 2]
-    first = _InterruptedReportJob(
-        folder / "output", folder / "checkpoint", console=None, last_batch_id=len(first_half) - 1
+    consumer = ReportJob(folder / "output", folder / "checkpoint", console=None)
+    with scratch_space(spark) as scratch:
+        # In quarters, so that the first run has one batch that is finished and one that is not.
+        quarters = Deliveries(records, equal_spans(records, 4), scratch)
+        _run_and_die(consumer, quarters, [number for number in quarters.waiting() if number < 2])
+        total_at_stop = consumer.ledger.balance().scalar()
+
+        for number in quarters.waiting():
+            quarters.make(number)
+        consumer.run(quarters.topic.subscribe("earliest", consumer.checkpoint))
+    totals = {"total_at_stop": total_at_stop, "running_total": consumer.ledger.balance().scalar()}
+    return consumer.ledger.coverage().withColumns(totals)
+
+
+def _run_and_die(consumer: ReportJob, deliveries: Deliveries, numbers: Sequence[int]) -> None:
+    """Run a stand-in on the consumer's folders that does not live to commit its last batch."""
+    doomed = _InterruptedReportJob(
+        consumer.output, consumer.checkpoint, console=None, last_batch_id=len(numbers) - 1
     )
-    query = replay.start(first)
     try:
-        replay.feed(query, first_half)
+        with deliveries.followed_by(doomed) as query:
+            deliveries.feed(query, numbers)
     except StreamingQueryException as failure:
         if PlannedStop.__name__ not in str(failure):
             raise
-    finally:
-        query.stop()
-    total_at_stop = first.ledger.balance().scalar()
-
-    for number in replay.waiting():
-        replay.deliver(number)
-    second = ReportJob(first.output, first.checkpoint, console=None)
-    second.run(replay.topic.subscribe("earliest", second.checkpoint))
-    totals = {"total_at_stop": total_at_stop, "running_total": second.ledger.balance().scalar()}
-    return second.ledger.coverage().withColumns(totals)

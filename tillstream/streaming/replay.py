@@ -4,7 +4,8 @@ Read in one go, a week of records is a single micro-batch in which nothing is la
 the job one delivery after another instead, so that watermarks and running totals move as they did.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -13,25 +14,44 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.times import DAY, period_number
 from tillstream.session import session_options
-from tillstream.sources.files import work_folder
+from tillstream.sources.files import Folder, scratch_space
 from tillstream.sources.topics import FolderTopic, StartPosition
 from tillstream.streaming.job import ONLY_BATCHES_WITH_DATA, StreamJob
 
 
-class Replay:
-    """A folder topic that receives ``records`` one numbered delivery at a time.
+def replay(
+    records: DataFrame,
+    job: StreamJob,
+    delivery: Column | None = None,
+    start: StartPosition = "earliest",
+    flush: bool = False,
+) -> DataFrame:
+    """Take a job through the records, one micro-batch per ``delivery``, and return its result.
 
-    By default a delivery is a UTC day of arrivals. Each is a folder of as many files as there were
-    tasks, and is moved into the topic whole, so it becomes one micro-batch however large it is.
+    By default a delivery is a UTC day of arrivals. ``flush`` adds an empty batch, in which the
+    final watermark closes what it has passed.
     """
+    number = period_number("arrived_at", DAY) if delivery is None else delivery
+    with scratch_space(records.sparkSession) as scratch:
+        deliveries = Deliveries(records, number, scratch)
+        with deliveries.followed_by(job, start) as query:
+            deliveries.feed(query, deliveries.waiting())
+            if flush:
+                (deliveries.topic.folder / "end").write_once(records.limit(0))
+                _catch_up(query)
+    return job.result()
 
-    def __init__(self, records: DataFrame, delivery: Column | None = None):
-        folder = work_folder(records.sparkSession, "replay")
-        self._waiting = folder / "waiting"
-        self._nothing = records.limit(0)
-        self.topic = FolderTopic((folder / "topic").create())
 
-        number = period_number("arrived_at", DAY) if delivery is None else delivery
+class Deliveries:
+    """A topic in ``folder`` that receives ``records`` one numbered delivery at a time.
+
+    A delivery is a folder of as many files as there were tasks. It is moved into the topic whole,
+    so it becomes one micro-batch however large it is.
+    """
+
+    def __init__(self, records: DataFrame, number: Column, folder: Folder):
+        self.topic = FolderTopic((folder / "topic").create())
+        self._waiting = folder / "waiting"
         numbered = records.withColumn("delivery", number)
         numbered.write.partitionBy("delivery").parquet(self._waiting.path)
 
@@ -39,38 +59,28 @@ class Replay:
         """The numbers of the deliveries still to be made, in order."""
         return self._waiting.numbers("delivery")
 
-    def deliver(self, number: int) -> None:
+    def make(self, number: int) -> None:
         (self._waiting / f"delivery={number}").move_to(self.topic.folder / f"delivery-{number}")
 
-    def start(self, job: StreamJob, start: StartPosition = "earliest") -> StreamingQuery:
-        """Start a job on this topic, such that only deliveries lead to micro-batches."""
+    @contextmanager
+    def followed_by(
+        self, job: StreamJob, start: StartPosition = "earliest"
+    ) -> Iterator[StreamingQuery]:
+        """Have a job follow this topic within the block, with a micro-batch for deliveries only."""
         records = self.topic.subscribe(start, job.checkpoint)
         with session_options(job.spark, ONLY_BATCHES_WITH_DATA, override=True):
-            return replace(job, trigger=job.trigger or "0 seconds").start(records)
+            query = replace(job, trigger=job.trigger or "0 seconds").start(records)
+        try:
+            yield query
+        finally:
+            query.stop()
 
     def feed(self, query: StreamingQuery, numbers: Sequence[int]) -> None:
         """Make deliveries to a running query, each as soon as it is done with the one before."""
         for number in numbers:
-            self.deliver(number)
+            self.make(number)
             _catch_up(query)
 
-    def run(
-        self, job: StreamJob, start: StartPosition = "earliest", flush: bool = False
-    ) -> DataFrame:
-        """Take a job through all deliveries and return its result.
-
-        ``flush`` adds an empty batch, in which the final watermark closes what it has passed.
-        """
-        query = self.start(job, start)
-        try:
-            self.feed(query, self.waiting())
-            if flush:
-                (self.topic.folder / "end").write_once(self._nothing)
-                _catch_up(query)
-        finally:
-            query.stop()
-        return job.result()
-
 
 def equal_spans(records: DataFrame, count: int) -> Column:
     """Delivery numbers from 0 that cut the time from first to last arrival into equal parts."""
