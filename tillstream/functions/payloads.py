@@ -27,7 +27,7 @@ def sealed_text(payload: Column) -> Column:
     result is null for bytes that are not UTF-8 or do not end in a brace.
     """
     text = payload.cast("string")
-    trimmed = F.when(text.endswith("}"), text).otherwise(F.rtrim(text, F.lit(_WHITE_SPACE)))
+    trimmed = F.when(text.endswith("}"), text).otherwise(F.btrim(text, F.lit(_WHITE_SPACE)))
     raw = trimmed.cast("binary")
     unclosed = F.substring(raw, 1, F.length(raw) - 1).cast("string")
     # An object without a quote has no field to set the seal apart from.

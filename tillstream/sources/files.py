@@ -8,6 +8,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.session import is_single_machine
+
 
 class Folder:
     """A path or URI that every executor can reach. It need not exist yet."""
@@ -26,10 +28,6 @@ class Folder:
     def parent(self) -> "Folder":
         return Folder(self.spark, posixpath.dirname(self.path))
 
-    @property
-    def is_local(self) -> bool:
-        return self.path.startswith("file:")
-
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
@@ -105,7 +103,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        if context.master.partition("[")[0] != "local":
+        if not is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="tillstream-")
     if not context.getCheckpointDir():

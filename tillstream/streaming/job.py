@@ -18,7 +18,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillstream.session import session_options
+from tillstream.session import is_single_machine, session_options
 from tillstream.sources.files import Folder, work_folder
 from tillstream.sources.outputs import BatchTable, KeyedTable, SnapshotTable
 
@@ -35,14 +35,6 @@ STATE_ON_DISK = {
 # Otherwise Spark runs an extra, empty micro-batch whenever the watermark has moved.
 ONLY_BATCHES_WITH_DATA = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
-# On a local disk, the default way of writing checkpoints starts several processes for each file.
-_LOCAL_CHECKPOINTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing"
-        ".FileSystemBasedCheckpointFileManager"
-    )
-}
-
 _POLL_SECONDS = 0.2
 
 
@@ -97,8 +89,8 @@ class StreamJob(ABC):
         writer = self.transform(*streams).writeStream.outputMode(self.output_mode)
         writer = self.attach_sink(writer.option("checkpointLocation", self.checkpoint.path))
         timing = {"processingTime": self.trigger} if self.trigger else {"availableNow": True}
-        options = {**(_LOCAL_CHECKPOINTS if self.checkpoint.is_local else {}), **self.spark_options}
-        with session_options(self.spark, options):
+        local = _single_machine_options(self.spark) if is_single_machine(self.spark) else {}
+        with session_options(self.spark, {**local, **self.spark_options}):
             return writer.trigger(**timing).start()
 
     def run(self, *streams: DataFrame, stop: Event | None = None) -> DataFrame:
@@ -123,6 +115,18 @@ class StreamJob(ABC):
         return self.result()
 
 
+def _single_machine_options(spark: SparkSession) -> dict[str, str]:
+    return {
+        # Each shuffle partition commits its own state with every batch, so 200 are far too many.
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # On a local disk, the default way of writing checkpoints starts several processes per file.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing"
+            ".FileSystemBasedCheckpointFileManager"
+        ),
+    }
+
+
 def _await_end_of_batch(query: StreamingQuery) -> None:
     def last_report() -> str | None:
         progress = query.lastProgress
