@@ -1,6 +1,7 @@
 """Between typed events and the keyed JSON records of a topic. Works on tables and on streams."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,22 +53,29 @@ def decode_events(
     ``with_faults`` adds ``faults``: a struct with the problem, if any, of the ``payload``
     (``empty``, ``unparseable``) and of each non-text field (``wrong_type``, ``not_finite``).
     """
-    wanted = [schema[name] for name in fields or schema.fieldNames()]
-    not_text = [field for field in wanted if not isinstance(field.dataType, StringType)]
-    added = {field.name: F.col("_event")[field.name] for field in wanted}
+    wanted = tuple(schema[name] for name in fields or schema.fieldNames())
+    added = {field.name: F.col(f"_event.`{field.name}`") for field in wanted}
     if with_faults:
-        added["faults"] = F.struct(_payload_problem(), *map(_field_problem, not_text))
-    return _parse(records, wanted, not_text).withColumns(added).drop("_event", "_tokens")
+        added["faults"] = _faults(wanted)
+    texts = records.withColumn("_text", _sealed_value())
+    parsed = texts.select("*", _parser(wanted))
+    return parsed.withColumns(added).drop("_text", "_event", "_tokens")
 
 
-def _parse(
-    records: DataFrame, wanted: Sequence[StructField], not_text: Sequence[StructField]
-) -> DataFrame:
-    """Add ``_event``, the typed fields of each payload, which is null if the payload is broken.
+# These expressions are large, and each node costs a call into the JVM, so they are built once.
+@cache
+def _sealed_value() -> Column:
+    return payloads.sealed_text(F.col("value"))
+
+
+@cache
+def _parser(wanted: tuple[StructField, ...]) -> Column:
+    """Reads ``_text`` into ``_event``, its typed fields, which is null if the payload is broken.
 
     The few payloads that the typed parser rejects are read once more as raw ``_tokens``, to tell a
     mistyped field from bad syntax and from a non-finite number.
     """
+    not_text = _not_text(wanted)
     rejected = StructField(_REJECTED, StringType())
     by_type = StructType([*wanted, StructField(SEAL, BooleanType()), rejected])
     token_names = [SEAL, *(field.name for field in not_text)]
@@ -92,10 +100,13 @@ def _parse(
 
     # Spark copies a projection into each filter on it, but never a generator. Expanding an array
     # of one therefore keeps the work at one parse per record, whatever the caller does next.
-    texts = records.withColumn("_text", payloads.sealed_text(F.col("value")))
     first_look = F.array(F.from_json("_text", by_type, _OPTIONS))
-    parsed = F.inline(F.transform(F.transform(first_look, look_again), settle))
-    return texts.select("*", parsed).drop("_text")
+    return F.inline(F.transform(F.transform(first_look, look_again), settle))
+
+
+def _not_text(fields: Sequence[StructField]) -> list[StructField]:
+    """The fields that can be mistyped. A text field takes any value, as its JSON."""
+    return [field for field in fields if not isinstance(field.dataType, StringType)]
 
 
 def _confirmed(typed: Column, token: Column, kind: DataType) -> Column:
@@ -111,9 +122,11 @@ def _confirmed(typed: Column, token: Column, kind: DataType) -> Column:
     return typed
 
 
-def _payload_problem() -> Column:
-    problem = F.when(F.length("value") > 0, "unparseable").otherwise("empty")
-    return F.when(F.isnull("_event"), problem).alias("payload")
+@cache
+def _faults(wanted: tuple[StructField, ...]) -> Column:
+    broken = F.when(F.length("value") > 0, "unparseable").otherwise("empty")
+    payload = F.when(F.isnull("_event"), broken).alias("payload")
+    return F.struct(payload, *map(_field_problem, _not_text(wanted)))
 
 
 def _field_problem(field: StructField) -> Column:

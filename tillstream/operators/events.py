@@ -1,8 +1,9 @@
 """Columns derived from a single event: its time, its amount and its price."""
 
 from datetime import datetime
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.evaluation import evaluated_once
@@ -13,13 +14,13 @@ from tillstream.operators.codec import decode_events
 
 def with_event_time(events: DataFrame, zone: str = "UTC") -> DataFrame:
     """Add ``event_timestamp`` and its ``event_date`` in a zone; both null for unreadable text."""
-    timed = events.withColumn("event_timestamp", parse_instant(F.col("timestamp")))
+    timed = events.withColumn("event_timestamp", _instant())
     return timed.withColumn("event_date", date_of("event_timestamp", zone))
 
 
 def with_amount(events: DataFrame) -> DataFrame:
     """Add ``amount``: the recorded total in exact cents, null unless it is finite."""
-    return events.withColumn("amount", to_money(F.col("total_amount")))
+    return events.withColumn("amount", _amount())
 
 
 def as_purchases(events: DataFrame, zone: str = "UTC") -> DataFrame:
@@ -29,7 +30,7 @@ def as_purchases(events: DataFrame, zone: str = "UTC") -> DataFrame:
 
 def as_dated_purchases(events: DataFrame, zone: str = "UTC") -> DataFrame:
     """Like :func:`as_purchases`, without the events whose time is unknown."""
-    instant = evaluated_once(parse_instant(F.col("timestamp")))
+    instant = evaluated_once(_instant())
     timed = events.withColumn("event_timestamp", instant).where(F.isnotnull("event_timestamp"))
     return with_amount(timed.withColumn("event_date", date_of("event_timestamp", zone)))
 
@@ -53,3 +54,14 @@ def price_events(pending: DataFrame) -> DataFrame:
 def stamp(result: DataFrame, report_time: datetime | None = None) -> DataFrame:
     """Put the report time, by default now, before the other columns as ``timestamp``."""
     return result.select(report_instant(report_time).alias("timestamp"), "*")
+
+
+# Nearly every query needs these two, so their expressions are built once.
+@cache
+def _instant() -> Column:
+    return parse_instant(F.col("timestamp"))
+
+
+@cache
+def _amount() -> Column:
+    return to_money(F.col("total_amount"))

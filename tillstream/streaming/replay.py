@@ -18,6 +18,10 @@ from tillstream.sources.files import Folder, scratch_space
 from tillstream.sources.topics import FolderTopic, StartPosition
 from tillstream.streaming.job import ONLY_BATCHES_WITH_DATA, StreamJob
 
+# Records tend to be stored by time, which leaves a delivery in few files. Small row groups let
+# many tasks share those.
+_ROW_GROUP_BYTES = 1 << 20
+
 
 def replay(
     records: DataFrame,
@@ -52,8 +56,8 @@ class Deliveries:
     def __init__(self, records: DataFrame, number: Column, folder: Folder):
         self.topic = FolderTopic((folder / "topic").create())
         self._waiting = folder / "waiting"
-        numbered = records.withColumn("delivery", number)
-        numbered.write.partitionBy("delivery").parquet(self._waiting.path)
+        writer = records.withColumn("delivery", number).write.partitionBy("delivery")
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(self._waiting.path)
 
     def waiting(self) -> list[int]:
         """The numbers of the deliveries still to be made, in order."""
