@@ -1,34 +1,45 @@
 """Every named query, against its SQL where it has any."""
 
 import os
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests.comparison import QUERIES, STATEMENTS, assert_matches_sql
+from tests.comparison import QUERIES, STATEMENTS, assert_same_table, run_sql
 from tests.odd_tables import odd_rows, write_tables
 
 
 @pytest.fixture(scope="module")
-def odd_data(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("odd"), odd_rows())
+def data_dirs(data_root, tmp_path_factory) -> dict[str, str]:
+    return {
+        "sample": os.path.join(data_root, "sf0.01"),
+        "odd": write_tables(tmp_path_factory.mktemp("odd"), odd_rows()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
+    }
 
 
 @pytest.fixture(scope="module")
-def no_data(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
+def results(request, spark, data_dirs) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected cases, run a few at a time, since one small query leaves most cores idle."""
 
+    def run(name: str, data: str):
+        return QUERIES[name](spark, data_dirs[data]).toArrow()
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_sql_on_sample_data(spark, data_root, name):
-    data_dir = os.path.join(data_root, "sf0.01")
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("data", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_sql_on_odd_rows(spark, odd_data, name):
-    assert_matches_sql(QUERIES[name](spark, odd_data), STATEMENTS[name], odd_data)
+def test_matches_its_sql(results, data_dirs, name, data):
+    assert_same_table(results[name, data].result(), run_sql(STATEMENTS[name], data_dirs[data]))
 
 
+@pytest.mark.parametrize("data", ["odd", "empty"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
-def test_gives_nothing_for_empty_tables(spark, no_data, name):
-    assert QUERIES[name](spark, no_data).collect() == []
+def test_has_rows_unless_the_tables_are_empty(results, name, data):
+    """What these queries return is checked in the tests of their models and jobs."""
+    assert (results[name, data].result().num_rows == 0) == (data == "empty")

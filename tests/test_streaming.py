@@ -30,6 +30,7 @@ from tillstream.streaming.customers import CustomerTotalsJob, SessionsJob
 from tillstream.streaming.delivery import DeliveryMatchJob
 from tillstream.streaming.progress import read_progress, record_progress
 from tillstream.streaming.quality import DeduplicationJob, PriceAlertJob, ValidationJob
+from tillstream.streaming.recovery import restart_drill
 from tillstream.streaming.replay import replay
 from tillstream.streaming.sales import (
     ClosedWindowsJob,
@@ -44,6 +45,10 @@ def make(kind, folder, **parameters):
     return kind(folder / "output", folder / "checkpoint", **parameters)
 
 
+def recording(folder):
+    return record_progress(folder / "checkpoint", folder / "progress")
+
+
 def state_rows(folder) -> list[int]:
     measured = values(read_progress(folder / "progress"), "batch_id", "state_rows")
     return [rows for _, rows in measured]
@@ -100,7 +105,7 @@ def test_late_events_count_until_their_window_has_closed(spark, folder):
         for day, delivery in enumerate(deliveries, 1)
         for sold in delivery
     ]
-    with record_progress(folder / "progress"):
+    with recording(folder):
         closed = replay(records(spark, *topic), make(ClosedWindowsJob, folder), flush=True)
 
     assert values(closed, "window_start", "window_total", "window_count") == [
@@ -125,7 +130,7 @@ def test_open_windows_survive_a_restart(feed, folder):
 
 
 def test_sliding_windows_are_updated_and_then_forgotten(feed, folder):
-    with record_progress(folder / "progress"):
+    with recording(folder):
         feed.run(make(SlidingTotalsJob, folder), sale(1.0, "10:05:00"))
         later = [sale(2.0, "10:15:00"), sale(4.0, "20:00:00")]
         totals = feed.run(make(SlidingTotalsJob, folder), *later)
@@ -135,7 +140,7 @@ def test_sliding_windows_are_updated_and_then_forgotten(feed, folder):
 
 
 def test_a_session_spans_restarts_and_is_written_once_it_has_ended(feed, folder):
-    with record_progress(folder / "progress"):
+    with recording(folder):
         anonymous = sale(9.0, "23:00:00", customer_id=None)
         assert feed.run(make(SessionsJob, folder), sale(1.0, "10:00:00"), anonymous).isEmpty()
         later = [sale(2.0, "10:30:00"), sale(4.0, "11:00:00.000001"), sale(8.0, "11:10:00")]
@@ -155,7 +160,7 @@ def test_ids_are_remembered_across_restarts_and_events_without_one_all_pass(feed
 
 def test_ids_are_forgotten_after_a_while(feed, folder):
     job = make(DeduplicationJob, folder, memory="1 millisecond", lanes=1)
-    with record_progress(folder / "progress"):
+    with recording(folder):
         for name in "abcd":
             feed.run(job, event(event_id=name))
     assert state_rows(folder) == [1, 2, 2, 2]
@@ -194,7 +199,7 @@ def test_a_record_waits_for_its_acknowledgement_but_not_for_ever(spark, feed, fo
         {"log_level": "info", "partition_id": 0, "record_offset": offset, "logged_at": at(logged)}
         for offset, logged in enumerate(["12:00:10", "13:00:11"])
     ]
-    with record_progress(folder / "progress"):
+    with recording(folder):
         feed.add(record(None, arrived_at=at("12:00:00")))
         assert job.run(topic, log).isEmpty()
         feed.add(record(None, arrived_at=at("13:00:00")))
@@ -235,3 +240,21 @@ def test_the_consumer_reads_each_record_once_and_prints_each_batch(spark, tmp_pa
     footers = jobs.live_console_report(spark, data_dir).where("section = 'footer'")
     assert values(footers, "batch_id", "amount") == [(0, 1.0), (1, 7.0)]
     assert "RUNNING TOTAL: $7.00" in capsys.readouterr().err
+
+
+def test_the_drill_repeats_one_batch_and_rereads_no_other(spark, folder):
+    topic = [record(sale(2.0**hour), arrived_at=at(f"0{hour}:00:00")) for hour in range(5)]
+    with record_progress(folder / "drill" / "checkpoint", folder / "progress"):
+        outcome = restart_drill(records(spark, *topic), (folder / "drill").path)
+    assert values(outcome) == [(0, 5, 0, 4, 31.0, 3.0, 31.0)]
+
+    finished = values(read_progress(folder / "progress"), "batch_id", "input_rows", "run_id")
+    assert [batch[:2] for batch in finished] == [(0, 1), (1, 1), (2, 3)]
+    first, repeated, last = (run_id for *_, run_id in finished)
+    assert first != repeated == last
+
+
+def test_the_progress_of_other_jobs_is_not_recorded(feed, folder):
+    with recording(folder):
+        feed.run(make(ArchiveJob, folder / "other"), sale(1.0))
+    assert read_progress(folder / "progress").isEmpty()

@@ -4,7 +4,7 @@ import argparse
 import inspect
 import signal
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from contextlib import ExitStack, contextmanager
 from dataclasses import fields
 from datetime import datetime
 from functools import partial
@@ -12,11 +12,11 @@ from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream import schema
 from tillstream.logs import configure_logging
 from tillstream.operators.events import as_purchases
 from tillstream.operators.merges import DailyStatsTable, backfill
 from tillstream.plans import catalog
+from tillstream.schema import PENDING_PURCHASE
 from tillstream.session import open_session
 from tillstream.settings import Settings
 from tillstream.sources.files import Folder
@@ -152,7 +152,7 @@ def _parameter_flags() -> argparse.ArgumentParser:
 def _publish(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Price pending purchases and publish them to the topic, keyed by customer."""
     job = _make_job(PublishJob, spark, settings, args, topic=settings.open_topic(spark))
-    _run(job, args, stream_parquet(spark, args.pending, schema.PENDING_PURCHASE))
+    _run(job, args, stream_parquet(spark, args.pending, PENDING_PURCHASE, settings.batch_limit))
     print(f"Published {job.published} records")
 
 
@@ -228,9 +228,10 @@ def _subscribe(job: StreamJob, settings: Settings) -> DataFrame:
 
 
 def _run(job: StreamJob, args: argparse.Namespace, *streams: DataFrame) -> None:
-    timing = record_progress(Folder(job.spark, args.progress)) if args.progress else nullcontext()
-    with timing, _stop_on_signal() as stop:
-        job.run(*streams, stop=stop)
+    with ExitStack() as stack:
+        if args.progress:
+            stack.enter_context(record_progress(job.checkpoint, Folder(job.spark, args.progress)))
+        job.run(*streams, stop=stack.enter_context(_stop_on_signal()))
 
 
 @contextmanager

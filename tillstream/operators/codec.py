@@ -57,8 +57,7 @@ def decode_events(
     added = {field.name: F.col(f"_event.`{field.name}`") for field in wanted}
     if with_faults:
         added["faults"] = _faults(wanted)
-    texts = records.withColumn("_text", _sealed_value())
-    parsed = texts.select("*", _parser(wanted))
+    parsed = records.withColumn("_text", _sealed_value()).select("*", _parser(wanted))
     return parsed.withColumns(added).drop("_text", "_event", "_tokens")
 
 

@@ -67,6 +67,7 @@ def _long_histories(rows: DataFrame) -> DataFrame:
     history = accumulate(
         moments, F.unix_micros("event_timestamp"), figures, by=["customer_id"], block_bits=(26,)
     )
+    # Both sides are shuffled for this join, so Spark can split it if one instant is very busy.
     return rows.join(history.select(*moment, *figures), moment)
 
 

@@ -78,8 +78,9 @@ def stream_progress_metrics(spark: SparkSession, data_dir: str, batches: int = 2
     """Time the consumer's micro-batches on a replay, to see if it keeps up with its trigger."""
     measurements = work_folder(spark, "progress")
     records = read_table(spark, data_dir, "topic_records")
-    with record_progress(measurements):
-        replay(records, ReportJob.temporary(spark, console=None), equal_spans(records, batches))
+    job = ReportJob.temporary(spark, console=None)
+    with record_progress(job.checkpoint, measurements):
+        replay(records, job, equal_spans(records, batches))
     return read_progress(measurements).drop("run_id")
 
 

@@ -1,8 +1,9 @@
 """What all streaming jobs share: their folders, their trigger, and how they start and stop.
 
-A job says what to compute in ``transform`` and inherits one of three ways of storing it:
-:class:`AppendJob` for rows that are final, :class:`SnapshotJob` for a small table that is refreshed
-whole, and :class:`UpsertJob` for a large one of which each batch changes a few rows.
+A job says what to compute in ``transform`` and inherits a way of storing it: :class:`AppendJob` for
+rows that are final, :class:`SnapshotJob` for a small table that is refreshed whole,
+:class:`UpsertJob` for a large one of which each batch changes a few rows, and :class:`PerBatchJob`
+for output that is kept under the id of its micro-batch.
 """
 
 import logging
@@ -87,7 +88,9 @@ class StreamJob(ABC):
                 f"{self.checkpoint.path}; use that checkpoint or an empty output folder"
             )
         writer = self.transform(*streams).writeStream.outputMode(self.output_mode)
-        writer = self.attach_sink(writer.option("checkpointLocation", self.checkpoint.path))
+        writer = self.attach_sink(writer).option("checkpointLocation", self.checkpoint.path)
+        # The checkpoint is what identifies a job from run to run, so its queries are named for it.
+        writer = writer.queryName(self.checkpoint.path)
         timing = {"processingTime": self.trigger} if self.trigger else {"availableNow": True}
         local = _single_machine_options(self.spark) if is_single_machine(self.spark) else {}
         with session_options(self.spark, {**local, **self.spark_options}):

@@ -25,15 +25,17 @@ _LAST_EVENT_TIMEOUT_SECONDS = 60
 
 
 class _Recorder(StreamingQueryListener):
-    """Writes a line of JSON per micro-batch of the queries that start while it listens."""
+    """Writes a line of JSON per micro-batch of the queries with a given name."""
 
-    def __init__(self, folder: Folder):
+    def __init__(self, query_name: str, folder: Folder):
+        self._query_name = query_name
         self._folder = folder
         self._running: set[str] = set()
         self._ended = Condition()
 
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
-        self._running.add(str(event.runId))
+        if event.name == self._query_name:
+            self._running.add(str(event.runId))
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
         progress, run_id = event.progress, str(event.progress.runId)
@@ -64,9 +66,9 @@ class _Recorder(StreamingQueryListener):
 
 
 @contextmanager
-def record_progress(folder: Folder) -> Iterator[None]:
-    """Record in ``folder`` every micro-batch of the jobs that run within the block."""
-    recorder = _Recorder(folder.create())
+def record_progress(checkpoint: Folder, folder: Folder) -> Iterator[None]:
+    """Within the block, record in ``folder`` every micro-batch of the job with that checkpoint."""
+    recorder = _Recorder(checkpoint.path, folder.create())
     folder.spark.streams.addListener(recorder)
     try:
         yield
