@@ -6,6 +6,8 @@ import re
 import pytest
 
 from tests.comparison import QUERIES
+from tillstream.operators.joins import broadcast_if_small
+from tillstream.session import session_options
 
 
 @pytest.fixture(scope="module")
@@ -53,3 +55,10 @@ def test_work_on_single_events_needs_no_shuffle_and_no_python(plan_of, name):
 
 def test_a_filter_on_decoded_fields_does_not_parse_again(plan_of):
     assert plan_of("type_check").count("from_json(") == plan_of("decode_events").count("from_json(")
+
+
+@pytest.mark.parametrize("max_bytes, join", [(1000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_only_while_it_is_small(spark, capsys, max_bytes, join):
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        spark.range(100).join(broadcast_if_small(spark.range(5), max_bytes), "id").explain()
+    assert join in capsys.readouterr().out

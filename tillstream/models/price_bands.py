@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.money import finite
+from tillstream.operators.joins import broadcast_if_small
 from tillstream.sources.files import materialize
 
 
@@ -50,7 +51,7 @@ def _is_within_reach(price: str) -> Column:
 
 def _clip(prices: DataFrame, bands: DataFrame, max_deviations: float) -> DataFrame:
     """Drop the prices outside each band, and work out the next band from those that remain."""
-    candidates = prices.join(bands, "product_category")
+    candidates = prices.join(broadcast_if_small(bands), "product_category")
     if "min_price" in bands.columns:
         candidates = candidates.where(F.col("unit_price").between(bands.min_price, bands.max_price))
     kept = candidates.where(_is_within_reach("unit_price"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.cumulative import number_rows
 from tillstream.operators.customers import attributable
+from tillstream.operators.joins import broadcast_if_small
 from tillstream.operators.ranking import top_per_group
 from tillstream.sources.files import materialize
 
@@ -54,7 +55,7 @@ def recommend(
     one shard at a time, and the shards' best offers are then ranked together.
     """
     customers = number_rows(pairs.select("customer_id").distinct(), "customer")
-    products = materialize(number_rows(pairs.select("product_id").distinct(), "product"))
+    products = broadcast_if_small(number_rows(pairs.select("product_id").distinct(), "product"))
     bought = materialize(
         pairs.join(customers, "customer_id")
         .join(products, "product_id")

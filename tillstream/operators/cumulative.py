@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.operators.joins import broadcast_if_small
 from tillstream.sources.files import Folder, materialize
 
 
@@ -125,7 +126,7 @@ def number_rows(
         first_number += F.coalesce(name, F.lit(0))
     shifts = runs.select(*by, "_task", (first_number - F.col("_first_tick")).alias("_shift"))
 
-    numbered = counted.join(materialize(shifts, within), [*by, "_task"])
+    numbered = counted.join(broadcast_if_small(shifts), [*by, "_task"])
     return numbered.select(*rows.columns, (F.col("_tick") + F.col("_shift")).alias(name))
 
 

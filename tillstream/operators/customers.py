@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.money import or_zero, ratio, sum_or_zero
 from tillstream.operators.cumulative import Running, accumulate
+from tillstream.operators.joins import join_by_lane, lane_of
+from tillstream.sources.files import materialize
 
 # However large the table, each customer outside the busiest N has less than 1/N of its rows.
 _BUSIEST_CUSTOMERS = 10_000
@@ -57,8 +59,14 @@ def _short_histories(rows: DataFrame) -> DataFrame:
 
 
 def _long_histories(rows: DataFrame) -> DataFrame:
+    """Work out the figures per instant and join them back, even if a stuck clock crowds one."""
     moment = ["customer_id", "event_timestamp"]
-    moments = rows.groupBy(*moment).agg(F.count("*").alias("count"), F.sum("amount").alias("spent"))
+    laned = materialize(rows.withColumn("lane", lane_of(F.monotonically_increasing_id())))
+    moments = laned.groupBy(*moment).agg(
+        F.count("*").alias("count"),
+        F.sum("amount").alias("spent"),
+        F.collect_set("lane").alias("lanes"),
+    )
     figures = {
         "purchases_to_date": Running.total("count"),
         "running_total": Running.total("spent"),
@@ -67,8 +75,7 @@ def _long_histories(rows: DataFrame) -> DataFrame:
     history = accumulate(
         moments, F.unix_micros("event_timestamp"), figures, by=["customer_id"], block_bits=(26,)
     )
-    # Both sides are shuffled for this join, so Spark can split it if one instant is very busy.
-    return rows.join(history.select(*moment, *figures), moment)
+    return join_by_lane(laned, history.select(*moment, *figures, "lanes"), moment)
 
 
 def customer_totals(purchases: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.money import or_zero, ratio, sum_or_zero
 from tillstream.operators.codec import decode_events
 from tillstream.operators.cumulative import Running, accumulate
+from tillstream.operators.joins import broadcast_if_small
 from tillstream.schema import POSITION
 from tillstream.sources.files import materialize
 
@@ -86,7 +87,7 @@ def consumer_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
     cuts = latest.groupBy("partition_id").agg(F.collect_set("committed_offset").alias("cuts"))
     stretch = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("record_offset")))
     stretches = (
-        records.join(materialize(cuts), "partition_id", "left")
+        records.join(broadcast_if_small(cuts), "partition_id", "left")
         .groupBy("partition_id", stretch.alias("stretch"))
         .agg(
             F.count("*").alias("records"),

@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.codec import decode_events
+from tillstream.operators.joins import join_by_lane, lane_of
 from tillstream.operators.sales import daily_tallies, statistics_of
 from tillstream.schema import ARRIVAL_ORDER, EVENT_FIELDS, POSITION, STORED_EVENT
 from tillstream.sources.files import Folder, materialize
 from tillstream.sources.outputs import BatchTable
 
-# The records of one event id are shared among up to this many tasks.
-_LANES = 1024
-
 
 def backfill(events_table: Folder, records: DataFrame) -> DataFrame:
     """Append to a table of stored events, as one new batch, the events of the topic that it lacks.
@@ -38,18 +36,13 @@ def backfill(events_table: Folder, records: DataFrame) -> DataFrame:
 
 
 def merge_actions(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """The decoded records with what a :func:`backfill` would do with each, as ``merge_action``.
-
-    The verdict on an id is copied once for each lane in which the id has records. An ordinary id
-    thus costs one row, and that of a stuck sender is still joined by many tasks.
-    """
-    laned = records.withColumn("lane", F.pmod(F.xxhash64(*POSITION), F.lit(_LANES)))
+    """The decoded records with what a :func:`backfill` would do with each, as ``merge_action``."""
+    laned = records.withColumn("lane", lane_of(*POSITION))
     offered = decode_events(laned, ["event_id"]).where(F.isnotnull("event_id"))
     ids = offered.groupBy("event_id").agg(
         F.min(F.struct(*ARRIVAL_ORDER)).alias("first"), F.collect_set("lane").alias("lanes")
     )
     new_ids = ids.join(stored.select("event_id").distinct(), "event_id", "left_anti")
-    verdicts = new_ids.select("event_id", F.explode("lanes").alias("lane"), "first")
 
     action = (
         F.when(F.isnull("event_id"), "no_id")
@@ -57,7 +50,7 @@ def merge_actions(stored: DataFrame, records: DataFrame) -> DataFrame:
         .when(F.col("first") == F.struct(*ARRIVAL_ORDER), "inserted")
         .otherwise("repeat")
     )
-    judged = decode_events(laned).join(verdicts, ["event_id", "lane"], "left")
+    judged = join_by_lane(decode_events(laned), new_ids, ["event_id"], "left")
     return judged.select(*POSITION, *EVENT_FIELDS, action.alias("merge_action"))
 
 

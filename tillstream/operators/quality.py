@@ -8,6 +8,7 @@ from tillstream.functions.evaluation import evaluated_once
 from tillstream.functions.money import is_finite, or_zero, ratio, sum_or_zero, to_money
 from tillstream.functions.rules import DEFAULT_LIMITS, Limits, any_broken
 from tillstream.operators.codec import decode_events
+from tillstream.operators.joins import broadcast_if_small
 from tillstream.schema import POSITION
 
 # The fields whose values come from a list, and where each lies in an event.
@@ -74,7 +75,7 @@ def range_violations(
 ) -> DataFrame:
     """One row per event and limit that it breaks, named in ``violation``."""
     broken = {**rules.unbookable_values(limits), **rules.unusual_values(limits)}
-    banded = events.join(price_bands, "product_category", "left")
+    banded = events.join(broadcast_if_small(price_bands), "product_category", "left")
     violation = F.explode(F.split(rules.broken_names(broken), ","))
     return banded.where(any_broken(broken.values())).withColumn("violation", violation)
 
@@ -87,7 +88,8 @@ def price_alerts(events: DataFrame, price_bands: DataFrame) -> DataFrame:
     price, low, high = F.col("unit_price"), F.col("min_price"), F.col("max_price")
     priced = events.where(F.isnotnull("product_category") & is_finite(price))
     alert = F.when(low.isNull(), "unknown_category")
-    alerted = priced.join(price_bands, "product_category", "left").withColumns(
+    banded = priced.join(broadcast_if_small(price_bands), "product_category", "left")
+    alerted = banded.withColumns(
         {
             "alert": alert.when(price < low, "too_low").when(price > high, "too_high"),
             "band_limit": F.when(price < low, low).when(price > high, high),

@@ -9,6 +9,7 @@ from tillstream.functions.money import base_amount, is_finite, or_zero, ratio, s
 from tillstream.functions.rules import is_discounted
 from tillstream.functions.times import HOUR, period_number, period_start
 from tillstream.operators.batches import sales_figures
+from tillstream.operators.joins import broadcast_if_small
 from tillstream.operators.ranking import exact_quantiles, top_per_group
 from tillstream.sources.files import materialize
 
@@ -180,7 +181,7 @@ def high_value_purchases(purchases: DataFrame, quantile: float = 0.99) -> DataFr
     thresholds = exact_quantiles(
         purchases, ["product_category"], "amount", {"threshold": quantile}, bucket_width=100
     )
-    compared = purchases.join(materialize(thresholds), "product_category")
+    compared = purchases.join(broadcast_if_small(materialize(thresholds)), "product_category")
     return compared.where(F.col("amount") > F.col("threshold")).select(
         "batch_id", "event_id", "customer_id", "product_category", "amount", "threshold"
     )

@@ -136,7 +136,6 @@ def write_table(frame: DataFrame, path: str | None = None) -> DataFrame:
 def materialize(frame: DataFrame, within: Folder | None = None) -> DataFrame:
     """Compute an intermediate result once, into working space or the scratch space ``within``.
 
-    The table outlives lost executors and ends the lineage. Spark also learns its true size, so a
-    join broadcasts it only while it is under the broadcast threshold and shuffles it beyond that.
+    Unlike a cache, the table outlives lost executors and ends the lineage.
     """
     return write_table(frame, (within / uuid4().hex).path if within else None)

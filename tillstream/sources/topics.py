@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators.cumulative import number_rows
+from tillstream.operators.joins import broadcast_if_small
 from tillstream.schema import TOPIC_RECORD
 from tillstream.sources.files import Folder, scratch_space
 from tillstream.sources.tables import stream_parquet
@@ -149,7 +150,7 @@ class FolderTopic:
             self._save_start(start, saved)
         if not saved.names():
             return stream
-        starts = spark.read.schema(START_OFFSETS).parquet(saved.path)
+        starts = broadcast_if_small(spark.read.schema(START_OFFSETS).parquet(saved.path))
         is_due = F.isnull("start_offset") | (F.col("record_offset") >= F.col("start_offset"))
         return stream.join(starts, "partition_id", "left").where(is_due).drop("start_offset")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.rules import DEFAULT_LIMITS, Limits
 from tillstream.operators.codec import decode_events
+from tillstream.operators.joins import LANES, lane_of
 from tillstream.operators.quality import price_alerts, validate
 from tillstream.schema import ARRIVAL_ORDER, DELIVERED_EVENT, EVENT_FIELDS, POSITION
 from tillstream.streaming.job import ONLY_BATCHES_WITH_DATA, STATE_ON_DISK, AppendJob
@@ -76,7 +77,7 @@ class DeduplicationJob(AppendJob):
     """
 
     memory: str = "10 minutes"
-    lanes: int = 1024
+    lanes: int = LANES
 
     # No row waits for the watermark here, so old ids can be cleared out with the next records.
     spark_options = {**STATE_ON_DISK, **ONLY_BATCHES_WITH_DATA}
@@ -88,7 +89,7 @@ class DeduplicationJob(AppendJob):
             *ARRIVAL_ORDER,
             *EVENT_FIELDS,
             F.coalesce(by_id, F.concat_ws(" ", *POSITION)).alias("identity"),
-            F.pmod(F.xxhash64(*POSITION), F.lit(self.lanes)).alias("lane"),
+            lane_of(*POSITION, lanes=self.lanes).alias("lane"),
             F.current_timestamp().alias("seen_at"),
         )
         events = events.withWatermark("seen_at", self.memory)
