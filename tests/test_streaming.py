@@ -18,12 +18,13 @@ from tests.builders import (
     sale,
     values,
 )
-from tests.comparison import STATEMENTS, assert_same_table, run_sql
+from tests.comparison import STATEMENTS, assert_matches_sql, assert_same_table, run_sql
 from tests.odd_tables import odd_rows, write_tables
 from tillstream.functions.money import as_doubles
+from tillstream.operators.delivery import crowded_positions
 from tillstream.plans import jobs, streams
 from tillstream.schema import PRICE_BAND, PUBLISH_LOG_LINE
-from tillstream.sources.tables import stream_parquet
+from tillstream.sources.tables import read_table, stream_parquet, stream_table
 from tillstream.streaming.archive import ArchiveJob
 from tillstream.streaming.consumer import ReportJob
 from tillstream.streaming.customers import CustomerTotalsJob, SessionsJob
@@ -208,6 +209,15 @@ def test_a_record_waits_for_its_acknowledgement_but_not_for_ever(spark, feed, fo
     assert state_rows(folder)[-1] == 2
 
 
+def test_crowded_positions_are_matched_like_any_other(spark, folder, tmp_path):
+    data_dir = write_tables(tmp_path, odd_rows())
+    crowded = crowded_positions(read_table(spark, data_dir, "publish_log"), more_than=1)
+    assert crowded
+    inputs = [stream_table(spark, data_dir, name) for name in ("topic_records", "publish_log")]
+    matches = make(DeliveryMatchJob, folder, crowded=crowded).run(*inputs)
+    assert_matches_sql(matches, STATEMENTS["streaming_delivery_match"], data_dir)
+
+
 def test_a_stop_lets_the_batch_under_way_finish(feed, folder):
     stop = Event()
 

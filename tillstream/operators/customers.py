@@ -7,12 +7,9 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.money import or_zero, ratio, sum_or_zero
 from tillstream.operators.cumulative import Running, accumulate
-from tillstream.operators.joins import join_by_lane, lane_of
+from tillstream.operators.joins import crowded_keys, is_crowded, join_by_lane, lane_of
 from tillstream.sources.files import materialize
 
-# However large the table, each customer outside the busiest N has less than 1/N of its rows.
-_BUSIEST_CUSTOMERS = 10_000
-
 
 def attributable(purchases: DataFrame) -> DataFrame:
     """The purchases of which both the customer and the time are known."""
@@ -21,10 +18,7 @@ def attributable(purchases: DataFrame) -> DataFrame:
 
 def busiest_customers(events: DataFrame, more_than: int = 50_000) -> list[int]:
     """The hashed ids of the customers with more events than one task should get."""
-    known = events.where(F.isnotnull("customer_id"))
-    sizes = known.groupBy(F.xxhash64("customer_id").alias("hash")).count()
-    busiest = sizes.where(F.col("count") > more_than).orderBy(F.desc("count"))
-    return [row.hash for row in busiest.take(_BUSIEST_CUSTOMERS)]
+    return crowded_keys(events, ["customer_id"], more_than)
 
 
 def customer_running_total(purchases: DataFrame, busy: Sequence[int] | None = None) -> DataFrame:
@@ -37,7 +31,7 @@ def customer_running_total(purchases: DataFrame, busy: Sequence[int] | None = No
     rows = attributable(purchases).select("customer_id", "event_id", "event_timestamp", "amount")
     busy = busiest_customers(purchases) if busy is None else busy
     if busy:
-        is_busy = F.xxhash64("customer_id").isin(*busy)
+        is_busy = is_crowded(["customer_id"], busy)
         histories = _short_histories(rows.where(~is_busy))
         histories = histories.unionByName(_long_histories(rows.where(is_busy)))
     else:

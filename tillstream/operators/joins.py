@@ -10,6 +10,9 @@ MAX_BROADCAST_BYTES = 32 << 20
 # The rows of one key are shared among up to this many tasks.
 LANES = 1024
 
+# However large the table, each key outside the most frequent N has less than 1/N of its rows.
+_MOST_CROWDED_KEYS = 10_000
+
 
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Mark a frame for broadcasting if its rows, measured as JSON text, fit in ``max_bytes``.
@@ -22,6 +25,18 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
     return F.broadcast(lookup) if (size or 0) <= max_bytes else lookup
 
 
+def crowded_keys(rows: DataFrame, key: Sequence[str], more_than: int) -> list[int]:
+    """The hashes of the most frequent non-null keys, as far as they have more than so many rows."""
+    sizes = rows.dropna(subset=list(key)).groupBy(F.xxhash64(*key).alias("hash")).count()
+    largest = sizes.where(F.col("count") > more_than).orderBy(F.desc("count"))
+    return [row.hash for row in largest.take(_MOST_CROWDED_KEYS)]
+
+
+def is_crowded(key: Sequence[str], crowded: Sequence[int]) -> Column:
+    """Whether a row's key is among the :func:`crowded_keys`."""
+    return F.xxhash64(*key).isin(list(crowded))
+
+
 def lane_of(*identity: Column | str, lanes: int = LANES) -> Column:
     """A lane for each row, from columns that tell it apart from the other rows with its key."""
     return F.pmod(F.xxhash64(*identity), F.lit(lanes))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.functions.money import as_doubles
 from tillstream.functions.times import date_of
-from tillstream.operators.delivery import resume_offsets
+from tillstream.operators.delivery import crowded_positions, resume_offsets
 from tillstream.operators.repair import repair
 from tillstream.plans import sql
 from tillstream.plans.quality import TYPE_CHECK_SQL
@@ -282,8 +282,9 @@ WHERE product_category IS NOT NULL AND isfinite(unit_price) AND alert IS NOT NUL
 
 def streaming_delivery_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sends confirmed by matching the producers' acknowledgements with the topic's records."""
-    log = stream_table(spark, data_dir, "publish_log")
-    return DeliveryMatchJob.temporary(spark).run(_topic(spark, data_dir), log)
+    crowded = crowded_positions(read_table(spark, data_dir, "publish_log"))
+    job = DeliveryMatchJob.temporary(spark, crowded=crowded)
+    return job.run(_topic(spark, data_dir), stream_table(spark, data_dir, "publish_log"))
 
 
 STREAMING_DELIVERY_MATCH_SQL = """

@@ -1,5 +1,6 @@
 """Watching deliveries as they happen."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.money import or_zero, sum_or_zero
 from tillstream.functions.times import micros_between
 from tillstream.operators.delivery import acknowledgements
+from tillstream.operators.joins import LANES, is_crowded
 from tillstream.schema import ARRIVAL_ORDER, POSITION
 from tillstream.streaming.job import STATE_ON_DISK, AppendJob, SnapshotJob
 
@@ -49,10 +51,14 @@ class DeliveryMatchJob(AppendJob):
 
     A log line matches the record at its position if their times are within ``tolerance_seconds``.
     That bound lets Spark forget waiting rows once the watermark has passed them.
+
+    The lines of ``crowded`` positions, as found by ``crowded_positions``, are dealt into lanes that
+    each get a copy of the record. The list must stay the same for as long as the checkpoint.
     """
 
     tolerance_seconds: int = 10
     lateness: str = "10 minutes"
+    crowded: Sequence[int] = ()
 
     spark_options = STATE_ON_DISK
     columns = (
@@ -62,12 +68,19 @@ class DeliveryMatchJob(AppendJob):
 
     def transform(self, records: DataFrame, publish_log: DataFrame) -> DataFrame:
         lines = acknowledgements(publish_log).drop("log_level", "error_text")
+        stored = records.select(*ARRIVAL_ORDER)
+        key = list(POSITION)
+        if self.crowded:
+            lanes = F.when(is_crowded(POSITION, self.crowded), LANES).otherwise(1)
+            lines = lines.withColumn("lane", (F.rand() * lanes).cast("int"))
+            stored = stored.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+            key.append("lane")
         lines = lines.withWatermark("logged_at", self.lateness)
-        stored = records.select(*ARRIVAL_ORDER).withWatermark("arrived_at", self.lateness)
+        stored = stored.withWatermark("arrived_at", self.lateness)
 
         slack = F.lit(timedelta(seconds=self.tolerance_seconds))
         in_time = lines.logged_at.between(stored.arrived_at - slack, stored.arrived_at + slack)
-        matches = lines.join(stored, [*(lines[name] == stored[name] for name in POSITION), in_time])
+        matches = lines.join(stored, [*(lines[name] == stored[name] for name in key), in_time])
         return matches.select(
             *(lines[name] for name in POSITION),
             "producer_id",
