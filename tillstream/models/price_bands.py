@@ -20,12 +20,14 @@ def fit_price_bands(events: DataFrame, max_deviations: float = 3.0) -> DataFrame
     priced = events.where(F.isnotnull("product_category") & (finite(F.col("unit_price")) > 0))
     prices = materialize(priced.groupBy("product_category", "unit_price").count())
 
-    # To begin with, a category's band is one that lets all of its prices through.
+    # To begin with, a category's band lets all of its prices through; that pass does not count.
     unsettled = prices.groupBy("product_category").agg(
         F.lit(-1).alias("rounds"),
         F.sum("count").alias("price_count"),
         F.avg(F.log("unit_price")).alias("centre"),
         F.lit(float("inf")).alias("reach"),
+        F.min("unit_price").alias("min_price"),
+        F.max("unit_price").alias("max_price"),
     )
     settled = []
     while not settled or not unsettled.isEmpty():
@@ -52,9 +54,8 @@ def _is_within_reach(price: str) -> Column:
 def _clip(prices: DataFrame, bands: DataFrame, max_deviations: float) -> DataFrame:
     """Drop the prices outside each band, and work out the next band from those that remain."""
     candidates = prices.join(broadcast_if_small(bands), "product_category")
-    if "min_price" in bands.columns:
-        candidates = candidates.where(F.col("unit_price").between(bands.min_price, bands.max_price))
-    kept = candidates.where(_is_within_reach("unit_price"))
+    not_dropped_before = F.col("unit_price").between(F.col("min_price"), F.col("max_price"))
+    kept = candidates.where(not_dropped_before & _is_within_reach("unit_price"))
 
     # Squares are taken around the last centre; around 0 they would swamp a small variance.
     weight, offset = F.col("count"), F.log("unit_price") - F.col("centre")
