@@ -1,15 +1,12 @@
 """Folders on whatever file system Spark writes to, and working space in the shared one."""
 
 import posixpath
-import tempfile
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.session import is_single_machine
-
 
 class Folder:
     """A path or URI that every executor can reach. It need not exist yet."""
@@ -67,10 +64,13 @@ class Folder:
         return True
 
     def write_text(self, text: str) -> None:
-        """Make this path a new text file, which appears whole."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Make this path a new file, which appears whole."""
         with self._staging() as staging:
             with closing(self._file_system.create(staging._location, False)) as stream:
-                stream.write(text.encode())
+                stream.write(content)
 
     def remove(self) -> None:
         """Delete a folder that this run made and no longer needs."""
@@ -98,14 +98,12 @@ class Folder:
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave it unset, and is then given a temporary one.
+    Where that is unset, it is a folder in the warehouse, which executors must share as well.
     """
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        if not is_single_machine(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        path = tempfile.mkdtemp(prefix="tillstream-")
+        path = posixpath.join(spark.conf.get("spark.sql.warehouse.dir"), "tillstream-work")
     if not context.getCheckpointDir():
         context.setCheckpointDir(path)
     return Folder(spark, path)
