@@ -9,12 +9,13 @@ from tillstream.sources.files import Folder
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A session in a zone with daylight saving time, on which no result may depend."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -29,6 +30,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> str:
     """The folder that holds the data sets sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the data sets", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
