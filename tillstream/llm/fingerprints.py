@@ -9,11 +9,11 @@ so the cosine of two fingerprints estimates the share of paragraphs that they ha
 collisions are out of the question, but the scheme is not meant to resist forgery.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.llm.frames import computed_once
+
 LANES = 64
 _LANE_DIGITS = 8
 _MODULUS = 16**_LANE_DIGITS
@@ -55,7 +55,7 @@ def likeness(left: Column, right: Column) -> Column:
         within_range = F.least(F.greatest(estimate, F.lit(0.0)), F.lit(1.0))
         return F.when(one == other, 1.0).otherwise(within_range)
 
-    return _using(F.array(_lanes(left), _lanes(right)), cosine)
+    return computed_once(F.array(_lanes(left), _lanes(right)), cosine)
 
 
 def _vector_sum(text: Column) -> Column:
@@ -85,7 +85,7 @@ def _lanes(written: Column) -> Column:
             lambda lane: (_number(digits, lane, _LANE_DIGITS) + half) % _MODULUS - half,
         )
 
-    return _using(F.coalesce(written, F.lit("0" * _LANE_DIGITS * LANES)).cast("binary"), read)
+    return computed_once(F.coalesce(written, F.lit("0" * _LANE_DIGITS * LANES)).cast("binary"), read)
 
 
 def _number(digits: Column, place: Column, width: int) -> Column:
@@ -96,8 +96,3 @@ def _number(digits: Column, place: Column, width: int) -> Column:
 def _dot(left: Column, right: Column) -> Column:
     products = F.zip_with(left, right, lambda one, other: one.cast("double") * other)
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-
-
-def _using(value: Column, compute: Callable[[Column], Column]) -> Column:
-    """``compute(value)``, with the value worked out once however often it is referred to."""
-    return F.transform(F.array(value), compute)[0]

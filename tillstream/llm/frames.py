@@ -1,5 +1,6 @@
 """DataFrame steps that several corpus operators share."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -23,6 +24,11 @@ def text_digest() -> Column:
     return F.substring(F.unhex(F.sha2(whole_text(), 256)), 1, 16)
 
 
+def computed_once(value: Column, compute: Callable[[Column], Column]) -> Column:
+    """``compute(value)``, with the value worked out once however often it is referred to."""
+    return F.transform(F.array(value), compute)[0]
+
+
 def unused_name() -> str:
     """A name for a working column that cannot clash with one of the caller's."""
     return f"_{uuid4().hex}"

@@ -35,19 +35,26 @@ class WordVectors:
 
     @property
     def pooled_width(self) -> int:
-        return 2 * self.vectors.shape[1] + 2
+        return 2 * self.vectors.shape[1] + 3
 
     def pool(self, texts: list[str]) -> np.ndarray:
-        """Per text: its word vectors' mean and spread, the mean's length and their log number."""
-        counts = SparseRows.counting([words(texts, verbatim_alphabet())], self.hash_bits)
+        """For each text, the mean and the spread of its word vectors, and three summaries.
+
+        Those are the mean's length, which falls with variety, the share of vectors that repeat the
+        one before, and the log of their number.
+        """
+        hashes = words(texts, verbatim_alphabet())
+        counts = SparseRows.counting([hashes], self.hash_bits)
         repeats = Ragged(counts.values.astype(np.float32), counts.columns.offsets)
         pooled = np.zeros((len(texts), self.pooled_width), np.float32)
-        for row, used, times in zip(pooled, counts.columns, repeats):
-            if total := times.sum():
+        for row, sequence, used, times in zip(pooled, hashes, counts.columns, repeats):
+            if total := len(sequence):
                 vectors = self.vectors.take(used, axis=0)
                 mean = times @ vectors / total
                 spread = np.sqrt(times @ (vectors - mean) ** 2 / total)
-                row[:] = np.concatenate((mean, spread, (np.sqrt(mean @ mean), np.log1p(total))))
+                stutter = np.count_nonzero(sequence[1:] == sequence[:-1]) / total
+                summaries = np.sqrt(mean @ mean), stutter, np.log1p(total)
+                row[:] = np.concatenate((mean, spread, summaries))
         return pooled
 
 

@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm.bpe import Vocabulary, decode_tokens, encode_texts
+from tillstream.llm.decontamination import flag_contaminated
 from tillstream.llm.html_extraction import extract_main_text
+from tillstream.llm.jaccard_join import link_similar
 from tillstream.llm.language_id import fit_languages, identify_languages
 from tillstream.llm.learning import fold_of
+from tillstream.llm.line_dedup import deduplicate_lines
 from tillstream.llm.quality import fit_quality, score_quality
 from tillstream.llm.text import Ragged
 from tillstream.llm.toxicity import fit_toxicity, grade_toxicity
@@ -59,6 +62,26 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that it repeats, exactly or nearly, from earlier ones."""
+    cleaned = deduplicate_lines(read_corpus_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "text", "n_lines", "n_removed_lines")
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of every document whether it holds passages of the benchmark, and of which items."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    flagged = flag_contaminated(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    return flagged.select("doc_id", "contaminated", "matched_words", "item_ids")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by a similarity of 0.85 or more on four-word shingles."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    linked = link_similar(docs, shingle_words=4, threshold=0.85)
+    return linked.select("doc_id", "n_shingles", "component_id")
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
