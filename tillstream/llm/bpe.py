@@ -24,6 +24,7 @@ from tillstream.llm.tasks import as_strings, map_texts, ship_library
 from tillstream.llm.text import Ragged
 
 # How byte-level vocabularies split text: contractions, letters, digits, other signs, white space.
+# Letters that Unicode has only just added may be split otherwise by a tokenizer with older tables.
 _PIECES = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )

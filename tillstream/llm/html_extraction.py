@@ -55,6 +55,9 @@ _DESCRIBING_WORDS = {"category", "has", "no", "tag", "with", "without"}
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# The parser fails on a number of thousands of digits. Eight are already beyond every character.
+_ENDLESS_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 _MAX_LINK_SHARE = 0.7
 _HEADLINE_BONUS = 3
 _ARTICLE_BONUS = 3
@@ -78,7 +81,7 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
 
 def main_text(html: str, sigma: float = 1.0) -> str:
     reader = _LineReader()
-    reader.feed(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
+    reader.feed(_ENDLESS_REFERENCE.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}")))
     reader.close()
     ratios = _text_to_tag_ratios(reader.lines)
     if not ratios.any():
@@ -198,7 +201,7 @@ class _LineReader(HTMLParser):
     def _child(self, tag: str, attributes: dict[str, str | None]) -> _Element:
         parent = self._current
         child = _Element(tag, attributes.get("class") or "", parent, first_line=len(self.lines))
-        child.unseen = parent.unseen or tag in _UNSEEN or _is_hidden(attributes)
+        child.unseen = parent.unseen or tag in _UNSEEN
         child.link = parent.link or (tag == "a" and "href" in attributes)
         child.block = child if tag in _BLOCKS and not child.unseen else parent.block
         child.container = child if tag in _CONTAINERS else parent.container
@@ -242,6 +245,8 @@ def _furniture(tag: str, attributes: dict[str, str | None], parent: _Element) ->
         return parent.furniture
     if tag in _FURNITURE:
         return tag
+    if _is_hidden(attributes):
+        return "hidden"
     if not attributes or tag in _HEADINGS:
         return ""
     return _named_furniture(" ".join(attributes.get(key) or "" for key in ("class", "id", "role")))

@@ -21,10 +21,13 @@ from tillstream.llm.text import Ragged, bucket, characters, mix
 
 ALLOW, BLOCK = "allow", "block"
 
-# The characters that the models tell apart; all others share one symbol. A line break pads a URL.
-_SIGNS = "\n" + string.ascii_lowercase + string.digits + "-._~:/?#[]@!$&'()*+,;=%"
+# The characters that the models tell apart; all others share one symbol. A line break pads a URL,
+# and every digit reads as 0, since the numbers in URLs are mostly arbitrary.
+_SIGNS = "\n0" + string.ascii_lowercase + "-._~:/?#[]@!$&'()*+,;=%"
 _SYMBOLS = len(_SIGNS) + 1
-_SYMBOL_OF = np.array([_SIGNS.find(chr(point).lower()) + 1 for point in range(128)])
+_SYMBOL_OF = np.array(
+    [_SIGNS.find("0" if sign.isdigit() else sign.lower()) + 1 for sign in map(chr, range(128))]
+)
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _CALIBRATION_FOLDS = 5
@@ -114,7 +117,7 @@ def fit_url_model(judged: DataFrame, order: int = 4, context_bits: int = 13) ->
     """Learn from every ``url`` whose ``verdict`` is allow or block; repeated rows count again.
 
     A fifth of them, chosen by hash, calibrates the models fitted to the others. The model's size
-    follows from the two parameters alone: 20 MB by default. Without examples it is undecided.
+    follows from the two parameters alone: 17 MB by default. Without examples it is undecided.
     """
     examples = judged.select(
         F.col("verdict").cast("string").alias("label"), whole_text("url").alias("text")
