@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from tests.builders import event, frame, records, stored, values
 from tests.comparison import assert_same_table
 from tests.odd_tables import odd_rows
+from tillstream.functions.payloads import SEAL
 from tillstream.operators.codec import decode_events, encode_events
 from tillstream.operators.drift import schema_drift
 from tillstream.operators.quality import type_faults
@@ -19,7 +20,7 @@ from tillstream.schema import EVENT_FIELDS, STORED_EVENT
 FIELDS = ["event_id", "quantity", "unit_price", "location", "is_new_customer"]
 
 TOKENS = [
-    *("null", "true", "7", "-0", "2147483648", "2.5", "2.0", "[]", "[1]", "{}"),
+    *("null", "true", "7", "-1", "2147483648", "2.5", "2.0", "[]", "[1]", "{}"),
     *('""', '"7"', '"true"', '"NaN"', '"-Infinity"', '"+INF"', '"nan"', '"{}"', '"\'7"'),
     *('"a\\"b\\\\"', '"\\u00e9\\n"', '"}"', '{"city":"Paris"}', '{"country":7,"area":null}'),
 ]
@@ -31,6 +32,7 @@ NOT_ONE_OBJECT = [
     *('{"event_id":"a","location":{"city":"x"}', '{"quantity":1,"event_id":"a\\qb"}'),
     *('{"quantity":1,"event_id":"line\nbreak"}', '{"event_id":"a","quantity":01}', '{} {}'),
     b'{"event_id":"\xff"}',
+    *(f'{{"event_id":"f","{SEAL}":{forged}}} junk }}' for forged in ("true", "42")),
 ]
 
 
@@ -133,6 +135,15 @@ def test_a_number_too_large_for_a_double_is_not_finite(spark):
     ]
 
 
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    spellings = ["1.50", "1e3", "12345678.90", "0.12345678901234567890", "-0", "1E999"]
+    spellings += ['[1.50,"2.50 \\" 3",{"a":-1e-7}]']
+    template = '{"location":{"city":%s},"quantity":-0,"product_id":"2.50","event_id":%s}'
+    decoded = decode_events(records(spark, *(template % (text, text) for text in spellings)))
+    shown = "record_offset", "event_id", "location.city", "product_id", "quantity"
+    assert values(decoded, *shown) == [(n, text, text, "2.50", 0) for n, text in enumerate(spellings)]
+
+
 def test_another_schema_can_be_given(spark):
     schema = StructType.fromDDL("points bigint, tags array<string>")
     topic = records(spark, {"points": 2**40, "tags": ["a"]}, {"points": "many", "tags": ["b"]})

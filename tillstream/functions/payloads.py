@@ -1,8 +1,8 @@
 """Strict reading of JSON payloads with ``from_json``.
 
 Left to itself, ``from_json`` overlooks whatever follows the first object, repairs bytes that are
-not UTF-8 and, when asked for text, gives the same for ``7`` and ``"7"``. The helpers here prepare
-a payload so that all three show in the result.
+not UTF-8 and, when asked for text, gives the same for ``7`` and ``"7"`` and turns ``1.50`` into
+``1.5``. The helpers here prepare a payload so that none of this is lost in the result.
 """
 
 from pyspark.sql import Column
@@ -17,9 +17,15 @@ SEAL = "~end of payload~"
 STRING_MARK = "'"
 
 _WHITE_SPACE = " \t\r\n"
+_UP_TO_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
 
 
+def seal_of(payload: Column) -> Column:
+    """The value of the :data:`SEAL`: a hash of the payload, which that cannot contain itself."""
+    return F.xxhash64(payload)
+
+
 def sealed_text(payload: Column) -> Column:
     """The payload as text, with one more field, :data:`SEAL`, before its final brace.
 
@@ -31,8 +37,19 @@ def sealed_text(payload: Column) -> Column:
     raw = trimmed.cast("binary")
     unclosed = F.substring(raw, 1, F.length(raw) - 1).cast("string")
     # An object without a quote has no field to set the seal apart from.
-    seal = F.when(text.contains('"'), f',"{SEAL}":true}}').otherwise(f'"{SEAL}":true}}')
-    return F.when(trimmed.endswith("}") & F.is_valid_utf8(text), F.concat(unclosed, seal))
+    name = F.when(text.contains('"'), f',"{SEAL}":').otherwise(f'"{SEAL}":')
+    sealed = F.concat(unclosed, name, seal_of(payload).cast("string"), F.lit("}"))
+    return F.when(trimmed.endswith("}") & F.is_valid_utf8(text), sealed)
+
+
+def quote_numbers(json_text: Column, mark: Column) -> Column:
+    """Turn every number into a string that holds its very digits between two ``mark``."""
+    return F.regexp_replace(json_text, F.lit(_UP_TO_NUMBER), F.format_string('$1"~%s~$2~%s~"', mark, mark))
+
+
+def unquote_numbers(text: Column, mark: Column) -> Column:
+    """Undo :func:`quote_numbers` in a value that was read as text."""
+    return F.regexp_replace(text, F.format_string('"?~%s~([^~]+)~%s~"?', mark, mark), F.lit("$1"))
 
 
 def mark_strings(json_text: Column) -> Column:

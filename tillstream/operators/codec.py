@@ -11,6 +11,7 @@ from pyspark.sql.types import (
     DataType,
     DoubleType,
     IntegralType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -23,6 +24,7 @@ from tillstream.schema import EVENT, EVENT_FIELDS
 
 _REJECTED = "~rejected text~"
 _OPTIONS = {**payloads.STRICT_JSON, "columnNameOfCorruptRecord": _REJECTED}
+_MAY_HOLD_NUMBERS = r'\A(?:[\[{"]|-?[\d.]++(?:E-?\d++)?\z)'
 _JSON_TYPES = {BooleanType: "boolean", StructType: "object", ArrayType: "array"}
 
 
@@ -72,11 +74,12 @@ def _parser(wanted: tuple[StructField, ...]) -> Column:
     """Reads ``_text`` into ``_event``, its typed fields, which is null if the payload is broken.
 
     The few payloads that the typed parser rejects are read once more as raw ``_tokens``, to tell a
-    mistyped field from bad syntax and from a non-finite number.
+    mistyped field from bad syntax and from a non-finite number. So are the few that may have a
+    number in a text field, to get at its spelling.
     """
     not_text = _not_text(wanted)
     rejected = StructField(_REJECTED, StringType())
-    by_type = StructType([*wanted, StructField(SEAL, BooleanType()), rejected])
+    by_type = StructType([*wanted, StructField(SEAL, LongType()), rejected])
     token_names = [SEAL, *(field.name for field in not_text)]
     as_tokens = StructType(
         [*(StructField(STRING_MARK + name, StringType()) for name in token_names), rejected]
@@ -84,17 +87,29 @@ def _parser(wanted: tuple[StructField, ...]) -> Column:
 
     def look_again(event: Column) -> Column:
         tokens = F.from_json(payloads.mark_strings(event[_REJECTED]), as_tokens, _OPTIONS)
-        return F.struct(event.alias("_event"), tokens.alias("_tokens"))
-
-    def settle(both: Column) -> Column:
-        event, tokens = both["_event"], both["_tokens"]
-        corrected = event
+        numeric = F.lit(False)
+        for text in _texts_in(event, StructType(list(wanted))):
+            numeric |= text.rlike(_MAY_HOLD_NUMBERS)
+        quoted = F.when(numeric, payloads.quote_numbers(F.col("_text"), event[SEAL]))
+        spelled = F.from_json(quoted, StructType(list(wanted)), payloads.STRICT_JSON)
+        return F.struct(event.alias("_event"), tokens.alias("_tokens"), spelled.alias("_spelled"))
+
+    def settle(looks: Column) -> Column:
+        event, tokens, spelled = looks["_event"], looks["_tokens"], looks["_spelled"]
+        values = {name: event[name] for name in by_type.names}
+        for field in wanted:
+            name = field.name
+            values[name] = _as_spelled(values[name], spelled[name], field.dataType, event[SEAL])
         for field in not_text:
-            value = _confirmed(event[field.name], tokens[STRING_MARK + field.name], field.dataType)
-            corrected = corrected.withField(f"`{field.name}`", value)
+            typed, token = values[field.name], tokens[STRING_MARK + field.name]
+            confirmed = _confirmed(typed, token, field.dataType)
+            values[field.name] = F.when(tokens.isNull(), typed).otherwise(confirmed)
+        corrected = F.struct(*(value.alias(name) for name, value in values.items()))
         # Any value can be read as a token, so only bad syntax is rejected the second time.
-        broken = event[SEAL].isNull() | tokens[_REJECTED].isNotNull()
-        settled = F.when(broken, None).when(tokens.isNull(), event).otherwise(corrected)
+        is_whole = event[SEAL].eqNullSafe(payloads.seal_of(F.col("value")))
+        broken = ~is_whole | tokens[_REJECTED].isNotNull()
+        read_once = tokens.isNull() & spelled.isNull()
+        settled = F.when(broken, None).when(read_once, event).otherwise(corrected)
         return F.struct(settled.alias("_event"), tokens.alias("_tokens"))
 
     # Spark copies a projection into each filter on it, but never a generator. Expanding an array
@@ -103,6 +118,25 @@ def _parser(wanted: tuple[StructField, ...]) -> Column:
     return F.inline(F.transform(F.transform(first_look, look_again), settle))
 
 
+def _texts_in(value: Column, kind: DataType) -> list[Column]:
+    if isinstance(kind, StructType):
+        return [text for part in kind for text in _texts_in(value[part.name], part.dataType)]
+    return [value] if isinstance(kind, StringType) else []
+
+
+def _as_spelled(typed: Column, spelled: Column, kind: DataType, mark: Column) -> Column:
+    """A value with its texts taken from the reading that had the numbers quoted, if there was one."""
+    if isinstance(kind, StringType):
+        return F.coalesce(payloads.unquote_numbers(spelled, mark), typed)
+    if isinstance(kind, StructType):
+        parts = [
+            _as_spelled(typed[part.name], spelled[part.name], part.dataType, mark).alias(part.name)
+            for part in kind
+        ]
+        return F.when(typed.isNotNull(), F.struct(*parts))
+    return typed
+
+
 def _not_text(fields: Sequence[StructField]) -> list[StructField]:
     """The fields that can be mistyped. A text field takes any value, as its JSON."""
     return [field for field in fields if not isinstance(field.dataType, StringType)]

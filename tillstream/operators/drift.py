@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tillstream.functions import payloads
 from tillstream.functions.evaluation import evaluated_once
-from tillstream.functions.money import sum_or_zero
-from tillstream.functions.payloads import SEAL, STRING_MARK
+from tillstream.functions.payloads import STRING_MARK
 from tillstream.schema import EVENT, EVENT_FIELDS
 
+_TYPE_BITS = {"array": 1, "boolean": 2, "number": 4, "object": 8, "string": 16}
+
 _NESTED = "location"
 KNOWN_PATHS = (*EVENT_FIELDS, *(f"{_NESTED}.{name}" for name in EVENT[_NESTED].dataType.names))
 
@@ -18,49 +19,36 @@ def schema_drift(records: DataFrame) -> DataFrame:
 
     New, renamed and retyped fields show up here, whereas decoding loses them without a sound.
     """
-    fields = _fields(_shapes(records)).withColumn("type", payloads.json_type(F.col("token")))
+    kind = payloads.json_type(F.col("token"))
+    type_bit = F.create_map(*(F.lit(part) for pair in _TYPE_BITS.items() for part in pair))[kind]
+    seen = [F.when(F.bit_or("type_bit").bitwiseAND(bit) > 0, name) for name, bit in _TYPE_BITS.items()]
+    fields = _fields(records).select("field_path", "arrived_at", type_bit.alias("type_bit"))
     return fields.groupBy("field_path").agg(
         F.col("field_path").isin(*KNOWN_PATHS).alias("is_known"),
-        F.sum("seen.records").alias("record_count"),
-        sum_or_zero(F.when(F.isnull("type"), F.col("seen.records"))).alias("null_count"),
-        F.array_join(F.array_sort(F.collect_set("type")), ",").alias("value_types"),
-        F.min("seen.first").alias("first_seen"),
-        F.max("seen.last").alias("last_seen"),
+        F.count("*").alias("record_count"),
+        F.count_if(F.isnull("type_bit")).alias("null_count"),
+        F.concat_ws(",", *seen).alias("value_types"),
+        F.min("arrived_at").alias("first_seen"),
+        F.max("arrived_at").alias("last_seen"),
     )
 
 
-def _shapes(records: DataFrame) -> DataFrame:
-    """One ``example`` of all payloads with the same fields and types, and when they were ``seen``.
-
-    There are few shapes, so only few payloads have to be taken apart field by field. A payload
-    whose shape Spark cannot tell, as when it repeats a name, stands for itself.
-    """
-    texts = records.select("arrived_at", payloads.sealed_text(F.col("value")).alias("text"))
-    shape = F.coalesce(F.schema_of_variant(F.try_parse_json("text")), "text")
-    seen = F.struct(
-        F.count("*").alias("records"),
-        F.min("arrived_at").alias("first"),
-        F.max("arrived_at").alias("last"),
-    )
-    return texts.groupBy(shape).agg(F.first("text").alias("example"), seen.alias("seen"))
-
-
-def _fields(shapes: DataFrame) -> DataFrame:
-    """One row per field of every complete example, and per field inside its location."""
-    tokens = _tokens(payloads.mark_strings(F.col("example")))
-    parsed = shapes.select("seen", evaluated_once(tokens).alias("tokens"))
-    complete = parsed.where(F.map_contains_key("tokens", STRING_MARK + SEAL))
-    outer = complete.select("seen", F.map_entries("tokens").alias("outer"))
+def _fields(records: DataFrame) -> DataFrame:
+    """One row per field of every complete payload, and per field inside its location."""
+    tokens = _tokens(payloads.mark_strings(payloads.sealed_text(F.col("value"))))
+    parsed = records.withColumn("sealed", evaluated_once(F.map_entries(tokens)))
+    last = F.try_element_at("sealed", F.lit(-1))
+    complete = parsed.where(last["value"] == payloads.seal_of(F.col("value")).cast("string"))
+    outer = complete.select("arrived_at", F.slice("sealed", 1, F.size("sealed") - 1).alias("outer"))
 
     locations = F.filter("outer", lambda field: field.key == STRING_MARK + _NESTED)
     location = _tokens(F.try_element_at(locations, F.lit(-1))["value"])
     inner = F.transform(F.map_entries(location), _inside_location)
-    both = outer.select("seen", F.concat("outer", F.coalesce(inner, F.array())).alias("all"))
+    both = outer.select("arrived_at", F.concat("outer", F.coalesce(inner, F.array())).alias("all"))
 
-    fields = both.select("seen", F.inline(_last_of_each_name(F.col("all"))))
-    return fields.where(F.col("key") != STRING_MARK + SEAL).select(
-        "seen", payloads.unmarked(F.col("key")).alias("field_path"), F.col("value").alias("token")
-    )
+    fields = both.select("arrived_at", F.inline(_last_of_each_name(F.col("all"))))
+    path = payloads.unmarked(F.col("key")).alias("field_path")
+    return fields.select("arrived_at", path, F.col("value").alias("token"))
 
 
 def _tokens(marked_json: Column) -> Column:
