@@ -1,137 +1,100 @@
-"""Products to offer each customer, learned from who bought what.
+"""Products to offer each customer, learned from what people buy at about the same time.
 
-The model is matrix factorisation for implicit feedback (Hu, Koren and Volinsky, 2008).
+This is item-to-item filtering (Deshpande and Karypis, 2004). Each product has a few companions, and
+a customer is offered the companions of what they own. The model is a table like any other, and
+every step costs a fixed number of rows per purchase, whatever the size of the catalogue.
 """
 
-import math
-from collections.abc import Iterator
-from functools import reduce
-
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.operators.cumulative import number_rows
+from tillstream.operators.cumulative import Running, accumulate
 from tillstream.operators.customers import attributable
-from tillstream.operators.joins import broadcast_if_small
 from tillstream.operators.ranking import top_per_group
 from tillstream.sources.files import materialize
 
-_OFFERS = "customer int, product_rank int, product int, score double"
+_PAIR = ["customer_id", "product_id"]
 
-# At most this many products' factors, some 10 MB, are broadcast at once.
-_PRODUCTS_PER_SHARD = 200_000
-_SCORES_IN_MEMORY = 4_000_000
-_FEWEST_PAIRS_PER_BLOCK, _MOST_PAIRS_PER_BLOCK = 25_000, 2_000_000
+# Counting this many more buyers than a product has keeps chance from making rare ones look alike.
+_PRIOR_BUYERS = 20
 
 
 def recommend_and_backtest(
     purchases: DataFrame, offers: int = 10, held_out_days: int = 7
 ) -> DataFrame:
     """Recommend from all but the last days, and mark the offers that were ``bought_later``."""
-    pair = ["customer_id", "product_id"]
     pairs = materialize(
         attributable(purchases)
         .where(F.isnotnull("product_id"))
-        .groupBy(*pair)
+        .groupBy(*_PAIR)
         .agg(F.min("event_date").alias("first_bought"), F.max("event_date").alias("last_bought"))
     )
     (cutoff,) = pairs.agg(F.date_sub(F.max("last_bought"), held_out_days)).first()
     later = pairs.where(F.col("last_bought") > F.lit(cutoff))
     recommended = recommend(pairs.where(F.col("first_bought") <= F.lit(cutoff)), offers)
-    return recommended.join(later, pair, "left").select(
+    return recommended.join(later, _PAIR, "left").select(
         *recommended.columns, F.isnotnull("last_bought").alias("bought_later")
     )
 
 
-def recommend(
-    pairs: DataFrame, offers: int = 10, products_per_shard: int = _PRODUCTS_PER_SHARD
+def recommend(owned: DataFrame, offers: int = 10) -> DataFrame:
+    """The best-scored products that each customer lacks; fewer only if they own all the others.
+
+    ``owned`` has a row for each customer and product, with the date when it was ``first_bought``.
+    Best sellers make up the number where companions run out, with scores below zero.
+    """
+    popularity = materialize(_by_popularity(owned))
+    companions = materialize(_companions(owned, popularity))
+    by_company = owned.join(companions, "product_id").select(
+        "customer_id", F.col("companion").alias("product_id"), "affinity"
+    )
+    # However many of them a customer owns, this many best sellers leave enough.
+    depths = owned.groupBy("customer_id").agg((F.count("*") + offers).alias("depth"))
+    places = depths.select("customer_id", F.explode(F.sequence(F.lit(1), "depth")).alias("place"))
+    by_sales = places.join(popularity, "place").select(*_PAIR, "place")
+
+    signals = by_company.unionByName(by_sales, allowMissingColumns=True).unionByName(
+        owned.select(*_PAIR, F.lit(True).alias("owned")), allowMissingColumns=True
+    )
+    score = F.coalesce(F.sum("affinity").cast("double"), 1 / (F.min("place") + 1) - 1)
+    scored = signals.groupBy(*_PAIR).agg(score.alias("score"), F.count("owned").alias("owned"))
+    order = [F.desc("score"), "product_id"]
+    best = top_per_group(scored.where("owned = 0"), ["customer_id"], order, offers, "product_rank")
+    return best.select("customer_id", "product_rank", "product_id", "score")
+
+
+def _by_popularity(owned: DataFrame) -> DataFrame:
+    """Each product's number of ``buyers``, and its ``place`` among the best sellers."""
+    products = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    # Products with equally many buyers are dealt into tiers, so that no task has to sort them all.
+    tier = F.pmod(F.xxhash64("product_id"), F.lit(1 << 16)) - F.shiftleft("buyers", 16)
+    in_tier = F.row_number().over(Window.partitionBy("tier").orderBy("product_id"))
+    tiered = products.withColumn("tier", tier).withColumn("in_tier", in_tier)
+    ranked = accumulate(tiered, "tier", {"so_far": Running.total(F.lit(1).cast("long"))})
+    place = F.col("so_far") - F.col("in_tier") + 1
+    return ranked.select("product_id", "buyers", place.alias("place"))
+
+
+def _companions(
+    owned: DataFrame, popularity: DataFrame, reach: int = 8, per_product: int = 10
 ) -> DataFrame:
-    """The best-scored products that each customer has not bought, from distinct purchase pairs.
+    """For each product, those that at least two customers bought within ``reach`` purchases of it.
 
-    Every product is a candidate for every customer. A catalogue too large to broadcast is scored
-    one shard at a time, and the shards' best offers are then ranked together.
+    ``affinity`` is the share of its buyers who did. It is a decimal, whose sums are reproducible.
     """
-    customers = number_rows(pairs.select("customer_id").distinct(), "customer")
-    products = broadcast_if_small(number_rows(pairs.select("product_id").distinct(), "product"))
-    bought = materialize(
-        pairs.join(customers, "customer_id")
-        .join(products, "product_id")
-        .select(F.col("customer").cast("int"), F.col("product").cast("int"))
+    history = Window.partitionBy("customer_id").orderBy("first_bought", F.xxhash64(*_PAIR))
+    nearby = F.collect_list("product_id").over(history.rowsBetween(-reach, reach))
+    together = (
+        owned.withColumn("nearby", nearby)
+        .select("product_id", F.explode("nearby").alias("companion"))
+        .where(F.col("product_id") != F.col("companion"))
+        .groupBy("product_id", "companion")
+        .count()
+        .where(F.col("count") >= 2)
+    )
+    order = [F.desc("count"), F.xxhash64("product_id", "companion")]
+    closest = top_per_group(together, ["product_id"], order, per_product, "closeness")
+    affinity = (F.col("count") / (F.col("buyers") + _PRIOR_BUYERS)).cast("decimal(8,7)")
+    return closest.join(popularity, "product_id").select(
+        "product_id", "companion", affinity.alias("affinity")
     )
-    pair_count, last_product = bought.agg(F.count("*"), F.max("product")).first()
-
-    if pair_count == 0:
-        best = pairs.sparkSession.createDataFrame([], _OFFERS)
-    else:
-        model = _factorise(bought, pair_count)
-        shards = [
-            _best_in_shard(model, bought, range(first, first + products_per_shard), offers)
-            for first in range(0, last_product + 1, products_per_shard)
-        ]
-        best = reduce(DataFrame.unionByName, shards)
-        if len(shards) > 1:
-            order = [F.desc("score"), "product"]
-            best = top_per_group(best, ["customer"], order, offers, "product_rank")
-    named = best.join(customers, "customer").join(products, "product")
-    return named.select("customer_id", "product_rank", "product_id", "score")
-
-
-def _factorise(bought: DataFrame, pair_count: int) -> ALSModel:
-    cores = bought.sparkSession.sparkContext.defaultParallelism
-    block_size = min(max(pair_count / cores, _FEWEST_PAIRS_PER_BLOCK), _MOST_PAIRS_PER_BLOCK)
-    blocks = math.ceil(pair_count / block_size)
-    return ALS(
-        userCol="customer",
-        itemCol="product",
-        implicitPrefs=True,
-        rank=12,
-        alpha=5.0,
-        regParam=0.1,
-        maxIter=6,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=1,
-    ).fit(bought.withColumn("rating", F.lit(1.0)))
-
-
-def _best_in_shard(model: ALSModel, bought: DataFrame, shard: range, offers: int) -> DataFrame:
-    """Each customer's best offers among the products whose numbers lie in ``shard``."""
-    in_shard = F.col("product").between(shard.start, shard.stop - 1)
-    shard_rows = model.itemFactors.toDF("product", "factors").where(in_shard).toArrow()
-    flat = shard_rows.sort_by("product")["factors"].combine_chunks().flatten().to_numpy()
-    catalogue = bought.sparkSession.sparkContext.broadcast(flat.reshape(-1, model.rank))
-
-    owned = bought.where(in_shard).groupBy("customer")
-    owned = owned.agg(F.collect_list(F.col("product") - shard.start).alias("owned"))
-    customers = model.userFactors.toDF("customer", "factors").join(owned, "customer", "left")
-
-    def best_offers(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        tastes = chunk["factors"].flatten().to_numpy().reshape(len(chunk), -1)
-        scores = tastes @ catalogue.value.T
-        owners = np.repeat(np.arange(len(chunk)), chunk["owned"].value_lengths().fill_null(0))
-        scores[owners, chunk["owned"].flatten().to_numpy()] = -np.inf
-
-        keep = min(offers, scores.shape[1])
-        best = np.argpartition(scores, -keep, axis=1)[:, -keep:]
-        descending = np.argsort(-np.take_along_axis(scores, best, axis=1), axis=1)
-        best = np.take_along_axis(best, descending, axis=1)
-        row, place = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
-        return pa.record_batch(
-            {
-                "customer": chunk["customer"].take(row),
-                "product_rank": (place + 1).astype("int32"),
-                "product": (best[row, place] + shard.start).astype("int32"),
-                "score": scores[row, best[row, place]].astype("float64"),
-            }
-        )
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = max(1, _SCORES_IN_MEMORY // len(catalogue.value))
-        for batch in batches:
-            for first in range(0, len(batch), step):
-                yield best_offers(batch.slice(first, step))
-
-    return customers.mapInArrow(score, _OFFERS)
