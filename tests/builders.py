@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillstream.functions.money import as_doubles
 from tillstream.operators.events import as_purchases
 from tillstream.schema import STORED_EVENT, TOPIC_RECORD
 from tillstream.sources.files import Folder
@@ -92,15 +93,9 @@ def purchases(spark: SparkSession, *events: Mapping) -> DataFrame:
 
 def values(result: DataFrame, *columns: str) -> list[tuple]:
     """Rows as sorted tuples, nulls first, with money as floats and instants in UTC."""
-    chosen = result.select(*columns or result.columns)
+    chosen = as_doubles(result.select(*columns or result.columns))
     table = chosen.orderBy(*range(1, len(chosen.columns) + 1)).toArrow()
-    plain = [
-        [None if value is None else float(value) for value in column.to_pylist()]
-        if pa.types.is_decimal(column.type)
-        else column.to_pylist()
-        for column in table.columns
-    ]
-    return list(zip(*plain))
+    return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
 class Feed:

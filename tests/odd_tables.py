@@ -30,6 +30,10 @@ _ODD_VALUES = {
         "2026-03-08T24:00:00Z",
         "2026-03-08T12:00:00+18:01",
         "2000-01-01T00:00:00.000000+00:00",
+        "1970-01-01T00:00:00+01:00",
+        "2026-03-08T12:00:00.123456789Z",
+        "2026-03-08T12:00:00+0100",
+        "2026-03-08T12:00:00+01",
     ],
     "customer_id": [None, "", "Guest", "gäst"],
     "customer_segment": [None, "", "premium"],

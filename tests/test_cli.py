@@ -6,12 +6,14 @@ import os
 import signal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import event, record, sale, values
+from tests.builders import arrow_table, at, event, record, sale, values
 from tests.odd_tables import write_tables
 from tillstream import cli
-from tillstream.logs import JsonFormatter
+from tillstream.logs import JsonFormatter, fields
+from tillstream.schema import PUBLISH_LOG_LINE
 from tillstream.settings import Settings
 from tillstream.sources.topics import KafkaTopic
 from tillstream.streaming.ledger import Ledger
@@ -62,7 +64,19 @@ def test_a_job_takes_parameters_and_offsets(spark, run, feed, tmp_path):
     command = "stream window-totals --topic-folder ~/topic --output ~/o --checkpoint ~/c --once"
     run(command, "--start", '{"0": 1}', "--with", "length=1 hour")
     assert values(spark.read.parquet(str(tmp_path / "o")), "window_total") == [(6.0,)]
-    assert "6.00|" in run("show window-totals --output ~/o")
+    assert " 6.0|" in run("show window-totals --output ~/o")
+
+
+def test_the_delivery_match_restarts_after_a_position_became_crowded(spark, run, feed, tmp_path):
+    line = {"log_level": "info", "partition_id": 0, "record_offset": 0, "logged_at": at("12:00:01")}
+    (tmp_path / "publish_log.parquet").mkdir()
+    feed.add(sale(1.0))
+    for repeats in (1, 25_000):
+        lines = arrow_table([line] * repeats, PUBLISH_LOG_LINE)
+        pq.write_table(lines, tmp_path / "publish_log.parquet" / f"{repeats}.parquet")
+        command = "stream delivery-match --data ~ --topic-folder ~/topic --start earliest --once"
+        run(f"{command} --output ~/o --checkpoint ~/c")
+    assert spark.read.parquet(str(tmp_path / "o")).count() == 25_001
 
 
 def test_queries_and_merges(spark, run, tmp_path):
@@ -95,6 +109,8 @@ def test_a_misspelt_setting_is_refused(tmp_path):
         Settings.load(tmp_path / "settings.toml")
 
 
-def test_json_logs():
+def test_json_logs_have_fields_to_filter_on():
     entry = logging.makeLogRecord({"levelname": "INFO", "msg": "%d records", "args": (3,)})
-    assert json.loads(JsonFormatter().format(entry))["message"] == "3 records"
+    vars(entry).update(fields(batch_id=7))
+    written = json.loads(JsonFormatter().format(entry))
+    assert (written["message"], written["batch_id"]) == ("3 records", 7)

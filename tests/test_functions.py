@@ -34,13 +34,13 @@ amounts = st.one_of(
 @settings(max_examples=15, deadline=None, database=None)
 @given(numbers=st.lists(amounts, min_size=50, max_size=200))
 def test_money_is_the_shortest_decimal_form_rounded_half_up(spark, numbers):
-    found = column_of(spark, zip(numbers), "x double", to_money(F.col("x")))
+    found = column_of(spark, zip(numbers), "x double", to_money(F.col("x")).exact)
     assert found == [cents(number) for number in numbers]
 
 
 def test_what_is_no_amount_becomes_null(spark):
-    numbers = [None, NAN, INFINITY, -INFINITY, 1e300]
-    assert column_of(spark, zip(numbers), "x double", to_money(F.col("x"))) == [None] * 5
+    numbers = [None, NAN, INFINITY, -INFINITY]
+    assert column_of(spark, zip(numbers), "x double", to_money(F.col("x"))) == [None] * 4
 
 
 def test_a_ratio_is_rounded_only_once(spark):
@@ -55,9 +55,9 @@ def test_a_ratio_is_rounded_only_once(spark):
 
 
 def test_dollars(spark):
-    rows = zip(map(Decimal, ["1234.5", "-1234567.89", "0"]))
-    found = column_of(spark, rows, "x decimal(38,2)", dollars(F.col("x")))
-    assert found == ["$1,234.50", "$-1,234,567.89", "$0.00"]
+    rows = zip([1234.5, -1234567.89, 0.0, 1e27])
+    found = column_of(spark, rows, "x double", dollars(to_money(F.col("x"))))
+    assert found == ["$1,234.50", "$-1,234,567.89", "$0.00", f"$1{',000' * 9}.00"]
 
 
 @pytest.mark.parametrize(
@@ -72,7 +72,8 @@ def test_dollars(spark):
         (1, 10.0, NAN, (10.0, None, None)),
         (None, 10.0, 0.0, (None, None, None)),
         (1, INFINITY, 0.0, (None, None, None)),
-        (2**31 - 1, 1e25, -1e25, (None, None, None)),
+        (4, 2.0**90, 25.0, (2.0**92, 2.0**90, 3 * 2.0**90)),
+        (2**31 - 1, 1e300, 0.0, (None, None, None)),
     ],
 )
 def test_pricing(spark, quantity, price, discount, expected):

@@ -157,6 +157,13 @@ def test_the_backtest_does_not_see_the_week_that_it_predicts(spark):
     assert backtest == [(day, pytest.approx(usual[day])) for day in days[-7:]]
 
 
+def test_days_long_ago_still_count_a_little(spark):
+    days = [date(2024, 1, 1) + timedelta(number) for number in range(84)]
+    sold = [sale(110.0 if day in days[:21] else 100.0, day=str(day)) for day in days]
+    forecast = forecast_revenue(purchases(spark, *sold), stored(spark, event()))
+    assert all(95 < total < 99.9 for (total,) in values(forecast, "forecast_total"))
+
+
 def test_offers_are_new_and_bought_more_often_than_best_sellers(spark, sample_data):
     history = sql_rows(
         """SELECT DISTINCT customer_id, product_id, event_date > max(event_date) OVER () - 7
@@ -186,15 +193,16 @@ def test_offers_are_new_and_bought_more_often_than_best_sellers(spark, sample_da
     assert sum(row[-1] for row in offers) > best_seller_hits
 
 
-def test_a_sharded_catalogue_gives_the_same_offers_and_they_can_run_out(spark):
+def test_offers_do_not_depend_on_the_partitioning_and_can_run_out(spark):
     dice = random.Random(5)
     bought = {(f"c{dice.randrange(30)}", f"p{dice.randrange(12)}") for _ in range(150)}
-    bought |= {("has all", f"p{number}") for number in range(12)}
-    bought |= {("lacks one", f"p{number}") for number in range(11)}
-    pairs = frame(spark, sorted(bought), "customer_id string, product_id string")
-    whole, sharded = (values(recommend(pairs, 3, products_per_shard=size)) for size in (12, 5))
-    assert sharded == [(*row[:3], pytest.approx(row[3], abs=1e-5)) for row in whole]
-    assert [row[:3] for row in whole if " " in row[0]] == [("lacks one", 1, "p11")]
+    bought |= {("has all", f"p{number}") for number in range(13)}
+    bought |= {("lacks one", f"p{number}") for number in range(12)}
+    owned = frame(spark, sorted(bought), "customer_id string, product_id string")
+    owned = owned.withColumn("first_bought", F.lit(date(2024, 1, 1)))
+    whole, spread = (values(recommend(owned.repartition(tasks), 3)) for tasks in (1, 7))
+    assert spread == whole
+    assert [row[:3] for row in whole if " " in row[0]] == [("lacks one", 1, "p12")]
 
 
 def test_distinct_customers_are_estimated_closely(spark, any_data):

@@ -7,17 +7,20 @@ import pytest
 
 from tests.comparison import QUERIES
 from tillstream.operators.joins import broadcast_if_small
+from tillstream.operators.report import stored_reports
+from tillstream.plans.inputs import purchases
 from tillstream.session import session_options
 
 
+def executed_plan(result) -> str:
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    return plan.split("== Initial Plan")[0]
+
+
 @pytest.fixture(scope="module")
 def plan_of(spark, data_root):
-    def final_plan(name: str) -> str:
-        result = QUERIES[name](spark, os.path.join(data_root, "sf0.001"))
-        result.collect()
-        return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
-
-    return final_plan
+    return lambda name: executed_plan(QUERIES[name](spark, os.path.join(data_root, "sf0.001")))
 
 
 @pytest.mark.parametrize(
@@ -38,6 +41,19 @@ def test_the_table_is_read_once(plan_of, name):
     assert plan_of(name).count("FileScan") == 1
 
 
+def test_the_reports_of_all_batches_read_the_table_twice(spark, data_root):
+    lines = stored_reports(purchases(spark, os.path.join(data_root, "sf0.001")))
+    assert executed_plan(lines).count("FileScan") == 2
+
+
+def test_the_drift_profile_sorts_nothing(plan_of):
+    assert "Sort" not in plan_of("schema_drift")
+
+
+def test_recommendations_need_neither_python_nor_all_pairs(plan_of):
+    assert not re.search("Python|Arrow|NestedLoop|Cartesian", plan_of("product_recommendations"))
+
+
 @pytest.mark.parametrize("name", ["batch_preview", "top_products", "category_ranking"])
 def test_groups_are_cut_down_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(name))

@@ -3,11 +3,13 @@
 import json
 from decimal import Decimal
 
-from tests.builders import NAN, event, records, stored, values
+from tests.builders import NAN, event, frame, records, sale, stored, values
 from tillstream.functions.rules import Limits
+from tillstream.operators import quality
 from tillstream.operators.duplicates import duplicate_ids, first_deliveries
 from tillstream.operators.quality import quality_scorecard, validate
 from tillstream.operators.repair import repair
+from tillstream.schema import PRICE_BAND
 
 VERDICTS = [
     (event(), ""),
@@ -81,29 +83,82 @@ def test_deduplicating_twice_removes_nothing_more(spark):
     assert values(first_deliveries(once)) == values(once)
 
 
-def test_repair_restores_the_event_that_was_meant(spark):
+def test_repair_restores_the_event_that_was_meant_and_says_how(spark):
     renamed = {**event(total_amount=None, currency=None), "totalAmount": 36.0, "Currency": "USD"}
+    quoted = event(quantity="2", unit_price="20.0", total_amount="36", discount_percentage="10")
     garbled = [
-        renamed,
-        event(quantity="2", unit_price="20.0", total_amount="36", discount_percentage="10"),
-        event(quantity=2.0, is_new_customer="yes"),
-        event(timestamp="2024-01-01 10:00:00"),
+        (renamed, "renamed_field"),
+        (quoted, "retyped_value"),
+        (event(quantity=2.0, is_new_customer="yes"), "retyped_value"),
+        (event(timestamp="2024-01-01 10:00:00"), "timestamp_layout"),
+        (event(timestamp="2024-01-01 10:00:00Z", quantity="2"), "retyped_value,timestamp_layout"),
+    ]
+    repaired = repair(quarantined(spark, *(payload for payload, _ in garbled)))
+    found = values(repaired, "record_offset", "value", "violations", "repairs")
+    assert [(json.loads(value), *outcome) for _, value, *outcome in found] == [
+        (event(), "", repairs) for _, repairs in garbled
     ]
-    repaired = repair(quarantined(spark, *garbled))
-    assert values(repaired, "violations") == [("",)] * len(garbled)
-    assert all(json.loads(value) == event() for (value,) in values(repaired, "value"))
 
 
-def test_repair_does_not_guess(spark):
+def test_repair_leaves_a_doubtful_record_as_it_is(spark):
     doubtful = [
-        (event(quantity=2.5), "required"),
-        (event(unit_price="$20"), "required"),
+        (event(quantity=2.5), "required,type"),
+        (event(unit_price="$20"), "required,type"),
+        (event(unit_price="20d"), "required,type"),
+        (event(unit_price="20.000"), "required,type"),
         (event(total_amount=None), "required"),
         (event(total_amount=40.0), "amount"),
-        (event(discount_percentage="ten"), "amount"),
+        (event(total_amount=40.0, discount_percentage="ten"), "type"),
+        (event(location="Paris, FR"), "type"),
+        (event(location="Paris, FR", quantity="2"), "required,type"),
+        (event(is_new_customer="maybe"), "type"),
+        (event(quantity="2", totalAmount=99.0), "required,type"),
         (event(timestamp="2024-01-01"), "timestamp"),
-        (json.dumps(event())[:-1], "required"),
+        (json.dumps(event())[:-1], "required,type"),
+    ]
+    held = quarantined(spark, *(payload for payload, _ in doubtful))
+    assert values(repair(held), "record_offset", "value", "violations", "repairs") == [
+        (*raw, verdict, "")
+        for raw, (_, verdict) in zip(values(held, "record_offset", "value"), doubtful, strict=True)
+    ]
+
+
+def test_missing_fields_are_named_in_order(spark):
+    events = stored(spark, event(currency=None, event_id=None), event(customer_id="", location=None))
+    assert values(quality.required_fields(events), "missing_fields") == [("event_id,currency",)]
+
+
+def test_a_total_may_be_one_cent_off_at_any_size(spark):
+    events = [event(total_amount=total) for total in (35.98, 35.99, 36.014, 36.015, NAN)]
+    events += [sale(1e27), sale(1e27, quantity=2)]
+    mismatches = quality.amount_mismatches(stored(spark, *events))
+    assert values(mismatches, "recorded_amount", "expected_amount", "difference") == [
+        (35.98, 36.0, -0.02),
+        (36.02, 36.0, 0.02),
+        (1e27, 2e27, -1e27),
     ]
-    repaired = repair(quarantined(spark, *(payload for payload, _ in doubtful)))
-    found = values(repaired, "record_offset", "violations")
-    assert found == list(enumerate(verdict for _, verdict in doubtful))
+
+
+def test_limits_include_their_ends(spark):
+    at_the_ends = event(quantity=5, unit_price=80.0, discount_percentage=25.0)
+    beyond = event(quantity=6, unit_price=80.01, discount_percentage=-1.0, total_amount=0.0)
+    bands = frame(spark, [("Books", 10.0, 80.0)], PRICE_BAND)
+    found = quality.range_violations(stored(spark, at_the_ends, beyond), bands)
+    assert [name for (name,) in values(found, "violation")] == [
+        "discount_out_of_range",
+        "price_out_of_band",
+        "quantity_too_high",
+        "total_not_positive",
+    ]
+
+
+def test_a_timestamp_is_misshapen_or_impossible(spark):
+    texts = [None, "2024-01-01T10:00:00+01:00", "2024-01-01 10:00:00Z", "2024-02-30T10:00:00Z"]
+    faults = quality.timestamp_faults(stored(spark, *(event(timestamp=text) for text in texts)))
+    assert values(faults, "timestamp", "problem") == [(texts[2], "format"), (texts[3], "impossible")]
+
+
+def test_half_discounted_and_half_of_the_categories_are_both_implausible(spark):
+    events = stored(spark, event(), event(product_category="Toys", discount_percentage=NAN))
+    bands = frame(spark, [("Books", 10.0, 80.0), ("Food", 5.0, 9.0)], PRICE_BAND)
+    assert values(quality.distribution_check(events, bands)) == [(2, 2, 1, False, 1, 0.5, False)]

@@ -1,12 +1,14 @@
 """Two sample batches with figures worked out by hand, as stored events and through the consumer."""
 
 from datetime import date
+from itertools import groupby
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import at, forget_last_commit, purchases, sale, values
 from tillstream.operators import batches, sales
-from tillstream.operators.report import render_report, report_lines
+from tillstream.operators.report import in_reading_order, render_report, stored_reports
 from tillstream.streaming.consumer import ReportJob
 
 DAY = date(2025, 6, 26)
@@ -66,7 +68,7 @@ def test_developments_from_batch_to_batch(sample):
 
 def test_the_printed_report(spark):
     sold = purchases(spark, sale(1200.5), sale(34.0, event_id=None, product_category="Food"))
-    lines = report_lines(sold, batches.running_total(sold), at("10:00:05"), "Asia/Jakarta")
+    lines = stored_reports(sold, at("10:00:05"), "Asia/Jakarta")
     assert render_report(lines, 0).replace("=" * 80, "==") == "\n".join(
         [
             "==",
@@ -127,3 +129,61 @@ def test_the_consumer_carries_its_total_over_restarts_repeats_and_empty_batches(
     assert lines.where("batch_id = 2 AND section = 'details'").count() == 10
     assert len(printed) == 3 and printed[1] == printed[2]
     assert values(consumer().ledger.coverage()) == [(0, 20, 0, 19, 24134.15)]
+
+
+def test_written_reports_read_from_top_to_bottom(sample, tmp_path):
+    in_reading_order(stored_reports(sample)).write.parquet(str(tmp_path / "reports"))
+    lines = pq.read_table(tmp_path / "reports").to_pylist()
+    for number in AMOUNTS:
+        own = (line["section"] for line in lines if line["batch_id"] == number)
+        assert [name for name, _ in groupby(own)] == ["summary", "details", "categories", "footer"]
+
+
+def test_every_date_of_a_batch_is_printed(feed, folder):
+    printed = []
+    days = [f"2024-01-{day:02}" for day in range(1, 26)]
+    job = ReportJob(folder / "output", folder / "checkpoint", console=printed.append)
+    feed.run(job, *(sale(1.0, day=day) for day in days))
+    assert all(f"|{day}|1.00 " in printed[0] for day in days)
+
+
+def test_a_batch_of_the_consumer_starts_few_spark_jobs(spark, feed, folder):
+    job = ReportJob(folder / "output", folder / "checkpoint", console=None)
+    feed.run(job, *batch(1))
+    feed.add(*batch(2))
+    query = job.start(feed.topic.subscribe("earliest", job.checkpoint))
+    query.awaitTermination()
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId)) <= 7
+
+
+def test_categories_are_ranked_by_amount_and_then_by_name(spark):
+    sold = {"Toys": 5.0, "Books": 5.0, None: 9.0, "Food": None, "Home": -1.0}
+    events = [sale(amount, product_category=name) for name, amount in sold.items()]
+    ranking = batches.category_ranking(batches.category_breakdown(purchases(spark, *events)))
+    assert values(ranking, "category_rank", "product_category") == list(
+        enumerate([None, "Books", "Toys", "Home", "Food"], 1)
+    )
+
+
+def test_the_preview_shows_the_earliest_events(spark):
+    events = [sale(1.0, timestamp=None), sale(2.0, "10:00:01.9"), sale(3.0, "09:00:00")]
+    preview = batches.batch_preview(purchases(spark, *events), limit=2)
+    assert values(preview, "line_no", "total_amount", "event_time") == [
+        (1, 3.0, "2024-01-01 09:00:00"),
+        (2, 2.0, "2024-01-01 10:00:01"),
+    ]
+
+
+def test_the_total_stands_still_during_empty_batches(spark):
+    events = [sale(float(number), batch_id=number) for number in (1, 2, 6, 8)]
+    assert values(batches.idle_stretches(purchases(spark, *events))) == [(3, 5, 3, 3.0), (7, 7, 1, 9.0)]
+
+
+def test_amounts_of_any_finite_size_count(spark):
+    amounts = {1: [1e26, 1.0], 2: [1e300, 0.1, -1e300, 0.2], 3: [-1e26]}
+    sold = [sale(amount, batch_id=number) for number in amounts for amount in amounts[number]]
+    assert values(batches.running_total(purchases(spark, *sold))) == [
+        (1, 1e26, 1e26),
+        (2, 0.3, 1e26),
+        (3, -1e26, 1.3),
+    ]

@@ -1,4 +1,4 @@
-"""Figures that look back over calendar days, on histories with gaps."""
+"""Sales figures on small histories, worked out by hand."""
 
 import statistics
 from datetime import date
@@ -6,7 +6,13 @@ from datetime import date
 import pytest
 
 from tests.builders import at, purchases, sale, values
-from tillstream.operators.sales import daily_revenue_trend, revenue_spikes
+from tillstream.operators.baskets import bought_together
+from tillstream.operators.sales import (
+    daily_revenue_trend,
+    discount_impact,
+    revenue_spikes,
+    window_totals,
+)
 
 
 def hourly(hour: int, totals: dict[int, float | None]) -> list[dict]:
@@ -35,3 +41,30 @@ def test_days_without_sales_count_as_zero_in_the_trend(spark):
         (date(2024, 3, 10), 14.0, 14.0, 3.0, 21.0),
         (date(2024, 3, 11), 35.0, 21.0, 7.0, 56.0),
     ]
+
+
+def test_a_window_holds_its_start_but_not_its_end(spark):
+    sold = [sale(1.0), sale(2.0, "10:00:59.999999", event_id=None), sale(4.0, "10:01:00")]
+    assert values(window_totals(purchases(spark, *sold, sale(8.0, timestamp="soon")))) == [
+        (at("10:00:00"), at("10:01:00"), 3.0, 1),
+        (at("10:01:00"), at("10:02:00"), 4.0, 1),
+    ]
+
+
+def test_an_enormous_sale_at_full_price_is_no_discount(spark):
+    impact = discount_impact(purchases(spark, sale(1e26, quantity=2, unit_price=5e25)))
+    assert values(impact, "gross_total", "net_total", "discount_total") == [(1e26, 1e26, 0.0)]
+
+
+@pytest.mark.parametrize("block_size", [1, 256])
+def test_pairs_are_counted_once_per_basket_and_the_guest_has_none(spark, block_size):
+    baskets = {("ann", 1): "aab", ("ann", 2): "abc", ("", 1): "a", ("bo", 1): "c", ("guest", 1): "ac"}
+    sold = [
+        sale(1.0, day=f"2024-01-0{day}", customer_id=customer, product_id=product)
+        for (customer, day), products in baskets.items()
+        for product in products
+    ]
+    assert values(bought_together(purchases(spark, *sold), "guest", block_size=block_size)) == [
+        ("a", "b", 2, 3, 2, 0.5, 2 / 3, 4 / 3),
+        ("b", "a", 2, 2, 3, 0.5, 1.0, 4 / 3),
+    ]

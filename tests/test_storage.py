@@ -8,10 +8,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import at, event, frame, purchases, record, records, sale, stored, values
+from tillstream.operators.compaction import EventArchive
+from tillstream.operators.events import with_event_time
 from tillstream.operators.merges import DailyStatsTable, backfill
 from tillstream.session import session_options
-from tillstream.sources.files import materialize, scratch_space, shared_folder
-from tillstream.sources.outputs import BatchTable, KeyedTable, SnapshotTable
+from tillstream.sources.files import Folder, materialize, scratch_space, shared_folder
+from tillstream.sources.outputs import BatchTable, HistoryTable, KeyedTable, SnapshotTable
 
 
 def test_a_failed_write_leaves_no_table_behind(spark, folder):
@@ -25,14 +27,25 @@ def test_a_failed_write_leaves_no_table_behind(spark, folder):
     assert values(table.read()) == [(0, 0)]
 
 
-def test_the_latest_batch_is_found_across_gaps(spark, folder):
-    table = BatchTable(folder / "table", "id bigint")
+@pytest.mark.parametrize("kind", [BatchTable, HistoryTable])
+def test_the_latest_batch_is_found_across_gaps(spark, folder, kind):
+    table = kind(folder / "table", "id bigint")
     assert table.latest_id() is None and values(table.latest()) == []
     for batch_id in (2, 9, 10):
         table.write(batch_id, spark.range(batch_id, batch_id + 1))
     assert [table.latest_id(before) for before in (2, 9, 10, None)] == [None, 2, 9, 10]
 
 
+def test_a_long_history_is_not_listed_to_find_its_end(spark, tmp_path, monkeypatch):
+    for number in range(10_000):
+        ranges = f"millions=0/ten_thousands=0/hundreds={number // 100}"
+        (tmp_path / ranges / f"batch_id={number}").mkdir(parents=True)
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda self: listed.extend(names(self)) or names(self))
+    assert HistoryTable(Folder(spark, tmp_path), "id bigint").latest_id(before=10_500) == 9_999
+    assert len(listed) <= 202
+
+
 def test_snapshots_of_earlier_runs_are_left_alone(spark, folder):
     SnapshotTable(folder, "id bigint").write(0, spark.range(1))
     table = SnapshotTable(folder, "id bigint", kept_versions=2)
@@ -61,10 +74,11 @@ def test_working_space_lies_in_the_shared_folder(spark):
     assert not scratch.exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+def test_without_a_checkpoint_folder_working_space_lies_in_the_warehouse(spark, tmp_path):
+    context = SimpleNamespace(getCheckpointDir=lambda: None, setCheckpointDir=lambda path: None)
+    settings = {"spark.sql.warehouse.dir": str(tmp_path)}
+    session = SimpleNamespace(conf=settings, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+    assert shared_folder(session).path == f"file:{tmp_path}/tillstream-work"
 
 
 def test_session_options_yield_to_the_user_and_do_not_last(spark):
@@ -110,3 +124,48 @@ def test_a_delivery_is_merged_only_once(spark, folder):
     ]
     with pytest.raises(ValueError, match="Delivery 2"):
         DailyStatsTable(folder).merge(2, late_and_new)
+
+
+@pytest.fixture
+def dated_events(spark):
+    sold = [sale(1.0), sale(1.0), sale(2.0, timestamp=None), sale(4.0, day="2024-01-02")]
+    return with_event_time(stored(spark, *sold))
+
+
+def test_compaction_merges_only_dates_with_too_many_files_and_only_once(folder, dated_events):
+    archive = EventArchive(folder, dated_events.schema)
+    archive.compact()
+    second = dated_events.where("total_amount < 4")
+    for number, events in [(1, dated_events), (2, second), (2, second)]:
+        archive.append(number, events)
+    untouched = {path for path in archive.read().inputFiles() if "2024-01-02" in path}
+
+    archive.compact()
+    files = set(archive.read().inputFiles())
+    assert len(files) == 3 and untouched < files and archive.superseded() == []
+    archive.compact()
+    archive.append(2, second)
+    assert set(archive.read().inputFiles()) == files
+    assert values(archive.read()) == values(dated_events.union(second))
+
+
+def test_an_interrupted_compaction_loses_and_doubles_nothing(folder, dated_events, monkeypatch):
+    def archive() -> EventArchive:
+        return EventArchive(folder, dated_events.schema)
+
+    def move_one_and_fail(source: Folder, target: Folder, move_to=Folder.move_to) -> None:
+        move_to(source, target)
+        raise OSError("made-up outage")
+
+    for number in range(2):
+        archive().append(number, dated_events)
+    expected = values(dated_events.union(dated_events))
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(Folder, "move_to", move_one_and_fail)
+        archive().compact()
+    assert values(archive().read()) == expected
+
+    archive().compact()
+    assert values(archive().read()) == expected
+    assert values(archive().file_counts(), "files") == [(1,)] * 3
+    assert len(archive().superseded()) == 6

@@ -29,6 +29,7 @@ from tillstream.streaming.archive import ArchiveJob
 from tillstream.streaming.consumer import ReportJob
 from tillstream.streaming.customers import CustomerTotalsJob, SessionsJob
 from tillstream.streaming.delivery import DeliveryMatchJob
+from tillstream.streaming.ledger import RunningTotalJob
 from tillstream.streaming.progress import read_progress, record_progress
 from tillstream.streaming.quality import DeduplicationJob, PriceAlertJob, ValidationJob
 from tillstream.streaming.recovery import restart_drill
@@ -94,6 +95,68 @@ def test_an_earlier_record_of_an_id_takes_the_place_of_the_counted_one(feed, fol
     ]
 
 
+def test_a_replacement_searches_only_the_batch_that_first_saw_its_id(feed, folder, tmp_path):
+    feed.run(make(ValidatedStatsJob, folder), sale(1.0, event_id="other"))
+    for path in tmp_path.glob("output/counted/*/*.parquet"):
+        path.write_text("made-up damage, which would fail any reader")
+    feed.run(make(ValidatedStatsJob, folder), sale(2.0))
+    daily = feed.run(make(ValidatedStatsJob, folder), record(sale(4.0), arrived_at=at("09:00:00")))
+    assert values(daily) == [(date(2024, 1, 1), 5.0, 2, 1)]
+
+
+def test_daily_totals_take_every_iso_timestamp_and_the_validator_only_the_usual(spark, folder):
+    endings = {1.0: "Z", 2.0: ".123456789Z", 4.0: "+0100", 8.0: "+01"}
+    sold = [
+        sale(amount, event_id=ending, timestamp=f"2024-01-01T10:00:00{ending}")
+        for amount, ending in endings.items()
+    ]
+    daily = replay(records(spark, *sold), make(ValidatedStatsJob, folder / "daily"))
+    assert values(daily) == [(date(2024, 1, 1), 15.0, 4, 0)]
+    routed = replay(records(spark, *sold), make(ValidationJob, folder / "routed"))
+    assert values(routed.where("destination = 'valid'"), "total_amount") == [(1.0,)]
+
+
+@pytest.mark.parametrize(
+    "kind, start",
+    [
+        (ClosedWindowsJob, "window_start"),
+        (SlidingTotalsJob, "window_start"),
+        (SessionsJob, "session_start"),
+    ],
+)
+def test_events_from_before_1970_are_not_late(feed, folder, kind, start):
+    result = feed.run(make(kind, folder), sale(1.0, "20:00:00", "1969-12-31"), sale(2.0))
+    assert (at("20:00:00", "1969-12-31"),) in values(result, start)
+
+
+@pytest.mark.parametrize("kind", [DailyStatsJob, ClosedWindowsJob])
+def test_results_are_stamped_with_the_time_of_processing(feed, folder, kind):
+    began = time.time()
+    result = feed.run(make(kind, folder), sale(1.0), sale(2.0, "11:00:00"))
+    [(stamp,)] = values(result, "timestamp")
+    assert began <= stamp.timestamp() <= time.time()
+
+
+def test_the_ledger_goes_on_after_restarts_and_empty_batches(feed, folder):
+    feed.run(make(RunningTotalJob, folder), sale(1.0))
+    feed.run(make(RunningTotalJob, folder))
+    feed.run(make(RunningTotalJob, folder), sale(2.0), sale(None))
+    forget_last_commit(make(RunningTotalJob, folder))
+    ledger = feed.run(make(RunningTotalJob, folder), sale(4.0))
+    assert values(ledger, "batch_id", "record_count", "running_total") == [
+        (0, 1, 1.0),
+        (2, 2, 3.0),
+        (3, 1, 7.0),
+    ]
+
+
+def test_a_session_that_ends_within_the_watermarks_millisecond_comes_next(feed, folder):
+    first = [sale(1.0, "10:00:00.000200"), sale(2.0, "10:40:00.000700")]
+    assert feed.run(make(SessionsJob, folder), *first).isEmpty()
+    sessions = feed.run(make(SessionsJob, folder), sale(4.0, "10:40:00.001"))
+    assert values(sessions, "session_end", "session_total") == [(at("10:30:00.000200"), 1.0)]
+
+
 def test_late_events_count_until_their_window_has_closed(spark, folder):
     deliveries = [
         [sale(1.0, "10:00:10"), sale(2.0, "10:30:00"), sale(64.0, timestamp=None)],
@@ -159,12 +222,11 @@ def test_ids_are_remembered_across_restarts_and_events_without_one_all_pass(feed
     assert [name for (name,) in values(passed, "event_id")] == [None, None, "", "0 2", "a", "b"]
 
 
-def test_ids_are_forgotten_after_a_while(feed, folder):
-    job = make(DeduplicationJob, folder, memory="1 millisecond", lanes=1)
-    with recording(folder):
-        for name in "abcd":
-            feed.run(job, event(event_id=name))
-    assert state_rows(folder) == [1, 2, 2, 2]
+def test_ids_are_forgotten_after_a_while_but_not_because_the_job_paused(feed, folder):
+    for name in "aabca":
+        job = make(DeduplicationJob, folder, memory="1 millisecond")
+        passed = feed.run(job, event(event_id=name))
+    assert values(passed, "batch_id", "event_id") == [(0, "a"), (2, "b"), (3, "c"), (4, "a")]
 
 
 def test_one_record_of_each_id_is_passed_on_whole(spark, tmp_path):
@@ -191,6 +253,12 @@ def test_a_late_event_joins_its_own_date_in_the_archive(feed, folder):
     assert "event_date=2024-01-01" in (folder / "output").names()
 
 
+def test_the_archive_gets_one_file_per_date_from_many_small_ones(feed, folder):
+    for _ in range(3):
+        feed.add(sale(1.0), sale(2.0, day="2024-01-02"))
+    assert len(feed.run(make(ArchiveJob, folder)).inputFiles()) == 2
+
+
 def test_a_record_waits_for_its_acknowledgement_but_not_for_ever(spark, feed, folder, tmp_path):
     (tmp_path / "log").mkdir()
     job = make(DeliveryMatchJob, folder)
@@ -211,10 +279,10 @@ def test_a_record_waits_for_its_acknowledgement_but_not_for_ever(spark, feed, fo
 
 def test_crowded_positions_are_matched_like_any_other(spark, folder, tmp_path):
     data_dir = write_tables(tmp_path, odd_rows())
-    crowded = crowded_positions(read_table(spark, data_dir, "publish_log"), more_than=1)
-    assert crowded
+    backlog = read_table(spark, data_dir, "publish_log")
+    assert not crowded_positions(backlog, lines_per_lane=1).isEmpty()
     inputs = [stream_table(spark, data_dir, name) for name in ("topic_records", "publish_log")]
-    matches = make(DeliveryMatchJob, folder, crowded=crowded).run(*inputs)
+    matches = make(DeliveryMatchJob, folder, backlog=backlog, lines_per_lane=1).run(*inputs)
     assert_matches_sql(matches, STATEMENTS["streaming_delivery_match"], data_dir)
 
 

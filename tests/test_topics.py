@@ -1,19 +1,20 @@
 """Publishing to a topic and subscribing to it."""
 
 import json
-from dataclasses import dataclass, field
+import os
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.builders import arrow_table, at, event, forget_last_commit, frame, values
 from tests.comparison import assert_matches_sql
 from tests.odd_tables import odd_rows, write_tables
-from tillstream.operators.delivery import offset_gaps
+from tillstream.operators.delivery import offset_gaps, reconcile
+from tillstream.plans.jobs import keyed_publish, producer_send_log, publish_purchases
 from tillstream.plans.sql import PENDING
-from tillstream.plans.jobs import keyed_publish, publish_purchases
 from tillstream.schema import PENDING_PURCHASE, TOPIC_RECORD
 from tillstream.sources.files import Folder
 from tillstream.sources.tables import stream_parquet
@@ -44,7 +45,7 @@ def test_offsets_go_on_without_gaps_and_a_delivery_is_taken_once(spark, folder):
     topic = FolderTopic(folder, partitions=3)
     numbers = spark.range(50)
     sent = numbers.selectExpr("binary(string(id % 9)) AS key", "binary(string(id)) AS value")
-    assert [topic.publish(sent, name) for name in ("first", "second", "first")] == [50, 50, 50]
+    assert [topic.publish(sent, name).count for name in ("first", "second", "first")] == [50] * 3
     held = topic.records()
     assert held.count() == held.select("partition_id", "record_offset").distinct().count() == 100
     assert offset_gaps(held).isEmpty()
@@ -63,38 +64,78 @@ def test_a_failed_write_to_a_folder_is_tried_again(spark, folder, monkeypatch):
     with pytest.raises(OSError):
         FolderTopic(folder, retries=0).publish(sent, "only")
     assert FolderTopic(folder).records().isEmpty()
-    assert FolderTopic(folder, retries=1).publish(sent, "only") == 1
+    assert FolderTopic(folder, retries=1).publish(sent, "only").count == 1
     assert FolderTopic(folder).records().count() == 1
 
 
-@dataclass
-class CountingTopic:
-    is_down: bool = False
-    deliveries: list[str] = field(default_factory=list)
+def test_a_delivery_reads_no_record_of_the_earlier_ones(spark, folder, tmp_path):
+    sent = frame(spark, [(b"key", b"{}")] * 2, "key binary, value binary")
+    for number in range(5):
+        delivery = FolderTopic(folder).publish(sent, f"delivery-{number}")
+        assert values(delivery.records, "record_offset") == [(2 * number,), (2 * number + 1,)]
+        for path in tmp_path.glob("*/*.parquet"):
+            path.write_text("made-up damage, which would fail any reader")
 
-    def publish(self, records, delivery: str) -> int:
-        self.deliveries.append(delivery)
-        if self.is_down:
-            raise ConnectionError("made-up outage")
-        return records.count()
 
+def test_records_that_change_between_the_two_passes_are_not_published(spark, folder):
+    unstable = F.udf(lambda _: os.urandom(8), "binary").asNondeterministic()
+    sent = spark.range(500, numPartitions=1).select(unstable("id").alias("key"), F.lit(b"{}"))
+    with pytest.raises(PySparkException, match="The records changed"):
+        FolderTopic(folder, retries=0).publish(sent.toDF("key", "value"), "only")
+    assert FolderTopic(folder).records().isEmpty()
+
+
+def pending_stream(spark, folder, *batches):
+    folder.mkdir()
+    for number, events in enumerate(batches):
+        pq.write_table(arrow_table(events, PENDING_PURCHASE), folder / f"{number}.parquet")
+    return stream_parquet(spark, folder, PENDING_PURCHASE, max_files_per_batch=1)
 
-def test_the_producer_counts_only_what_the_topic_took(spark, folder, tmp_path):
-    pq.write_table(arrow_table([event()] * 3, PENDING_PURCHASE), tmp_path / "pending.parquet")
-    pending = stream_parquet(spark, tmp_path / "pending.parquet", PENDING_PURCHASE)
-    topic = CountingTopic(is_down=True)
-    job = PublishJob(folder / "receipts", folder / "checkpoint", topic=topic)
 
-    with pytest.raises(StreamingQueryException, match="made-up outage"):
+def test_a_failed_delivery_leaves_error_lines_and_is_sent_again(spark, folder, tmp_path, monkeypatch):
+    def outage(*arguments):
+        raise ConnectionError("made-up outage")
+
+    pending = pending_stream(spark, tmp_path / "pending", [event()] * 3)
+    topic = FolderTopic(folder / "topic")
+    job = PublishJob(folder / "log", folder / "checkpoint", topic=topic)
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="outage"):
+        patched.setattr(FolderTopic, "publish", outage)
         job.run(pending)
-    assert job.published == 0 and job.result().isEmpty()
+    failed = [("error", None, "ConnectionError: made-up outage")] * 3
+    assert job.published == 0
+    assert values(job.result(), "log_level", "record_offset", "error_text") == failed
 
-    topic.is_down = False
     job.run(pending)
     forget_last_commit(job)
-    assert values(job.run(pending), "record_count") == [(3,)]
-    assert job.published == 3
-    assert topic.deliveries == [topic.deliveries[0]] * 2
+    lines = values(job.run(pending), "log_level", "record_offset", "error_text")
+    assert lines == [*failed, *(("info", offset, None) for offset in range(3))]
+    assert job.published == topic.records().count() == 3
+
+
+def test_the_producers_own_log_can_be_reconciled_with_the_topic(spark, folder, tmp_path):
+    too_large = event(event_id="large", product_name="x" * 1000)
+    batches = [too_large, event(event_id=None)], [event(event_id="b", customer_id=None)]
+    topic = FolderTopic(folder / "topic", max_value_bytes=1000)
+    job = PublishJob(folder / "log", folder / "checkpoint", topic=topic)
+    lines = job.run(pending_stream(spark, tmp_path / "pending", *batches))
+    assert values(lines, "event_id", "log_level") == [(None, "info"), ("b", "info"), ("large", "error")]
+    assert job.published == 2 and reconcile(lines, topic.records()).isEmpty()
+
+    (topic.folder / topic.folder.names()[0]).remove()
+    assert values(reconcile(lines, topic.records()), "status") == [("lost",)]
+
+
+def test_every_send_is_logged_beside_its_record(spark, tmp_path):
+    rows = odd_rows()
+    lines = producer_send_log(spark, write_tables(tmp_path, rows)).collect()
+    sent = Counter(purchase["event_id"] for purchase in rows["pending_purchases"])
+    assert Counter(line.event_id for line in lines) == sent
+    assert {(line.log_level, line.value_bytes > 1024, line.record_offset is None) for line in lines} == {
+        ("info", False, False),
+        ("error", True, True),
+    }
+    assert all(line.stored_event_id == line.event_id for line in lines if not line.error_text)
 
 
 def offsets_read(feed, folder, start) -> list[tuple]:

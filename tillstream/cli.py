@@ -12,6 +12,7 @@ from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.functions.money import as_doubles
 from tillstream.logs import configure_logging
 from tillstream.operators.events import as_purchases
 from tillstream.operators.merges import DailyStatsTable, backfill
@@ -168,6 +169,7 @@ def _stream(spark: SparkSession, settings: Settings, args: argparse.Namespace) -
     if kind is quality.PriceAlertJob:
         parameters["price_bands"] = read_table(spark, args.data, "price_bands")
     if kind is delivery.DeliveryMatchJob:
+        parameters["backlog"] = read_table(spark, args.data, "publish_log")
         more_streams.append(stream_table(spark, args.data, "publish_log"))
     job = _make_job(kind, spark, settings, args, **parameters)
     _run(job, args, _subscribe(job, settings), *more_streams)
@@ -175,7 +177,7 @@ def _stream(spark: SparkSession, settings: Settings, args: argparse.Namespace) -
 
 def _show(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Show the first rows of the table that a streaming job keeps, even while it runs."""
-    JOBS[args.job].read(Folder(spark, args.output)).show(truncate=40)
+    as_doubles(JOBS[args.job].read(Folder(spark, args.output))).show(truncate=40)
 
 
 def _query(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:

@@ -2,20 +2,29 @@
 
 Events carry money as doubles, whose sums depend on the order of the rows. Each value is therefore
 rounded to cents once, added up as a decimal and turned back into a double only for presentation.
+
+No decimal type holds every finite double, so money has two parts, whose sum it is: ``exact``, and
+an ``excess`` that is 0 unless absurdly large amounts are involved. Money sorts by size as it is.
 """
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DataType, StructType
+
+MONEY = "struct<excess: double, exact: decimal(38,2)>"
 
-# Leaves the ten digits of headroom that Spark adds for a sum.
-MONEY = "decimal(28,2)"
+# A single amount leaves the ten digits of headroom that Spark adds for a sum.
+_CENTS = "decimal(28,2)"
+_EXACT_BELOW = 1e25
 
 # Below this size a whole number of cents has at most 15 digits, which a double holds faithfully.
 _FAITHFUL_BELOW = 1e13
 
+# How far a product of a few doubles can be from the true one, relative to its size.
+_ROUNDING_ERROR = 1e-15
+
 
 def is_finite(number: Column) -> Column:
     """False for NaN and the infinities, null for null."""
@@ -27,42 +36,95 @@ def finite(number: Column) -> Column:
     return F.when(is_finite(number), number)
 
 
-def to_money(number: Column) -> Column:
-    """Round a double half-up to cents; null unless it is finite and below 10**26.
+def or_zero(number: Column | str) -> Column:
+    return F.coalesce(number, F.lit(0))
 
-    Spark casts a double to a decimal by way of text. Nearly all amounts are whole cents already,
-    and those take a shorter way through an integer.
-    """
-    cents = F.rint(number * 100)
-    whole_cents = (cents / 100 == number) & (F.abs(number) < _FAITHFUL_BELOW)
-    from_cents = (cents.cast("long") * F.lit(Decimal("0.01"))).cast(MONEY)
-    return F.when(whole_cents, from_cents).otherwise(number.try_cast(MONEY))
+
+def sum_or_zero(number: Column | str) -> Column:
+    """A sum of plain numbers that is 0, not null, when there is nothing to add."""
+    return or_zero(F.sum(number))
+
+
+def ratio(dividend: Column, divisor: Column) -> Column:
+    """The unrounded quotient of plain numbers as a double; null where the divisor is 0."""
+    return F.try_divide(dividend.cast("double"), divisor.cast("double"))
+
+
+def to_money(number: Column) -> Column:
+    """Round a double half-up to cents; null unless it is finite."""
+    return _exact_or_rough(_fits(number), _in_cents(number), number)
 
 
 def base_amount(quantity: Column, unit_price: Column) -> Column:
     """What a line costs before its discount."""
-    return F.try_multiply(quantity, to_money(unit_price)).try_cast(MONEY)
+    fits = _fits(unit_price) & _fits(quantity * unit_price)
+    return _exact_or_rough(fits, _exact_base(quantity, unit_price), quantity * unit_price)
 
 
-def discounted(base: Column, percentage: Column) -> Column:
-    """``base`` less a percentage, rounded once to cents. A null percentage is no discount."""
-    payable_percent = 100 - to_money(F.coalesce(percentage, F.lit(0.0)))
-    exact = F.try_multiply(F.try_multiply(base, payable_percent), F.lit(Decimal("0.01")))
-    return exact.try_cast(MONEY)
+def line_total(quantity: Column, unit_price: Column, discount: Column) -> Column:
+    """A line less a percentage, rounded once to cents. A null ``discount`` is none."""
+    return _exact_or_rough(*_line_total(quantity, unit_price, discount))
 
 
-def or_zero(number: Column | str) -> Column:
-    return F.coalesce(number, F.lit(0))
+def differs_from_line_total(
+    recorded: Column, quantity: Column, unit_price: Column, discount: Column, tolerance: Decimal
+) -> Column:
+    """Whether a double is further than ``tolerance`` from the :func:`line_total` of finite inputs."""
+    fits, exact, rough = _line_total(quantity, unit_price, discount)
+    slack = F.greatest(F.abs(recorded) * _ROUNDING_ERROR, F.lit(float(tolerance)))
+    exactly = F.abs(_in_cents(recorded) - exact) > F.lit(tolerance)
+    return F.when(fits & _fits(recorded), exactly).otherwise(F.abs(recorded - rough) > slack)
 
 
-def sum_or_zero(number: Column | str) -> Column:
-    """A sum that is 0, not null, when there is nothing to add."""
-    return or_zero(F.sum(number))
+def total(amount: Column | str, over: WindowSpec | None = None) -> Column:
+    """The sum of money in a group, or in a window; null when there is nothing to add."""
+    sums = [F.sum(_column(amount)[part]) for part in ("excess", "exact")]
+    return _of(*(sums if over is None else [part.over(over) for part in sums]))
 
 
-def ratio(dividend: Column, divisor: Column) -> Column:
-    """The unrounded quotient as a double; null where the divisor is 0."""
-    return F.try_divide(dividend.cast("double"), divisor.cast("double"))
+def total_or_zero(amount: Column | str, over: WindowSpec | None = None) -> Column:
+    return zero_if_null(total(amount, over))
+
+
+def zero_if_null(amount: Column | str) -> Column:
+    return F.coalesce(amount, F.expr("named_struct('excess', 0D, 'exact', 0.00)"))
+
+
+def minus(left: Column | str, right: Column | str) -> Column:
+    left, right = _column(left), _column(right)
+    return _of(left.excess - right.excess, left.exact - right.exact)
+
+
+def negated(amount: Column | str) -> Column:
+    return _of(-_column(amount).excess, -_column(amount).exact)
+
+
+def as_double(amount: Column | str) -> Column:
+    return _column(amount).excess + _column(amount).exact.cast("double")
+
+
+def mean(amount: Column | str, count: Column | str) -> Column:
+    """Money divided by a count, as an unrounded double."""
+    return ratio(as_double(amount), _column(count))
+
+
+def rounded_mean(amount: Column | str, count: Column | str) -> Column:
+    """Money divided by a count, as a double rounded to cents."""
+    exact = rounded_ratio(_column(amount).exact, _column(count), 2)
+    return F.when(_column(amount).excess == 0, exact.cast("double")).otherwise(mean(amount, count))
+
+
+def share(part: Column | str, whole: Column | str) -> Column:
+    """One amount as an unrounded fraction of another."""
+    return ratio(as_double(part), as_double(whole))
+
+
+def percentage(part: Column | str, whole: Column | str, places: int) -> Column:
+    """One amount as a rounded percentage of another."""
+    part, whole = _column(part), _column(whole)
+    exact = rounded_ratio(part.exact * 100, whole.exact, places).cast("double")
+    rough = F.round(share(part, whole) * 100, places)
+    return F.when((part.excess == 0) & (whole.excess == 0), exact).otherwise(rough)
 
 
 def rounded_ratio(dividend: Column, divisor: Column, places: int) -> Column:
@@ -77,12 +139,66 @@ def rounded_ratio(dividend: Column, divisor: Column, places: int) -> Column:
     return F.when((dividend < 0) == (divisor < 0), size).otherwise(-size)
 
 
-def dollars(amount: Column) -> Column:
+def dollars(amount: Column | str) -> Column:
     """Text such as ``$1,234.50`` or ``$-3.00``."""
-    return F.concat(F.lit("$"), F.format_number(amount, 2))
+    amount = _column(amount)
+    exact, rough = F.format_number(amount.exact, 2), F.format_number(as_double(amount), 2)
+    return F.concat(F.lit("$"), F.when(amount.excess == 0, exact).otherwise(rough))
+
+
+def digits(amount: Column | str) -> Column:
+    """Text such as ``1234.50``."""
+    return F.translate(dollars(amount), "$,", "")
 
 
 def as_doubles(frame: DataFrame) -> DataFrame:
-    """Present every decimal column of a finished result as a double."""
-    decimals = [field.name for field in frame.schema if isinstance(field.dataType, DecimalType)]
-    return frame.withColumns({name: F.col(name).cast("double") for name in decimals})
+    """Present every money column of a finished result as a double."""
+    amounts = [field.name for field in frame.schema if _is_money(field.dataType)]
+    return frame.withColumns({name: as_double(name) for name in amounts})
+
+
+def _is_money(kind: DataType) -> bool:
+    return isinstance(kind, StructType) and kind.names == ["excess", "exact"]
+
+
+def _of(excess: Column, exact: Column) -> Column:
+    return F.when(excess.isNotNull(), F.struct(excess.alias("excess"), exact.alias("exact")))
+
+
+def _exact_or_rough(fits: Column, exact: Column, rough: Column) -> Column:
+    ordinary = F.struct(F.lit(0.0).alias("excess"), exact.alias("exact"))
+    oversized = F.struct(rough.alias("excess"), F.lit(0).cast(_CENTS).alias("exact"))
+    return F.when(fits, ordinary).when(is_finite(rough), oversized)
+
+
+def _fits(number: Column) -> Column:
+    return F.abs(number) < _EXACT_BELOW
+
+
+def _in_cents(number: Column) -> Column:
+    """Spark casts a double to a decimal by way of text. Nearly all amounts are whole cents already,
+    and those take a shorter way through an integer."""
+    cents = F.rint(number * 100)
+    whole_cents = (cents / 100 == number) & (F.abs(number) < _FAITHFUL_BELOW)
+    from_cents = (cents.cast("long") * F.lit(Decimal("0.01"))).cast(_CENTS)
+    return F.when(whole_cents, from_cents).otherwise(number.try_cast(_CENTS))
+
+
+def _exact_base(quantity: Column, unit_price: Column) -> Column:
+    return F.try_multiply(quantity, _in_cents(unit_price)).try_cast(_CENTS)
+
+
+def _line_total(
+    quantity: Column, unit_price: Column, discount: Column
+) -> tuple[Column, Column, Column]:
+    """Whether the total can be worked out exactly, that total, and the same in floating point."""
+    discount = F.coalesce(discount, F.lit(0.0))
+    percent = F.try_multiply(_exact_base(quantity, unit_price), 100 - _in_cents(discount))
+    exact = F.try_multiply(percent, F.lit(Decimal("0.01"))).try_cast(_CENTS)
+    at_most = quantity * unit_price * (1 + F.abs(discount) / 100)
+    rough = quantity * (F.round(unit_price, 2) * ((100 - F.round(discount, 2)) / 100))
+    return _fits(unit_price) & _fits(discount) & _fits(at_most), exact, rough
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value

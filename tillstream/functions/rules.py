@@ -14,7 +14,7 @@ from operator import and_, or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillstream.functions.money import base_amount, discounted, finite, is_finite, to_money
+from tillstream.functions.money import differs_from_line_total, finite, is_finite, line_total
 
 # The fields without which a purchase cannot be booked.
 REQUIRED_FIELDS = (
@@ -29,7 +29,9 @@ REQUIRED_FIELDS = (
 )
 FRACTIONAL_FIELDS = ("unit_price", "total_amount", "discount_percentage")
 
-_FULL_TIMESTAMP = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)\z"
+# Date, time and offset written out: as the producers write them, and in any way that ISO-8601 allows.
+WIRE_TIMESTAMP = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)\z"
+ISO_TIMESTAMP = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 
 
 @dataclass(frozen=True)
@@ -42,6 +44,7 @@ class Limits:
     max_discount: float = 25.0
     # Senders that price in floating point can be one cent off the exact total.
     amount_tolerance: Decimal = Decimal("0.01")
+    timestamp_layout: str = WIRE_TIMESTAMP
 
 
 DEFAULT_LIMITS = Limits()
@@ -67,17 +70,16 @@ def non_finite_number() -> Column:
 
 def expected_amount() -> Column:
     """The total that follows from the event's quantity, price and discount."""
-    base = base_amount(F.col("quantity"), F.col("unit_price"))
-    return discounted(base, F.col("discount_percentage"))
+    return line_total(F.col("quantity"), F.col("unit_price"), F.col("discount_percentage"))
 
 
 def amount_mismatch(limits: Limits = DEFAULT_LIMITS) -> Column:
-    """The recorded total is not the expected one, or its figures are too large to be money."""
-    numbers = [F.col(name) for name in ("quantity", "unit_price", "total_amount")]
+    """The recorded total is not the expected one."""
+    numbers = [F.col(name) for name in ("total_amount", "quantity", "unit_price")]
     numbers.append(F.coalesce("discount_percentage", F.lit(0.0)))
     checkable = reduce(and_, [is_finite(number.cast("double")) for number in numbers])
-    difference = to_money(F.col("total_amount")) - expected_amount()
-    return F.coalesce(F.abs(difference) > F.lit(limits.amount_tolerance), checkable, F.lit(False))
+    differs = differs_from_line_total(*numbers, limits.amount_tolerance)
+    return F.coalesce(checkable & differs, F.lit(False))
 
 
 def unbookable_values(limits: Limits = DEFAULT_LIMITS) -> dict[str, Column]:
@@ -100,12 +102,13 @@ def unusual_values(limits: Limits = DEFAULT_LIMITS) -> dict[str, Column]:
     }
 
 
-def timestamp_problem() -> Column:
+def timestamp_problem(limits: Limits = DEFAULT_LIMITS) -> Column:
     """``format`` unless date, time and offset are all written out, ``impossible`` if they name no
     instant, and null for a sound or missing timestamp."""
     text = F.col("timestamp")
     names_no_instant = text.isNotNull() & text.try_cast("timestamp_ltz").isNull()
-    return F.when(~text.rlike(_FULL_TIMESTAMP), "format").when(names_no_instant, "impossible")
+    misshapen = ~text.rlike(limits.timestamp_layout)
+    return F.when(misshapen, "format").when(names_no_instant, "impossible")
 
 
 def is_discounted() -> Column:

@@ -5,6 +5,11 @@ import logging
 from datetime import UTC, datetime
 
 
+def fields(**values: object) -> dict[str, object]:
+    """For a log call's ``extra``: values that become fields of their own in a JSON log."""
+    return {"fields": values}
+
+
 class JsonFormatter(logging.Formatter):
     """One JSON object per line, for log collectors."""
 
@@ -14,6 +19,7 @@ class JsonFormatter(logging.Formatter):
             "level": record.levelname.lower(),
             "logger": record.name,
             "message": record.getMessage(),
+            **getattr(record, "fields", {}),
         }
         if record.exc_info:
             entry["error"] = self.formatException(record.exc_info)

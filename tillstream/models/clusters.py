@@ -6,6 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions import money
 from tillstream.functions.money import ratio
 from tillstream.functions.rules import is_discounted
 from tillstream.sources.files import materialize
@@ -13,10 +14,10 @@ from tillstream.sources.files import materialize
 
 def buying_profiles(purchases: DataFrame) -> DataFrame:
     """Per customer: how often they pay, how much on average, and how often with a discount."""
-    paid = purchases.where(F.isnotnull("customer_id") & (F.col("amount") > 0))
+    paid = purchases.where(F.isnotnull("customer_id") & (money.as_double("amount") > 0))
     return paid.groupBy("customer_id").agg(
         F.count("*").alias("purchase_count"),
-        ratio(F.sum("amount"), F.count("*")).alias("avg_amount"),
+        money.mean(money.total("amount"), F.count("*")).alias("avg_amount"),
         ratio(F.count_if(is_discounted()), F.count("*")).alias("discounted_share"),
     )
 

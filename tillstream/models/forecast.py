@@ -1,9 +1,10 @@
 """A week's revenue forecast per category: a linear trend times a weekday pattern."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillstream.functions.money import or_zero, ratio
+from tillstream.functions import money
+from tillstream.functions.money import finite, or_zero
 from tillstream.sources.files import materialize
 
 _WEEK = 7
@@ -12,32 +13,36 @@ _BASELINE_DAYS = 28
 # Days further than this from the usual level, as with promotions or mistyped prices, are pulled in.
 _OUTLIER_SHARE = 0.25
 
+# A weighted median needs whole weights.
+_WEIGHT_STEPS = 1_000_000
+
 
 def forecast_revenue(
-    purchases: DataFrame, categories: DataFrame, history_weeks: int = 6
+    purchases: DataFrame, categories: DataFrame, half_life_days: float = 14
 ) -> DataFrame:
     """For each of the ``categories``, its daily revenue in the last week and in the week to come.
 
     The last week is a backtest: ``forecast_total`` comes from a model that was fitted without it,
     and can be held against ``actual_total`` and against ``baseline_total``, the plain mean of the
-    four weeks before. The coming week is forecast by the same model, fitted on the latest weeks.
+    four weeks before. The coming week is forecast by the same model, fitted up to the last day.
+    Every day on which anything was sold counts, at half the weight for each ``half_life_days`` ago.
     """
     dated = purchases.where(F.isnotnull("event_date"))
     daily = materialize(
-        dated.groupBy("product_category", "event_date").agg(F.sum("amount").alias("total"))
+        dated.groupBy("product_category", "event_date").agg(money.total("amount").alias("total"))
     )
-    days = _calendar(daily, categories, max(history_weeks * _WEEK, _BASELINE_DAYS))
+    days = _calendar(daily, categories)
 
     in_baseline = F.col("day").between(1 - _WEEK - _BASELINE_DAYS, -_WEEK)
     category = Window.partitionBy("product_category")
-    baseline_sum = F.sum(F.when(in_baseline, F.col("total"))).over(category)
-    days = days.withColumn("baseline_total", ratio(baseline_sum, F.lit(_BASELINE_DAYS)))
+    baseline_sum = money.total(F.when(in_baseline, F.col("total")), category)
+    days = days.withColumn("baseline_total", money.mean(baseline_sum, F.lit(_BASELINE_DAYS)))
 
     cutoff = F.when(F.col("day") > 0, 0).otherwise(-_WEEK)
     targets = days.where(F.col("day") > -_WEEK).withColumn("cutoff", cutoff)
-    model = _fit(days, history_weeks)
+    model = _fit(daily, categories, half_life_days)
     level = F.col("intercept") + F.col("slope") * F.col("day")
-    forecast = F.greatest(level * F.col("weekday_factor"), F.lit(0.0))
+    forecast = F.greatest(finite(level * F.col("weekday_factor")), F.lit(0.0))
     return targets.join(model, ["product_category", "cutoff", "weekday"], "left").select(
         "product_category",
         "event_date",
@@ -47,43 +52,65 @@ def forecast_revenue(
     )
 
 
-def _calendar(daily: DataFrame, categories: DataFrame, history_days: int) -> DataFrame:
+def _calendar(daily: DataFrame, categories: DataFrame) -> DataFrame:
     """Each category's total on each ``day`` of interest, counted from the last date with events."""
     last_date = daily.agg(F.max("event_date")).scalar()
     anchored = categories.select("product_category", last_date.alias("last_date")).dropna()
-    day = F.explode(F.sequence(F.lit(1 - _WEEK - history_days), F.lit(_WEEK)))
+    day = F.explode(F.sequence(F.lit(1 - _WEEK - _BASELINE_DAYS), F.lit(_WEEK)))
     days = anchored.withColumn("day", day).withColumn("event_date", F.date_add("last_date", "day"))
     return days.join(daily, ["product_category", "event_date"], "left").withColumns(
-        {"total": or_zero("total"), "weekday": F.weekday("event_date")}
+        {"total": money.zero_if_null("total"), "weekday": F.weekday("event_date")}
     )
 
 
-def _fit(days: DataFrame, history_weeks: int) -> DataFrame:
+def _fit(daily: DataFrame, categories: DataFrame, half_life_days: float) -> DataFrame:
     """Per category, cutoff and weekday: the trend line and the factor for that weekday."""
+    last_date = daily.agg(F.max("event_date")).scalar()
+    names = categories.agg(F.collect_set("product_category")).scalar()
     age = F.col("cutoff") - F.col("day")
-    history = days.withColumn("cutoff", F.explode(F.lit([-_WEEK, 0])))
-    history = history.where(age.between(0, history_weeks * _WEEK - 1))
-    history = history.withColumn("total", F.col("total").cast("double"))
+    history = (
+        daily.select("event_date")
+        .distinct()
+        .withColumns({"day": F.datediff("event_date", last_date), "names": names})
+        .withColumn("product_category", F.explode("names"))
+        .join(daily, ["product_category", "event_date"], "left")
+        .withColumn("cutoff", F.explode(F.lit([-_WEEK, 0])))
+        .where(age >= 0)
+        .withColumns(
+            {
+                "total": or_zero(money.as_double("total")),
+                "weekday": F.weekday("event_date"),
+                "weight": F.pow(0.5, age / half_life_days),
+            }
+        )
+    )
+    series = Window.partitionBy("cutoff", "product_category")
+
+    def mean(value: Column) -> Column:
+        weights = F.sum(F.when(value.isNotNull(), F.col("weight"))).over(series)
+        return F.try_divide(F.sum(value * F.col("weight")).over(series), weights)
+
+    def median(value: str, among: WindowSpec) -> Column:
+        return F.percentile(value, 0.5, F.ceil(F.col("weight") * _WEIGHT_STEPS)).over(among)
 
     # The days before a category's first sale say nothing about its level.
-    series = Window.partitionBy("cutoff", "product_category")
     on_sale = F.bool_or(F.col("total") != 0).over(series.orderBy("day"))
     history = history.withColumn("on_sale", on_sale).where("on_sale")
 
     # All categories share the weekly rhythm, which the small ones could not show by themselves.
-    relative = history.withColumn("relative", F.try_divide("total", F.avg("total").over(series)))
-    factor = F.median("relative").over(Window.partitionBy("cutoff", "weekday"))
+    relative = history.withColumn("relative", F.try_divide("total", mean(F.col("total"))))
+    factor = median("relative", Window.partitionBy("cutoff", "weekday"))
     factored = relative.withColumn("weekday_factor", factor)
 
     adjusted = factored.withColumn("level", F.try_divide("total", "weekday_factor"))
-    adjusted = adjusted.withColumn("usual", F.median("level").over(series))
+    adjusted = adjusted.where(F.isnotnull("level")).withColumn("usual", median("level", series))
     lowest, highest = (F.col("usual") * (1 + side * _OUTLIER_SHARE) for side in (-1, 1))
-    level = F.when(F.isnotnull("level"), F.least(F.greatest("level", lowest), highest))
-    trended = adjusted.withColumns(
-        {
-            "slope": or_zero(F.regr_slope(level, "day").over(series)),
-            "intercept": F.coalesce(F.regr_intercept(level, "day").over(series), "usual"),
-        }
+    level, day = F.least(F.greatest("level", lowest), highest), F.col("day")
+    centred = adjusted.withColumns({"mean_level": mean(level), "mean_day": mean(day)})
+    offset = day - F.col("mean_day")
+    slope = or_zero(F.try_divide(mean(offset * (level - F.col("mean_level"))), mean(offset**2)))
+    trended = centred.withColumn("slope", slope).withColumn(
+        "intercept", F.col("mean_level") - F.col("slope") * F.col("mean_day")
     )
     return trended.select(
         "product_category", "cutoff", "weekday", "weekday_factor", "slope", "intercept"

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.money import or_zero, rounded_ratio, sum_or_zero
+from tillstream.functions import money
 from tillstream.functions.times import clock_text, period_number, period_start, report_instant
 from tillstream.operators.cumulative import Running, accumulate
 from tillstream.operators.ranking import first_per_group, top_per_group
@@ -20,20 +20,20 @@ PREVIEWED_EVENTS = 10
 
 def sales_figures(total: str, count: str = "transaction_count") -> list[Column]:
     """The two aggregates of every report. An event without an id adds to the total only."""
-    return [F.sum("amount").alias(total), F.count("event_id").alias(count)]
+    return [money.total("amount").alias(total), F.count("event_id").alias(count)]
 
 
 def batch_totals(purchases: DataFrame) -> DataFrame:
     """The amount and the number of events of each batch."""
     return purchases.groupBy("batch_id").agg(
-        sum_or_zero("amount").alias("batch_total"), F.count("*").alias("event_count")
+        money.total_or_zero("amount").alias("batch_total"), F.count("*").alias("event_count")
     )
 
 
 def running_total(purchases: DataFrame) -> DataFrame:
     """Each batch's amount, and the amount of all batches up to it."""
     totals = batch_totals(purchases).drop("event_count")
-    return accumulate(totals, "batch_id", {"running_total": Running.total("batch_total")})
+    return accumulate(totals, "batch_id", {"running_total": Running.amount("batch_total")})
 
 
 def batch_trend(purchases: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def batch_trend(purchases: DataFrame) -> DataFrame:
         "batch_id",
         "event_count",
         "batch_total",
-        rounded_ratio(F.col("batch_total"), F.col("event_count"), 2).alias("avg_amount"),
+        money.rounded_mean("batch_total", "event_count").alias("avg_amount"),
         (F.col("event_count") - F.col("previous_count")).alias("count_change"),
     )
 
@@ -52,7 +52,7 @@ def idle_stretches(purchases: DataFrame) -> DataFrame:
     """The runs of batches that delivered nothing, with the running total that stood meanwhile."""
     figures = {
         "previous_id": Running.highest("batch_id", before=True),
-        "running_total": Running.total("batch_total", before=True),
+        "running_total": Running.amount("batch_total", before=True),
     }
     stretches = accumulate(batch_totals(purchases), "batch_id", figures).select(
         (F.col("previous_id") + 1).alias("first_batch_id"),
@@ -67,13 +67,13 @@ def batch_daily_summary(
     purchases: DataFrame, report_time: datetime | None = None, zone: str = "UTC"
 ) -> DataFrame:
     """Totals by event date within each batch, beside the running total over all dates."""
-    figures = {"running_total": Running.total("daily_total")}
+    figures = {"running_total": Running.amount("daily_total")}
     return accumulate(_by_batch_and_date(purchases), "batch_id", figures).select(
         "batch_id",
         clock_text(report_instant(report_time), zone).alias("timestamp"),
         "event_date",
         "daily_total",
-        or_zero("running_total").alias("running_total"),
+        money.zero_if_null("running_total").alias("running_total"),
         "transaction_count",
     )
 
@@ -85,15 +85,15 @@ def day_to_date_totals(purchases: DataFrame) -> DataFrame:
     """
     newest = {"newest_date": Running.highest("event_date", before=True)}
     so_far = {
-        "day_to_date_total": Running.total("daily_total"),
+        "day_to_date_total": Running.amount("daily_total"),
         "day_to_date_count": Running.total("transaction_count"),
     }
     days = accumulate(_by_batch_and_date(purchases), "batch_id", newest)
     return accumulate(days, "batch_id", so_far, by=["event_date"]).select(
         "batch_id",
         "event_date",
-        or_zero("daily_total").alias("batch_amount"),
-        or_zero("day_to_date_total").alias("day_to_date_total"),
+        money.zero_if_null("daily_total").alias("batch_amount"),
+        money.zero_if_null("day_to_date_total").alias("day_to_date_total"),
         "day_to_date_count",
         F.coalesce(F.col("newest_date") > F.col("event_date"), F.lit(False)).alias("is_revision"),
     )
@@ -109,7 +109,7 @@ def replay_triggers(purchases: DataFrame, trigger_seconds: int = 10) -> DataFram
     opens_batch = F.row_number().over(Window.partitionBy("interval").orderBy("event_date")) == 1
     figures = {
         "batches": Running.total("opens_batch"),
-        "running_total": Running.total("daily_total"),
+        "running_total": Running.amount("daily_total"),
     }
     marked = days.withColumn("opens_batch", opens_batch.cast("long"))
     return accumulate(marked, "interval", figures).select(
@@ -117,7 +117,7 @@ def replay_triggers(purchases: DataFrame, trigger_seconds: int = 10) -> DataFram
         clock_text(period_start(F.col("interval") + 1, trigger_seconds)).alias("report_time"),
         "event_date",
         "daily_total",
-        or_zero("running_total").alias("running_total"),
+        money.zero_if_null("running_total").alias("running_total"),
         "transaction_count",
     )
 
@@ -139,8 +139,8 @@ def category_ranking(
 
 def category_share(breakdown: DataFrame, by: str = "batch_id") -> DataFrame:
     """Each category's percentage of its batch's amount, to one decimal."""
-    whole = breakdown.withColumn("whole", F.sum("category_total").over(Window.partitionBy(by)))
-    share = rounded_ratio(F.col("category_total") * 100, F.col("whole"), 1)
+    whole = breakdown.withColumn("whole", money.total("category_total", Window.partitionBy(by)))
+    share = money.percentage("category_total", "whole", places=1)
     return whole.select(by, "product_category", "category_total", share.alias("share_percent"))
 
 

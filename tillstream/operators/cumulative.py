@@ -8,42 +8,52 @@ worked through side by side.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillstream.operators.joins import broadcast_if_small
-from tillstream.sources.files import Folder, materialize
+from tillstream.functions import money
 
 
 @dataclass(frozen=True)
 class Running:
     """A figure over the rows up to a position, or with ``before`` over the earlier ones only.
 
-    ``combine`` aggregates values, given their positions, and must be able to do the same with its
-    own results. Over no rows, a figure is null.
+    ``combine`` aggregates a column, in a group or over a window, and must be able to do the same
+    with its own results. Over no rows, a figure is null.
     """
 
-    combine: Callable[[str, str], Column]
+    combine: Callable[[str, WindowSpec | None], Column]
     value: Column | str
     before: bool = False
 
     @classmethod
     def total(cls, value: Column | str, before: bool = False) -> "Running":
-        return cls(lambda values, _: F.sum(values), value, before)
+        return cls(partial(_aggregated, F.sum), value, before)
+
+    @classmethod
+    def amount(cls, value: Column | str, before: bool = False) -> "Running":
+        """A total of money."""
+        return cls(money.total, value, before)
 
     @classmethod
     def highest(cls, value: Column | str, before: bool = False) -> "Running":
-        return cls(lambda values, _: F.max(values), value, before)
+        return cls(partial(_aggregated, F.max), value, before)
 
     @classmethod
     def lowest(cls, value: Column | str, before: bool = False) -> "Running":
-        return cls(lambda values, _: F.min(values), value, before)
+        return cls(partial(_aggregated, F.min), value, before)
 
     @classmethod
     def previous(cls, value: Column | str) -> "Running":
         """The value at the nearest earlier position, which must hold only one row."""
-        return cls(F.max_by, value, before=True)
+        latest = partial(_aggregated, lambda values: F.max_by(values, "_position"))
+        return cls(latest, value, before=True)
+
+
+def _aggregated(function: Callable[[str], Column], values: str, over: WindowSpec | None) -> Column:
+    return function(values) if over is None else function(values).over(over)
 
 
 def accumulate(
@@ -78,7 +88,7 @@ def _in_blocks(
     # then computes the shuffle that produced it once, instead of reading the source twice.
     others = [name for name in rows.columns if name not in (*by, *figures, "_position")]
     blocks = rows.groupBy(*by, block.alias("_position")).agg(
-        *[figure.combine(name, "_position").alias(name) for name, figure in figures.items()],
+        *[figure.combine(name, None).alias(name) for name, figure in figures.items()],
         *[F.first(name).alias(name) for name in others],
     )
     earlier = {name: replace(figure, before=True) for name, figure in figures.items()}
@@ -96,39 +106,9 @@ def _in_window(rows: DataFrame, figures: Mapping[str, Running], by: list[str]) -
     columns = {}
     for name, figure in figures.items():
         so_far = sequence.rangeBetween(Window.unboundedPreceding, -1 if figure.before else 0)
-        columns[name] = figure.combine(name, "_position").over(so_far)
+        columns[name] = figure.combine(name, so_far)
     return rows.withColumns(columns)
 
 
-def number_rows(
-    rows: DataFrame,
-    name: str,
-    by: Sequence[str] = (),
-    starts: DataFrame | None = None,
-    within: Folder | None = None,
-) -> DataFrame:
-    """Number the rows of each non-null group ``by`` without gaps, in no particular order.
-
-    Numbers begin at 0, or where the group's row in ``starts`` says in its column ``name``. Every
-    task counts its own rows, and only the counts are brought together. The rows are written down
-    first (see :func:`materialize` for ``within``), so a task that is run again numbers them alike.
-    """
-    in_runs = rows.sortWithinPartitions(*by) if by else rows
-    ticks = {"_task": F.spark_partition_id(), "_tick": F.monotonically_increasing_id()}
-    counted = materialize(in_runs.withColumns(ticks), within)
-
-    runs = counted.groupBy(*by, "_task").agg(
-        F.count("*").alias("_rows"), F.min("_tick").alias("_first_tick")
-    )
-    first_number = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_task")) - F.col("_rows")
-    if starts is not None:
-        runs = runs.join(starts, list(by), "left")
-        first_number += F.coalesce(name, F.lit(0))
-    shifts = runs.select(*by, "_task", (first_number - F.col("_first_tick")).alias("_shift"))
-
-    numbered = counted.join(broadcast_if_small(shifts), [*by, "_task"])
-    return numbered.select(*rows.columns, (F.col("_tick") + F.col("_shift")).alias(name))
-
-
 def _as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.money import or_zero, ratio, sum_or_zero
+from tillstream.functions import money
+from tillstream.functions.money import ratio
 from tillstream.operators.cumulative import Running, accumulate
 from tillstream.operators.joins import crowded_keys, is_crowded, join_by_lane, lane_of
 from tillstream.sources.files import materialize
@@ -36,7 +37,7 @@ def customer_running_total(purchases: DataFrame, busy: Sequence[int] | None = No
         histories = histories.unionByName(_long_histories(rows.where(is_busy)))
     else:
         histories = _short_histories(rows)
-    return histories.withColumn("running_total", or_zero("running_total"))
+    return histories.withColumn("running_total", money.zero_if_null("running_total"))
 
 
 def _short_histories(rows: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def _short_histories(rows: DataFrame) -> DataFrame:
     return timed.withColumns(
         {
             "purchases_to_date": F.count("*").over(history),
-            "running_total": F.sum("amount").over(history),
+            "running_total": money.total("amount", history),
             "previous_purchase": F.max("event_timestamp").over(earlier),
         }
     ).drop("micros")
@@ -58,12 +59,12 @@ def _long_histories(rows: DataFrame) -> DataFrame:
     laned = materialize(rows.withColumn("lane", lane_of(F.monotonically_increasing_id())))
     moments = laned.groupBy(*moment).agg(
         F.count("*").alias("count"),
-        F.sum("amount").alias("spent"),
+        money.total("amount").alias("spent"),
         F.collect_set("lane").alias("lanes"),
     )
     figures = {
         "purchases_to_date": Running.total("count"),
-        "running_total": Running.total("spent"),
+        "running_total": Running.amount("spent"),
         "previous_purchase": Running.highest("event_timestamp", before=True),
     }
     history = accumulate(
@@ -84,7 +85,7 @@ def customer_totals(purchases: DataFrame) -> DataFrame:
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("purchase_count"),
-            sum_or_zero("amount").alias("total_spent"),
+            money.total_or_zero("amount").alias("total_spent"),
             F.min("event_timestamp").alias("first_purchase"),
             F.max("event_timestamp").alias("last_purchase"),
             latest_claim["customer_segment"].alias("latest_segment"),
@@ -100,7 +101,7 @@ def customer_sessions(purchases: DataFrame, gap: str = "30 minutes") -> DataFram
     sessions = (
         attributable(purchases)
         .groupBy("customer_id", F.session_window("event_timestamp", gap))
-        .agg(F.count("*").alias("event_count"), sum_or_zero("amount").alias("session_total"))
+        .agg(F.count("*").alias("event_count"), money.total_or_zero("amount").alias("session_total"))
     )
     return sessions.select(
         "customer_id",
@@ -116,7 +117,7 @@ def new_customer_mix(purchases: DataFrame) -> DataFrame:
     visits = (
         attributable(purchases)
         .groupBy("customer_id", "event_date")
-        .agg(F.sum("amount").alias("spent"), F.bool_or("is_new_customer").alias("flagged"))
+        .agg(money.total("amount").alias("spent"), F.bool_or("is_new_customer").alias("flagged"))
     )
     first_visit = F.min("event_date").over(Window.partitionBy("customer_id"))
     new, spent = F.col("is_new"), F.col("spent")
@@ -126,8 +127,8 @@ def new_customer_mix(purchases: DataFrame) -> DataFrame:
         .agg(
             F.count_if(new).alias("new_customers"),
             F.count_if(~new).alias("returning_customers"),
-            sum_or_zero(F.when(new, spent)).alias("new_total"),
-            sum_or_zero(F.when(~new, spent)).alias("returning_total"),
+            money.total_or_zero(F.when(new, spent)).alias("new_total"),
+            money.total_or_zero(F.when(~new, spent)).alias("returning_total"),
             F.count_if("flagged").alias("flagged_new"),
             F.count_if(F.col("flagged") & ~new).alias("wrongly_flagged"),
         )
@@ -138,11 +139,11 @@ def cohort_retention(purchases: DataFrame) -> DataFrame:
     """How many of each week's first-time buyers come back in later weeks, and what they spend."""
     monday = F.date_sub("event_date", F.weekday("event_date")).alias("week")
     by_week = attributable(purchases).groupBy("customer_id", monday)
-    weeks = by_week.agg(F.sum("amount").alias("spent"))
+    weeks = by_week.agg(money.total("amount").alias("spent"))
     cohorts = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("customer_id")))
     week_number = (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_number")
     activity = cohorts.groupBy("cohort_week", week_number).agg(
-        F.count("*").alias("active_customers"), sum_or_zero("spent").alias("week_total")
+        F.count("*").alias("active_customers"), money.total_or_zero("spent").alias("week_total")
     )
     # Everyone is active in their first week, so no later week has more.
     size = F.max("active_customers").over(Window.partitionBy("cohort_week"))

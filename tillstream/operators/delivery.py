@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.money import or_zero, ratio, sum_or_zero
 from tillstream.operators.codec import decode_events
 from tillstream.operators.cumulative import Running, accumulate
-from tillstream.operators.joins import broadcast_if_small, crowded_keys
+from tillstream.operators.joins import broadcast_if_small
 from tillstream.schema import POSITION
 from tillstream.sources.files import materialize
 
@@ -17,9 +17,10 @@ def acknowledgements(publish_log: DataFrame) -> DataFrame:
     return publish_log.where((F.col("log_level") == "info") & has_position)
 
 
-def crowded_positions(publish_log: DataFrame, more_than: int = 10_000) -> list[int]:
-    """The hashed positions whose acknowledgement a stuck logger has repeated very often."""
-    return crowded_keys(acknowledgements(publish_log), POSITION, more_than)
+def crowded_positions(publish_log: DataFrame, lines_per_lane: int) -> DataFrame:
+    """The positions that are acknowledged more often than one lane holds, and their ``lanes``."""
+    needed = F.ceil(F.count("*") / lines_per_lane).cast("int").alias("lanes")
+    return acknowledgements(publish_log).groupBy(*POSITION).agg(needed).where(F.col("lanes") > 1)
 
 
 def reconcile(publish_log: DataFrame, records: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.evaluation import evaluated_once
-from tillstream.functions.money import base_amount, discounted, to_money
+from tillstream.functions.money import base_amount, line_total, minus, to_money
 from tillstream.functions.times import date_of, parse_instant, report_instant
 from tillstream.operators.codec import decode_events
 
@@ -19,7 +19,7 @@ def with_event_time(events: DataFrame, zone: str = "UTC") -> DataFrame:
 
 
 def with_amount(events: DataFrame) -> DataFrame:
-    """Add ``amount``: the recorded total in exact cents, null unless it is finite."""
+    """Add ``amount``: the recorded total as exact money, null unless it is finite."""
     return events.withColumn("amount", _amount())
 
 
@@ -43,12 +43,10 @@ def decode_purchases(records: DataFrame, *more_fields: str, zone: str = "UTC") -
 
 def price_events(pending: DataFrame) -> DataFrame:
     """Add the exact ``base_amount``, ``discount_amount`` and ``total_amount`` of each purchase."""
-    base = base_amount(F.col("quantity"), F.col("unit_price"))
-    return (
-        pending.withColumn("base_amount", base)
-        .withColumn("total_amount", discounted(F.col("base_amount"), F.col("discount_percentage")))
-        .withColumn("discount_amount", F.col("base_amount") - F.col("total_amount"))
-    )
+    line = F.col("quantity"), F.col("unit_price")
+    total = line_total(*line, F.col("discount_percentage"))
+    priced = pending.withColumns({"base_amount": base_amount(*line), "total_amount": total})
+    return priced.withColumn("discount_amount", minus("base_amount", "total_amount"))
 
 
 def stamp(result: DataFrame, report_time: datetime | None = None) -> DataFrame:

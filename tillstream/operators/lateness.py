@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions import money
 from tillstream.functions.money import sum_or_zero
 from tillstream.functions.times import (
     HOUR,
@@ -67,7 +68,7 @@ def late_event_audit(
     dated = purchases.where(F.isnotnull("event_timestamp"))
     minute = period_number("event_timestamp", MINUTE).alias("minute")
     deliveries = dated.groupBy("batch_id", "event_date", minute).agg(
-        F.count("*").alias("events"), F.sum("amount").alias("amount")
+        F.count("*").alias("events"), money.total("amount").alias("amount")
     )
     newest = {"newest_minute": Running.highest("minute", before=True)}
     deliveries = accumulate(deliveries, "batch_id", newest, block_bits=(6,))
@@ -78,5 +79,5 @@ def late_event_audit(
         F.sum("events").alias("event_count"),
         sum_or_zero(F.when(late, F.col("events"))).alias("late_count"),
         F.count_distinct(F.when(late, F.col("minute"))).alias("late_windows"),
-        sum_or_zero(F.when(late, F.col("amount"))).alias("late_total"),
+        money.total_or_zero(F.when(late, F.col("amount"))).alias("late_total"),
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions import money
 from tillstream.operators.codec import decode_events
 from tillstream.operators.joins import join_by_lane, lane_of
 from tillstream.operators.sales import daily_tallies, statistics_of
@@ -15,7 +16,8 @@ def backfill(events_table: Folder, records: DataFrame) -> DataFrame:
     """Append to a table of stored events, as one new batch, the events of the topic that it lacks.
 
     Returns each record's ``merge_action``: ``inserted`` for the first record of a new id,
-    ``repeat`` for its others, ``already_stored``, or ``no_id`` where there is no telling.
+    ``repeat`` for its others, ``already_stored``, or ``no_id`` where there is no telling. If a run
+    dies while its files are being committed, the next one adds just the events that are still missing.
     """
     stored = events_table.spark.read.schema(STORED_EVENT).parquet(events_table.path)
     next_batch_id = stored.agg(F.coalesce(F.max("batch_id") + 1, F.lit(0))).scalar()
@@ -64,9 +66,9 @@ class DailyStatsTable:
     def __init__(self, folder: Folder):
         self._versions = BatchTable(
             folder,
-            "event_date date, daily_total decimal(38,2), transaction_count bigint, "
-            "amount_count bigint, max_transaction_amount decimal(28,2), "
-            "min_transaction_amount decimal(28,2), merge_action string",
+            f"event_date date, daily_total {money.MONEY}, transaction_count bigint, "
+            "amount_count bigint, max_transaction_amount double, "
+            "min_transaction_amount double, merge_action string",
         )
 
     def merge(self, delivery: int, purchases: DataFrame) -> None:
@@ -83,7 +85,7 @@ class DailyStatsTable:
             stored.unionByName(arrived)
             .groupBy("event_date")
             .agg(
-                F.sum("daily_total").alias("daily_total"),
+                money.total("daily_total").alias("daily_total"),
                 F.sum("transaction_count").alias("transaction_count"),
                 F.sum("amount_count").alias("amount_count"),
                 F.max("max_transaction_amount").alias("max_transaction_amount"),

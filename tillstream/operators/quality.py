@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions import rules
+from tillstream.functions import money, rules
 from tillstream.functions.evaluation import evaluated_once
-from tillstream.functions.money import is_finite, or_zero, ratio, sum_or_zero, to_money
+from tillstream.functions.money import is_finite, or_zero, ratio, sum_or_zero
 from tillstream.functions.rules import DEFAULT_LIMITS, Limits, any_broken
 from tillstream.operators.codec import decode_events
 from tillstream.operators.joins import broadcast_if_small
@@ -38,7 +38,7 @@ def validate(records: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
             "type": F.coalesce(*faults).isNotNull(),
             "amount": rules.amount_mismatch(limits),
             "range": any_broken(rules.unbookable_values(limits).values()),
-            "timestamp": rules.timestamp_problem().isNotNull(),
+            "timestamp": rules.timestamp_problem(limits).isNotNull(),
         }
     )
     events = decode_events(records, with_faults=True)
@@ -63,11 +63,11 @@ def amount_mismatches(events: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Dat
     """The events whose total disagrees with their quantity, price and discount, and by how much."""
     amounts = events.where(rules.amount_mismatch(limits)).withColumns(
         {
-            "recorded_amount": to_money(F.col("total_amount")),
+            "recorded_amount": money.to_money(F.col("total_amount")),
             "expected_amount": rules.expected_amount(),
         }
     )
-    return amounts.withColumn("difference", F.col("recorded_amount") - F.col("expected_amount"))
+    return amounts.withColumn("difference", money.minus("recorded_amount", "expected_amount"))
 
 
 def range_violations(
@@ -189,10 +189,10 @@ def revenue_bridge(purchases: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Dat
     The reports count every event. This shows what validation and deduplication would take off.
     Among the valid events with one id, the first that was delivered is the clean one.
     """
-    broken = [*_stored_event_rules(limits).values(), rules.timestamp_problem().isNotNull()]
+    broken = [*_stored_event_rules(limits).values(), rules.timestamp_problem(limits).isNotNull()]
     valid_id = F.when(~any_broken(broken), F.col("event_id")).alias("valid_id")
     copies = purchases.groupBy(valid_id, "event_date").agg(
-        F.sum("amount").alias("total"),
+        money.total("amount").alias("total"),
         F.min(F.struct("batch_id", "event_timestamp", "amount")).alias("first"),
     )
     # However often an id repeats, the window sees one row of it per date.
@@ -202,12 +202,12 @@ def revenue_bridge(purchases: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Dat
         copies.withColumn("clean", F.when(is_valid & is_first, F.col("first.amount")))
         .groupBy("event_date")
         .agg(
-            sum_or_zero("total").alias("reported_total"),
-            sum_or_zero(F.when(~is_valid, F.col("total"))).alias("invalid_total"),
-            sum_or_zero("clean").alias("clean_total"),
+            money.total_or_zero("total").alias("reported_total"),
+            money.total_or_zero(F.when(~is_valid, F.col("total"))).alias("invalid_total"),
+            money.total_or_zero("clean").alias("clean_total"),
         )
     )
-    repeated = F.col("reported_total") - F.col("invalid_total") - F.col("clean_total")
+    repeated = money.minus(money.minus("reported_total", "invalid_total"), "clean_total")
     return days.withColumn("repeat_total", repeated)
 
 

@@ -6,15 +6,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillstream.functions.rules import DEFAULT_LIMITS, FRACTIONAL_FIELDS, Limits
+from tillstream.functions.rules import (
+    DEFAULT_LIMITS,
+    FRACTIONAL_FIELDS,
+    Limits,
+    any_broken,
+    broken_names,
+)
 from tillstream.operators.codec import decode_events, encode_events
 from tillstream.operators.quality import validate
-from tillstream.schema import EVENT
+from tillstream.schema import EVENT, EVENT_FIELDS
 
 # Names that senders have used for a field. The schema drift profile shows new ones.
 RENAMED_FIELDS = {"totalAmount": "total_amount", "Currency": "currency"}
 
-_WITHOUT_OFFSET = r"\A *(\d{4}-\d\d-\d\d)[T ](\d\d:\d\d:\d\d(?:\.\d{1,6})?) *\z"
+# The spellings that can mean only one value. With three decimals, a point might mark thousands.
+_UNAMBIGUOUS = {
+    "quantity": r"\A(-?\d+)(?:\.00?)?\z",
+    "is_new_customer": r"\A(true|false|yes|no|1|0)\z",
+    **dict.fromkeys(FRACTIONAL_FIELDS, r"\A(-?\d+(?:\.\d\d?)?)\z"),
+}
+_DATE_AND_TIME = r"\A *(\d{4}-\d\d-\d\d)[T ](\d\d:\d\d:\d\d(?:\.\d{1,6})?)"
 
 
 def repair(
@@ -22,29 +34,70 @@ def repair(
     renamed_fields: Mapping[str, str] = RENAMED_FIELDS,
     limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
-    """Rewrite quarantined records in the proper format, and validate them again.
+    """Rewrite the quarantined records that a fixed list of repairs makes valid.
 
-    Mended are renamed fields, quoted numbers and booleans, whole quantities written with a point,
-    and times without an offset, which are UTC. What is still mistyped is left out. No amount is
-    changed or filled in. A record whose ``violations`` are now empty can be published again with
-    its new ``key`` and ``value``; ``quarantined_for`` keeps the earlier ones.
+    ``repairs`` names those made: ``renamed_field``, ``retyped_value`` for a quoted number or flag or
+    a whole quantity with a point, and ``timestamp_layout`` for a space in place of the T or a missing
+    offset, which means UTC. Such a record has no ``violations`` any more, and can be published with
+    its new ``key`` and ``value``. No value is guessed, changed or left out: any other record keeps
+    its payload and its violations. ``quarantined_for`` always has the earlier ones.
     """
-    readings = {
-        "timestamp": F.regexp_replace("timestamp", _WITHOUT_OFFSET, "$1T$2Z"),
-        "quantity": _whole_number(F.col("quantity").try_cast("double")),
-        "is_new_customer": F.col("is_new_customer").try_cast("boolean"),
-        **{name: F.col(name).try_cast("double") for name in FRACTIONAL_FIELDS},
+    held = quarantine.withColumnRenamed("violations", "quarantined_for")
+    events = _with_spellings(held, [*_UNAMBIGUOUS, *renamed_fields])
+
+    retyped = {name: _read(name, name) for name in _UNAMBIGUOUS}
+    renamed = [(name, other, _read(name, other)) for other, name in renamed_fields.items()]
+    timestamp = F.regexp_replace("timestamp", rf"{_DATE_AND_TIME} *\z", "$1T$2Z")
+    timestamp = F.regexp_replace(timestamp, rf"{_DATE_AND_TIME}(\S+) *\z", "$1T$2$3")
+    repairs = {
+        "renamed_field": any_broken(F.isnull(name) & read.isNotNull() for name, _, read in renamed),
+        "retyped_value": any_broken(_is_faulty(name) for name in retyped),
+        "timestamp_layout": timestamp != F.col("timestamp"),
     }
-    as_text = [StructField(name, StringType()) for name in readings]
-    lenient = StructType([*(field for field in EVENT if field.name not in readings), *as_text])
+    doubts = [_is_faulty("payload"), _is_faulty("location")]
+    doubts += [_is_faulty(name) & read.isNull() for name, read in retyped.items()]
+    events = events.withColumns(
+        {
+            **{name: F.coalesce(name, read) for name, read in retyped.items()},
+            "timestamp": timestamp,
+            "repairs": broken_names(repairs),
+            "original": F.struct("key", "value"),
+        }
+    )
+    for name, other, read in renamed:
+        events = events.withColumn(name, F.coalesce(name, read))
+        agrees = F.coalesce(read == F.col(name), F.lit(False))
+        doubts.append(F.col("spellings")[other].isNotNull() & ~agrees)
 
-    held = quarantine.withColumnRenamed("violations", "quarantined_for")
-    events = decode_events(held, schema=lenient)
-    for other_name, name in renamed_fields.items():
-        misnamed = F.get_json_object(F.col("value").cast("string"), f"$['{other_name}']")
-        events = events.withColumn(name, F.coalesce(name, misnamed))
-    return validate(encode_events(events.withColumns(readings)).select(*held.columns), limits)
+    rewritten = encode_events(events).withColumn("doubtful", any_broken(doubts))
+    judged = validate(rewritten.select(*held.columns, "original", "repairs", "doubtful"), limits)
+    mended = ~F.col("doubtful") & (F.col("repairs") != "") & (F.col("violations") == "")
+    unchanged = {
+        "key": F.col("original.key"),
+        "value": F.col("original.value"),
+        "violations": F.col("quarantined_for"),
+        "repairs": F.lit(""),
+    }
+    outcome = {name: F.when(mended, F.col(name)).otherwise(old) for name, old in unchanged.items()}
+    return judged.withColumns(outcome).select(*held.columns, "violations", "repairs")
+
+
+def _with_spellings(records: DataFrame, names: list[str]) -> DataFrame:
+    """The decoded records, with their ``faults`` and the ``spellings`` of these fields as text."""
+    as_text = StructType([StructField(name, StringType()) for name in names])
+    spelled = decode_events(records, schema=as_text)
+    spelled = spelled.select(*records.columns, F.struct(*names).alias("spellings"))
+    decoded = decode_events(spelled, with_faults=True)
+    return decoded.select(*spelled.columns, *EVENT_FIELDS, "faults")
+
+
+def _read(field: str, spelled_in: str) -> Column:
+    """The value for a field that a spelling stands for beyond doubt, or null."""
+    text = F.col("spellings")[spelled_in]
+    if field not in _UNAMBIGUOUS:
+        return text
+    return F.regexp_extract(text, _UNAMBIGUOUS[field], 1).try_cast(EVENT[field].dataType)
 
 
-def _whole_number(number: Column) -> Column:
-    return F.when(F.rint(number) == number, number.try_cast("int"))
+def _is_faulty(part: str) -> Column:
+    return F.col("faults")[part].isNotNull()

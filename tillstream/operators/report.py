@@ -7,39 +7,67 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.money import dollars
+from tillstream.functions import money
 from tillstream.functions.times import clock_text, report_instant
 from tillstream.operators.batches import PREVIEWED_EVENTS, category_ranking, sales_figures
+from tillstream.operators.cumulative import Running, accumulate
 from tillstream.operators.ranking import top_per_group
 
 SECTIONS = ("summary", "details", "categories", "footer")
 
 LINE_COLUMNS = (
-    "section string, line_no int, label string, amount decimal(38,2), transaction_count bigint, "
+    f"section string, line_no int, label string, amount {money.MONEY}, transaction_count bigint, "
     "customer_id string, product_category string, event_time string, report_time string"
 )
 
-_PRINTED_LINES = 20
+_DETAILS = ("amount", "customer_id", "product_category")
 _RULE = "=" * 80
 
 
-def report_lines(
+def stored_reports(
+    purchases: DataFrame, report_time: datetime | None = None, zone: str = "UTC"
+) -> DataFrame:
+    """One row per line of each batch's report: ``batch_id`` and the :data:`LINE_COLUMNS`.
+
+    The ``label`` of a line is the date in the summary, the event id in the details, the category in
+    the ranking and the whole text in the footer. The purchases are read twice: once for the details,
+    and once for the totals by date and category from which everything else follows.
+    """
+    cells = _cells(purchases).repartition("batch_id")
+    days = accumulate(_summary(cells), "batch_id", {"running_total": Running.amount("amount")})
+    return _lines(cells, days, purchases, report_time, zone)
+
+
+def live_report(
     purchases: DataFrame,
-    running_totals: DataFrame,
+    running_total: Column,
     report_time: datetime | None = None,
     zone: str = "UTC",
 ) -> DataFrame:
-    """One row per line of each batch's report: ``batch_id`` and the :data:`LINE_COLUMNS`.
+    """The same lines for the purchases of one batch, whose ``running_total`` is known.
 
-    The ``label`` of a line is the date in the summary, the event id in the details, the category in
-    the ranking and the whole text in the footer. ``running_totals`` has a row for each batch.
+    All tasks share the totalling, and one lays out the few rows that are left after it.
     """
-    cells = purchases.groupBy("batch_id", "event_date", "product_category").agg(
-        *sales_figures("amount")
+    cells = _cells(purchases).coalesce(1)
+    days = _summary(cells).withColumn("running_total", running_total)
+    earliest = purchases.orderBy(*_detail_order()).limit(PREVIEWED_EVENTS)
+    return _lines(cells, days, earliest, report_time, zone).coalesce(1)
+
+
+def _cells(purchases: DataFrame) -> DataFrame:
+    cells = purchases.groupBy("batch_id", "event_date", "product_category")
+    return cells.agg(*sales_figures("amount"))
+
+
+def _lines(
+    cells: DataFrame, days: DataFrame, events: DataFrame, report_time: datetime | None, zone: str
+) -> DataFrame:
+    parts = (
+        _summary_and_footer(days),
+        _details(events, zone).withColumn("section", F.lit("details")),
+        _categories(cells).withColumn("section", F.lit("categories")),
     )
-    parts = _summary(cells), _details(purchases, zone), _categories(cells), _footer(running_totals)
-    named = [part.withColumn("section", F.lit(name)) for name, part in zip(SECTIONS, parts)]
-    lines = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), named)
+    lines = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
     return lines.select(
         "batch_id",
         "section",
@@ -63,19 +91,20 @@ def in_reading_order(lines: DataFrame) -> DataFrame:
 def _summary(cells: DataFrame) -> DataFrame:
     days = cells.groupBy("batch_id", "event_date").agg(*_added_up("amount"))
     by_date = Window.partitionBy("batch_id").orderBy(F.asc_nulls_last("event_date"))
-    return days.withColumns(
-        {"line_no": F.row_number().over(by_date), "label": F.col("event_date").cast("string")}
-    )
+    return days.withColumn("line_no", F.row_number().over(by_date))
+
+
+def _detail_order() -> list[Column]:
+    return [F.asc_nulls_last(name) for name in ("event_timestamp", "event_id", *_DETAILS)]
 
 
 def _details(purchases: DataFrame, zone: str) -> DataFrame:
-    shown = ["amount", "customer_id", "product_category"]
-    order = [F.asc_nulls_last(name) for name in ("event_timestamp", "event_id", *shown)]
-    return top_per_group(purchases, ["batch_id"], order, PREVIEWED_EVENTS, "line_no").select(
+    earliest = top_per_group(purchases, ["batch_id"], _detail_order(), PREVIEWED_EVENTS, "line_no")
+    return earliest.select(
         "batch_id",
         "line_no",
         F.col("event_id").alias("label"),
-        *shown,
+        *_DETAILS,
         clock_text("event_timestamp", zone).alias("event_time"),
     )
 
@@ -87,18 +116,23 @@ def _categories(cells: DataFrame) -> DataFrame:
     )
 
 
-def _footer(running_totals: DataFrame) -> DataFrame:
-    total = F.col("running_total")
-    return running_totals.select(
-        "batch_id",
-        F.lit(1).alias("line_no"),
-        F.concat(F.lit("RUNNING TOTAL: "), dollars(total)).alias("label"),
-        total.alias("amount"),
+def _summary_and_footer(days: DataFrame) -> DataFrame:
+    """The summary's lines, of which each batch's first also gives rise to its footer."""
+    sections = F.expr("if(line_no = 1, array('summary', 'footer'), array('summary'))")
+    in_footer, total = F.col("section") == "footer", money.zero_if_null("running_total")
+    footer = F.concat(F.lit("RUNNING TOTAL: "), money.dollars(total))
+    return days.withColumn("section", F.explode(sections)).withColumns(
+        {
+            "label": F.when(in_footer, footer).otherwise(F.col("event_date").cast("string")),
+            "amount": F.when(in_footer, total).otherwise(F.col("amount")),
+            "transaction_count": F.when(~in_footer, F.col("transaction_count")),
+        }
     )
 
 
 def _added_up(total: str) -> list[Column]:
-    return [F.sum("amount").alias(total), F.sum("transaction_count").alias("transaction_count")]
+    transactions = F.sum("transaction_count").alias("transaction_count")
+    return [money.total("amount").alias(total), transactions]
 
 
 def combine_summaries(lines: DataFrame) -> DataFrame:
@@ -115,9 +149,9 @@ def combine_summaries(lines: DataFrame) -> DataFrame:
 
 
 def render_report(lines: DataFrame, batch_id: int) -> str:
-    """One batch's report as text. A long summary is cut short here, not in the stored lines."""
-    wanted = (F.col("batch_id") == batch_id) & (F.col("line_no") <= _PRINTED_LINES + 1)
-    rows = sorted(lines.where(wanted).collect(), key=lambda row: row.line_no)
+    """One batch's whole report as text."""
+    own = lines.where(F.col("batch_id") == batch_id).withColumn("amount", money.digits("amount"))
+    rows = sorted(own.toLocalIterator(), key=lambda row: row.line_no)
     if not rows:
         raise LookupError(f"There is no report of batch {batch_id}")
     summary, details, categories, (footer,) = (
@@ -146,17 +180,14 @@ def render_report(lines: DataFrame, batch_id: int) -> str:
 
 
 def _summary_text(summary: Sequence[Row], footer: Row) -> str:
-    text = _table(
+    return _table(
         "DAILY AGGREGATION SUMMARY",
         ("Timestamp", "Date", "Daily_Total", "Running_Total", "Transaction_Count"),
         [
             (row.report_time, row.label, row.amount, footer.amount, row.transaction_count)
-            for row in summary[:_PRINTED_LINES]
+            for row in summary
         ],
     )
-    if len(summary) > _PRINTED_LINES:
-        text += f"\nonly the first {_PRINTED_LINES} dates are shown"
-    return text
 
 
 def _table(title: str, header: Sequence[str], rows: Sequence[Sequence[object]]) -> str:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.money import base_amount, is_finite, or_zero, ratio, sum_or_zero
+from tillstream.functions import money
+from tillstream.functions.money import is_finite, ratio, sum_or_zero
 from tillstream.functions.rules import is_discounted
 from tillstream.functions.times import HOUR, period_number, period_start
 from tillstream.operators.batches import sales_figures
@@ -24,8 +25,8 @@ def daily_tallies(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("event_date").agg(
         *sales_figures("daily_total"),
         F.count("amount").alias("amount_count"),
-        F.max("amount").alias("max_transaction_amount"),
-        F.min("amount").alias("min_transaction_amount"),
+        F.max(money.as_double("amount")).alias("max_transaction_amount"),
+        F.min(money.as_double("amount")).alias("min_transaction_amount"),
     )
 
 
@@ -35,7 +36,7 @@ def statistics_of(tallies: DataFrame, *more_columns: str) -> DataFrame:
         "event_date",
         "daily_total",
         "transaction_count",
-        ratio(F.col("daily_total"), F.col("amount_count")).alias("avg_transaction_amount"),
+        money.mean("daily_total", "amount_count").alias("avg_transaction_amount"),
         "max_transaction_amount",
         "min_transaction_amount",
         *more_columns,
@@ -73,13 +74,13 @@ def daily_revenue_trend(purchases: DataFrame) -> DataFrame:
     """
     days = purchases.where(F.isnotnull("event_date")).groupBy("product_category", "event_date")
     calendar = Window.partitionBy("product_category").orderBy(F.unix_date("event_date"))
-    total = F.sum("daily_total")
-    yesterday = or_zero(total.over(calendar.rangeBetween(-1, -1)))
-    return days.agg(sum_or_zero("amount").alias("daily_total")).withColumns(
+    yesterday = money.total_or_zero("daily_total", calendar.rangeBetween(-1, -1))
+    week = money.total("daily_total", calendar.rangeBetween(-6, 0))
+    return days.agg(money.total_or_zero("amount").alias("daily_total")).withColumns(
         {
-            "day_change": F.col("daily_total") - yesterday,
-            "week_average": ratio(total.over(calendar.rangeBetween(-6, 0)), F.lit(7)),
-            "cumulative_total": total.over(calendar),
+            "day_change": money.minus("daily_total", yesterday),
+            "week_average": money.mean(week, F.lit(7)),
+            "cumulative_total": money.total("daily_total", calendar),
         }
     )
 
@@ -89,23 +90,23 @@ def revenue_spikes(
 ) -> DataFrame:
     """The UTC hours whose revenue stands out from that of the same hour on the days before."""
     hour = period_number("event_timestamp", HOUR).alias("hour")
-    hours = purchases.groupBy(hour).agg(F.sum("amount").alias("hour_total")).dropna()
+    hours = purchases.groupBy(hour).agg(money.total("amount").alias("hour_total")).dropna()
     same_hour = Window.partitionBy(F.pmod("hour", F.lit(24))).orderBy("hour")
     baseline = same_hour.rangeBetween(-24 * baseline_days, -24)
     compared = hours.withColumns(
         {
             "baseline_hours": F.count("*").over(baseline),
-            "baseline_sum": F.sum("hour_total").over(baseline),
-            "deviation": F.stddev_samp("hour_total").over(baseline),
+            "baseline_sum": money.total("hour_total", baseline),
+            "deviation": F.stddev_samp(money.as_double("hour_total")).over(baseline),
         }
     )
-    mean = ratio(F.col("baseline_sum"), F.col("baseline_hours"))
+    mean = money.mean("baseline_sum", "baseline_hours")
     scored = compared.select(
         period_start(F.col("hour"), HOUR).alias("hour_start"),
         "hour_total",
         "baseline_hours",
         mean.alias("baseline_mean"),
-        ratio(F.col("hour_total") - mean, F.col("deviation")).alias("z_score"),
+        ratio(money.as_double("hour_total") - mean, F.col("deviation")).alias("z_score"),
     )
     return scored.where((F.col("baseline_hours") >= min_baseline) & (F.col("z_score") > min_score))
 
@@ -121,8 +122,8 @@ def dimension_breakdown(purchases: DataFrame, dimensions: Sequence[str] = DIMENS
     grouped_by = F.concat_ws(",", *[F.when(F.grouping(name) == 0, name) for name in dimensions])
     cube = finest.cube(*dimensions).agg(
         grouped_by.alias("grouped_by"),
-        F.sum("total").alias("amount_total"),
-        ratio(F.sum("total"), F.sum("amounts")).alias("avg_amount"),
+        money.total("total").alias("amount_total"),
+        money.mean(money.total("total"), F.sum("amounts")).alias("avg_amount"),
         F.sum("transactions").alias("transaction_count"),
     )
     return cube.select("grouped_by", *dimensions, "amount_total", "avg_amount", "transaction_count")
@@ -139,13 +140,13 @@ def location_rollup(purchases: DataFrame) -> DataFrame:
     level = F.when(F.grouping("city") == 0, "city").when(F.grouping("country") == 0, "country")
     places = buyers.rollup("country", "city").agg(
         level.otherwise("all").alias("rollup_level"),
-        sum_or_zero("total").alias("amount_total"),
+        money.total_or_zero("total").alias("amount_total"),
         F.sum("transactions").alias("transaction_count"),
         F.count_distinct("customer_id").alias("customer_count"),
     )
     parent = F.when(F.col("rollup_level") == "city", F.col("country"))
-    parent_total = F.sum("amount_total").over(Window.partitionBy("rollup_level", parent))
-    share = F.when(F.col("rollup_level") != "all", ratio(F.col("amount_total"), parent_total))
+    parent_total = money.total("amount_total", Window.partitionBy("rollup_level", parent))
+    share = F.when(F.col("rollup_level") != "all", money.share("amount_total", parent_total))
     return places.select(
         "rollup_level",
         "country",
@@ -161,7 +162,7 @@ def top_products(purchases: DataFrame, limit: int = 10) -> DataFrame:
     """The best-selling products of each category by amount; ties go by product id."""
     known = purchases.where(F.isnotnull("product_category") & F.isnotnull("product_id"))
     products = known.groupBy("product_category", "product_id").agg(
-        sum_or_zero("amount").alias("product_total"),
+        money.total_or_zero("amount").alias("product_total"),
         sum_or_zero("quantity").alias("units"),
         F.count("event_id").alias("transaction_count"),
     )
@@ -178,6 +179,7 @@ def top_products(purchases: DataFrame, limit: int = 10) -> DataFrame:
 
 def high_value_purchases(purchases: DataFrame, quantile: float = 0.99) -> DataFrame:
     """The purchases whose amount lies above an exact quantile of their category."""
+    purchases = purchases.withColumn("amount", money.as_double("amount"))
     thresholds = exact_quantiles(
         purchases, ["product_category"], "amount", {"threshold": quantile}, bucket_width=100
     )
@@ -196,10 +198,10 @@ def discount_impact(purchases: DataFrame) -> DataFrame:
     totals = priced.groupBy("event_date", "product_category").agg(
         F.count("*").alias("event_count"),
         F.count_if(is_discounted()).alias("discounted_count"),
-        F.sum(base_amount(quantity, unit_price)).alias("gross_total"),
-        F.sum("amount").alias("net_total"),
+        money.total(money.base_amount(quantity, unit_price)).alias("gross_total"),
+        money.total("amount").alias("net_total"),
     )
-    given_away = F.col("gross_total") - F.col("net_total")
+    given_away = money.minus("gross_total", "net_total")
     return totals.withColumns(
-        {"discount_total": given_away, "discount_rate": ratio(given_away, F.col("gross_total"))}
+        {"discount_total": given_away, "discount_rate": money.share(given_away, "gross_total")}
     )

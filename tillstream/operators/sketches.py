@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.functions import money
 from tillstream.operators.customers import attributable
 
 # 2**14 registers: about 8 kB per sketch and a standard error of 0.8%.
@@ -58,10 +59,11 @@ def amount_percentiles(
     purchases: DataFrame, percentiles: Mapping[str, float] = PERCENTILES, accuracy: int = 10_000
 ) -> DataFrame:
     """Percentiles of the amounts per date and category, off by at most ``1 / accuracy`` in rank."""
+    amount = money.as_double("amount")
     # Nulls are dropped per group rather than per row, where the amount would be worked out twice.
     groups = purchases.groupBy("event_date", "product_category").agg(
         F.count("amount").alias("amount_count"),
-        F.percentile_approx("amount", list(percentiles.values()), accuracy).alias("found"),
+        F.percentile_approx(amount, list(percentiles.values()), accuracy).alias("found"),
     )
     return groups.where(F.col("amount_count") > 0).select(
         "event_date",

@@ -237,8 +237,7 @@ FROM stored QUALIFY line_no <= 10
 
 def batch_report(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Write the full report of every stored batch to a table, and list its lines."""
-    stored = purchases(spark, data_dir)
-    lines = report.report_lines(stored, batches.running_total(stored))
+    lines = report.stored_reports(purchases(spark, data_dir))
     written = write_table(report.in_reading_order(lines), table)
     return as_doubles(
         written.select("batch_id", "section", "line_no", "label", "amount", "transaction_count")

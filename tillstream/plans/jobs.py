@@ -6,16 +6,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.money import as_doubles, sum_or_zero
+from tillstream.functions.money import as_doubles, total, total_or_zero
 from tillstream.operators.batches import batch_totals
 from tillstream.operators.codec import decode_events, encode_events
-from tillstream.operators.delivery import partition_balance
-from tillstream.operators.events import decode_purchases, with_amount
+from tillstream.operators.compaction import TARGET_FILE_BYTES, EventArchive
+from tillstream.operators.delivery import acknowledgements, partition_balance
+from tillstream.operators.events import decode_purchases, with_amount, with_event_time
 from tillstream.operators.merges import DailyStatsTable, backfill
 from tillstream.operators.report import combine_summaries
 from tillstream.plans.inputs import purchases
 from tillstream.plans.sql import DAILY_FIGURES, DECODED, PENDING, STORED, footer
-from tillstream.sources.files import work_folder
+from tillstream.schema import POSITION
+from tillstream.sources.files import materialize, work_folder
 from tillstream.sources.tables import read_table, stream_table
 from tillstream.sources.topics import FolderTopic
 from tillstream.streaming.archive import ArchiveJob, BatchArchiveJob
@@ -40,6 +42,21 @@ def publish_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.select("partition_id", F.col("key").cast("string").alias("record_key"), *shown)
 
 
+def producer_send_log(spark: SparkSession, data_dir: str, max_value_bytes: int = 1024) -> DataFrame:
+    """Run the producer, and list the log line of each send beside what the topic holds for it."""
+    topic = FolderTopic(work_folder(spark, "topic"), max_value_bytes=max_value_bytes)
+    job = PublishJob.temporary(spark, topic=topic)
+    lines = job.run(stream_table(spark, data_dir, "pending_purchases"))
+    stored = decode_events(topic.records(), ["event_id"]).select(
+        *POSITION,
+        F.col("key").cast("string").alias("record_key"),
+        F.col("event_id").alias("stored_event_id"),
+    )
+    # Failed sends have no position, and would all meet in one task of the join.
+    confirmed = acknowledgements(lines).join(stored, list(POSITION), "left")
+    return lines.where(F.col("log_level") == "error").unionByName(confirmed, True)
+
+
 def keyed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored events again, keyed by customer, and show each partition's load."""
     topic = FolderTopic(work_folder(spark, "topic"))
@@ -62,13 +79,15 @@ FROM decoded GROUP BY event_date
 """
 
 
-def live_console_report(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+def live_console_report(
+    spark: SparkSession, data_dir: str, batches: int = 2, trigger: str = "10 seconds"
+) -> DataFrame:
     """Follow a topic from its latest offset and print each report, while the records are replayed.
 
     The reports go to standard error, and their lines are returned. To follow a broker until
     stopped, use the ``consume`` command, which runs the same job.
     """
-    job = ReportJob.temporary(spark, console=partial(print, file=sys.stderr))
+    job = ReportJob.temporary(spark, trigger=trigger, console=partial(print, file=sys.stderr))
     records = read_table(spark, data_dir, "topic_records")
     lines = replay(records, job, equal_spans(records, batches), start="latest")
     return as_doubles(lines.select("batch_id", *lines.drop("batch_id", "report_time").columns))
@@ -109,7 +128,7 @@ def publish_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = _publish_pending(spark, data_dir)
     job = CategoryTotalsJob.temporary(spark)
     totals = job.run(topic.subscribe("earliest", job.checkpoint))
-    overall = totals.agg(sum_or_zero("category_total")).scalar()
+    overall = totals.agg(total_or_zero("category_total")).scalar()
     return as_doubles(totals.withColumn("running_total", overall))
 
 
@@ -145,7 +164,7 @@ def archive_topic(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("record_count"),
             F.min("record_offset").alias("first_offset"),
             F.max("record_offset").alias("last_offset"),
-            F.sum("amount").alias("amount_total"),
+            total("amount").alias("amount_total"),
         )
     )
 
@@ -158,6 +177,31 @@ FROM decoded GROUP BY event_date, partition_id
 """
 
 
+def compact_archive(
+    spark: SparkSession, data_dir: str, deliveries: int = 4, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Archive the stored events by date in several deliveries, and merge each date's small files."""
+    events = with_event_time(read_table(spark, data_dir, "purchase_events"))
+    archive = EventArchive(work_folder(spark, "archive"), events.schema)
+    for number in range(deliveries):
+        archive.append(number, events.where(F.pmod("batch_id", F.lit(deliveries)) == number))
+    before = materialize(archive.file_counts().toDF("event_date", "files_before", "bytes_before"))
+    archive.compact(target_bytes)
+    after = archive.file_counts().select("event_date", F.col("files").alias("files_after"))
+
+    by_date = with_amount(archive.read()).groupBy("event_date")
+    content = by_date.agg(
+        F.count("*").alias("row_count"),
+        F.count("event_id").alias("transaction_count"),
+        F.count_distinct("batch_id").alias("batch_count"),
+        total("amount").alias("amount_total"),
+    )
+    for files in (before, after):
+        same_date = F.col("event_date").eqNullSafe(F.col("date"))
+        content = content.join(files.withColumnRenamed("event_date", "date"), same_date).drop("date")
+    return as_doubles(content)
+
+
 def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the events that the consumer missed to a copy of the stored ones; list the actions."""
     working_copy = work_folder(spark, "backfill") / "purchase_events"

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.functions.money import as_doubles
-from tillstream.operators import sales, sketches
+from tillstream.operators import baskets, sales, sketches
 from tillstream.operators.events import stamp
 from tillstream.plans.inputs import REPORT_TIME, dated_purchases, purchases
 from tillstream.plans.sql import DAILY_FIGURES, STORED
@@ -146,6 +146,31 @@ GROUP BY product_category, product_id QUALIFY product_rank <= 10
 """
 
 
+def bought_together(
+    spark: SparkSession, data_dir: str, guest_account: str = "customer_7", min_baskets: int = 2
+) -> DataFrame:
+    """The products that customers buy on the same day, with support, confidence and lift."""
+    return baskets.bought_together(dated_purchases(spark, data_dir), guest_account, min_baskets)
+
+
+BOUGHT_TOGETHER_SQL = f"""
+WITH {STORED},
+items AS (
+    SELECT customer_id, event_date, product_id, count(*) OVER (PARTITION BY product_id) AS baskets
+    FROM stored WHERE customer_id <> 'customer_7' AND product_id || event_date IS NOT NULL
+    GROUP BY customer_id, event_date, product_id
+),
+overall AS (SELECT count(DISTINCT (customer_id, event_date)) AS n FROM items)
+SELECT one.product_id, other.product_id AS other_product_id, count(*) AS pair_baskets,
+       one.baskets AS product_baskets, other.baskets AS other_baskets,
+       pair_baskets / (SELECT n FROM overall) AS support, pair_baskets / one.baskets AS confidence,
+       confidence * (SELECT n FROM overall) / other.baskets AS lift
+FROM items one JOIN items other USING (customer_id, event_date)
+WHERE one.product_id <> other.product_id
+GROUP BY one.product_id, other.product_id, one.baskets, other.baskets HAVING count(*) >= 2
+"""
+
+
 def high_value_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases in the top percent of their category by amount."""
     return as_doubles(sales.high_value_purchases(purchases(spark, data_dir)))

@@ -1,4 +1,7 @@
-"""Building blocks of the DuckDB statements that stand beside the queries."""
+"""Building blocks of the DuckDB statements that stand beside the queries.
+
+They hold money in decimals only, so they say nothing about amounts of 10**25 and more.
+"""
 
 
 def _money(number: str) -> str:
@@ -82,3 +85,6 @@ IS_OUT_OF_RANGE = """coalesce(quantity <= 0 OR isfinite(unit_price) AND unit_pri
 HAS_FULL_TIMESTAMP = (
     r"regexp_full_match(timestamp, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)')"
 )
+HAS_ISO_TIMESTAMP = (
+    r"regexp_full_match(timestamp, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)')"
+)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.functions.money import as_doubles
 from tillstream.functions.times import date_of
-from tillstream.operators.delivery import crowded_positions, resume_offsets
+from tillstream.operators.codec import decode_events
+from tillstream.operators.delivery import resume_offsets
 from tillstream.operators.repair import repair
 from tillstream.plans import sql
 from tillstream.plans.quality import TYPE_CHECK_SQL
@@ -233,8 +234,9 @@ def repair_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mend what the validator quarantined, and list what is wrong with each record afterwards."""
     job = ValidationJob.temporary(spark)
     job.run(_topic(spark, data_dir))
-    shown = ["event_id", "total_amount", "quarantined_for", "violations"]
-    return repair(job.quarantine()).select(*POSITION, *shown)
+    shown = ["event_id", "total_amount"]
+    outcome = decode_events(repair(job.quarantine()), shown)
+    return outcome.select(*POSITION, *shown, "quarantined_for", "violations", "repairs")
 
 
 def validated_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,7 +249,8 @@ WITH {_VALIDATED},
 ordered AS (
     SELECT *, row_number() OVER (PARTITION BY event_id
                                  ORDER BY arrived_at, partition_id, record_offset) = 1 AS counts
-    FROM validated WHERE violations = ''
+    FROM validated
+    WHERE violations IN ('', 'timestamp') AND event_timestamp IS NOT NULL AND {sql.HAS_ISO_TIMESTAMP}
 )
 SELECT event_date, coalesce(sum(amount) FILTER (counts), 0)::DOUBLE AS daily_total,
        count(*) FILTER (counts) AS transaction_count,
@@ -282,8 +285,7 @@ WHERE product_category IS NOT NULL AND isfinite(unit_price) AND alert IS NOT NUL
 
 def streaming_delivery_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sends confirmed by matching the producers' acknowledgements with the topic's records."""
-    crowded = crowded_positions(read_table(spark, data_dir, "publish_log"))
-    job = DeliveryMatchJob.temporary(spark, crowded=crowded)
+    job = DeliveryMatchJob.temporary(spark, backlog=read_table(spark, data_dir, "publish_log"))
     return job.run(_topic(spark, data_dir), stream_table(spark, data_dir, "publish_log"))
 
 

@@ -23,10 +23,6 @@ def open_session(app_name: str, options: Mapping[str, object] | None = None) ->
     return builder.config(map={**defaults, **(options or {})}).getOrCreate()
 
 
-def is_single_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 @contextmanager
 def session_options(
     spark: SparkSession, options: Mapping[str, str], override: bool = False

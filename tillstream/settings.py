@@ -10,7 +10,14 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from tillstream.sources.files import Folder
-from tillstream.sources.topics import START_OFFSETS, FolderTopic, KafkaTopic, StartPosition, Topic
+from tillstream.sources.topics import (
+    MAX_VALUE_BYTES,
+    START_OFFSETS,
+    FolderTopic,
+    KafkaTopic,
+    StartPosition,
+    Topic,
+)
 
 
 def _flag(default: object, description: str, kind: Callable = str) -> Any:
@@ -27,6 +34,7 @@ class Settings:
     partitions: int = _flag(8, "number of partitions of a topic folder", int)
     acks: str = _flag("1", "acknowledgements that a send to Kafka waits for: 0, 1 or all")
     retries: int = _flag(3, "how often a failed send is tried again", int)
+    max_value_bytes: int = _flag(MAX_VALUE_BYTES, "largest payload that the topic takes", int)
     start: str = _flag(
         "latest", 'where a new job begins: latest, earliest or offsets such as {"0": 12, "1": 40}'
     )
@@ -58,6 +66,7 @@ class Settings:
                 Folder(spark, self.topic_folder),
                 partitions=self.partitions,
                 retries=self.retries,
+                max_value_bytes=self.max_value_bytes,
                 max_files_per_batch=self.batch_limit,
             )
         return KafkaTopic(
@@ -66,6 +75,7 @@ class Settings:
             self.topic,
             acks=self.acks,
             retries=self.retries,
+            max_value_bytes=self.max_value_bytes,
             fail_on_data_loss=self.fail_on_data_loss,
             max_records_per_batch=self.batch_limit,
             client_options=self.kafka,

@@ -1,5 +1,6 @@
 """Folders on whatever file system Spark writes to, and working space in the shared one."""
 
+import json
 import posixpath
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -7,6 +8,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+_NOTE = "_note.json"
+
 
 class Folder:
     """A path or URI that every executor can reach. It need not exist yet."""
@@ -51,24 +54,35 @@ class Folder:
         if target.exists() or not self._file_system.rename(self._location, target._location):
             raise OSError(f"Cannot move {self.path} to {target.path}")
 
-    def write_once(self, frame: DataFrame) -> bool:
+    def write_once(self, frame: DataFrame, note: object = None) -> bool:
         """Make this folder a Parquet table of ``frame``, unless it exists; say whether it was made.
 
         The table is written under a hidden name and then renamed, so readers see all of it or
-        nothing, and a write that failed halfway can simply be tried again.
+        nothing, and a write that failed halfway can simply be tried again. A ``note`` is a small
+        JSON value that is stored with the table.
         """
         if self.exists():
             return False
-        with self._staging() as staging:
+        with self.staging() as staging:
             frame.write.parquet(staging.path)
+            if note is not None:
+                (staging / _NOTE).write_text(json.dumps(note))
         return True
 
+    def note(self) -> object:
+        """What :meth:`write_once` stored with this table."""
+        return json.loads((self / _NOTE).read_text())
+
+    def read_text(self) -> str:
+        with closing(self._file_system.open(self._location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def write_text(self, text: str) -> None:
         self.write_bytes(text.encode())
 
     def write_bytes(self, content: bytes) -> None:
         """Make this path a new file, which appears whole."""
-        with self._staging() as staging:
+        with self.staging() as staging:
             with closing(self._file_system.create(staging._location, False)) as stream:
                 stream.write(content)
 
@@ -84,7 +98,7 @@ class Folder:
         return child
 
     @contextmanager
-    def _staging(self) -> Iterator["Folder"]:
+    def staging(self) -> Iterator["Folder"]:
         """A new hidden path beside this one, which takes its place if the block succeeds."""
         staging = self.parent / f"_staging-{uuid4().hex}"
         try:

@@ -4,7 +4,8 @@ After a failure Spark hands the last micro-batch to its sink again. Every batch
 a folder of its own, exactly once: a repeat finds the folder and changes nothing.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,6 +67,44 @@ class BatchTable:
         return self.folder / f"batch_id={batch_id}"
 
 
+class HistoryTable(BatchTable):
+    """A table that keeps every batch, in folders that are grouped by ranges of batch ids.
+
+    No folder has more than a hundred entries, so finding the last batch takes no longer after years
+    than on the first day.
+    """
+
+    _RANGES = {"millions": 1_000_000, "ten_thousands": 10_000, "hundreds": 100}
+
+    def write(self, batch_id: int, rows: DataFrame, note: object = None) -> bool:
+        return self.partition(batch_id).write_once(rows.drop("batch_id"), note)
+
+    def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
+        return super().read(batch_ids).drop(*self._RANGES)
+
+    def batch_ids(self) -> list[int]:
+        return sorted(self._newest_first(self.folder, math.inf))
+
+    def latest_id(self, before: int | None = None) -> int | None:
+        if before is not None and self.partition(before - 1).exists():
+            return before - 1
+        return next(self._newest_first(self.folder, math.inf if before is None else before), None)
+
+    def partition(self, batch_id: int) -> Folder:
+        ranges = "/".join(f"{name}={batch_id // size}" for name, size in self._RANGES.items())
+        return self.folder / f"{ranges}/batch_id={batch_id}"
+
+    def _newest_first(self, folder: Folder, before: float, depth: int = 0) -> Iterator[int]:
+        name, size = [*self._RANGES.items(), ("batch_id", 1)][depth]
+        for number in reversed(folder.numbers(name)):
+            if number * size >= before:
+                continue
+            if size == 1:
+                yield number
+            else:
+                yield from self._newest_first(folder / f"{name}={number}", before, depth + 1)
+
+
 class SnapshotTable(BatchTable):
     """A table that each batch writes in full.
 

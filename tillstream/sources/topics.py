@@ -6,19 +6,24 @@ which one it is reading.
 
 import json
 import logging
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Literal, Protocol
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillstream.operators.cumulative import number_rows
+from tillstream.functions.evaluation import evaluated_once
+from tillstream.logs import fields
 from tillstream.operators.joins import broadcast_if_small
-from tillstream.schema import TOPIC_RECORD
-from tillstream.sources.files import Folder, scratch_space
+from tillstream.schema import POSITION, TOPIC_RECORD
+from tillstream.sources.files import Folder
 from tillstream.sources.tables import stream_parquet
 
 log = logging.getLogger(__name__)
@@ -28,8 +33,23 @@ StartPosition = Literal["earliest", "latest"] | DataFrame
 
 START_OFFSETS = "partition_id bigint, start_offset bigint"
 
+# The most that a Kafka broker takes in one record unless it is told otherwise.
+MAX_VALUE_BYTES = 1_000_000
+
+_CHANGED = "The records changed while they were being published"
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """What a topic took: the rows sent, with the position of each if the topic tells it."""
+
+    records: DataFrame
+    count: int
+
 
 class Topic(Protocol):
+    max_value_bytes: int
+
     def records(self) -> DataFrame:
         """Everything the topic holds now, as a table."""
 
@@ -39,10 +59,11 @@ class Topic(Protocol):
         The position counts only for the job's first run; later ones go on where it stopped.
         """
 
-    def publish(self, records: DataFrame, delivery: str) -> int:
-        """Append ``key``/``value`` records and return their number, or raise.
+    def publish(self, records: DataFrame, delivery: str) -> Delivery:
+        """Append rows that have a ``key`` and a ``value``, or raise.
 
-        ``delivery`` is a name that stays the same if these records are sent again.
+        ``delivery`` is a name that stays the same if these records are sent again. A value larger
+        than ``max_value_bytes`` fails the delivery.
         """
 
 
@@ -55,6 +76,7 @@ class KafkaTopic:
     name: str
     acks: str = "1"
     retries: int = 3
+    max_value_bytes: int = MAX_VALUE_BYTES
     fail_on_data_loss: bool = False
     # Caps the size of a catch-up batch. What does not fit waits for the next one.
     max_records_per_batch: int | None = None
@@ -70,12 +92,16 @@ class KafkaTopic:
         reader = self.spark.readStream.format("kafka").options(**self.read_options(start))
         return from_kafka_columns(reader.load())
 
-    def publish(self, records: DataFrame, delivery: str) -> int:
-        """Delivery is at least once: a retried task or batch sends its records again."""
+    def publish(self, records: DataFrame, delivery: str) -> Delivery:
+        """Delivery is at least once: a retried task or batch sends its records again.
+
+        Spark's connector does not pass on where the records landed, so their positions are null.
+        """
         sent = Observation()
         counted = records.select("key", "value").observe(sent, F.count("*").alias("records"))
         counted.write.format("kafka").options(**self.write_options()).save()
-        return sent.get["records"]
+        unplaced = records.withColumns({name: F.lit(None).cast("long") for name in POSITION})
+        return Delivery(unplaced, sent.get["records"])
 
     def read_options(self, start: StartPosition) -> dict[str, str]:
         options = {
@@ -131,6 +157,7 @@ class FolderTopic:
     folder: Folder
     partitions: int = 8
     retries: int = 3
+    max_value_bytes: int = MAX_VALUE_BYTES
     max_files_per_batch: int | None = None
 
     def records(self) -> DataFrame:
@@ -154,28 +181,89 @@ class FolderTopic:
         is_due = F.isnull("start_offset") | (F.col("record_offset") >= F.col("start_offset"))
         return stream.join(starts, "partition_id", "left").where(is_due).drop("start_offset")
 
-    def publish(self, records: DataFrame, delivery: str) -> int:
-        """Delivery is exactly once, and readers see all of its records or none."""
-        segment = self.folder / delivery
-        failures = 0
+    def publish(self, records: DataFrame, delivery: str) -> Delivery:
+        """Delivery is exactly once, and readers see all of its records or none.
+
+        It costs the same however much the topic holds. ``records`` is computed twice and must come
+        out the same in each task, so one that is costly or random should be cached.
+        """
+        segment, failures, count = self.folder / delivery, 0, None
         while not segment.exists():
             try:
-                with scratch_space(self.folder.spark) as scratch:
-                    segment.write_once(self._placed(records, scratch))
+                count = self._append(records, delivery)
             except (OSError, Py4JJavaError, PySparkException) as failure:
                 failures += 1
                 if failures > self.retries:
                     raise
-                log.warning("Writing %s failed and is tried again: %s", segment.path, failure)
-        return self.folder.spark.read.schema(TOPIC_RECORD).parquet(segment.path).count()
+                context = fields(delivery=delivery, failures=failures)
+                log.warning("Writing %s is tried again: %s", segment.path, failure, extra=context)
+        columns = StructType([*TOPIC_RECORD, *records.drop(*TOPIC_RECORD.names).schema])
+        stored = self.folder.spark.read.schema(columns).parquet(segment.path)
+        return Delivery(stored, stored.count() if count is None else count)
+
+    def _append(self, records: DataFrame, delivery: str) -> int:
+        """Write each record once, to the partition of its key and at one of the next offsets there.
 
-    def _placed(self, records: DataFrame, scratch: Folder) -> DataFrame:
-        """Give each record the partition of its key and one of the next offsets there."""
+        A narrow first pass counts each task's records per partition. That gives every task its own
+        runs of offsets, so the payloads need no shuffle.
+        """
         partition = F.pmod(F.xxhash64(F.coalesce("key", "value")), F.lit(self.partitions))
-        routed = records.select(partition.alias("partition_id"), "key", "value")
-        ends = self.end_offsets().withColumnRenamed("start_offset", "record_offset")
-        placed = number_rows(routed, "record_offset", ["partition_id"], starts=ends, within=scratch)
-        return placed.withColumn("arrived_at", F.current_timestamp()).select(*TOPIC_RECORD.names)
+        # Behind a generator, Spark cannot work out the task's number ahead of the task.
+        routed = records.withColumn("partition_id", evaluated_once(partition))
+        routed = routed.withColumn("_task", F.spark_partition_id())
+        entries = self._journal_length()
+        ends, numbered, runs = self._ends_after(entries), Counter(), []
+        for task, number, size in sorted(routed.groupBy("_task", "partition_id").count().collect()):
+            runs.append((task, number, ends[number] - numbered[task], ends[number], size))
+            ends[number] += size
+            numbered[task] += size
+
+        written = Observation()
+        with (self.folder / delivery).staging() as staging:
+            self._placed(routed, runs).observe(written, F.count("*")).write.parquet(staging.path)
+            if list(written.get.values()) != [numbered.total()]:
+                raise OSError(_CHANGED)
+            self._journal(entries).write_text(json.dumps([delivery, list(ends.items())]))
+        return numbered.total()
+
+    def _placed(self, routed: DataFrame, runs: list[tuple[int, ...]]) -> DataFrame:
+        names = ["_task", "partition_id", "_shift", "_first", "_size"]
+        table = pa.table([pa.array([run[n] for run in runs], pa.int64()) for n in range(5)], names)
+        row_in_task = F.monotonically_increasing_id() - F.shiftleft(F.col("_task").cast("long"), 33)
+        offset = F.col("_row") + F.col("_shift")
+        in_its_run = (offset - F.col("_first")).between(0, F.col("_size") - 1)
+        too_large = F.length("value") > self.max_value_bytes
+        checked = (
+            F.when(too_large, F.raise_error(f"A value is larger than {self.max_value_bytes} bytes"))
+            .when(in_its_run, offset)
+            .otherwise(F.raise_error(_CHANGED))
+        )
+        return (
+            routed.sortWithinPartitions("partition_id")
+            .withColumn("_row", row_in_task)
+            .join(self.folder.spark.createDataFrame(table), names[:2], "left")
+            .withColumns({"record_offset": checked, "arrived_at": F.current_timestamp()})
+            .drop("_task", "_row", *names[2:])
+        )
+
+    def _journal(self, entry: int) -> Folder:
+        """The numbered file that names a delivery, and the end offsets once that has arrived."""
+        return self.folder / f"_journal/{entry}"
+
+    def _journal_length(self) -> int:
+        """Found by bisection, which spares listing the entries."""
+        bound = 1
+        while self._journal(bound - 1).exists():
+            bound *= 2
+        return bisect_left(range(bound), True, key=lambda entry: not self._journal(entry).exists())
+
+    def _ends_after(self, entries: int) -> Counter:
+        """Each partition's next offset. Only a folder that was filled by other means is scanned."""
+        for entry in reversed(range(entries)):
+            delivery, ends = json.loads(self._journal(entry).read_text())
+            if (self.folder / delivery).exists():
+                return Counter(dict(ends))
+        return Counter(dict(self.end_offsets().collect()) if self.folder.names() else {})
 
     def _save_start(self, start: StartPosition, saved: Folder) -> None:
         """Settle the position once, or "latest" would skip what arrives between two runs."""

@@ -14,7 +14,8 @@ from tillstream.streaming.job import AppendJob, PerBatchJob
 class ArchiveJob(AppendJob):
     """Store every record as a decoded event, in a table laid out by event date.
 
-    A late event adds a file to its own date and replaces nothing.
+    A late event adds a file to its own date and replaces nothing. Each date's rows are brought
+    together first, and only a large date is split again, so a batch adds few files.
     """
 
     zone: str = "UTC"
@@ -24,7 +25,7 @@ class ArchiveJob(AppendJob):
 
     def transform(self, records: DataFrame) -> DataFrame:
         events = decode_events(records).select(*ARRIVAL_ORDER, *EVENT_FIELDS)
-        return with_event_time(events, self.zone)
+        return with_event_time(events, self.zone).hint("rebalance", "event_date")
 
 
 class BatchArchiveJob(PerBatchJob):

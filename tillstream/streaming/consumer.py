@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.money import MONEY
 from tillstream.operators.events import decode_purchases
-from tillstream.operators.report import LINE_COLUMNS, render_report, report_lines
+from tillstream.operators.report import LINE_COLUMNS, live_report, render_report
 from tillstream.sources.files import Folder
-from tillstream.sources.outputs import BatchTable
+from tillstream.sources.outputs import HistoryTable
 from tillstream.streaming.job import PerBatchJob, cached
 from tillstream.streaming.ledger import Ledger
 
@@ -30,8 +31,8 @@ class ReportJob(PerBatchJob):
         return Ledger(self.output / "ledger")
 
     @classmethod
-    def open_table(cls, output: Folder) -> BatchTable:
-        return BatchTable(output / "reports", LINE_COLUMNS)
+    def open_table(cls, output: Folder) -> HistoryTable:
+        return HistoryTable(output / "reports", LINE_COLUMNS)
 
     def transform(self, records: DataFrame) -> DataFrame:
         purchases = decode_purchases(records, "customer_id", "product_category", zone=self.zone)
@@ -42,6 +43,7 @@ class ReportJob(PerBatchJob):
             entry = self.ledger.enter(batch_id, purchases)
             if entry is None:
                 return
-            self.table.write(batch_id, report_lines(purchases, entry, zone=self.zone))
+            running_total = F.struct(*map(F.lit, entry.first().running_total)).cast(MONEY)
+            self.table.write(batch_id, live_report(purchases, running_total, zone=self.zone))
         if self.console:
             self.console(render_report(self.table.read([batch_id]), batch_id))

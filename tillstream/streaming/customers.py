@@ -4,9 +4,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tillstream.functions.money import as_doubles
 from tillstream.operators.customers import attributable, customer_sessions, customer_totals
 from tillstream.operators.events import decode_purchases
 from tillstream.streaming.job import STATE_ON_DISK, AppendJob, UpsertJob
+from tillstream.streaming.watermarks import watermarked, with_true_times
 
 
 class CustomerTotalsJob(UpsertJob):
@@ -15,12 +17,13 @@ class CustomerTotalsJob(UpsertJob):
     spark_options = STATE_ON_DISK
     key = ("customer_id",)
     columns = (
-        "customer_id string, purchase_count bigint, total_spent decimal(38,2), "
+        "customer_id string, purchase_count bigint, total_spent double, "
         "first_purchase timestamp, last_purchase timestamp, latest_segment string"
     )
 
     def transform(self, records: DataFrame) -> DataFrame:
-        return customer_totals(decode_purchases(records, "customer_id", "customer_segment"))
+        purchases = decode_purchases(records, "customer_id", "customer_segment")
+        return as_doubles(customer_totals(purchases))
 
 
 @dataclass
@@ -37,11 +40,12 @@ class SessionsJob(AppendJob):
     }
     columns = (
         "customer_id string, session_start timestamp, session_end timestamp, event_count bigint, "
-        "session_total decimal(38,2)"
+        "session_total double"
     )
 
     def transform(self, records: DataFrame) -> DataFrame:
         # Events without a customer must not move the watermark.
         purchases = attributable(decode_purchases(records, "customer_id"))
-        timely = purchases.withWatermark("event_timestamp", self.lateness)
-        return customer_sessions(timely, self.gap)
+        timely = watermarked(purchases, "event_timestamp", self.lateness)
+        sessions = as_doubles(customer_sessions(timely, self.gap))
+        return with_true_times(sessions, "session_start", "session_end")

@@ -1,6 +1,5 @@
 """Watching deliveries as they happen."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -9,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.money import or_zero, sum_or_zero
 from tillstream.functions.times import micros_between
-from tillstream.operators.delivery import acknowledgements
-from tillstream.operators.joins import LANES, is_crowded
-from tillstream.schema import ARRIVAL_ORDER, POSITION
+from tillstream.operators.delivery import acknowledgements, crowded_positions
+from tillstream.operators.joins import broadcast_if_small
+from tillstream.schema import ARRIVAL_ORDER, POSITION, PUBLISH_LOG_LINE
 from tillstream.streaming.job import STATE_ON_DISK, AppendJob, SnapshotJob
+from tillstream.streaming.watermarks import watermarked, with_true_times
 
 
 class ReadPositionsJob(SnapshotJob):
@@ -52,13 +52,15 @@ class DeliveryMatchJob(AppendJob):
     A log line matches the record at its position if their times are within ``tolerance_seconds``.
     That bound lets Spark forget waiting rows once the watermark has passed them.
 
-    The lines of ``crowded`` positions, as found by ``crowded_positions``, are dealt into lanes that
-    each get a copy of the record. The list must stay the same for as long as the checkpoint.
+    A stuck logger can repeat one position's line without end. Such lines are dealt into lanes, each
+    of which gets a copy of the record. The lanes are worked out from the ``backlog`` of the log at
+    the first start, and saved with the checkpoint. Every other position has a single lane.
     """
 
     tolerance_seconds: int = 10
     lateness: str = "10 minutes"
-    crowded: Sequence[int] = ()
+    backlog: DataFrame | None = None
+    lines_per_lane: int = 10_000
 
     spark_options = STATE_ON_DISK
     columns = (
@@ -67,24 +69,31 @@ class DeliveryMatchJob(AppendJob):
     )
 
     def transform(self, records: DataFrame, publish_log: DataFrame) -> DataFrame:
+        lanes, count = self._lanes(), F.coalesce("lanes", F.lit(1))
         lines = acknowledgements(publish_log).drop("log_level", "error_text")
-        stored = records.select(*ARRIVAL_ORDER)
-        key = list(POSITION)
-        if self.crowded:
-            lanes = F.when(is_crowded(POSITION, self.crowded), LANES).otherwise(1)
-            lines = lines.withColumn("lane", (F.rand() * lanes).cast("int"))
-            stored = stored.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-            key.append("lane")
-        lines = lines.withWatermark("logged_at", self.lateness)
-        stored = stored.withWatermark("arrived_at", self.lateness)
+        lines = lines.join(lanes, list(POSITION), "left")
+        lines = lines.withColumn("lane", (F.rand() * count).cast("int")).drop("lanes")
+        stored = records.select(*ARRIVAL_ORDER).join(lanes, list(POSITION), "left")
+        stored = stored.withColumn("lane", F.explode(F.sequence(F.lit(0), count - 1))).drop("lanes")
+        lines = watermarked(lines, "logged_at", self.lateness)
+        stored = watermarked(stored, "arrived_at", self.lateness)
 
         slack = F.lit(timedelta(seconds=self.tolerance_seconds))
         in_time = lines.logged_at.between(stored.arrived_at - slack, stored.arrived_at + slack)
-        matches = lines.join(stored, [*(lines[name] == stored[name] for name in key), in_time])
-        return matches.select(
+        same_lane = [lines[name] == stored[name] for name in (*POSITION, "lane")]
+        matches = lines.join(stored, [*same_lane, in_time]).select(
             *(lines[name] for name in POSITION),
             "producer_id",
             "event_id",
             "arrived_at",
             micros_between("arrived_at", "logged_at").alias("ack_delay_us"),
         )
+        return with_true_times(matches, "arrived_at")
+
+    def _lanes(self) -> DataFrame:
+        """Records may be waiting in the state, so their lanes must not change from run to run."""
+        saved = self.checkpoint / "lanes"
+        known = self.backlog or self.spark.createDataFrame([], PUBLISH_LOG_LINE).limit(0)
+        crowded = crowded_positions(known, self.lines_per_lane)
+        saved.write_once(crowded)
+        return broadcast_if_small(self.spark.read.schema(crowded.schema).parquet(saved.path))

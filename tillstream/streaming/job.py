@@ -19,9 +19,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillstream.session import is_single_machine, session_options
+from tillstream.logs import fields
+from tillstream.session import session_options
 from tillstream.sources.files import Folder, work_folder
-from tillstream.sources.outputs import BatchTable, KeyedTable, SnapshotTable
+from tillstream.sources.outputs import BatchTable, HistoryTable, KeyedTable, SnapshotTable
 
 log = logging.getLogger(__name__)
 
@@ -92,8 +93,7 @@ class StreamJob(ABC):
         # The checkpoint is what identifies a job from run to run, so its queries are named for it.
         writer = writer.queryName(self.checkpoint.path)
         timing = {"processingTime": self.trigger} if self.trigger else {"availableNow": True}
-        local = _single_machine_options(self.spark) if is_single_machine(self.spark) else {}
-        with session_options(self.spark, {**local, **self.spark_options}):
+        with session_options(self.spark, self.spark_options):
             return writer.trigger(**timing).start()
 
     def run(self, *streams: DataFrame, stop: Event | None = None) -> DataFrame:
@@ -102,34 +102,23 @@ class StreamJob(ABC):
         A stop lets the micro-batch under way finish. A failure is logged and raised.
         """
         name = type(self).__name__
+        context = fields(job=name, output=self.output.path)
         query = self.start(*streams)
-        log.info("%s started, writing to %s", name, self.output.path)
+        log.info("%s started, writing to %s", name, self.output.path, extra=context)
         try:
             while not query.awaitTermination(_POLL_SECONDS):
                 if stop is not None and stop.is_set():
                     _await_end_of_batch(query)
                     break
         except StreamingQueryException:
-            log.exception("%s failed", name)
+            log.exception("%s failed", name, extra=context)
             raise
         finally:
             query.stop()
-        log.info("%s stopped", name)
+        log.info("%s stopped", name, extra=context)
         return self.result()
 
 
-def _single_machine_options(spark: SparkSession) -> dict[str, str]:
-    return {
-        # Each shuffle partition commits its own state with every batch, so 200 are far too many.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        # On a local disk, the default way of writing checkpoints starts several processes per file.
-        "spark.sql.streaming.checkpointFileManagerClass": (
-            "org.apache.spark.sql.execution.streaming.checkpointing"
-            ".FileSystemBasedCheckpointFileManager"
-        ),
-    }
-
-
 def _await_end_of_batch(query: StreamingQuery) -> None:
     def last_report() -> str | None:
         progress = query.lastProgress
@@ -163,7 +152,7 @@ class PerBatchJob(StreamJob):
 
     @classmethod
     def open_table(cls, output: Folder) -> BatchTable:
-        return BatchTable(output, cls.columns)
+        return HistoryTable(output, cls.columns)
 
     @cached_property
     def table(self) -> BatchTable:

@@ -1,29 +1,32 @@
 """The running total, kept in a table so that it outlives the process that computes it."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.money import or_zero, sum_or_zero
+from tillstream.functions import money
+from tillstream.functions.money import MONEY
 from tillstream.operators.codec import decode_events
 from tillstream.operators.events import with_amount
 from tillstream.schema import ARRIVAL_ORDER
 from tillstream.sources.files import Folder
-from tillstream.sources.outputs import BatchTable
-from tillstream.streaming.job import PerBatchJob, cached
+from tillstream.sources.outputs import HistoryTable
+from tillstream.streaming.job import PerBatchJob
 
 _ENTRY = (
     "first_arrival timestamp, last_arrival timestamp, record_count bigint, "
-    "batch_total decimal(38,2), running_total decimal(38,2), "
+    f"batch_total {MONEY}, running_total {MONEY}, "
     "partitions array<struct<partition_id: bigint, record_count: bigint, first_offset: bigint, "
-    "last_offset: bigint, partition_total: decimal(38,2)>>"
+    f"last_offset: bigint, partition_total: {MONEY}>>"
 )
 
 
-class Ledger(BatchTable):
-    """One entry per non-empty micro-batch: its amount, the total so far and the offsets it covers.
+class Ledger(HistoryTable):
+    """One entry per non-empty micro-batch: its amount, and the total and offsets covered so far.
 
-    An entry builds on the last one with a lower batch id. Entering a batch twice therefore gives
-    the same total, and a new process needs nothing but the table to carry on.
+    An entry builds on the last one with a lower batch id, and on no other. Entering a batch twice
+    therefore gives the same total, and a new process needs nothing but that entry to carry on.
     """
 
     def __init__(self, folder: Folder):
@@ -31,50 +34,64 @@ class Ledger(BatchTable):
 
     def enter(self, batch_id: int, purchases: DataFrame) -> DataFrame | None:
         """Enter a batch of decoded records and return its entry, or None if the batch is empty."""
-        carried = self.latest(before=batch_id).select("running_total").scalar()
-        running_total = or_zero(carried) + F.col("batch_total")
-        with cached(_summarise(purchases).withColumn("running_total", running_total)) as entry:
-            if entry.isEmpty():
-                return None
-            self.write(batch_id, entry)
-        return self.read([batch_id])
+        arrived = purchases.selectExpr(
+            "partition_id",
+            "1L AS record_count",
+            "record_offset AS first_offset",
+            "record_offset AS last_offset",
+            "amount AS partition_total",
+            "true AS is_new",
+            "arrived_at",
+            "amount",
+        )
+        both = arrived.unionByName(self.coverage(before=batch_id), allowMissingColumns=True)
+        partitions = both.groupBy("partition_id").agg(*_partition_figures())
+        summary = partitions.coalesce(1).agg(*_batch_figures()).where("record_count > 0")
+        row = summary.toArrow()
+        if not row.num_rows:
+            return None
+        entry = self.folder.spark.createDataFrame(row, summary.schema)
+        self.write(batch_id, entry)
+        return entry
 
     def balance(self) -> DataFrame:
         """One row with the ``running_total`` as it stands at this call."""
-        return self.latest().agg(sum_or_zero("running_total").alias("running_total"))
+        return self.latest().agg(money.total_or_zero("running_total").alias("running_total"))
 
-    def coverage(self) -> DataFrame:
+    def coverage(self, before: int | None = None) -> DataFrame:
         """Per topic partition, the records, offsets and amount that have been entered."""
-        reads = self.read().select(F.inline("partitions"))
-        return reads.groupBy("partition_id").agg(
-            F.sum("record_count").alias("record_count"),
-            F.min("first_offset").alias("first_offset"),
-            F.max("last_offset").alias("last_offset"),
-            F.sum("partition_total").alias("partition_total"),
-        )
-
-
-def _summarise(purchases: DataFrame) -> DataFrame:
-    """One row for the whole batch, or none if it is empty."""
-    partitions = purchases.groupBy("partition_id").agg(
+        return self.latest(before).select(F.inline("partitions"))
+
+
+# Every micro-batch needs these expressions, so they are built once.
+@cache
+def _partition_figures() -> tuple[Column, ...]:
+    so_far = F.struct(
+        "partition_id",
+        F.sum("record_count").alias("record_count"),
+        F.min("first_offset").alias("first_offset"),
+        F.max("last_offset").alias("last_offset"),
+        money.total_or_zero("partition_total").alias("partition_total"),
+    )
+    return (
         F.min("arrived_at").alias("first_arrival"),
         F.max("arrived_at").alias("last_arrival"),
-        F.struct(
-            "partition_id",
-            F.count("*").alias("record_count"),
-            F.min("record_offset").alias("first_offset"),
-            F.max("record_offset").alias("last_offset"),
-            sum_or_zero("amount").alias("partition_total"),
-        ).alias("read"),
+        F.count("is_new").alias("new_records"),
+        money.total("amount").alias("amount"),
+        so_far.alias("so_far"),
     )
-    batch = partitions.agg(
+
+
+@cache
+def _batch_figures() -> tuple[Column, ...]:
+    return (
         F.min("first_arrival").alias("first_arrival"),
         F.max("last_arrival").alias("last_arrival"),
-        F.sum("read.record_count").alias("record_count"),
-        F.sum("read.partition_total").alias("batch_total"),
-        F.array_sort(F.collect_list("read")).alias("partitions"),
+        F.sum("new_records").alias("record_count"),
+        money.total_or_zero("amount").alias("batch_total"),
+        money.total("so_far.partition_total").alias("running_total"),
+        F.array_sort(F.collect_list("so_far")).alias("partitions"),
     )
-    return batch.where(F.col("record_count") > 0)
 
 
 class RunningTotalJob(PerBatchJob):

@@ -1,17 +1,22 @@
 """The producer: pending purchases are priced, encoded and published to the topic."""
 
 import logging
+import secrets
 from dataclasses import dataclass, field
+from functools import cached_property
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.money import as_doubles
+from tillstream.logs import fields
 from tillstream.operators.codec import encode_events
 from tillstream.operators.events import price_events
+from tillstream.schema import POSITION
+from tillstream.sources.files import Folder
 from tillstream.sources.topics import Topic
-from tillstream.streaming.job import PerBatchJob
+from tillstream.streaming.job import PerBatchJob, cached
 
 log = logging.getLogger(__name__)
 
@@ -20,38 +25,75 @@ log = logging.getLogger(__name__)
 class PublishJob(PerBatchJob):
     """Price pending purchases and publish them as JSON, keyed by customer.
 
-    The job's own output is a receipt per micro-batch, written once the topic has taken all of it.
-    A failed write gets no receipt and ends the job; the next run sends that batch again.
-    ``published`` counts the records of this run.
+    The job's own output is a log with a line for each send, which has the columns of ``publish_log``
+    and can be reconciled with the topic. A value that is too large for the topic gets an error line,
+    and the others are still sent. If a whole delivery fails, each of its sends gets an error line
+    and the job ends; the next run sends that batch again. ``published`` counts this run's records.
     """
 
     topic: Topic = field(kw_only=True)
     published: int = field(default=0, init=False)
 
-    columns = "published_at timestamp, record_count bigint"
+    columns = (
+        "producer_id bigint, logged_at timestamp, log_level string, event_id string, "
+        "partition_id bigint, record_offset bigint, error_text string, value_bytes bigint"
+    )
+
+    @classmethod
+    def read(cls, output: Folder) -> DataFrame:
+        """The lines of all batches, and of the attempts that failed."""
+        reader = output.spark.read.schema(cls.columns).option("recursiveFileLookup", True)
+        return reader.parquet(*([output.path] if output.exists() else []))
+
+    @cached_property
+    def producer_id(self) -> int:
+        """A number that lasts as long as the checkpoint, within which batch ids are unique."""
+        saved = self.checkpoint / "producer_id"
+        if not saved.exists():
+            saved.write_text(str(secrets.randbits(63)))
+        return int(saved.read_text())
 
     def transform(self, pending: DataFrame) -> DataFrame:
-        return encode_events(as_doubles(price_events(pending))).select("key", "value")
+        return encode_events(as_doubles(price_events(pending))).select("event_id", "key", "value")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         if self.table.partition(batch_id).exists():
             return
-        try:
-            count = self.topic.publish(rows, f"{self._publisher_id()}-{batch_id:010d}")
-        except Exception:
-            log.error("Batch %d failed and does not count as published", batch_id)
-            raise
-        receipt = self.spark.range(1, numPartitions=1).select(
-            F.current_timestamp().alias("published_at"),
-            F.lit(count).cast("long").alias("record_count"),
+        limit = self.topic.max_value_bytes
+        fits = F.col("value_bytes") <= limit
+        with cached(rows.withColumn("value_bytes", F.length("value").cast("long"))) as sends:
+            try:
+                delivery = self.topic.publish(sends.where(fits), f"{self.producer_id}-{batch_id:010d}")
+            except Exception as failure:
+                self._log_failure(sends, batch_id, failure)
+                raise
+            refusals = self._errors(sends.where(~fits), f"The value is larger than {limit} bytes")
+            self.table.write(batch_id, self._lines(delivery.records, F.lit(None)).union(refusals))
+        self.published += delivery.count
+        figures = {"batch_id": batch_id, "records": delivery.count, "in_run": self.published}
+        log.info(
+            "Batch %(batch_id)d: %(records)d records published, %(in_run)d in this run",
+            figures,
+            extra=fields(**figures),
+        )
+
+    def _log_failure(self, sends: DataFrame, batch_id: int, failure: Exception) -> None:
+        reason = f"{type(failure).__name__}: {failure}".splitlines()[0]
+        context = fields(batch_id=batch_id, error=reason)
+        log.error("Batch %d failed and does not count as published", batch_id, extra=context)
+        (self.output / f"failed/{batch_id}-{uuid4().hex}").write_once(self._errors(sends, reason))
+
+    def _errors(self, sends: DataFrame, reason: str) -> DataFrame:
+        unplaced = sends.withColumns({name: F.lit(None).cast("long") for name in POSITION})
+        return self._lines(unplaced, F.lit(reason))
+
+    def _lines(self, sends: DataFrame, error: Column) -> DataFrame:
+        return sends.select(
+            F.lit(self.producer_id).cast("long").alias("producer_id"),
+            F.current_timestamp().alias("logged_at"),
+            F.when(error.isNull(), "info").otherwise("error").alias("log_level"),
+            "event_id",
+            *POSITION,
+            error.cast("string").alias("error_text"),
+            "value_bytes",
         )
-        self.table.write(batch_id, receipt)
-        self.published += count
-        log.info("Batch %d: %d records published, %d in this run", batch_id, count, self.published)
-
-    def _publisher_id(self) -> str:
-        """A name that lasts as long as the checkpoint, within which batch ids are unique."""
-        ids = self.checkpoint / "publisher"
-        if not ids.names():
-            (ids / uuid4().hex).create()
-        return ids.names()[0]

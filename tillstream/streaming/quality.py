@@ -1,16 +1,19 @@
 """Validation, alerts and deduplication on the stream."""
 
+import time
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.rules import DEFAULT_LIMITS, Limits
+from tillstream.functions.times import MICROS_PER_SECOND
 from tillstream.operators.codec import decode_events
-from tillstream.operators.joins import LANES, lane_of
 from tillstream.operators.quality import price_alerts, validate
+from tillstream.operators.ranking import first_per_group
 from tillstream.schema import ARRIVAL_ORDER, DELIVERED_EVENT, EVENT_FIELDS, POSITION
-from tillstream.streaming.job import ONLY_BATCHES_WITH_DATA, STATE_ON_DISK, AppendJob
+from tillstream.streaming.job import AppendJob, PerBatchJob
 
 
 @dataclass
@@ -65,35 +68,36 @@ class PriceAlertJob(AppendJob):
 
 
 @dataclass
-class DeduplicationJob(AppendJob):
+class DeduplicationJob(PerBatchJob):
     """Pass on one record per event id, and every record without an id.
 
-    An id is remembered for at least ``memory`` and then forgotten. That span is measured in
-    processing time: a watermark on event or arrival time would also throw away late records whose
-    id was never seen.
-
-    Copies are first removed within each of several ``lanes``, so that the flood from a stuck sender
-    is shared among that many tasks. One lane saves this step, and half of the state.
+    The job's own recent output is its memory: a batch is held against the ids in the batches of the
+    last ``memory``, so each id is remembered once and no state is kept beside it. That span is
+    measured in processing time, up to the batch before, so neither a late record nor a pause of the
+    job loses anything. Copies are cut within each task first, which tames a stuck sender's flood.
     """
 
     memory: str = "10 minutes"
-    lanes: int = LANES
 
-    # No row waits for the watermark here, so old ids can be cleared out with the next records.
-    spark_options = {**STATE_ON_DISK, **ONLY_BATCHES_WITH_DATA}
     columns = DELIVERED_EVENT
 
     def transform(self, records: DataFrame) -> DataFrame:
-        by_id = F.concat(F.lit("id "), "event_id")
-        events = decode_events(records).select(
-            *ARRIVAL_ORDER,
-            *EVENT_FIELDS,
-            F.coalesce(by_id, F.concat_ws(" ", *POSITION)).alias("identity"),
-            lane_of(*POSITION, lanes=self.lanes).alias("lane"),
-            F.current_timestamp().alias("seen_at"),
-        )
-        events = events.withWatermark("seen_at", self.memory)
-        if self.lanes > 1:
-            events = events.dropDuplicatesWithinWatermark(["identity", "lane"])
-        events = events.dropDuplicatesWithinWatermark(["identity"])
-        return events.drop("identity", "lane", "seen_at")
+        return decode_events(records).select(*ARRIVAL_ORDER, *EVENT_FIELDS)
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        previous = self.table.latest_id(before=batch_id)
+        remembered = dict([] if previous is None else self.table.partition(previous).note())
+
+        identity = F.coalesce(F.concat(F.lit("id "), "event_id"), F.concat_ws(" ", *POSITION))
+        firsts = first_per_group(rows.withColumn("identity", identity), ["identity"], ARRIVAL_ORDER)
+        known = self.table.read(list(remembered)).where(F.isnotnull("event_id"))
+        new = firsts.join(known.select(identity.alias("identity")), "identity", "left_anti")
+
+        now = time.time()
+        recent = [entry for entry in remembered.items() if now - entry[1] <= self._memory_seconds]
+        self.table.write(batch_id, new.drop("identity"), note=[*recent, (batch_id, now)])
+
+    @cached_property
+    def _memory_seconds(self) -> float:
+        length = "SELECT unix_micros(timestamp_micros(0) + CAST(? AS INTERVAL))"
+        return self.spark.sql(length, [self.memory]).first()[0] / MICROS_PER_SECOND

@@ -22,6 +22,8 @@ from tillstream.streaming.job import ONLY_BATCHES_WITH_DATA, StreamJob
 # many tasks share those.
 _ROW_GROUP_BYTES = 1 << 20
 
+_POLL_SECONDS = 0.05
+
 
 def replay(
     records: DataFrame,
@@ -41,8 +43,8 @@ def replay(
         with deliveries.followed_by(job, start) as query:
             deliveries.feed(query, deliveries.waiting())
             if flush:
-                (deliveries.topic.folder / "end").write_once(records.limit(0))
-                _catch_up(query)
+                with _one_batch(query):
+                    (deliveries.topic.folder / "end").write_once(records.limit(0))
     return job.result()
 
 
@@ -82,8 +84,8 @@ class Deliveries:
     def feed(self, query: StreamingQuery, numbers: Sequence[int]) -> None:
         """Make deliveries to a running query, each as soon as it is done with the one before."""
         for number in numbers:
-            self.make(number)
-            _catch_up(query)
+            with _one_batch(query):
+                self.make(number)
 
 
 def equal_spans(records: DataFrame, count: int) -> Column:
@@ -95,7 +97,17 @@ def equal_spans(records: DataFrame, count: int) -> Column:
     return sum(cuts_passed, F.lit(0))
 
 
-def _catch_up(query: StreamingQuery) -> None:
-    # The first wait can be ended by a trigger that looked at the folder just before the delivery.
-    query.processAllAvailable()
-    query.processAllAvailable()
+@contextmanager
+def _one_batch(query: StreamingQuery) -> Iterator[None]:
+    """Wait after the block until the query has finished the batch for what it was given there."""
+
+    def last_batch() -> int:
+        finished = (report for report in query.recentProgress if "addBatch" in report.durationMs)
+        return max((report.batchId for report in finished), default=-1)
+
+    before = last_batch()
+    yield
+    while not query.awaitTermination(_POLL_SECONDS):
+        latest = query.lastProgress
+        if latest and latest.batchId > before and last_batch() > before:
+            return

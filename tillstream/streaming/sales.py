@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.money import MONEY, as_doubles
 from tillstream.operators.batches import (
     RANKED_CATEGORIES,
     category_breakdown,
@@ -14,6 +15,7 @@ from tillstream.operators.batches import (
 from tillstream.operators.events import decode_purchases, stamp
 from tillstream.operators.sales import daily_stats, window_totals
 from tillstream.streaming.job import AppendJob, SnapshotJob, UpsertJob
+from tillstream.streaming.watermarks import watermarked, with_true_times
 
 
 @dataclass
@@ -23,13 +25,13 @@ class DailyStatsJob(SnapshotJob):
     zone: str = "UTC"
 
     columns = (
-        "timestamp timestamp, event_date date, daily_total decimal(38,2), "
+        "timestamp timestamp, event_date date, daily_total double, "
         "transaction_count bigint, avg_transaction_amount double, "
-        "max_transaction_amount decimal(28,2), min_transaction_amount decimal(28,2)"
+        "max_transaction_amount double, min_transaction_amount double"
     )
 
     def transform(self, records: DataFrame) -> DataFrame:
-        return stamp(daily_stats(decode_purchases(records, zone=self.zone)))
+        return as_doubles(stamp(daily_stats(decode_purchases(records, zone=self.zone))))
 
 
 @dataclass
@@ -40,7 +42,7 @@ class CategoryTotalsJob(UpsertJob):
 
     key = ("event_date", "product_category")
     columns = (
-        "event_date date, product_category string, category_total decimal(38,2), "
+        f"event_date date, product_category string, category_total {MONEY}, "
         "transaction_count bigint, record_count bigint"
     )
 
@@ -58,7 +60,7 @@ class LeaderboardJob(SnapshotJob):
 
     columns = (
         "event_date date, category_rank int, product_category string, "
-        "category_total decimal(38,2), transaction_count bigint"
+        "category_total double, transaction_count bigint"
     )
 
     def transform(self, records: DataFrame) -> DataFrame:
@@ -66,7 +68,7 @@ class LeaderboardJob(SnapshotJob):
         return category_breakdown(purchases, by="event_date")
 
     def finish(self, rows: DataFrame) -> DataFrame:
-        return category_ranking(rows, by="event_date", limit=self.limit)
+        return as_doubles(category_ranking(rows, by="event_date", limit=self.limit))
 
 
 @dataclass
@@ -82,12 +84,13 @@ class ClosedWindowsJob(AppendJob):
 
     columns = (
         "timestamp timestamp, window_start timestamp, window_end timestamp, "
-        "window_total decimal(38,2), window_count bigint"
+        "window_total double, window_count bigint"
     )
 
     def transform(self, records: DataFrame) -> DataFrame:
-        purchases = decode_purchases(records).withWatermark("event_timestamp", self.lateness)
-        return stamp(window_totals(purchases, self.length))
+        timely = watermarked(decode_purchases(records), "event_timestamp", self.lateness)
+        totals = as_doubles(window_totals(timely, self.length))
+        return stamp(with_true_times(totals, "window_start", "window_end"))
 
 
 @dataclass
@@ -101,10 +104,11 @@ class SlidingTotalsJob(UpsertJob):
     key = ("window_start", "product_category")
     columns = (
         "window_start timestamp, window_end timestamp, product_category string, "
-        "window_total decimal(38,2), window_count bigint"
+        "window_total double, window_count bigint"
     )
 
     def transform(self, records: DataFrame) -> DataFrame:
         purchases = decode_purchases(records, "product_category")
-        timely = purchases.withWatermark("event_timestamp", self.lateness)
-        return window_totals(timely, self.length, self.slide, by=["product_category"])
+        timely = watermarked(purchases, "event_timestamp", self.lateness)
+        totals = window_totals(timely, self.length, self.slide, by=["product_category"])
+        return with_true_times(as_doubles(totals), "window_start", "window_end")

@@ -5,43 +5,41 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.money import sum_or_zero
-from tillstream.functions.rules import DEFAULT_LIMITS, Limits
+from tillstream.functions import money
+from tillstream.functions.money import MONEY, sum_or_zero
+from tillstream.functions.rules import ISO_TIMESTAMP, Limits
 from tillstream.operators.events import as_purchases
 from tillstream.operators.quality import validate
 from tillstream.operators.ranking import first_per_group
 from tillstream.schema import ARRIVAL_ORDER
 from tillstream.sources.files import Folder
-from tillstream.sources.outputs import BatchTable, SnapshotTable
+from tillstream.sources.outputs import SnapshotTable
 from tillstream.streaming.job import STATE_ON_DISK, PerBatchJob, cached, consume
 
+_COUNTED = f"event_id string, event_date date, amount {MONEY}, batch_id bigint"
+
 
 @dataclass
 class ValidatedStatsJob(PerBatchJob):
     """Keep daily totals of the valid events, counting only the first record of each id.
 
     Spark's state holds the first record of every id, so a batch costs as much as its own records,
-    however long the history. The records that count are also stored, in ``counted``. That table is
-    searched only when a record turns up that arrived before the one counted for its id, which then
-    has to be taken out of the totals again.
+    however long the history. The records that count are also stored, in ``counted``, under the
+    micro-batch that first saw their id. When a record turns up that arrived before the one counted
+    for its id, only that folder is searched for the one to take out of the totals again.
     """
 
-    limits: Limits = DEFAULT_LIMITS
+    limits: Limits = Limits(timestamp_layout=ISO_TIMESTAMP)
     zone: str = "UTC"
 
     output_mode = "update"
     spark_options = STATE_ON_DISK
 
-    @property
-    def counted(self) -> BatchTable:
-        columns = "event_id string, event_date date, amount decimal(28,2), replaces boolean"
-        return BatchTable(self.output / "counted", columns)
-
     @classmethod
     def open_table(cls, output: Folder) -> SnapshotTable:
         return SnapshotTable(
             output / "daily",
-            "event_date date, daily_total decimal(38,2), transaction_count bigint, "
+            f"event_date date, daily_total {MONEY}, transaction_count bigint, "
             "duplicate_count bigint",
         )
 
@@ -49,19 +47,19 @@ class ValidatedStatsJob(PerBatchJob):
         """A row for each id that a batch touches, and one without an id for each such date."""
         valid = validate(records, self.limits).where(F.col("violations") == "")
         # In a stream, the current timestamp is that of the micro-batch and tells batches apart.
-        this_batch = F.current_timestamp()
+        this_batch = F.unix_millis(F.current_timestamp())
         purchases = as_purchases(valid, self.zone).withColumn("batch", this_batch)
         groups = purchases.groupingSets([["event_id"], ["event_date"]], "event_id", "event_date")
         state = groups.agg(
             F.count("*").alias("valid_count"),
             F.min(F.struct(*ARRIVAL_ORDER, "event_date", "amount", "batch")).alias("first"),
-            F.min("batch").alias("lowest_batch"),
-            F.max("batch").alias("highest_batch"),
+            F.min("batch").alias("first_seen"),
+            F.max("batch").alias("last_seen"),
         )
         return state.withColumns(
             {
                 "counts_now": F.col("first.batch") == this_batch,
-                "replaces": F.col("lowest_batch") != F.col("highest_batch"),
+                "replaces": F.col("first_seen") != F.col("last_seen"),
             }
         )
 
@@ -69,37 +67,41 @@ class ValidatedStatsJob(PerBatchJob):
         if self.table.partition(batch_id).exists():
             consume(rows)
             return
+        amount = F.col("first.amount").cast(MONEY).alias("amount")
         with cached(rows) as changes:
-            newly_counted = changes.where(F.isnotnull("event_id") & F.col("counts_now")).select(
-                "event_id", "first.event_date", "first.amount", "replaces"
+            counted = changes.where(F.isnotnull("event_id") & F.col("counts_now")).select(
+                "event_id", "first.event_date", amount, "replaces", "first_seen"
             )
-            self.counted.write(batch_id, newly_counted)
+            # A batch that is repeated adds the same rows again, and a lookup takes only one of them.
+            stored = counted.drop("replaces").withColumn("batch_id", F.lit(batch_id).cast("long"))
+            stored.write.parquet((self.output / "counted").path, "append", ["first_seen"])
             valid_counts = changes.where(F.isnull("event_id")).select("event_date", "valid_count")
-            self.table.write(batch_id, self._totals_after(batch_id, valid_counts))
+            self.table.write(batch_id, self._totals_after(batch_id, counted, valid_counts))
 
-    def _totals_after(self, batch_id: int, valid_counts: DataFrame) -> DataFrame:
+    def _totals_after(self, batch_id: int, counted: DataFrame, valid_counts: DataFrame) -> DataFrame:
         before = self.table.latest(before=batch_id).select(
             "event_date",
             F.col("daily_total").alias("amount"),
             F.col("transaction_count").alias("events"),
             (F.col("transaction_count") + F.col("duplicate_count")).alias("valid_count"),
         )
-        entries = before.unionByName(self._bookings(batch_id), allowMissingColumns=True)
+        entries = before.unionByName(self._bookings(batch_id, counted), allowMissingColumns=True)
         entries = entries.unionByName(valid_counts, allowMissingColumns=True)
         return entries.groupBy("event_date").agg(
-            sum_or_zero("amount").alias("daily_total"),
+            money.total_or_zero("amount").alias("daily_total"),
             sum_or_zero("events").alias("transaction_count"),
             (F.max("valid_count") - sum_or_zero("events")).alias("duplicate_count"),
         )
 
-    def _bookings(self, batch_id: int) -> DataFrame:
+    def _bookings(self, batch_id: int, counted: DataFrame) -> DataFrame:
         """The records that start to count with this batch, less the ones that they replace."""
-        counted = self.counted.read([batch_id])
         bookings = counted.select("event_date", "amount", F.lit(1).alias("events"))
-        replacing = counted.where("replaces").select("event_id")
-        if replacing.isEmpty():
+        replacing = counted.where("replaces")
+        origins = [row.first_seen for row in replacing.select("first_seen").distinct().collect()]
+        if not origins:
             return bookings
-        history = self.counted.read().where(F.col("batch_id") < batch_id)
-        earlier = history.join(replacing, "event_id", "left_semi")
+        folders = [f"{self.output.path}/counted/first_seen={origin}" for origin in origins]
+        history = self.spark.read.schema(_COUNTED).parquet(*folders)
+        earlier = history.where(F.col("batch_id") < batch_id).join(replacing, "event_id", "semi")
         replaced = first_per_group(earlier, ["event_id"], [F.desc("batch_id")])
-        return bookings.union(replaced.select("event_date", -F.col("amount"), F.lit(-1)))
+        return bookings.union(replaced.select("event_date", money.negated("amount"), F.lit(-1)))
