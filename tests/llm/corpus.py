@@ -13,7 +13,8 @@ ODD_TEXTS = [None, "", " \n\t", "x", "12 + 34 = 46!", "\x00 😀 ẞİ 漢字か
 def prose(seed: int, n_words: int, letters: str = string.ascii_lowercase) -> str:
     """Random words, so that texts with different seeds have nothing in common."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(letters, k=chance.randint(3, 8))) for _ in range(n_words))
+    words = (chance.choices(letters, k=chance.randint(3, 8)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 def replacing(text: str, places: Iterable[int], seed: int = 0) -> str:

@@ -67,21 +67,21 @@ def test_edited_passages_equal_brute_force(spark):
 
 def test_the_query_finds_the_documents_that_quote_an_item(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
+    tables = [read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")]
     texts, passages = (
-        {row[0]: " ".join(words_of(row.text)) for row in table.collect()}
-        for table in (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+        {row[0]: " ".join(words_of(row.text)) for row in table.collect()} for table in tables
     )
     quoting = {n for n, text in texts.items() if any(item in text for item in passages.values())}
     flagged = {row.doc_id: row for row in benchmark_overlaps(spark, data_dir).collect() if row[1]}
     assert quoting and quoting <= flagged.keys()
-    assert all(overlaps(texts[n], passages[flagged[n].item_ids[0]]) for n in flagged.keys() - quoting)
+    for number in flagged.keys() - quoting:
+        assert overlaps(texts[number], passages[flagged[number].item_ids[0]])
 
 
 def test_odd_rows(spark):
     item, nameless, ideographs = prose(1, 20), prose(2, 20), "天地玄黄宇宙洪荒日月盈昃"
-    benchmark = items(
-        spark, [(1, item), (1, item), (2, item), (None, nameless), (3, None), (4, ""), (5, ideographs)]
-    )
+    odd_items = [(None, nameless), (3, None), (4, ""), (5, ideographs)]
+    benchmark = items(spark, [(1, item), (1, item), (2, item), *odd_items])
     shouted = item.upper().replace(" ", ",\n")
     rows = [(None, item), (1, shouted), (1, shouted), (2, f"{prose(3, 200_000)} {item}")]
     rows += [(3, nameless), (4, f"前言：{ideographs}。"), *enumerate(ODD_TEXTS, 5)]

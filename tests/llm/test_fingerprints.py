@@ -57,7 +57,8 @@ def test_paragraphs_are_inserted_and_deleted_without_the_text(spark):
 def test_likeness_estimates_the_share_of_common_paragraphs(spark, common):
     pools = [prose(seed, 20).split() for seed in range(60)]
     pairs = [("\n".join(pool[:10]), "\n".join(pool[10 - common : 20 - common])) for pool in pools]
-    assert np.mean(on_pairs(spark, pairs, likeness_of_texts)) == pytest.approx(common / 10, abs=0.08)
+    estimates = on_pairs(spark, pairs, likeness_of_texts)
+    assert np.mean(estimates) == pytest.approx(common / 10, abs=0.08)
 
 
 def test_likeness_of_equal_and_of_empty_texts(spark):

@@ -47,7 +47,7 @@ def test_only_the_article_is_kept(layout):
 
 
 def test_references_are_decoded_and_white_space_is_collapsed():
-    html = "<p> Fish&nbsp;&amp;\n\t<a href=x>ch</a><b>ips</b><br>&#233;&lt;p&gt;<!-- no --></p><p> </p>"
+    html = "<p> Fish&nbsp;&amp;\n\t<a href=x>ch</a><b>ips</b><br>&#233;&lt;p&gt;<!-- no --><p> "
     assert main_text(html) == "Fish & chips é<p>"
 
 

@@ -37,7 +37,9 @@ def brute_force(texts, width, percent):
         for shingle in sets[-1]:
             holders[shingle].append(number)
     pairs = {pair for group in set(map(tuple, holders.values())) for pair in combinations(group, 2)}
-    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    links = [
+        (a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
+    ]
     components = least_reachable(range(len(texts)), links)
     return [(len(shingles), components[number]) for number, shingles in enumerate(sets)]
 

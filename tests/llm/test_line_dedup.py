@@ -45,7 +45,8 @@ def test_families_of_lines_equal_brute_force(spark):
     chance.shuffle(lines)
     texts = ["\n".join(lines[start : start + 6]) for start in range(0, len(lines), 6)]
 
-    found = in_order(deduplicate_lines(documents(spark, texts), LineMatching(bands=20, band_rows=2)))
+    missing_nothing = LineMatching(bands=20, band_rows=2)
+    found = in_order(deduplicate_lines(documents(spark, texts), missing_nothing))
     assert [row.text for row in found] == brute_force(texts)
     assert 100 < sum(row.n_removed_lines for row in found) < 220
 

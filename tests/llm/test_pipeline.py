@@ -36,7 +36,7 @@ def test_every_stage_takes_effect(spark, corpus_of):
         9: long,
         None: "a text without an id",
     }
-    rows = [(doc_id, text, None if doc_id == 5 else "xx", None, None) for doc_id, text in texts.items()]
+    rows = [(n, text, None if n == 5 else "xx", None, None) for n, text in texts.items()]
     found = in_order(corpus_pipeline.run(spark, corpus_of([*rows, rows[0]], [item])))
 
     expected = {None: texts[None], 1: texts[1], 5: second, 9: long}

@@ -45,7 +45,7 @@ def test_the_other_alphabets():
 @given(TEXTS, st.sampled_from([(0,), (0, 1, 2), (0, 1, 4)]))
 def test_grams_never_reach_into_the_next_row(texts, places):
     expected = [
-        ["".join(text[start + place] for place in places) for start in range(len(text) - places[-1])]
+        ["".join(text[at + place] for place in places) for at in range(len(text) - places[-1])]
         for text in texts
     ]
     assert same_pattern(grams(characters(texts), places), expected)

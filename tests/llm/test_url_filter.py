@@ -68,7 +68,10 @@ def test_unseen_urls_are_judged_well_and_the_probabilities_are_calibrated(spark)
 
     # One label in ten is wrong, so a calibrated model is about 90% sure.
     truths = chance.choices([ALLOW, BLOCK], k=4000)
-    labelled = [(url(truth), truth if chance.random() < 0.8 else chance.choice([ALLOW, BLOCK])) for truth in truths]
+    labelled = [
+        (url(truth), truth if chance.random() < 0.8 else chance.choice([ALLOW, BLOCK]))
+        for truth in truths
+    ]
     model = fit_url_model(spark.createDataFrame(labelled, "url string, verdict string"))
     found = in_order(judge_urls(pages(spark, map(url, truths[:500])), [], model), "page_id")
     assert np.mean([row.verdict == truth for row, truth in zip(found, truths)]) >= 0.98
@@ -94,4 +97,5 @@ def test_without_examples_the_model_is_undecided_and_allows(spark):
 
 def test_the_model_of_the_query_agrees_with_its_rules(spark, data_root):
     ruled = url_verdicts(spark, f"{data_root}/sf0.1").dropna().collect()
-    assert np.mean([(row.allow_probability >= 0.5) == (row.verdict == ALLOW) for row in ruled]) > 0.95
+    agreeing = [(row.allow_probability >= 0.5) == (row.verdict == ALLOW) for row in ruled]
+    assert np.mean(agreeing) > 0.95

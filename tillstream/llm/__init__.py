@@ -1,6 +1,6 @@
 """Operators that turn web pages and documents into training data for language models.
 
-Documents are rows with a ``doc_id`` and a ``text``. An operator returns its input with more columns,
-or with fewer rows. An input column that is named like a result column is replaced by it; all others
-pass through untouched. Nothing else in the library depends on this subpackage.
+Documents are rows with a ``doc_id`` and a ``text``. An operator returns its input with more
+columns, or with fewer rows. An input column that is named like a result column is replaced by it;
+all others pass through untouched. Nothing else in the library depends on this subpackage.
 """

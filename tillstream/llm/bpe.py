@@ -78,7 +78,7 @@ class Vocabulary:
         return cls(tokens, byte_ids, ranks, merged, special_ids)
 
     def merge(self, piece: bytes) -> list[int]:
-        """The ids of one piece, in O(n log n). Of merges with equal rank, the leftmost goes first."""
+        """The ids of one piece, in O(n log n). Of equal merges, the leftmost goes first."""
         ranks, merged = self.ranks, self.merged
         symbols = [*map(self.byte_ids.__getitem__, piece), _GONE]
         following = list(range(1, len(symbols) + 1))
@@ -178,8 +178,8 @@ def encode_texts(
 def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded_text`` for the ``token_ids`` of every row, special tokens included.
 
-    A null list, a null id and an unknown id stand for no text. Bytes that do not make up UTF-8, as at
-    the end of a truncated sequence, become replacement characters.
+    A null list, a null id and an unknown id stand for no text. Bytes that do not make up UTF-8, as
+    at the end of a truncated sequence, become replacement characters.
     """
     ship_library(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)

@@ -31,10 +31,10 @@ _SEEDED = "words array<long>, seeds array<struct<seed: long, place: int>>"
 class Overlap:
     """What counts as overlap, and the masks that find it.
 
-    A document overlaps an item if, in some ``window`` of the item's words (all, if it has fewer), the
-    share ``min_identity`` and at least ``min_words`` stand in the document at the same distances.
-    Whichever words differ, one of the default masks fits between them, so with the default rule
-    nothing is missed. A laxer rule needs masks of its own.
+    A document overlaps an item if, in some ``window`` of the item's words (all, if it has fewer),
+    the share ``min_identity`` and at least ``min_words`` stand in the document at the same
+    distances. Whichever words differ, one of the default masks fits between them, so with the
+    default rule nothing is missed. A laxer rule needs masks of its own.
     """
 
     window: int = 16
@@ -48,9 +48,9 @@ def flag_contaminated(
 ) -> DataFrame:
     """Add ``contaminated``, the ascending ``item_ids`` overlapped, and the most ``matched_words``.
 
-    ``benchmark`` has an ``item_id`` and a ``text``. Case, punctuation and spacing are ignored. A text
-    on either side that is null or has fewer than ``min_words`` overlaps nothing. Every document is
-    returned, repeated ones too. An item with a null id contaminates, but is not listed.
+    ``benchmark`` has an ``item_id`` and a ``text``. Case, punctuation and spacing are ignored. A
+    text on either side that is null or has fewer than ``min_words`` overlaps nothing. Every
+    document is returned, repeated ones too. An item with a null id contaminates, but is not listed.
     """
     with scratch_space(docs.sparkSession) as scratch:
         overlaps = _overlaps(docs, benchmark, overlap, scratch)
@@ -80,7 +80,9 @@ def drop_contaminated(
     return flagged.where(F.col(name).isNull()).drop(name)
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, scratch: Folder) -> DataFrame:
+def _overlaps(
+    docs: DataFrame, benchmark: DataFrame, overlap: Overlap, scratch: Folder
+) -> DataFrame:
     """``digest``, ``item_id`` and ``matched_words`` of every alignment that is an overlap."""
     items = _seeded(benchmark.select("item_id", "text").distinct(), overlap.masks)
     items = store(items.drop("text").withColumn("item", F.monotonically_increasing_id()), scratch)
@@ -101,7 +103,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, scratch:
 
 
 def _seeded(rows: DataFrame, masks: tuple[str, ...], sieve: np.ndarray | None = None) -> DataFrame:
-    """The rows that have seeds which pass the ``sieve``, with those ``seeds`` and their ``words``."""
+    """The rows with ``seeds`` that pass the ``sieve``, with those and with their ``words``."""
     shared = rows.sparkSession.sparkContext.broadcast(sieve)
 
     def seed(texts: list[str]) -> pa.Array:
@@ -111,11 +113,11 @@ def _seeded(rows: DataFrame, masks: tuple[str, ...], sieve: np.ndarray | None =
             seeds = grams(hashes, [place for place, sign in enumerate(mask) if sign == "1"])
             passed = _passing(seeds.values, shared.value)
             owners = np.searchsorted(seeds.offsets, passed, side="right") - 1
-            found.append((owners, seeds.values[passed].view(np.int64), passed - seeds.offsets[owners]))
+            found.append((owners, seeds.values[passed], passed - seeds.offsets[owners]))
         owners, seeds, places = map(np.concatenate, zip(*found))
         order = np.argsort(owners, kind="stable")
         by_text = Ragged.of_lengths(order, np.bincount(owners, minlength=len(texts)))
-        entries = as_struct(seed=seeds[order], place=places[order].astype(np.int32))
+        entries = as_struct(seed=seeds[order].view(np.int64), place=places[order].astype(np.int32))
         return as_struct(
             words=hashes.where((by_text.lengths > 0)[hashes.rows]).to_arrow(),
             seeds=pa.ListArray.from_arrays(pa.array(by_text.offsets, pa.int32()), entries),
@@ -148,7 +150,7 @@ def _passing(seeds: np.ndarray, sieve: np.ndarray | None) -> np.ndarray:
 
 
 def _verified(aligned: DataFrame, overlap: Overlap) -> DataFrame:
-    """Compare each document's ``passage`` with the item's ``words``, which begin at its ``shift``."""
+    """Compare each ``passage`` with the item's ``words``, which begin at its ``shift``."""
     length = F.size("words")
     facing = F.slice("words", F.greatest(-F.col("shift"), F.lit(0)) + 1, length)
     equal = F.zip_with("passage", facing, lambda one, other: one == other)

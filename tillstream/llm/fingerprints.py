@@ -4,9 +4,9 @@ Each paragraph is hashed to a vector of 64 lanes, and a document's fingerprint i
 paragraphs' vectors modulo 2**32, written in hexadecimal. Sums ignore order but not repeats, and a
 paragraph can be added or taken out without reading the rest of the document.
 
-A paragraph's lanes are the bytes of its SHA-512, centred on zero. That leaves the sums room to grow,
-so the cosine of two fingerprints estimates the share of paragraphs that they have in common. Chance
-collisions are out of the question, but the scheme is not meant to resist forgery.
+A paragraph's lanes are the bytes of its SHA-512, centred on zero. That leaves the sums room to
+grow, so the cosine of two fingerprints estimates the share of paragraphs that they have in common.
+Chance collisions are out of the question, but the scheme is not meant to resist forgery.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -85,11 +85,12 @@ def _lanes(written: Column) -> Column:
             lambda lane: (_number(digits, lane, _LANE_DIGITS) + half) % _MODULUS - half,
         )
 
-    return computed_once(F.coalesce(written, F.lit("0" * _LANE_DIGITS * LANES)).cast("binary"), read)
+    zeros = F.lit("0" * _LANE_DIGITS * LANES)
+    return computed_once(F.coalesce(written, zeros).cast("binary"), read)
 
 
 def _number(digits: Column, place: Column, width: int) -> Column:
-    """One of a run of hexadecimal numbers. They are held as bytes, which can be indexed directly."""
+    """One of a run of hexadecimal numbers, held as bytes since those can be indexed directly."""
     return F.conv(F.substring(digits, place * width + 1, width).cast("string"), 16, 10).cast("long")
 
 

@@ -30,8 +30,8 @@ _FURNITURE = set("aside dialog footer form header menu nav".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | set("blockquote dd dt figcaption li p pre".split())
 _CONTAINERS = set("article body center div html main section td".split())
-_OTHER_BLOCKS = set("address caption details dl fieldset figure hr ol summary table th tr ul".split())
-_BLOCKS = _FURNITURE | _PROSE | _CONTAINERS | _OTHER_BLOCKS
+_GROUPINGS = set("address caption details dl fieldset figure hr ol summary table th tr ul".split())
+_BLOCKS = _FURNITURE | _PROSE | _CONTAINERS | _GROUPINGS
 _ENDED_BY = {
     "p": _BLOCKS,
     "li": {"li"},
@@ -69,7 +69,8 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments
     are left out. Character references are decoded, white space within a block becomes one space,
     and blocks are joined by an empty line. A page that is null or has no content gives the empty
-    text. Broken markup is read as far as it goes. ``sigma`` is the width of the smoothing, in lines.
+    text. Broken markup is read as far as it goes. ``sigma`` is the width of the smoothing, in
+    lines.
     """
 
     def extract(sources: list[str]) -> pa.Array:
@@ -262,7 +263,7 @@ def _named_furniture(names: str) -> str:
 
 
 def _text_to_tag_ratios(lines: list[_Line]) -> np.ndarray:
-    """Unlinked characters per tag. If an article has the headline, text outside it counts nothing."""
+    """Unlinked characters per tag. If an article has the headline, only its text counts."""
     headed = {line.block.article for line in _headlines(lines)} - {None}
     return np.array(
         [

@@ -49,8 +49,9 @@ def link_similar(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 
     Documents link if the Jaccard similarity of their sets of shingles is at least ``threshold``.
     Words stand between ASCII white space, with A-Z in lower case. A text with fewer words than a
-    shingle is one shingle. One that is null or has no words links with nothing, not even its copies.
-    Every row is returned, repeated ones too; a null id names a component only if it has no other.
+    shingle is one shingle. One that is null or has no words links with nothing, not even its
+    copies. Every row is returned, repeated ones too; a null id names a component only if it has no
+    other.
     """
     linked, found = attach_by_text(docs, _components(docs, shingle_words, threshold))
     size = F.col(found)["size"]
@@ -143,7 +144,8 @@ def _incidence_matrix(docs: DataFrame, width: int, bound: Fraction, scratch: Fol
 
     def prune(block: pa.Table, columns: pa.Table) -> pa.Table:
         sets = shingle_sets(block["text"].combine_chunks(), width)
-        labels, counts = (Ragged.from_arrow(columns[name]).values for name in ("shingles", "counts"))
+        labels = Ragged.from_arrow(columns["shingles"]).values
+        counts = Ragged.from_arrow(columns["counts"]).values
         rarest_first = labels[np.lexsort((labels, counts))]
         ranks = pc.index_in(sets.values, pa.array(rarest_first)).fill_null(-1).to_numpy()
         shared = Ragged(ranks, sets.offsets).where(ranks >= 0)
@@ -151,8 +153,9 @@ def _incidence_matrix(docs: DataFrame, width: int, bound: Fraction, scratch: Fol
         shared = shared.where(enough[shared.rows])
         ordered = np.sort(shared.rows << 32 | shared.values) & 0xFFFFFFFF
         kept = {name: block[name] for name in ("row", "digest", "doc_id")}
+        sizes = {"size": sets.lengths, "shared": shared.lengths}
         shingles = Ragged(rarest_first[ordered], shared.offsets).to_arrow()
-        return pa.table({**kept, "size": sets.lengths, "shared": shared.lengths, "shingles": shingles})
+        return pa.table({**kept, **sizes, "shingles": shingles})
 
     layout = "row long, digest binary, doc_id long, size long, shared long, shingles array<long>"
     blocks = texts.groupBy("row_block").cogroup(frequencies.groupBy("row_block"))
@@ -166,12 +169,13 @@ def _row_blocks(docs: DataFrame, scratch: Folder) -> tuple[DataFrame, int]:
     """
     length = F.octet_length("text")
     run_bits = F.greatest(F.floor(F.log2(_ROW_BLOCK_BYTES / (length + 256))), F.lit(0)).cast("int")
+    run = F.call_function("shiftright", "row", run_bits)
     measured = Observation()
     texts = (
         docs.groupBy(whole_text().alias("text"))
         .agg(F.min(F.col("doc_id").cast("long")).alias("doc_id"))
         .withColumns({"digest": text_digest(), "row": F.monotonically_increasing_id()})
-        .withColumn("row_block", F.xxhash64(run_bits, F.call_function("shiftright", "row", run_bits)))
+        .withColumn("row_block", F.xxhash64(run_bits, run))
         .observe(measured, F.sum(length).alias("bytes"))
     )
     return store(texts, scratch), measured.get["bytes"] or 0
@@ -190,7 +194,8 @@ def _shared_columns(texts: DataFrame, width: int, total_bytes: int) -> DataFrame
             for row_block in batch["row_block"].unique():
                 own = batch["text"].filter(pc.equal(batch["row_block"], row_block))
                 shingles, counts = np.unique(shingle_sets(own, width).values, return_counts=True)
-                targets, lengths = np.unique((shingles >> 32) * column_blocks >> 32, return_counts=True)
+                ranges = (shingles >> 32) * column_blocks >> 32
+                targets, lengths = np.unique(ranges, return_counts=True)
                 yield pa.record_batch(
                     {
                         "column_block": targets % column_blocks,
@@ -254,7 +259,8 @@ def _linked_rows(matrix: DataFrame, bound: Fraction, scratch: Folder) -> DataFra
 def _prefix_entries(matrix: DataFrame, bound: Fraction) -> DataFrame:
     """Each ``column`` that can be the first that a row has in common with a partner.
 
-    Their overlap is then at most what is left of the row, which bounds the partner's size: ``reach``.
+    Their overlap is then at most what is left of the row, which bounds the partner's size:
+    ``reach``.
     """
     part, whole = bound.numerator, bound.denominator
     length = F.expr(f"shared - (size * {part} + {whole - 1}) div {whole} + 1").cast("int")
@@ -274,7 +280,7 @@ def _in_lanes(rows: DataFrame, key: str, scratch: Folder) -> DataFrame:
 def _tile_links(
     matrix: DataFrame, homes: DataFrame, visits: DataFrame, bound: Fraction, scratch: Folder
 ) -> DataFrame:
-    """Multiply each block with the rows that visit it, and return the links as ``left``, ``right``."""
+    """Multiply each block with the rows that visit it, and return the links found."""
 
     def multiply(tile: pa.Table) -> pa.Table:
         sides = tile.filter(tile["visiting"]), tile.filter(pc.invert(tile["visiting"]))

@@ -48,8 +48,9 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from the ``text`` of all documents that have a ``lang``.
 
-    Repeated rows count again, and a null text counts only towards its language's prior. N-grams that
-    no language has shown are no evidence. Without labelled documents the model knows no language.
+    Repeated rows count again, and a null text counts only towards its language's prior. N-grams
+    that no language has shown are no evidence. Without labelled documents the model knows no
+    language.
     """
     labelled = docs.select(F.col("lang").cast("string").alias("label"), "text").dropna(
         subset="label"
@@ -74,7 +75,7 @@ def fit_languages(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and its probability, ``score``, to every row, from the whole ``text`` alone.
+    """Add ``lang_pred`` and its probability, ``score``, to every row, from its whole ``text``.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model
     knows no language. A tie goes to the language that sorts first.

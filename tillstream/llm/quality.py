@@ -91,8 +91,8 @@ def fit_word_vectors(
 ) -> WordVectors:
     """Random indexing over every whole ``text``, with neighbours up to ``window`` words away.
 
-    Case and runs of punctuation are kept, since they tell prose from junk. The result's size follows
-    from the parameters alone: 8 MB by default.
+    Case and runs of punctuation are kept, since they tell prose from junk. The result's size
+    follows from the parameters alone: 8 MB by default.
     """
     random = np.random.default_rng(seed)
     index_places = random.integers(dimensions, size=(len(_INDEX_SIGNS), 1 << hash_bits), dtype="i2")
@@ -145,8 +145,8 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
     """Add ``score``, the probability of good quality, and ``predicted``: 1 from ``threshold`` on.
 
-    Every row is scored, from its whole ``text`` alone. A null or empty text pools to zeros, and gets
-    the network's score for those.
+    Every row is scored, from its whole ``text`` alone. A null or empty text pools to zeros, and
+    gets the network's score for those.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -1,4 +1,4 @@
-"""The corpus operators as ready-to-run queries over a data folder: functions of (spark, data_dir)."""
+"""The corpus operators as ready-to-run queries: functions of ``(spark, data_dir)``."""
 
 import hashlib
 import os
@@ -121,5 +121,5 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def _digest_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """SHA-256 of each list of ids, as little-endian unsigned 32-bit integers."""
     for lists in batches:
-        digests = [hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in Ragged.from_arrow(lists)]
-        yield pa.array(digests, pa.string())
+        digests = (hashlib.sha256(ids.astype("<u4")) for ids in Ragged.from_arrow(lists))
+        yield pa.array([digest.hexdigest() for digest in digests], pa.string())

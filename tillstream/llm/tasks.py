@@ -85,8 +85,8 @@ def count_by_label(
     """Count over all ``text`` values, in one table of ``cells`` integers for each ``label``.
 
     ``tally(table, texts)`` adds some texts to a table. Each task fills tables of its own, which are
-    added up slice by slice in two steps, so neither the number of tasks nor a common label weighs on
-    any one task. Only the totals come back; callers must bound the number of labels. Labels are
+    added up slice by slice in two steps, so neither the number of tasks nor a common label weighs
+    on any one task. Only the totals come back; callers must bound the number of labels. Labels are
     read as text, and a label without rows has a table of zeros.
     """
     ship_library(rows.sparkSession)

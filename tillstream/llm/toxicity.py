@@ -73,9 +73,9 @@ def fit_toxicity(
 
     The features are the ``max_terms`` hashed words most associated with a grade above 0. Only their
     counts are collected. Where labels are a mere flag, ``split_flag_into`` divides the flagged
-    documents into that many grades, by how often they use the words that predict the flag. Rows with
-    a null id or label teach nothing, a negative grade reads as 0, and a model that has seen no toxic
-    document calls everything clean.
+    documents into that many grades, by how often they use the words that predict the flag. Rows
+    with a null id or label teach nothing, a negative grade reads as 0, and a model that has seen no
+    toxic document calls everything clean.
     """
     sample = labelled_sample(docs, labels, label, max_labelled_rows)
     terms = _associated_terms(sample, max_terms)
@@ -107,9 +107,9 @@ def fit_toxicity(
 def grade_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add to every row, from its whole ``text`` alone, what the model makes of it.
 
-    ``expected_severity`` is the mean grade and ``grade`` the median one. ``toxic_probability`` is the
-    chance of a grade above 0, and ``toxic`` says that it exceeds one half. A null or empty text gets
-    the lowest scores, like any text without the model's terms.
+    ``expected_severity`` is the mean grade and ``grade`` the median one. ``toxic_probability`` is
+    the chance of a grade above 0, and ``toxic`` says that it exceeds one half. A null or empty text
+    gets the lowest scores, like any text without the model's terms.
     """
 
     def grade(texts: list[str]) -> pa.Array:

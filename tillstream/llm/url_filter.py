@@ -93,11 +93,11 @@ class UrlModel:
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add the ``host`` and ``path`` of each ``url``, and the longest fitting ``rule``'s ``verdict``.
+    """Add each ``url``'s ``host`` and ``path``, its longest fitting ``rule`` and that ``verdict``.
 
-    The host follows the first ``://`` and has A-Z in lower case. Both parts are empty for a URL that
-    is null or lacks ``://``. Rule and verdict are null where no rule fits. Between rules of equal
-    length, blocking wins.
+    The host follows the first ``://`` and has A-Z in lower case. Both parts are empty for a URL
+    that is null or lacks ``://``. Rule and verdict are null where no rule fits. Between rules of
+    equal length, blocking wins.
     """
     host, path = (F.regexp_extract(whole_text("url"), _HOST_AND_PATH, part) for part in (1, 2))
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
