@@ -54,7 +54,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     vocabulary = read_vocabulary()
     decoded = decode_tokens(encode_texts(docs, vocabulary), vocabulary)
-    return decoded.withColumn("lossless", F.col("decoded_text") == whole_text()).drop("decoded_text")
+    lossless = F.col("decoded_text") == whole_text()
+    return decoded.withColumn("lossless", lossless).drop("decoded_text")
 
 
 STAGES = [
