@@ -141,7 +141,8 @@ def test_numbers_in_text_fields_keep_their_spelling(spark):
     template = '{"location":{"city":%s},"quantity":-0,"product_id":"2.50","event_id":%s}'
     decoded = decode_events(records(spark, *(template % (text, text) for text in spellings)))
     shown = "record_offset", "event_id", "location.city", "product_id", "quantity"
-    assert values(decoded, *shown) == [(n, text, text, "2.50", 0) for n, text in enumerate(spellings)]
+    expected = [(offset, text, text, "2.50", 0) for offset, text in enumerate(spellings)]
+    assert values(decoded, *shown) == expected
 
 
 def test_another_schema_can_be_given(spark):

@@ -124,7 +124,8 @@ def test_repair_leaves_a_doubtful_record_as_it_is(spark):
 
 
 def test_missing_fields_are_named_in_order(spark):
-    events = stored(spark, event(currency=None, event_id=None), event(customer_id="", location=None))
+    complete = event(customer_id="", location=None)
+    events = stored(spark, event(currency=None, event_id=None), complete)
     assert values(quality.required_fields(events), "missing_fields") == [("event_id,currency",)]
 
 
@@ -155,7 +156,7 @@ def test_limits_include_their_ends(spark):
 def test_a_timestamp_is_misshapen_or_impossible(spark):
     texts = [None, "2024-01-01T10:00:00+01:00", "2024-01-01 10:00:00Z", "2024-02-30T10:00:00Z"]
     faults = quality.timestamp_faults(stored(spark, *(event(timestamp=text) for text in texts)))
-    assert values(faults, "timestamp", "problem") == [(texts[2], "format"), (texts[3], "impossible")]
+    assert values(faults, "timestamp", "problem") == list(zip(texts[2:], ["format", "impossible"]))
 
 
 def test_half_discounted_and_half_of_the_categories_are_both_implausible(spark):

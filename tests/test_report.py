@@ -176,7 +176,8 @@ def test_the_preview_shows_the_earliest_events(spark):
 
 def test_the_total_stands_still_during_empty_batches(spark):
     events = [sale(float(number), batch_id=number) for number in (1, 2, 6, 8)]
-    assert values(batches.idle_stretches(purchases(spark, *events))) == [(3, 5, 3, 3.0), (7, 7, 1, 9.0)]
+    stretches = batches.idle_stretches(purchases(spark, *events))
+    assert values(stretches) == [(3, 5, 3, 3.0), (7, 7, 1, 9.0)]
 
 
 def test_amounts_of_any_finite_size_count(spark):

@@ -58,7 +58,8 @@ def test_an_enormous_sale_at_full_price_is_no_discount(spark):
 
 @pytest.mark.parametrize("block_size", [1, 256])
 def test_pairs_are_counted_once_per_basket_and_the_guest_has_none(spark, block_size):
-    baskets = {("ann", 1): "aab", ("ann", 2): "abc", ("", 1): "a", ("bo", 1): "c", ("guest", 1): "ac"}
+    baskets = {("ann", 1): "aab", ("ann", 2): "abc", ("", 1): "a", ("bo", 1): "c"}
+    baskets["guest", 1] = "ac"
     sold = [
         sale(1.0, day=f"2024-01-0{day}", customer_id=customer, product_id=product)
         for (customer, day), products in baskets.items()

@@ -92,7 +92,7 @@ def pending_stream(spark, folder, *batches):
     return stream_parquet(spark, folder, PENDING_PURCHASE, max_files_per_batch=1)
 
 
-def test_a_failed_delivery_leaves_error_lines_and_is_sent_again(spark, folder, tmp_path, monkeypatch):
+def test_a_failed_delivery_is_logged_and_sent_again(spark, folder, tmp_path, monkeypatch):
     def outage(*arguments):
         raise ConnectionError("made-up outage")
 
@@ -119,7 +119,8 @@ def test_the_producers_own_log_can_be_reconciled_with_the_topic(spark, folder, t
     topic = FolderTopic(folder / "topic", max_value_bytes=1000)
     job = PublishJob(folder / "log", folder / "checkpoint", topic=topic)
     lines = job.run(pending_stream(spark, tmp_path / "pending", *batches))
-    assert values(lines, "event_id", "log_level") == [(None, "info"), ("b", "info"), ("large", "error")]
+    levels = values(lines, "event_id", "log_level")
+    assert levels == [(None, "info"), ("b", "info"), ("large", "error")]
     assert job.published == 2 and reconcile(lines, topic.records()).isEmpty()
 
     (topic.folder / topic.folder.names()[0]).remove()
@@ -131,10 +132,8 @@ def test_every_send_is_logged_beside_its_record(spark, tmp_path):
     lines = producer_send_log(spark, write_tables(tmp_path, rows)).collect()
     sent = Counter(purchase["event_id"] for purchase in rows["pending_purchases"])
     assert Counter(line.event_id for line in lines) == sent
-    assert {(line.log_level, line.value_bytes > 1024, line.record_offset is None) for line in lines} == {
-        ("info", False, False),
-        ("error", True, True),
-    }
+    kinds = {(row.log_level, row.value_bytes > 1024, row.record_offset is None) for row in lines}
+    assert kinds == {("info", False, False), ("error", True, True)}
     assert all(line.stored_event_id == line.event_id for line in lines if not line.error_text)
 
 

@@ -69,7 +69,7 @@ def line_total(quantity: Column, unit_price: Column, discount: Column) -> Column
 def differs_from_line_total(
     recorded: Column, quantity: Column, unit_price: Column, discount: Column, tolerance: Decimal
 ) -> Column:
-    """Whether a double is further than ``tolerance`` from the :func:`line_total` of finite inputs."""
+    """Whether a double is more than ``tolerance`` off the :func:`line_total` of finite inputs."""
     fits, exact, rough = _line_total(quantity, unit_price, discount)
     slack = F.greatest(F.abs(recorded) * _ROUNDING_ERROR, F.lit(float(tolerance)))
     exactly = F.abs(_in_cents(recorded) - exact) > F.lit(tolerance)

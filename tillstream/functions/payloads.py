@@ -44,7 +44,8 @@ def sealed_text(payload: Column) -> Column:
 
 def quote_numbers(json_text: Column, mark: Column) -> Column:
     """Turn every number into a string that holds its very digits between two ``mark``."""
-    return F.regexp_replace(json_text, F.lit(_UP_TO_NUMBER), F.format_string('$1"~%s~$2~%s~"', mark, mark))
+    quoted = F.format_string('$1"~%s~$2~%s~"', mark, mark)
+    return F.regexp_replace(json_text, F.lit(_UP_TO_NUMBER), quoted)
 
 
 def unquote_numbers(text: Column, mark: Column) -> Column:

@@ -29,7 +29,7 @@ REQUIRED_FIELDS = (
 )
 FRACTIONAL_FIELDS = ("unit_price", "total_amount", "discount_percentage")
 
-# Date, time and offset written out: as the producers write them, and in any way that ISO-8601 allows.
+# Date, time and offset written out: as the producers write them, and as ISO-8601 allows.
 WIRE_TIMESTAMP = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)\z"
 ISO_TIMESTAMP = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 

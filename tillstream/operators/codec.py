@@ -125,7 +125,7 @@ def _texts_in(value: Column, kind: DataType) -> list[Column]:
 
 
 def _as_spelled(typed: Column, spelled: Column, kind: DataType, mark: Column) -> Column:
-    """A value with its texts taken from the reading that had the numbers quoted, if there was one."""
+    """A value with its texts taken from the reading with quoted numbers, if there was one."""
     if isinstance(kind, StringType):
         return F.coalesce(payloads.unquote_numbers(spelled, mark), typed)
     if isinstance(kind, StructType):

@@ -96,10 +96,11 @@ class EventArchive:
     def _folders(self) -> DataFrame:
         """Each ``folder`` with its files, its deliveries and whether it ``is_current``."""
         reader = self._folder.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        parent = F.regexp_replace("path", r"/[^/]+\z", "")
         folders = (
             reader.load(self._folder.path)
             .groupBy(
-                F.substring_index(F.regexp_replace("path", r"/[^/]+\z", ""), "/", -2).alias("folder"),
+                F.substring_index(parent, "/", -2).alias("folder"),
                 _path_part("path", 1).alias("date_folder"),
                 _path_part("path", 2).cast("long").alias("first"),
                 _path_part("path", 3).cast("long").alias("last"),

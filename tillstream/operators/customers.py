@@ -101,7 +101,9 @@ def customer_sessions(purchases: DataFrame, gap: str = "30 minutes") -> DataFram
     sessions = (
         attributable(purchases)
         .groupBy("customer_id", F.session_window("event_timestamp", gap))
-        .agg(F.count("*").alias("event_count"), money.total_or_zero("amount").alias("session_total"))
+        .agg(
+            F.count("*").alias("event_count"), money.total_or_zero("amount").alias("session_total")
+        )
     )
     return sessions.select(
         "customer_id",

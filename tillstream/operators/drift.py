@@ -21,7 +21,8 @@ def schema_drift(records: DataFrame) -> DataFrame:
     """
     kind = payloads.json_type(F.col("token"))
     type_bit = F.create_map(*(F.lit(part) for pair in _TYPE_BITS.items() for part in pair))[kind]
-    seen = [F.when(F.bit_or("type_bit").bitwiseAND(bit) > 0, name) for name, bit in _TYPE_BITS.items()]
+    bits_seen = F.bit_or("type_bit")
+    seen = [F.when(bits_seen.bitwiseAND(bit) > 0, name) for name, bit in _TYPE_BITS.items()]
     fields = _fields(records).select("field_path", "arrived_at", type_bit.alias("type_bit"))
     return fields.groupBy("field_path").agg(
         F.col("field_path").isin(*KNOWN_PATHS).alias("is_known"),

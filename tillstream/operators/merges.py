@@ -17,7 +17,8 @@ def backfill(events_table: Folder, records: DataFrame) -> DataFrame:
 
     Returns each record's ``merge_action``: ``inserted`` for the first record of a new id,
     ``repeat`` for its others, ``already_stored``, or ``no_id`` where there is no telling. If a run
-    dies while its files are being committed, the next one adds just the events that are still missing.
+    dies while its files are being committed, the next one adds just the events that are still
+    missing.
     """
     stored = events_table.spark.read.schema(STORED_EVENT).parquet(events_table.path)
     next_batch_id = stored.agg(F.coalesce(F.max("batch_id") + 1, F.lit(0))).scalar()

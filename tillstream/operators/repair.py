@@ -36,11 +36,12 @@ def repair(
 ) -> DataFrame:
     """Rewrite the quarantined records that a fixed list of repairs makes valid.
 
-    ``repairs`` names those made: ``renamed_field``, ``retyped_value`` for a quoted number or flag or
-    a whole quantity with a point, and ``timestamp_layout`` for a space in place of the T or a missing
-    offset, which means UTC. Such a record has no ``violations`` any more, and can be published with
-    its new ``key`` and ``value``. No value is guessed, changed or left out: any other record keeps
-    its payload and its violations. ``quarantined_for`` always has the earlier ones.
+    ``repairs`` names those made: ``renamed_field``, ``retyped_value`` for a quoted number or flag
+    or a whole quantity with a point, and ``timestamp_layout`` for a space in place of the T or a
+    missing offset, which means UTC. Such a record has no ``violations`` any more, and can be
+    published with its new ``key`` and ``value``. No value is guessed, changed or left out: any
+    other record keeps its payload and its violations. ``quarantined_for`` always has the earlier
+    ones.
     """
     held = quarantine.withColumnRenamed("violations", "quarantined_for")
     events = _with_spellings(held, [*_UNAMBIGUOUS, *renamed_fields])

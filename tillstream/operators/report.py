@@ -30,8 +30,8 @@ def stored_reports(
     """One row per line of each batch's report: ``batch_id`` and the :data:`LINE_COLUMNS`.
 
     The ``label`` of a line is the date in the summary, the event id in the details, the category in
-    the ranking and the whole text in the footer. The purchases are read twice: once for the details,
-    and once for the totals by date and category from which everything else follows.
+    the ranking and the whole text in the footer. The purchases are read twice: once for the
+    details, and once for the totals by date and category from which everything else follows.
     """
     cells = _cells(purchases).repartition("batch_id")
     days = accumulate(_summary(cells), "batch_id", {"running_total": Running.amount("amount")})

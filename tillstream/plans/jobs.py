@@ -180,7 +180,7 @@ FROM decoded GROUP BY event_date, partition_id
 def compact_archive(
     spark: SparkSession, data_dir: str, deliveries: int = 4, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Archive the stored events by date in several deliveries, and merge each date's small files."""
+    """Archive the stored events by date in several deliveries, and merge the small files."""
     events = with_event_time(read_table(spark, data_dir, "purchase_events"))
     archive = EventArchive(work_folder(spark, "archive"), events.schema)
     for number in range(deliveries):
@@ -196,9 +196,9 @@ def compact_archive(
         F.count_distinct("batch_id").alias("batch_count"),
         total("amount").alias("amount_total"),
     )
-    for files in (before, after):
-        same_date = F.col("event_date").eqNullSafe(F.col("date"))
-        content = content.join(files.withColumnRenamed("event_date", "date"), same_date).drop("date")
+    for counts in (before, after):
+        files = counts.withColumnRenamed("event_date", "date")
+        content = content.join(files, F.equal_null("event_date", "date")).drop("date")
     return as_doubles(content)
 
 

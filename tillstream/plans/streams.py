@@ -250,7 +250,8 @@ ordered AS (
     SELECT *, row_number() OVER (PARTITION BY event_id
                                  ORDER BY arrived_at, partition_id, record_offset) = 1 AS counts
     FROM validated
-    WHERE violations IN ('', 'timestamp') AND event_timestamp IS NOT NULL AND {sql.HAS_ISO_TIMESTAMP}
+    WHERE violations IN ('', 'timestamp') AND event_timestamp IS NOT NULL
+      AND {sql.HAS_ISO_TIMESTAMP}
 )
 SELECT event_date, coalesce(sum(amount) FILTER (counts), 0)::DOUBLE AS daily_total,
        count(*) FILTER (counts) AS transaction_count,

@@ -25,10 +25,11 @@ log = logging.getLogger(__name__)
 class PublishJob(PerBatchJob):
     """Price pending purchases and publish them as JSON, keyed by customer.
 
-    The job's own output is a log with a line for each send, which has the columns of ``publish_log``
-    and can be reconciled with the topic. A value that is too large for the topic gets an error line,
-    and the others are still sent. If a whole delivery fails, each of its sends gets an error line
-    and the job ends; the next run sends that batch again. ``published`` counts this run's records.
+    The job's own output is a log with a line for each send, which has the columns of
+    ``publish_log`` and can be reconciled with the topic. A value that is too large for the topic
+    gets an error line, and the others are still sent. If a whole delivery fails, each of its sends
+    gets an error line and the job ends; the next run sends that batch again. ``published`` counts
+    this run's records.
     """
 
     topic: Topic = field(kw_only=True)
@@ -59,11 +60,11 @@ class PublishJob(PerBatchJob):
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         if self.table.partition(batch_id).exists():
             return
-        limit = self.topic.max_value_bytes
+        name, limit = f"{self.producer_id}-{batch_id:010d}", self.topic.max_value_bytes
         fits = F.col("value_bytes") <= limit
         with cached(rows.withColumn("value_bytes", F.length("value").cast("long"))) as sends:
             try:
-                delivery = self.topic.publish(sends.where(fits), f"{self.producer_id}-{batch_id:010d}")
+                delivery = self.topic.publish(sends.where(fits), name)
             except Exception as failure:
                 self._log_failure(sends, batch_id, failure)
                 raise

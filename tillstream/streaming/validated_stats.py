@@ -72,13 +72,15 @@ class ValidatedStatsJob(PerBatchJob):
             counted = changes.where(F.isnotnull("event_id") & F.col("counts_now")).select(
                 "event_id", "first.event_date", amount, "replaces", "first_seen"
             )
-            # A batch that is repeated adds the same rows again, and a lookup takes only one of them.
+            # A repeated batch adds the same rows again, and a lookup takes only one of them.
             stored = counted.drop("replaces").withColumn("batch_id", F.lit(batch_id).cast("long"))
             stored.write.parquet((self.output / "counted").path, "append", ["first_seen"])
             valid_counts = changes.where(F.isnull("event_id")).select("event_date", "valid_count")
             self.table.write(batch_id, self._totals_after(batch_id, counted, valid_counts))
 
-    def _totals_after(self, batch_id: int, counted: DataFrame, valid_counts: DataFrame) -> DataFrame:
+    def _totals_after(
+        self, batch_id: int, counted: DataFrame, valid_counts: DataFrame
+    ) -> DataFrame:
         before = self.table.latest(before=batch_id).select(
             "event_date",
             F.col("daily_total").alias("amount"),
