@@ -36,6 +36,12 @@ LAYOUTS = {
     "sections": f"""<div><ul>{LINKS}</ul></div><div><h1>{TITLE}</h1>
         <section><p>{BLOCKS[0]}<p>{BLOCKS[1]}</section><section><p>{BLOCKS[2]}<p>{BLOCKS[3]}""",
     "wrapped": f"<form><article><h1>{TITLE}</h1>{PARAGRAPHS}</article><p>{OTHER}</p></form>",
+    "misnamed": f"""<div class="content-sidebar-wrap"><div><h1>{TITLE}</h1>{PARAGRAPHS}</div>
+        <div class="sidebar"><p>{prose(4, 300)}</p></div></div>""",
+    "nested": f"""<div><h1>{TITLE}</h1>{PARAGRAPHS}<p>{"<a href=x>Share</a> " * 4}</p>
+        <div><div><b>Ann</b><p>{OTHER}</p></div><div><b>Bo</b><p>{OTHER}</p></div></div></div>""",
+    "boxed": f"""<div><h1>{TITLE}</h1>{"".join(f"<div><p>{block}</div>" for block in BLOCKS)}</div>
+        <div><h3>About</h3><p>{OTHER}</p></div>""",
     "bare": f"<h1>{TITLE}</h1>{PARAGRAPHS}",
 }
 

@@ -9,6 +9,7 @@ page furniture, does not count towards a ratio.
 
 import re
 from collections import Counter
+from collections.abc import Container, Iterable
 from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -52,6 +53,7 @@ _FURNITURE_WORDS = set(
 )
 # A name such as "has-sidebar" or "tag-cookies" describes an element, and does not say what it is.
 _DESCRIBING_WORDS = {"category", "has", "no", "tag", "with", "without"}
+_WRAPPERS = {"form", "sidebar", "widget"}
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -59,6 +61,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _ENDLESS_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 _MAX_LINK_SHARE = 0.7
+_MAX_TAGS_OF_LINKED_TEXT = 6
 _HEADLINE_BONUS = 3
 _ARTICLE_BONUS = 3
 
@@ -81,16 +84,14 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
 
 
 def main_text(html: str, sigma: float = 1.0) -> str:
-    reader = _LineReader()
-    reader.feed(_ENDLESS_REFERENCE.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}")))
-    reader.close()
-    ratios = _text_to_tag_ratios(reader.lines)
+    lines = _read_lines(html)
+    ratios = _text_to_tag_ratios(lines)
     if not ratios.any():
         return ""
     smoothed = smooth(np.log1p(ratios), sigma)
     threshold = min(two_means_threshold(smoothed), smoothed[ratios > 0].max())
     dense = np.flatnonzero((smoothed >= threshold) & (ratios > 0)).tolist()
-    return "\n\n".join(line.text for line in _content(reader.lines, dense))
+    return "\n\n".join(line.text for line in _content(lines, dense))
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -125,9 +126,17 @@ class _Element:
     furniture: str = ""
     unseen: bool = False
     link: bool = False
+    position: tuple[int, int] = (0, 0)
     first_line: int = 0
     end_line: int = 0
 
+    @property
+    def is_one_line(self) -> bool:
+        return self.end_line - self.first_line == 1
+
+    def is_twin_of(self, other: "_Element") -> bool:
+        return (self.parent, self.tag, self.classes) == (other.parent, other.tag, other.classes)
+
 
 @dataclass(slots=True)
 class _Line:
@@ -138,24 +147,44 @@ class _Line:
 
     @property
     def is_furniture(self) -> bool:
-        """Declared as furniture, or nearly all links without being a paragraph or a heading."""
-        is_text = self.block.tag == "p" or self.block.tag in _HEADINGS
+        """Declared as furniture, or nearly all links and no mere linked paragraph or heading."""
+        is_text = self.block.tag in ("p", *_HEADINGS) and self.tags <= _MAX_TAGS_OF_LINKED_TEXT
         return bool(self.block.furniture) or (self.link_share > _MAX_LINK_SHARE and not is_text)
 
     @property
     def region(self) -> _Element:
         """The article that the line is in, or else the container that it is a paragraph of."""
         container = self.block.container
-        if container is self.block and container.end_line - container.first_line == 1:
+        if container is self.block and container.is_one_line:
             container = (container.parent or container).container
         return self.block.article or container
 
 
+def _read_lines(html: str) -> list[_Line]:
+    """The page's lines. A "form" or "sidebar" around its only headline is just a wrapper."""
+    html = _ENDLESS_REFERENCE.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}"))
+    lines = _LineReader().read(html)
+    headlines = [line.block for line in lines if line.block.tag == "h1"]
+    if len(headlines) != 1 or headlines[0].furniture not in _WRAPPERS:
+        return lines
+    wrappers, element = set(), headlines[0]
+    while element.furniture:
+        wrappers.add(element.position)
+        element = element.parent
+    unwrapped = _LineReader(wrappers).read(html)
+    gained = _text_to_tag_ratios(unwrapped).sum() > 2 * _text_to_tag_ratios(lines).sum()
+    return unwrapped if gained else lines
+
+
 class _LineReader(HTMLParser):
-    """Turns parser events into lines, closing elements whose end tags are missing."""
+    """Turns parser events into lines, closing elements whose end tags are missing.
 
-    def __init__(self) -> None:
+    The elements that start at the positions ``wrappers`` are not taken for furniture.
+    """
+
+    def __init__(self, wrappers: Container[tuple[int, int]] = ()):
         super().__init__()
+        self._wrappers = wrappers
         self.lines: list[_Line] = []
         self._current = root = _Element("")
         root.block = root.container = root
@@ -195,9 +224,11 @@ class _LineReader(HTMLParser):
         """Read ``<![...>`` as a comment, as browsers do. The base class raises on unknown ones."""
         return self.parse_bogus_comment(i, report)
 
-    def close(self) -> None:
-        super().close()
+    def read(self, html: str) -> list[_Line]:
+        self.feed(html)
+        self.close()
         self._close_through("")
+        return self.lines
 
     def _child(self, tag: str, attributes: dict[str, str | None]) -> _Element:
         parent = self._current
@@ -206,7 +237,9 @@ class _LineReader(HTMLParser):
         child.link = parent.link or (tag == "a" and "href" in attributes)
         child.block = child if tag in _BLOCKS and not child.unseen else parent.block
         child.container = child if tag in _CONTAINERS else parent.container
-        child.furniture = _furniture(tag, attributes, parent)
+        child.position = self.getpos()
+        if child.position not in self._wrappers:
+            child.furniture = _furniture(tag, attributes, parent)
         child.article = parent.article or (child if tag == "article" else None)
         return child
 
@@ -280,30 +313,37 @@ def _headlines(lines: list[_Line]) -> list[_Line]:
 
 
 def _content(lines: list[_Line], dense: list[int]) -> list[_Line]:
-    """The lines of the region that the dense lines vote for, and of its look-alike siblings."""
+    """The lines of the region that the dense lines vote for, and of those that continue it."""
     votes = Counter()
     for number in dense:
         votes[lines[number].region] += len(lines[number].text)
     headed = {line.region for line in _headlines(lines)}
     for region in votes:
-        votes[region] *= _HEADLINE_BONUS if region in headed else 1
+        after_headline = region.first_line and _headlines([lines[region.first_line - 1]])
+        votes[region] *= _HEADLINE_BONUS if region in headed or after_headline else 1
         votes[region] *= _ARTICLE_BONUS if region.tag in ("article", "main") else 1
     best = max(votes, key=votes.get)
-    alike = [
-        region
-        for region in votes
-        if (region.parent, region.tag, region.classes) == (best.parent, best.tag, best.classes)
-        and (region is best or region.classes or region.tag != "div")
-    ]
-    if best.tag == "section" and len(alike) > 1:
-        alike = [best.parent]
-    start, end = alike[0].first_line, alike[-1].end_line
+    parts = _parts_of(best, votes, lines)
 
     # Unless the page says where its article ends, sparse lines at the edges are not part of it.
-    if not best.article:
-        dense_lines = set(dense)
-        solid = [n for n in range(start, end) if n in dense_lines or lines[n].block.tag in _PROSE]
-        start, end = solid[0], solid[-1] + 1
+    is_dense = set(dense).__contains__
+    solid = [
+        number
+        for number, line in enumerate(lines)
+        if line.region in parts and (best.article or is_dense(number) or line.block.tag in _PROSE)
+    ]
+    start, end = solid[0], solid[-1] + 1
     if start and best not in headed and lines[start - 1].block.tag == "h1":
         start -= 1
     return [line for line in lines[start:end] if not line.is_furniture]
+
+
+def _parts_of(best: _Element, voted: Iterable[_Element], lines: list[_Line]) -> set[_Element]:
+    """The regions that an article is spread over: sections, like boxes or a box per paragraph."""
+    if best.is_one_line and not best.article:
+        regions = (line.region for line in lines)
+        return {region for region in regions if region.is_one_line and region.is_twin_of(best)}
+    if not best.classes and best.tag in ("div", "td"):
+        return {best}
+    twins = {region for region in voted if region.is_twin_of(best)}
+    return twins | {best.parent} if best.tag == "section" and len(twins) > 1 else twins
