@@ -1,7 +1,7 @@
 import random
 import re
 import string
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -28,7 +28,7 @@ LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 def brute_force(texts, width, percent):
-    """The size and the component of each text, from every pair that shares a shingle."""
+    """Each text's size, component and number of links, from every pair that shares a shingle."""
     sets, holders = [], defaultdict(list)
     for number, text in enumerate(texts):
         words = re.findall("[^\x20\x09-\x0d]+", (text or "").translate(LOWER))
@@ -41,17 +41,15 @@ def brute_force(texts, width, percent):
         (a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
     ]
     components = least_reachable(range(len(texts)), links)
-    return [(len(shingles), components[number]) for number, shingles in enumerate(sets)]
-
-
-def sizes_and_components(result):
-    return [(row.n_shingles, row.component_id) for row in in_order(result)]
+    degrees = Counter(number for link in links for number in link)
+    return [(len(shingles), components[n], degrees[n]) for n, shingles in enumerate(sets)]
 
 
 def test_the_query_equals_brute_force(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     texts = [row.text for row in in_order(read_corpus_table(spark, data_dir, "documents"))]
-    assert sizes_and_components(similar_documents(spark, data_dir)) == brute_force(texts, 4, 85)
+    found = [row[1:] for row in in_order(similar_documents(spark, data_dir))]
+    assert found == [row[:2] for row in brute_force(texts, 4, 85)]
 
 
 @pytest.mark.parametrize("width, percent", [(5, 80), (2, 70)])
@@ -68,12 +66,13 @@ def test_families_around_the_threshold_lose_no_link_in_tiny_blocks(
         length = len(parent.split())
         edited = replacing(parent, chance.sample(range(length), chance.choice((1, 1, 2, 7))), seed)
         texts.append(" ".join(edited.split()[chance.choice((0, 0, 3)) :]))
+    texts += [*texts[::9], None, None]
     chance.shuffle(texts)
 
     expected = brute_force(texts, width, percent)
-    assert 10 < len({component for _, component in expected}) < 250
-    result = link_similar(documents(spark, texts), width, percent / 100)
-    assert sizes_and_components(result) == expected
+    assert 10 < len({component for _, component, _ in expected}) < 250
+    result = link_similar(documents(spark, texts), width, percent / 100, count_links=True)
+    assert [row[2:] for row in in_order(result)] == expected
 
 
 def test_odd_rows(spark):

@@ -20,7 +20,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, GroupedData, Observation
 from pyspark.sql import functions as F
 
 from tillstream.llm.components import find_roots, with_root
@@ -44,7 +44,9 @@ _ROW_WEIGHT = 1 << 10
 _PANEL_COLUMNS = 4096
 
 
-def link_similar(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def link_similar(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, count_links: bool = False
+) -> DataFrame:
     """Add ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that links lead to.
 
     Documents link if the Jaccard similarity of their sets of shingles is at least ``threshold``.
@@ -52,11 +54,20 @@ def link_similar(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
     shingle is one shingle. One that is null or has no words links with nothing, not even its
     copies. Every row is returned, repeated ones too; a null id names a component only if it has no
     other.
+
+    ``count_links`` also adds ``n_links``, the number of other rows that each links with. That takes
+    every tile of a group of near copies, so its cost grows with the square of the largest group.
     """
-    linked, found = attach_by_text(docs, _components(docs, shingle_words, threshold))
-    size = F.col(found)["size"]
-    component = F.when(size > 0, F.col(found).component_id).otherwise(F.col("doc_id"))
-    return linked.withColumns({"n_shingles": size, "component_id": component}).drop(found)
+    linked, name = attach_by_text(docs, _components(docs, shingle_words, threshold, count_links))
+    found = F.col(name)
+    has_words = found["size"] > 0
+    results = {
+        "n_shingles": found["size"],
+        "component_id": F.when(has_words, found.component_id).otherwise(F.col("doc_id")),
+    }
+    if count_links:
+        results["n_links"] = F.when(has_words, found.n_links).otherwise(0)
+    return linked.withColumns(results).drop(name)
 
 
 def drop_similar(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -119,8 +130,10 @@ def spanning_links(linked: np.ndarray) -> Iterator[tuple[int, int]]:
             trees[np.isin(trees, reached)] = reached[0]
 
 
-def _components(docs: DataFrame, width: int, threshold: float) -> DataFrame:
-    """``digest``, ``size``, ``root`` and ``component_id`` of each distinct text."""
+def _components(
+    docs: DataFrame, width: int, threshold: float, count_links: bool = False
+) -> DataFrame:
+    """``digest``, ``size``, ``root``, ``component_id`` and perhaps ``n_links`` of each text."""
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     bound = Fraction(threshold).limit_denominator(1_000_000)
@@ -128,10 +141,13 @@ def _components(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     with scratch_space(docs.sparkSession) as scratch:
         with scratch_space(docs.sparkSession) as bulky:
             matrix = store(_incidence_matrix(docs, width, bound, bulky), scratch)
-        roots = _linked_rows(matrix.where(F.col("shared") > 0), bound, scratch)
-        rooted = with_root(matrix.select("row", "digest", "doc_id", "size"), roots, "row", "root")
-        least = store(rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")), scratch)
-        return store(rooted.join(least, "root").select("digest", "size", "root", "component_id"))
+        product = _BlockedProduct(matrix.where(F.col("shared") > 0), bound, scratch)
+        texts = with_root(matrix.drop("shared", "shingles"), product.roots(), "row", "root")
+        least = store(texts.groupBy("root").agg(F.min("doc_id").alias("component_id")), scratch)
+        if count_links:
+            texts = texts.join(product.partners(), "row", "left")
+            texts = texts.withColumn("n_links", F.expr("coalesce(partners, 0) + copies - 1"))
+        return store(texts.join(least, "root").drop("row", "doc_id", "copies", "partners"))
 
 
 def _incidence_matrix(docs: DataFrame, width: int, bound: Fraction, scratch: Folder) -> DataFrame:
@@ -152,12 +168,15 @@ def _incidence_matrix(docs: DataFrame, width: int, bound: Fraction, scratch: Fol
         enough = shared.lengths * bound.denominator >= sets.lengths * bound.numerator
         shared = shared.where(enough[shared.rows])
         ordered = np.sort(shared.rows << 32 | shared.values) & 0xFFFFFFFF
-        kept = {name: block[name] for name in ("row", "digest", "doc_id")}
+        kept = {name: block[name] for name in ("row", "digest", "doc_id", "copies")}
         sizes = {"size": sets.lengths, "shared": shared.lengths}
         shingles = Ragged(rarest_first[ordered], shared.offsets).to_arrow()
         return pa.table({**kept, **sizes, "shingles": shingles})
 
-    layout = "row long, digest binary, doc_id long, size long, shared long, shingles array<long>"
+    layout = (
+        "row long, digest binary, doc_id long, copies long, "
+        "size long, shared long, shingles array<long>"
+    )
     blocks = texts.groupBy("row_block").cogroup(frequencies.groupBy("row_block"))
     return blocks.applyInArrow(prune, layout)
 
@@ -173,7 +192,7 @@ def _row_blocks(docs: DataFrame, scratch: Folder) -> tuple[DataFrame, int]:
     measured = Observation()
     texts = (
         docs.groupBy(whole_text().alias("text"))
-        .agg(F.min(F.col("doc_id").cast("long")).alias("doc_id"))
+        .agg(F.min(F.col("doc_id").cast("long")).alias("doc_id"), F.count("*").alias("copies"))
         .withColumns({"digest": text_digest(), "row": F.monotonically_increasing_id()})
         .withColumn("row_block", F.xxhash64(run_bits, run))
         .observe(measured, F.sum(length).alias("bytes"))
@@ -221,39 +240,76 @@ def _shared_columns(texts: DataFrame, width: int, total_bytes: int) -> DataFrame
     return dealt.groupBy("column_block").applyInArrow(add_up, layout)
 
 
-def _linked_rows(matrix: DataFrame, bound: Fraction, scratch: Folder) -> DataFrame:
-    """The union-find's roots for all links among the rows."""
-    # Similar rows are likely to have the same least hash, and so to share a block.
-    anchored = matrix.select("row", "shared", F.array_min("shingles").alias("anchor"))
-    homes = _in_lanes(anchored, "anchor", scratch)
-    homes = store(homes.select("row", F.xxhash64("anchor", "lane").alias("block")), scratch)
-    entries = store(_prefix_entries(matrix, bound).join(homes, "row"), scratch)
-
-    def multiply(visits: DataFrame) -> DataFrame:
-        return _tile_links(matrix, homes, visits, bound, scratch)
-
-    most_central = F.max(F.struct("reach", "row", "shared")).alias("pivot")
-    pivots = entries.groupBy("column").agg(most_central)
-    pivots = store(pivots.select("column", "pivot.row", "pivot.shared"), scratch)
-    visits = entries.select("column", "block").join(pivots, "column").drop("column").distinct()
-    roots = find_roots(multiply(store(visits, scratch)), scratch)
-
-    # Of two rows that share a column and not a component, one is outside the pivot's component.
-    rooted = with_root(entries, roots, "row", "root")
-    hosts = with_root(pivots, roots, "row", "host").select("column", "host")
-    strays = rooted.join(hosts, "column").where(F.col("root") != F.col("host")).drop("block")
-    postings = rooted.groupBy("column", "block").agg(
-        F.min("size").alias("least_size"),
-        F.max("reach").alias("most_reach"),
-        F.when(F.min("root") == F.max("root"), F.min("root")).alias("only_root"),
-    )
-    possible = strays.join(postings, "column").where(
-        (F.col("least_size") <= F.col("reach"))
-        & (F.col("size") <= F.col("most_reach"))
-        & ~F.col("root").eqNullSafe(F.col("only_root"))
-    )
-    visits = store_counted(possible.select("block", "row", "shared").distinct(), scratch)
-    return find_roots(multiply(visits.rows), scratch, roots) if visits.count else roots
+class _BlockedProduct:
+    """The matrix times its transpose, as far as a question about the links requires.
+
+    Each row has its home in one block. A tile is the product of a block with rows that visit it.
+    """
+
+    def __init__(self, matrix: DataFrame, bound: Fraction, scratch: Folder):
+        self._matrix, self._bound, self._scratch = matrix, bound, scratch
+        # Similar rows are likely to have the same least hash, and so to share a block.
+        anchored = matrix.select("row", "shared", F.array_min("shingles").alias("anchor"))
+        homes = self._in_lanes(anchored, "anchor").select("row", F.xxhash64("anchor", "lane"))
+        self._homes = store(homes.toDF("row", "block"), scratch)
+        self._entries = store(_prefix_entries(matrix, bound).join(self._homes, "row"), scratch)
+
+    def roots(self) -> DataFrame:
+        """The union-find's roots for all links among the rows."""
+        entries, scratch = self._entries, self._scratch
+        most_central = F.max(F.struct("reach", "row", "shared")).alias("pivot")
+        pivots = entries.groupBy("column").agg(most_central)
+        pivots = store(pivots.select("column", "pivot.row", "pivot.shared"), scratch)
+        visits = entries.select("column", "block").join(pivots, "column").drop("column").distinct()
+        roots = find_roots(self._forests(store(visits, scratch)), scratch)
+
+        # Of two rows that share a column and not a component, one is outside the pivot's component.
+        rooted = with_root(entries, roots, "row", "root")
+        hosts = with_root(pivots, roots, "row", "host").select("column", "host")
+        strays = rooted.join(hosts, "column").where(F.col("root") != F.col("host"))
+        visits = store_counted(_visits(strays, rooted), scratch)
+        return find_roots(self._forests(visits.rows), scratch, roots) if visits.count else roots
+
+    def partners(self) -> DataFrame:
+        """For each ``row``, how many documents with another text it links with."""
+        bound = self._bound
+
+        def count(tile: pa.Table) -> pa.Table:
+            visitors, residents, linked = _multiply(tile, bound)
+            partners = linked @ residents["copies"].to_numpy()
+            return pa.table({"row": visitors["row"], "partners": partners})
+
+        alone = self._entries.withColumn("root", F.col("row"))
+        tiles = self._tiles(store(_visits(alone, alone), self._scratch))
+        counts = tiles.applyInArrow(count, "row long, partners long").groupBy("row")
+        return counts.agg(F.sum("partners").alias("partners"))
+
+    def _forests(self, visits: DataFrame) -> DataFrame:
+        bound = self._bound
+
+        def span(tile: pa.Table) -> pa.Table:
+            visitors, residents, linked = _multiply(tile, bound)
+            left, right = np.array(list(spanning_links(linked)), np.int64).reshape(-1, 2).T
+            ends = {"left": visitors["row"].take(left), "right": residents["row"].take(right)}
+            return pa.table(ends)
+
+        return self._tiles(visits).applyInArrow(span, "left long, right long")
+
+    def _tiles(self, visits: DataFrame) -> GroupedData:
+        visitors = self._in_lanes(visits, "block").select("block", "lane", "row")
+        residents = visitors.select("block", "lane").distinct().join(self._homes, "block")
+        seats = visitors.withColumn("visiting", F.lit(True)).unionByName(
+            residents.withColumn("visiting", F.lit(False))
+        )
+        rows = self._matrix.select("row", "copies", "size", "shingles")
+        return seats.join(rows, "row").groupBy("block", "lane")
+
+    def _in_lanes(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add a ``lane`` that splits each key's rows into parts that fit one side of a tile."""
+        needed = F.ceil(F.sum(F.col("shared") + _ROW_WEIGHT) / _TILE_WEIGHT).alias("lanes")
+        crowded = store(rows.groupBy(key).agg(needed).where(F.col("lanes") > 1), self._scratch)
+        lane = F.pmod(F.xxhash64("row"), F.coalesce("lanes", F.lit(1)))
+        return rows.join(crowded, key, "left").withColumn("lane", lane).drop("lanes")
 
 
 def _prefix_entries(matrix: DataFrame, bound: Fraction) -> DataFrame:
@@ -269,31 +325,26 @@ def _prefix_entries(matrix: DataFrame, bound: Fraction) -> DataFrame:
     return matrix.select("row", "size", "shared", prefix).withColumn("reach", reach).drop("place")
 
 
-def _in_lanes(rows: DataFrame, key: str, scratch: Folder) -> DataFrame:
-    """Add a ``lane`` that splits the rows of each key into parts that fit one side of a tile."""
-    needed = F.ceil(F.sum(F.col("shared") + _ROW_WEIGHT) / _TILE_WEIGHT).alias("lanes")
-    crowded = store(rows.groupBy(key).agg(needed).where(F.col("lanes") > 1), scratch)
-    lane = F.pmod(F.xxhash64("row"), F.coalesce("lanes", F.lit(1)))
-    return rows.join(crowded, key, "left").withColumn("lane", lane).drop("lanes")
+def _visits(seekers: DataFrame, entries: DataFrame) -> DataFrame:
+    """The blocks in which each seeking row may have a partner with another ``root``."""
+    postings = entries.groupBy("column", "block").agg(
+        F.min("size").alias("least_size"),
+        F.max("reach").alias("most_reach"),
+        F.when(F.min("root") == F.max("root"), F.min("root")).alias("only_root"),
+    )
+    possible = (
+        (F.col("least_size") <= F.col("reach"))
+        & (F.col("size") <= F.col("most_reach"))
+        & ~F.col("root").eqNullSafe(F.col("only_root"))
+    )
+    meetings = seekers.drop("block").join(postings, "column").where(possible)
+    return meetings.select("block", "row", "shared").distinct()
 
 
-def _tile_links(
-    matrix: DataFrame, homes: DataFrame, visits: DataFrame, bound: Fraction, scratch: Folder
-) -> DataFrame:
-    """Multiply each block with the rows that visit it, and return the links found."""
-
-    def multiply(tile: pa.Table) -> pa.Table:
-        sides = tile.filter(tile["visiting"]), tile.filter(pc.invert(tile["visiting"]))
-        overlaps = overlap_counts(*(Ragged.from_arrow(side["shingles"]) for side in sides))
-        unions = np.add.outer(*(side["size"].to_numpy() for side in sides)) - overlaps
-        linked = overlaps * bound.denominator >= unions * bound.numerator
-        ends = np.array(list(spanning_links(linked)), np.int64).reshape(-1, 2).T
-        return pa.table([side["row"].take(at) for side, at in zip(sides, ends)], ["left", "right"])
-
-    visitors = _in_lanes(visits, "block", scratch).select("block", "lane", "row")
-    residents = visitors.select("block", "lane").distinct().join(homes, "block")
-    seats = visitors.withColumn("visiting", F.lit(True)).unionByName(
-        residents.withColumn("visiting", F.lit(False))
-    )
-    tiles = seats.join(matrix.select("row", "size", "shingles"), "row").groupBy("block", "lane")
-    return tiles.applyInArrow(multiply, "left long, right long")
+def _multiply(tile: pa.Table, bound: Fraction) -> tuple[pa.Table, pa.Table, np.ndarray]:
+    """A tile's visitors and residents, and which of their pairs overlap enough for their sizes."""
+    sides = tile.filter(tile["visiting"]), tile.filter(pc.invert(tile["visiting"]))
+    overlaps = overlap_counts(*(Ragged.from_arrow(side["shingles"]) for side in sides))
+    unions = np.add.outer(*(side["size"].to_numpy() for side in sides)) - overlaps
+    different = np.not_equal.outer(*(side["row"].to_numpy() for side in sides))
+    return *sides, different & (overlaps * bound.denominator >= unions * bound.numerator)
