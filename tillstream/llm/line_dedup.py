@@ -7,7 +7,8 @@
 
 A bucket is not expanded into all of its pairs. Its lines are compared with one pivot first, which
 unites a large group of near copies at one comparison per line. Only pairs that are in different
-components after that are compared as well, so the result is that of comparing them all.
+components after that are compared as well, so the result is that of comparing them all. A bound
+from a small bitmap of each line settles nearly every pair that falls short, without its text.
 """
 
 from dataclasses import dataclass
@@ -30,6 +31,9 @@ from tillstream.sources.files import Folder, scratch_space
 # Two 64-bit hashes stand for the text of a line.
 _LINE_KEY = ["line_hash", "line_check"]
 
+_OUTLINE_WORDS = 32
+_LINES_PER_LANE = 2048
+
 
 @dataclass(frozen=True)
 class LineMatching:
@@ -104,34 +108,55 @@ def _computed_first(rows: DataFrame, fields: Column) -> DataFrame:
 
 
 def _near_copies(docs: DataFrame, matching: LineMatching, scratch: Folder) -> DataFrame:
-    """The key of each line that has near copies, and the ``root`` that names its component."""
+    """The key of each line that shares a bucket, and the ``root`` that names its component."""
     signatures = store(_signatures(_lines(docs), matching), scratch)
     placed = signatures.select("node", F.explode("buckets").alias("bucket"))
-    spans = placed.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    pivots = store(spans.where(F.col("size") > 1).drop("size"), scratch)
+    spans = placed.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("crowd"))
+    pivots = store(spans.where(F.col("crowd") > 1), scratch)
     members = store(placed.join(pivots, "bucket"), scratch)
 
     nodes = signatures.select("node", *_LINE_KEY).join(members.select("node").distinct(), "node")
     texts = _lines(docs).select(*_LINE_KEY, "line").join(store(nodes, scratch), _LINE_KEY)
     texts = store(texts.distinct(), scratch)
+    outlines = store(_outlines(texts, matching), scratch)
 
     followers = members.where(F.col("node") != F.col("pivot"))
-    with_pivot = followers.select(F.col("pivot").alias("left"), F.col("node").alias("right"))
-    roots = find_roots(_similar(with_pivot.distinct(), texts, matching), scratch)
-
-    rooted = with_root(followers, roots, "node", "root")
-    strays = with_root(rooted, roots, "pivot", "pivot").where(F.col("root") != F.col("pivot"))
-    others = rooted.select("bucket", F.col("node").alias("other"), F.col("root").alias("other_root"))
-    apart = strays.join(others, "bucket").where(F.col("root") != F.col("other_root"))
-    pairs = apart.select(
-        F.least("node", "other").alias("left"), F.greatest("node", "other").alias("right")
+    with_pivot = (
+        followers.select(F.col("pivot").alias("left"), F.col("node").alias("right"))
+        .distinct()
+        .join(_as_side("left", outlines), "left")
+        .join(_as_side("right", outlines), "right")
+        .where(_within_reach(matching))
     )
-    open_pairs = store_counted(pairs.distinct(), scratch)
-    if open_pairs.count:
-        roots = find_roots(_similar(open_pairs.rows, texts, matching), scratch, roots)
+    roots = find_roots(_verified(with_pivot, texts, matching), scratch)
+
+    rooted = with_root(with_root(followers, roots, "node", "root"), roots, "pivot", "pivot")
+    rooted = store(rooted.join(outlines, "node"), scratch)
+    roots = find_roots(_verified(_still_apart(rooted, matching), texts, matching), scratch, roots)
     return store(with_root(texts, roots, "node", "root").select(*_LINE_KEY, "root"), scratch)
 
 
+def _still_apart(rooted: DataFrame, matching: LineMatching) -> DataFrame:
+    """The pairs within reach that share a bucket but not a component.
+
+    One line of such a pair is a stray, outside the pivot's component. A crowded bucket is split into
+    lanes, each of which meets all of its strays.
+    """
+    lanes = F.ceil(F.col("crowd") / _LINES_PER_LANE)
+    strays = rooted.where(F.col("root") != F.col("pivot"))
+    strays = strays.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    others = rooted.withColumn("lane", F.pmod(F.xxhash64("node"), lanes))
+    meeting = F.expr(
+        "left_bucket = right_bucket AND left_lane = right_lane AND left_root <> right_root "
+        "AND (`left` < `right` OR right_root = right_pivot)"
+    )
+    return _as_side("left", strays).join(_as_side("right", others), meeting & _within_reach(matching))
+
+
+def _as_side(side: str, lines: DataFrame) -> DataFrame:
+    return lines.toDF(*(side if name == "node" else f"{side}_{name}" for name in lines.columns))
+
+
 def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """Each distinct line's key, a number ``node`` for it, and its ``buckets``, one per band.
 
@@ -179,24 +204,54 @@ def _shingle(points: Column, start: Column, width: int) -> Column:
     return F.xxhash64(F.substring(points, start, 4 * width))
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """The pairs of nodes whose sets of shingles reach the threshold."""
+def _all_shingles(line: str, width: int) -> Column:
+    def hashes(points: Column) -> Column:
+        return F.transform(_shingle_starts(points, width), lambda at: _shingle(points, at, width))
+
+    return computed_once(_code_points(line), hashes)
+
+
+def _outlines(texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """The ``size`` of each line's set of shingles, and ``bits`` of which each shingle flips one."""
+    distinct = F.array_distinct(_all_shingles("line", matching.shingle_chars))
+    shingles = (
+        texts.select("node", evaluated_once(distinct).alias("shingles"))
+        .select("node", F.explode_outer("shingles").alias("shingle"))
+        .selectExpr(
+            "node",
+            f"(shingle >>> 6) % {_OUTLINE_WORDS} AS word",
+            "shiftleft(1L, int(shingle & 63)) AS bit",
+        )
+    )
+    words = (f"coalesce(bit_xor(bit) FILTER (WHERE word = {n}), 0)" for n in range(_OUTLINE_WORDS))
+    bits = F.expr(f"array({', '.join(words)})")
+    return shingles.groupBy("node").agg(F.count("*").alias("size"), bits.alias("bits"))
+
+
+def _within_reach(matching: LineMatching) -> Column:
+    """A cheap test that every pair at the threshold passes, and hardly any pair below it.
+
+    Two outlines differ in at most as many bits as there are shingles in only one of the two lines
+    (the bitmap filter of Sandes, Teodoro and Melo, 2020).
+    """
+    words = (f"bit_count(left_bits[{n}] ^ right_bits[{n}])" for n in range(_OUTLINE_WORDS))
+    unshared = F.greatest(F.expr(" + ".join(words)), F.abs(F.col("left_size") - F.col("right_size")))
+    return _reaches_threshold(unshared, matching)
+
 
-    def shingle_set(points: Column) -> Column:
-        starts = _shingle_starts(points, matching.shingle_chars)
-        hashes = F.transform(starts, lambda start: _shingle(points, start, matching.shingle_chars))
-        return F.array_distinct(hashes)
+def _reaches_threshold(unshared: Column, matching: LineMatching) -> Column:
+    both = F.col("left_size") + F.col("right_size")
+    return unshared * (1 + matching.threshold) <= both * (1 - matching.threshold + 1e-12)
 
-    def reach_threshold(sets: Column) -> Column:
-        common = F.size(F.array_intersect(sets[0], sets[1]))
-        both = F.size(sets[0]) + F.size(sets[1])
-        return common * (1 + matching.threshold) >= both * matching.threshold - 1e-9
 
+def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """The pairs whose exact Jaccard similarity reaches the threshold."""
+    pairs = pairs.select("left", "right", "left_size", "right_size").distinct()
     for side in ("left", "right"):
-        lookup = texts.select(F.col("node").alias(side), F.col("line").alias(f"{side}_line"))
-        pairs = pairs.join(lookup, side)
-    sets = F.transform(F.array(_code_points("left_line"), _code_points("right_line")), shingle_set)
-    return pairs.where(F.exists(F.array(sets), reach_threshold))
+        pairs = pairs.join(_as_side(side, texts.select("node", "line")), side)
+    shingles = (_all_shingles(line, matching.shingle_chars) for line in ("left_line", "right_line"))
+    unshared = F.col("left_size") + F.col("right_size") - 2 * F.size(F.array_intersect(*shingles))
+    return pairs.where(_reaches_threshold(unshared, matching))
 
 
 def _removals(occurrences: DataFrame, near_copies: DataFrame, scratch: Folder) -> DataFrame:
