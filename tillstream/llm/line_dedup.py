@@ -26,6 +26,7 @@ from tillstream.llm.frames import (
     unused_name,
     whole_text,
 )
+from tillstream.session import session_options
 from tillstream.sources.files import Folder, scratch_space
 
 # Two 64-bit hashes stand for the text of a line.
@@ -34,6 +35,9 @@ _LINE_KEY = ["line_hash", "line_check"]
 _OUTLINE_WORDS = 32
 _LINES_PER_LANE = 2048
 
+# Lets all lines of a task fit the faster of Spark's two aggregation tables.
+_LARGE_FAST_AGGREGATE = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
+
 
 @dataclass(frozen=True)
 class LineMatching:
@@ -78,9 +82,13 @@ def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()
 def _mark_removals(docs: DataFrame, matching: LineMatching) -> tuple[DataFrame, str]:
     """The documents, and the name of a struct in them with the ``places`` of the lines to go."""
     with scratch_space(docs.sparkSession) as scratch:
-        occurrences = store(_lines(docs).drop("line"), scratch)
-        near_copies = _near_copies(docs, matching, scratch)
-        removals = store(_removals(occurrences, near_copies, scratch))
+        with session_options(docs.sparkSession, _LARGE_FAST_AGGREGATE):
+            signatures = store(_signatures(_lines(docs), matching), scratch)
+        members = _shared_buckets(signatures, scratch)
+        occurrences = _contested_lines(docs, signatures, members, scratch)
+        texts = store(occurrences.select("node", "line").dropna().distinct(), scratch)
+        roots = _near_copies(members, texts, matching, scratch)
+        removals = store(_removals(occurrences, roots, scratch))
     name = unused_name()
     found = F.col(name)
     same_document = F.col("doc_id").eqNullSafe(found.doc_id) & (_text_hash() == found.text_hash)
@@ -107,17 +115,30 @@ def _computed_first(rows: DataFrame, fields: Column) -> DataFrame:
     return rows.select(F.inline(F.array(fields)))
 
 
-def _near_copies(docs: DataFrame, matching: LineMatching, scratch: Folder) -> DataFrame:
-    """The key of each line that shares a bucket, and the ``root`` that names its component."""
-    signatures = store(_signatures(_lines(docs), matching), scratch)
-    placed = signatures.select("node", F.explode("buckets").alias("bucket"))
+def _shared_buckets(signatures: DataFrame, scratch: Folder) -> DataFrame:
+    """Each ``node`` of each ``bucket`` with several, their number ``crowd``, and the ``pivot``."""
+    placed = signatures.select("node", F.explode_outer("buckets").alias("bucket"))
     spans = placed.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("crowd"))
     pivots = store(spans.where(F.col("crowd") > 1), scratch)
-    members = store(placed.join(pivots, "bucket"), scratch)
+    return store(placed.join(pivots, "bucket"), scratch)
+
+
+def _contested_lines(
+    docs: DataFrame, signatures: DataFrame, members: DataFrame, scratch: Folder
+) -> DataFrame:
+    """Every occurrence of the lines that repeat or share a bucket. Only the latter keep their text."""
+    candidates = members.select("node", F.lit(True).alias("is_candidate")).distinct()
+    marked = signatures.drop("buckets").join(candidates, "node", "left")
+    contested = store(marked.where("is_candidate OR copies > 1"), scratch)
+    text = F.when(F.col("is_candidate"), F.col("line")).alias("line")
+    position = F.struct("doc_id", "text_hash", "place").alias("at")
+    return store(_lines(docs).join(contested, _LINE_KEY).select("node", position, text), scratch)
 
-    nodes = signatures.select("node", *_LINE_KEY).join(members.select("node").distinct(), "node")
-    texts = _lines(docs).select(*_LINE_KEY, "line").join(store(nodes, scratch), _LINE_KEY)
-    texts = store(texts.distinct(), scratch)
+
+def _near_copies(
+    members: DataFrame, texts: DataFrame, matching: LineMatching, scratch: Folder
+) -> DataFrame:
+    """The union-find's roots for all links between lines that share a bucket."""
     outlines = store(_outlines(texts, matching), scratch)
 
     followers = members.where(F.col("node") != F.col("pivot"))
@@ -132,8 +153,7 @@ def _near_copies(docs: DataFrame, matching: LineMatching, scratch: Folder) -> Da
 
     rooted = with_root(with_root(followers, roots, "node", "root"), roots, "pivot", "pivot")
     rooted = store(rooted.join(outlines, "node"), scratch)
-    roots = find_roots(_verified(_still_apart(rooted, matching), texts, matching), scratch, roots)
-    return store(with_root(texts, roots, "node", "root").select(*_LINE_KEY, "root"), scratch)
+    return find_roots(_verified(_still_apart(rooted, matching), texts, matching), scratch, roots)
 
 
 def _still_apart(rooted: DataFrame, matching: LineMatching) -> DataFrame:
@@ -158,7 +178,7 @@ def _as_side(side: str, lines: DataFrame) -> DataFrame:
 
 
 def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each distinct line's key, a number ``node`` for it, and its ``buckets``, one per band.
+    """Each distinct line's key, a number ``node`` for it, its ``copies`` and a bucket per band.
 
     This is one-permutation MinHash (Li, Owen and Zhang, 2012): a shingle is hashed once and competes
     for the minimum of one bin. Shingles are rows only within the generated loop that does so.
@@ -167,14 +187,14 @@ def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
     shingles = (
         _computed_first(lines, F.struct(*_LINE_KEY, _code_points("line").alias("points")))
         .withColumn("start", F.explode(_shingle_starts(F.col("points"), width)))
-        .select(*_LINE_KEY, _shingle(F.col("points"), F.col("start"), width).alias("shingle"))
-        .withColumn("bin", F.shiftright(F.col("shingle").bitwiseAND(0xFFFF) * bins, 16))
+        .select(*_LINE_KEY, "start", _shingle(F.col("points"), F.col("start"), width).alias("hash"))
+        .selectExpr("*", "int(hash >> 32) AS rank", f"int((hash & 65535) * {bins} >> 16) AS bin")
     )
-    minima = [F.expr(f"min(shingle) FILTER (WHERE bin = {number})") for number in range(bins)]
+    minima = [F.expr(f"min(rank) FILTER (WHERE bin = {number})") for number in range(bins)]
 
     def borrow_if_empty(least: Column, number: Column) -> Column:
         """A short line leaves bins empty. Each of those takes a MinHash of the filled ones."""
-        rehashed = F.transform("filled", lambda other: F.xxhash64(other, number))
+        rehashed = F.transform("filled", lambda other: F.hash(other, number))
         return F.coalesce(least, F.array_min(rehashed))
 
     buckets = [
@@ -183,10 +203,10 @@ def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
     ]
     return (
         shingles.groupBy(*_LINE_KEY)
-        .agg(F.array(*minima).alias("minima"))
+        .agg(F.array(*minima).alias("minima"), F.expr("count(*) FILTER (WHERE start = 1) AS copies"))
         .withColumn("filled", evaluated_once(F.array_compact("minima")))
         .withColumn("signature", F.transform("minima", borrow_if_empty))
-        .select(*_LINE_KEY, F.array(*buckets).alias("buckets"))
+        .select(*_LINE_KEY, "copies", F.array(*buckets).alias("buckets"))
         .withColumn("node", F.monotonically_increasing_id())
     )
 
@@ -254,17 +274,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> Dat
     return pairs.where(_reaches_threshold(unshared, matching))
 
 
-def _removals(occurrences: DataFrame, near_copies: DataFrame, scratch: Folder) -> DataFrame:
+def _removals(occurrences: DataFrame, roots: DataFrame, scratch: Folder) -> DataFrame:
     """For each document that loses lines, their ``places``."""
-    alone = F.col("root").isNull()
-    grouped = occurrences.join(near_copies, _LINE_KEY, "left").select(
-        F.coalesce("root", "line_hash").alias("line_hash"),
-        F.when(alone, F.col("line_check")).otherwise(0).alias("line_check"),
-        F.struct("doc_id", "text_hash", "place").alias("at"),
-    )
-    firsts = grouped.groupBy(*_LINE_KEY).agg(F.min("at").alias("first"), F.count("*").alias("size"))
-    repeated = store(firsts.where(F.col("size") > 1), scratch)
-    later = grouped.join(repeated, _LINE_KEY).where(F.col("at") != F.col("first")).select("at.*")
+    rooted = with_root(occurrences.drop("line"), roots, "node", "root")
+    firsts = store(rooted.groupBy("root").agg(F.min("at").alias("first")), scratch)
+    later = rooted.join(firsts, "root").where(F.col("at") != F.col("first")).select("at.*")
     return later.groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("places"))
 
 
