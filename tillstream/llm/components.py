@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from tillstream.llm.frames import store, store_counted
 from tillstream.sources.files import Folder
 
+# There are many short steps, so their number of tasks follows the links rather than the corpus.
+_ROWS_PER_TASK = 250_000
+
 
 def find_roots(links: DataFrame, scratch: Folder, known: DataFrame | None = None) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for each node that is no root.
@@ -20,21 +23,24 @@ def find_roots(links: DataFrame, scratch: Folder, known: DataFrame | None = None
     with a null end change nothing. ``known`` is an earlier result, to which the links are added.
     """
     roots = known
-    links = store(links.select("left", "right").dropna(), scratch)
+    stored = store_counted(links.select("left", "right").dropna(), scratch)
+    links, most_rows = stored.rows, stored.count + (0 if known is None else known.count())
+    tasks = most_rows // _ROWS_PER_TASK + 1
     while True:
         if roots is not None:
             links = with_root(with_root(links, roots, "left", "left"), roots, "right", "right")
         ordered = links.where(F.col("left") != F.col("right")).select(
             F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
         )
-        remaining = store_counted(ordered.distinct(), scratch)
+        remaining = store_counted(ordered.distinct().coalesce(tasks), scratch)
         links = remaining.rows
-        parents = links.groupBy(F.col("right").alias("node")).agg(F.min("left").alias("root"))
         if not remaining.count:
-            return parents if roots is None else roots
-        united = _compress(store(parents, scratch), scratch)
+            return links.toDF("node", "root") if roots is None else roots
+        parents = links.groupBy(F.col("right").alias("node")).agg(F.min("left").alias("root"))
+        united = _compress(store(parents.coalesce(tasks), scratch), tasks, scratch)
         if roots is not None:
-            united = store(with_root(roots, united, "root", "root").unionByName(united), scratch)
+            united = with_root(roots, united, "root", "root").unionByName(united)
+            united = store(united.coalesce(tasks), scratch)
         roots = united
 
 
@@ -45,13 +51,14 @@ def with_root(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataFr
     return joined.withColumn(name, F.coalesce("_root", node)).drop("_node", "_root")
 
 
-def _compress(parents: DataFrame, scratch: Folder) -> DataFrame:
+def _compress(parents: DataFrame, tasks: int, scratch: Folder) -> DataFrame:
     """Replace parents by grandparents, which halves every path, until all point at a root."""
     while True:
         progress = Observation()
         jumped = with_root(parents, parents, "root", "ancestor").observe(
             progress, F.count_if(F.col("ancestor") != F.col("root")).alias("moved")
         )
-        parents = store(jumped.select("node", F.col("ancestor").alias("root")), scratch)
+        jumped = jumped.select("node", F.col("ancestor").alias("root"))
+        parents = store(jumped.coalesce(tasks), scratch)
         if not progress.get["moved"]:
             return parents
