@@ -11,6 +11,7 @@ components after that are compared as well, so the result is that of comparing t
 from a small bitmap of each line settles nearly every pair that falls short, without its text.
 """
 
+import random
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +33,7 @@ from tillstream.sources.files import Folder, scratch_space
 # Two 64-bit hashes stand for the text of a line.
 _LINE_KEY = ["line_hash", "line_check"]
 
+_LENDERS = 4
 _OUTLINE_WORDS = 32
 _LINES_PER_LANE = 2048
 
@@ -190,27 +192,28 @@ def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
         .select(*_LINE_KEY, "start", _shingle(F.col("points"), F.col("start"), width).alias("hash"))
         .selectExpr("*", "int(hash >> 32) AS rank", f"int((hash & 65535) * {bins} >> 16) AS bin")
     )
-    minima = [F.expr(f"min(rank) FILTER (WHERE bin = {number})") for number in range(bins)]
-
-    def borrow_if_empty(least: Column, number: Column) -> Column:
-        """A short line leaves bins empty. Each of those takes a MinHash of the filled ones."""
-        rehashed = F.transform("filled", lambda other: F.hash(other, number))
-        return F.coalesce(least, F.array_min(rehashed))
-
+    minima = [F.expr(f"min(rank) FILTER (WHERE bin = {n}) AS bin{n}") for n in range(bins)]
+    copies = F.expr("count(*) FILTER (WHERE start = 1) AS copies")
+    signature = [_first_filled_bin(number, bins) for number in range(bins)]
     buckets = [
-        F.xxhash64(F.lit(band), F.slice("signature", first, matching.band_rows))
-        for band, first in enumerate(range(1, bins + 1, matching.band_rows))
+        F.xxhash64(F.lit(band), *signature[band :: matching.bands])
+        for band in range(matching.bands)
     ]
     return (
         shingles.groupBy(*_LINE_KEY)
-        .agg(F.array(*minima).alias("minima"), F.expr("count(*) FILTER (WHERE start = 1) AS copies"))
-        .withColumn("filled", evaluated_once(F.array_compact("minima")))
-        .withColumn("signature", F.transform("minima", borrow_if_empty))
+        .agg(copies, *minima)
+        .withColumn("least", F.least(*(f"bin{n}" for n in range(bins)), F.lit(None)))
         .select(*_LINE_KEY, "copies", F.array(*buckets).alias("buckets"))
         .withColumn("node", F.monotonically_increasing_id())
     )
 
 
+def _first_filled_bin(number: int, bins: int) -> Column:
+    """A short line leaves bins empty. Those borrow from others, in an order fixed for all lines."""
+    lenders = random.Random(number).choices(range(bins), k=_LENDERS)
+    return F.expr(f"coalesce({', '.join(f'bin{n}' for n in (number, *lenders))}, least)")
+
+
 def _code_points(line: str) -> Column:
     """A line at four bytes a character, in which a shingle is found without scanning."""
     return F.encode(line, "UTF-32")
