@@ -59,10 +59,11 @@ class LineMatching:
 def deduplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """Take out of ``text`` every line that an earlier line repeats, exactly or nearly.
 
-    Add ``n_lines``, as it was, and ``n_removed_lines``. Lines are ordered by ``doc_id``, null first,
-    and then by position. Blank lines always stay, and a line shorter than a shingle matches only its
-    exact copies. Null and empty texts have no lines and stay as they are. Every row is returned, with
-    the empty text if it lost all lines; rows with the same id and text count as one document.
+    Add ``n_lines``, as it was, and ``n_removed_lines``. Lines are ordered by ``doc_id``, null
+    first, and then by position. Blank lines always stay, and a line shorter than a shingle matches
+    only its exact copies. Null and empty texts have no lines and stay as they are. Every row is
+    returned, with the empty text if it lost all lines; rows with the same id and text count as one
+    document.
     """
     marked, name = _mark_removals(docs, matching)
     places = F.col(name).places
@@ -128,7 +129,7 @@ def _shared_buckets(signatures: DataFrame, scratch: Folder) -> DataFrame:
 def _contested_lines(
     docs: DataFrame, signatures: DataFrame, members: DataFrame, scratch: Folder
 ) -> DataFrame:
-    """Every occurrence of the lines that repeat or share a bucket. Only the latter keep their text."""
+    """Every occurrence of the lines that repeat or share a bucket; the latter with their text."""
     candidates = members.select("node", F.lit(True).alias("is_candidate")).distinct()
     marked = signatures.drop("buckets").join(candidates, "node", "left")
     contested = store(marked.where("is_candidate OR copies > 1"), scratch)
@@ -161,8 +162,8 @@ def _near_copies(
 def _still_apart(rooted: DataFrame, matching: LineMatching) -> DataFrame:
     """The pairs within reach that share a bucket but not a component.
 
-    One line of such a pair is a stray, outside the pivot's component. A crowded bucket is split into
-    lanes, each of which meets all of its strays.
+    One line of such a pair is a stray, outside the pivot's component. A crowded bucket is split
+    into lanes, each of which meets all of its strays.
     """
     lanes = F.ceil(F.col("crowd") / _LINES_PER_LANE)
     strays = rooted.where(F.col("root") != F.col("pivot"))
@@ -172,18 +173,23 @@ def _still_apart(rooted: DataFrame, matching: LineMatching) -> DataFrame:
         "left_bucket = right_bucket AND left_lane = right_lane AND left_root <> right_root "
         "AND (`left` < `right` OR right_root = right_pivot)"
     )
-    return _as_side("left", strays).join(_as_side("right", others), meeting & _within_reach(matching))
+    left, right = _as_side("left", strays), _as_side("right", others)
+    return left.join(right, meeting & _within_reach(matching))
 
 
 def _as_side(side: str, lines: DataFrame) -> DataFrame:
-    return lines.toDF(*(side if name == "node" else f"{side}_{name}" for name in lines.columns))
+    """The lines as one side of a join. Without nulls, comparing bitmaps compiles to little code."""
+    values = {name: f"coalesce({name}, 0)" if "bits" in name else name for name in lines.columns}
+    renamed = (f"{value} AS {side}_{name}" for name, value in values.items() if name != "node")
+    return lines.selectExpr(f"node AS `{side}`", *renamed)
 
 
 def _signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """Each distinct line's key, a number ``node`` for it, its ``copies`` and a bucket per band.
 
-    This is one-permutation MinHash (Li, Owen and Zhang, 2012): a shingle is hashed once and competes
-    for the minimum of one bin. Shingles are rows only within the generated loop that does so.
+    This is one-permutation MinHash (Li, Owen and Zhang, 2012): a shingle is hashed once and
+    competes for the minimum of one bin. Shingles are rows only within the generated loop that does
+    so.
     """
     width, bins = matching.shingle_chars, matching.bands * matching.band_rows
     shingles = (
@@ -235,7 +241,7 @@ def _all_shingles(line: str, width: int) -> Column:
 
 
 def _outlines(texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """The ``size`` of each line's set of shingles, and ``bits`` of which each shingle flips one."""
+    """The ``size`` of each line's set of shingles, and a bitmap in which each shingle flips a bit."""
     distinct = F.array_distinct(_all_shingles("line", matching.shingle_chars))
     shingles = (
         texts.select("node", evaluated_once(distinct).alias("shingles"))
@@ -246,9 +252,8 @@ def _outlines(texts: DataFrame, matching: LineMatching) -> DataFrame:
             "shiftleft(1L, int(shingle & 63)) AS bit",
         )
     )
-    words = (f"coalesce(bit_xor(bit) FILTER (WHERE word = {n}), 0)" for n in range(_OUTLINE_WORDS))
-    bits = F.expr(f"array({', '.join(words)})")
-    return shingles.groupBy("node").agg(F.count("*").alias("size"), bits.alias("bits"))
+    words = (f"bit_xor(bit) FILTER (WHERE word = {n}) AS bits{n}" for n in range(_OUTLINE_WORDS))
+    return shingles.groupBy("node").agg(F.count("*").alias("size"), *map(F.expr, words))
 
 
 def _within_reach(matching: LineMatching) -> Column:
@@ -257,8 +262,8 @@ def _within_reach(matching: LineMatching) -> Column:
     Two outlines differ in at most as many bits as there are shingles in only one of the two lines
     (the bitmap filter of Sandes, Teodoro and Melo, 2020).
     """
-    words = (f"bit_count(left_bits[{n}] ^ right_bits[{n}])" for n in range(_OUTLINE_WORDS))
-    unshared = F.greatest(F.expr(" + ".join(words)), F.abs(F.col("left_size") - F.col("right_size")))
+    words = (f"bit_count(left_bits{n} ^ right_bits{n})" for n in range(_OUTLINE_WORDS))
+    unshared = F.greatest(F.expr(" + ".join(words)), F.expr("abs(left_size - right_size)"))
     return _reaches_threshold(unshared, matching)
 
 
