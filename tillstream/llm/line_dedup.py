@@ -19,14 +19,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.evaluation import evaluated_once
 from tillstream.llm.components import find_roots, with_root
-from tillstream.llm.frames import (
-    attach,
-    computed_once,
-    store,
-    store_counted,
-    unused_name,
-    whole_text,
-)
+from tillstream.llm.frames import attach, computed_once, store, unused_name, whole_text
 from tillstream.session import session_options
 from tillstream.sources.files import Folder, scratch_space
 
@@ -67,9 +60,10 @@ def deduplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching())
     """
     marked, name = _mark_removals(docs, matching)
     places = F.col(name).places
+    breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
     result = F.struct(
         _text_without(places).alias("text"),
-        F.when(whole_text() == "", 0).otherwise(F.size(F.split("text", "\n"))).alias("n_lines"),
+        F.when(whole_text() == "", 0).otherwise(breaks + 1).alias("n_lines"),
         F.coalesce(F.array_size(places), F.lit(0)).alias("n_removed_lines"),
     )
     return attach(marked, result).drop(name)
@@ -79,7 +73,7 @@ def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()
     """As :func:`deduplicate_lines`, but add no columns, and drop the rows that it leaves blank."""
     marked, name = _mark_removals(docs, matching)
     cleaned = marked.withColumn("text", evaluated_once(_text_without(F.col(name).places)))
-    return cleaned.where(F.col(name).isNull() | F.col("text").rlike(r"\S")).drop(name)
+    return cleaned.where(F.col(name).isNull() | _has_content("text")).drop(name)
 
 
 def _mark_removals(docs: DataFrame, matching: LineMatching) -> tuple[DataFrame, str]:
@@ -95,7 +89,18 @@ def _mark_removals(docs: DataFrame, matching: LineMatching) -> tuple[DataFrame,
     name = unused_name()
     found = F.col(name)
     same_document = F.col("doc_id").eqNullSafe(found.doc_id) & (_text_hash() == found.text_hash)
-    return docs.join(removals.select(F.struct("*").alias(name)), same_document, "left"), name
+    packed = removals.select(F.struct("*").alias(name))
+    return docs.join(_much_smaller(packed), same_document, "left"), name
+
+
+def _much_smaller(side: DataFrame) -> DataFrame:
+    """Have a join hash each partition of this side, which spares sorting the large one."""
+    return side.hint("shuffle_hash")
+
+
+def _has_content(text: str) -> Column:
+    """Not blank. The first character nearly always tells, at a fraction of the pattern's cost."""
+    return (F.ascii(text) > ord(" ")) | F.col(text).rlike(r"\S")
 
 
 def _text_hash() -> Column:
@@ -108,7 +113,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     return (
         _computed_first(docs, document)
         .select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-        .where(F.col("line").rlike(r"\S"))
+        .where(_has_content("line"))
         .withColumns({"line_hash": F.xxhash64("line"), "line_check": F.xxhash64(F.lit(1), "line")})
     )
 
@@ -123,7 +128,7 @@ def _shared_buckets(signatures: DataFrame, scratch: Folder) -> DataFrame:
     placed = signatures.select("node", F.explode_outer("buckets").alias("bucket"))
     spans = placed.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("crowd"))
     pivots = store(spans.where(F.col("crowd") > 1), scratch)
-    return store(placed.join(pivots, "bucket"), scratch)
+    return store(placed.join(_much_smaller(pivots), "bucket"), scratch)
 
 
 def _contested_lines(
@@ -135,7 +140,8 @@ def _contested_lines(
     contested = store(marked.where("is_candidate OR copies > 1"), scratch)
     text = F.when(F.col("is_candidate"), F.col("line")).alias("line")
     position = F.struct("doc_id", "text_hash", "place").alias("at")
-    return store(_lines(docs).join(contested, _LINE_KEY).select("node", position, text), scratch)
+    found = _lines(docs).join(_much_smaller(contested), _LINE_KEY)
+    return store(found.select("node", position, text), scratch)
 
 
 def _near_copies(
@@ -241,7 +247,7 @@ def _all_shingles(line: str, width: int) -> Column:
 
 
 def _outlines(texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """The ``size`` of each line's set of shingles, and a bitmap in which each shingle flips a bit."""
+    """The ``size`` of each line's set of shingles, and a bitmap in which each flips a bit."""
     distinct = F.array_distinct(_all_shingles("line", matching.shingle_chars))
     shingles = (
         texts.select("node", evaluated_once(distinct).alias("shingles"))
