@@ -5,10 +5,10 @@
 3. Candidates are linked if the exact Jaccard similarity of their shingles reaches the threshold.
 4. A union-find gathers the links into components, and the first line of each component stays.
 
-A bucket is not expanded into all of its pairs. Its lines are compared with one pivot first, which
-unites a large group of near copies at one comparison per line. Only pairs that are in different
-components after that are compared as well, so the result is that of comparing them all. A bound
-from a small bitmap of each line settles nearly every pair that falls short, without its text.
+A bucket is not expanded into all of its pairs. Its lines are compared with its most typical one
+first, which unites a large group of near copies at one comparison per line. Only pairs that are in
+different components after that are compared as well, so the result is that of comparing them all.
+A bound from a small bitmap of each line settles most pairs that fall short, without their texts.
 """
 
 import random
@@ -82,9 +82,10 @@ def _mark_removals(docs: DataFrame, matching: LineMatching) -> tuple[DataFrame,
         with session_options(docs.sparkSession, _LARGE_FAST_AGGREGATE):
             signatures = store(_signatures(_lines(docs), matching), scratch)
         members = _shared_buckets(signatures, scratch)
-        occurrences = _contested_lines(docs, signatures, members, scratch)
+        contested = store(_contested_lines(signatures, members), scratch)
+        occurrences = store(_occurrences(docs, contested), scratch)
         texts = store(occurrences.select("node", "line").dropna().distinct(), scratch)
-        roots = _near_copies(members, texts, matching, scratch)
+        roots = _near_copies(_with_pivots(members, contested, scratch), texts, matching, scratch)
         removals = store(_removals(occurrences, roots, scratch))
     name = unused_name()
     found = F.col(name)
@@ -124,24 +125,35 @@ def _computed_first(rows: DataFrame, fields: Column) -> DataFrame:
 
 
 def _shared_buckets(signatures: DataFrame, scratch: Folder) -> DataFrame:
-    """Each ``node`` of each ``bucket`` with several, their number ``crowd``, and the ``pivot``."""
+    """Each ``node`` of each ``bucket`` that has several, and their number, ``crowd``."""
     placed = signatures.select("node", F.explode_outer("buckets").alias("bucket"))
-    spans = placed.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("crowd"))
-    pivots = store(spans.where(F.col("crowd") > 1), scratch)
-    return store(placed.join(_much_smaller(pivots), "bucket"), scratch)
+    crowds = placed.groupBy("bucket").agg(F.count("*").alias("crowd"))
+    shared = store(crowds.where(F.col("crowd") > 1), scratch)
+    return store(placed.join(_much_smaller(shared), "bucket"), scratch)
 
 
-def _contested_lines(
-    docs: DataFrame, signatures: DataFrame, members: DataFrame, scratch: Folder
-) -> DataFrame:
-    """Every occurrence of the lines that repeat or share a bucket; the latter with their text."""
-    candidates = members.select("node", F.lit(True).alias("is_candidate")).distinct()
-    marked = signatures.drop("buckets").join(candidates, "node", "left")
-    contested = store(marked.where("is_candidate OR copies > 1"), scratch)
-    text = F.when(F.col("is_candidate"), F.col("line")).alias("line")
+def _contested_lines(signatures: DataFrame, members: DataFrame) -> DataFrame:
+    """The lines that repeat or share a bucket, and how much ``company`` their buckets give them."""
+    candidates = members.groupBy("node").agg(F.sum("crowd").alias("company"))
+    marked = signatures.drop("buckets").join(_much_smaller(candidates), "node", "left")
+    return marked.where("company > 0 OR copies > 1")
+
+
+def _occurrences(docs: DataFrame, contested: DataFrame) -> DataFrame:
+    """Where each contested line stands. Those that will be compared keep their text."""
+    text = F.when(F.col("company") > 0, F.col("line")).alias("line")
     position = F.struct("doc_id", "text_hash", "place").alias("at")
-    found = _lines(docs).join(_much_smaller(contested), _LINE_KEY)
-    return store(found.select("node", position, text), scratch)
+    return _lines(docs).join(_much_smaller(contested), _LINE_KEY).select("node", position, text)
+
+
+def _with_pivots(members: DataFrame, contested: DataFrame, scratch: Folder) -> DataFrame:
+    """Give each bucket a ``pivot`` from the middle of its group, which links with most of it.
+
+    That is the line that agrees with the most others, over all bands, and then the most copied.
+    """
+    most_typical = F.max(F.struct("company", "copies", "node")).node.alias("pivot")
+    pivots = store(members.join(contested, "node").groupBy("bucket").agg(most_typical), scratch)
+    return store(members.join(pivots, "bucket"), scratch)
 
 
 def _near_copies(
