@@ -18,7 +18,8 @@ from tillstream.llm.queries import (
     token_round_trip,
 )
 
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u2028'a1é漢😀", "  ", "'s", "'LL", "the", "<|endoftext|>", "<|"]
+SIGNS = " \n\t\r\x1c\x85\xa0\u2028'a1é漢😀\u088f\U00011de0"
+FRAGMENTS = [*SIGNS, "  ", "'s", "'LL", "the", "<|endoftext|>", "<|"]
 
 
 @pytest.fixture(scope="module")
@@ -43,8 +44,8 @@ def test_any_text_is_encoded_as_the_tokenizers_library_does(vocabulary, publishe
     assert vocabulary.decode(encoded.to_arrow()) == [text]
 
 
-def test_every_established_character_is_classed_as_in_the_tokenizers_library(vocabulary, published):
-    points = [n for n in range(0x34000) if unicodedata.category(chr(n)) not in ("Cn", "Cs")]
+def test_every_character_is_classed_as_in_the_tokenizers_library(vocabulary, published):
+    points = [n for n in range(0x40000) if unicodedata.category(chr(n)) != "Cs"]
     texts = ["".join(f"{chr(point)}'s" for point in points[at::97]) for at in range(97)]
     found = [ids.tolist() for ids in vocabulary.encode(texts)]
     assert sum(ids != ids_by(published, text) for ids, text in zip(found, texts)) == 0

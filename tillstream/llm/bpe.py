@@ -6,6 +6,7 @@ the rows, without a shuffle.
 """
 
 import json
+import re
 import sys
 from array import array
 from collections.abc import Iterator
@@ -24,9 +25,26 @@ from tillstream.llm.tasks import as_strings, map_texts, ship_library
 from tillstream.llm.text import Ragged
 
 # How byte-level vocabularies split text: contractions, letters, digits, other signs, white space.
-# Letters that Unicode has only just added may be split otherwise by a tokenizer with older tables.
-_PIECES = regex.compile(
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{digit}+| ?[^\s{letter}{digit}]+|\s+(?!\S)|\s+"""
+
+# The letters and digits that came after Unicode 16. To the tokenizers library they are other signs.
+_RECENT_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24
+    1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_RECENT = "".join(
+    "-".join(chr(int(end, 16)) for end in span.split("-")) for span in _RECENT_CODE_POINTS.split()
+)
+
+# Leaving those out slows the split, so it is done only for the texts that hold one.
+_ANY_RECENT = re.compile(f"[{_RECENT[0]}-{_RECENT[-1]}](?<=[{_RECENT}])")
+_PIECES = regex.compile(_SPLIT.format(letter=r"\p{L}", digit=r"\p{N}"))
+_PIECES_AMONG_RECENT = regex.compile(
+    _SPLIT.format(letter=rf"[\p{{L}}--[{_RECENT}]]", digit=rf"[\p{{N}}--[{_RECENT}]]"), regex.V1
 )
 
 # The bytes that vocabulary files spell as themselves. The others are spelled from U+0100 on.
@@ -123,7 +141,7 @@ class Vocabulary:
         return b"".join(
             self.special_ids[part].to_bytes(4, sys.byteorder)
             if place % 2
-            else b"".join(map(ids_of, _PIECES.findall(part, concurrent=False)))
+            else b"".join(map(ids_of, _split(part)))
             for place, part in enumerate(parts)
         )
 
@@ -193,6 +211,11 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded_text", decode("token_ids"))
 
 
+def _split(text: str) -> list[str]:
+    has_recent = not text.isascii() and _ANY_RECENT.search(text)
+    return (_PIECES_AMONG_RECENT if has_recent else _PIECES).findall(text, concurrent=False)
+
+
 def _require_plain_byte_level(description: dict) -> None:
     model, splitter = description["model"], description.get("pre_tokenizer") or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
