@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.tasks import as_strings, map_texts, ship_library
+from tillstream.llm.tasks import as_strings, flat_map, map_texts, ship_library
 from tillstream.llm.text import Ragged
 
 # How byte-level vocabularies split text: contractions, letters, digits, other signs, white space.
@@ -135,6 +135,10 @@ class Vocabulary:
         tokens = pa.ListArray.from_arrays(rows.offsets, self._token_array.take(rows.values))
         return as_strings(pc.binary_join(tokens, b""))
 
+    def forget_pieces(self) -> None:
+        """Free the memory of the pieces that encoding has remembered."""
+        vars(self).pop("_remembered", None)
+
     def _encode(self, text: str, match_special_tokens: bool) -> bytes:
         ids_of = self._remembered.__getitem__
         parts = self._special.split(text) if match_special_tokens and self.special_ids else [text]
@@ -187,7 +191,10 @@ def encode_texts(
     def encode(texts: list[str]) -> pa.Array:
         return shared.value.encode(texts, match_special_tokens).to_arrow()
 
-    ids = map_texts(docs.sparkSession, "text", encode, "array<int>")
+    def finish() -> None:
+        shared.value.forget_pieces()
+
+    ids = map_texts(docs.sparkSession, "text", encode, "array<int>", finish)
     return docs.withColumn("token_ids", ids).withColumn(
         "n_tokens", F.size("token_ids").cast("long")
     )
@@ -202,11 +209,13 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     ship_library(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
+    def decode_slices(ids: pa.Array) -> Iterator[pa.Array]:
+        for start in range(0, len(ids), _DECODED_AT_ONCE):
+            yield pa.array(shared.value.decode(ids.slice(start, _DECODED_AT_ONCE)), pa.string())
+
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids in batches:
-            for start in range(0, len(ids), _DECODED_AT_ONCE):
-                yield pa.array(shared.value.decode(ids.slice(start, _DECODED_AT_ONCE)), pa.string())
+        return flat_map(decode_slices, batches)
 
     return rows.withColumn("decoded_text", decode("token_ids"))
 

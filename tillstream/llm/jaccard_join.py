@@ -14,7 +14,7 @@ per column, which unites a large group of near copies at linear cost. The second
 row that may still have a partner in another component, so no link is lost.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -32,7 +32,7 @@ from tillstream.llm.frames import (
     unused_name,
     whole_text,
 )
-from tillstream.llm.tasks import as_strings, pieces, ship_library
+from tillstream.llm.tasks import as_strings, flat_map, pieces, release_memory, ship_library
 from tillstream.llm.text import Ragged, grams, spaced_alphabet, words
 from tillstream.sources.files import Folder, scratch_space
 
@@ -97,6 +97,27 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     return Ragged.of_lengths(np.concatenate(sets).view(np.int64), [len(row) for row in sets])
 
 
+def shared_totals(block: pa.Table) -> pa.Table:
+    """Each ``row_block``'s ``shingles`` whose ``counts`` add up to more than one, with those sums.
+
+    Sorting finds them. A hash table of all shingles would take many times the block's memory.
+    """
+    shingles, counts = (Ragged.from_arrow(block[name]) for name in ("shingles", "counts"))
+    order = np.argsort(shingles.values, kind="stable")
+    repeats = np.append(False, np.diff(shingles.values[order]) == 0)
+    common = repeats | np.roll(repeats, -1) | (counts.values > 1)[order]
+    order, columns = order[common], np.cumsum(~repeats[common]) - 1
+    totals = np.zeros_like(counts.values)
+    totals[order] = np.bincount(columns, counts.values[order])[columns]
+    shared = shingles.where(totals > 1)
+    answers = {
+        "row_block": block["row_block"],
+        "shingles": shared.to_arrow(),
+        "counts": Ragged(totals[totals > 1], shared.offsets).to_arrow(),
+    }
+    return pa.table(answers).filter(shared.lengths > 0)
+
+
 def overlap_counts(left: Ragged, right: Ragged) -> np.ndarray:
     """``left @ right.T`` for two sparse 0/1 matrices, each given as its rows' column labels.
 
@@ -178,7 +199,7 @@ def _incidence_matrix(docs: DataFrame, width: int, bound: Fraction, scratch: Fol
         "size long, shared long, shingles array<long>"
     )
     blocks = texts.groupBy("row_block").cogroup(frequencies.groupBy("row_block"))
-    return blocks.applyInArrow(prune, layout)
+    return blocks.applyInArrow(lambda block, columns: _keep_only(prune(block, columns)), layout)
 
 
 def _row_blocks(docs: DataFrame, scratch: Folder) -> tuple[DataFrame, int]:
@@ -208,36 +229,33 @@ def _shared_columns(texts: DataFrame, width: int, total_bytes: int) -> DataFrame
     column_blocks = total_bytes // _COLUMN_BLOCK_BYTES + 1
     layout = "row_block long, shingles array<long>, counts array<long>"
 
-    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row_block in batch["row_block"].unique():
-                own = batch["text"].filter(pc.equal(batch["row_block"], row_block))
-                shingles, counts = np.unique(shingle_sets(own, width).values, return_counts=True)
-                ranges = (shingles >> 32) * column_blocks >> 32
-                targets, lengths = np.unique(ranges, return_counts=True)
-                yield pa.record_batch(
-                    {
-                        "column_block": targets % column_blocks,
-                        "row_block": pa.repeat(row_block, len(targets)),
-                        "shingles": Ragged.of_lengths(shingles, lengths).to_arrow(),
-                        "counts": Ragged.of_lengths(counts, lengths).to_arrow(),
-                    }
-                )
-
-    def add_up(block: pa.Table) -> pa.Table:
-        shingles, counts = (Ragged.from_arrow(block[name]) for name in ("shingles", "counts"))
-        columns = pc.dictionary_encode(shingles.values).indices.to_numpy()
-        totals = np.bincount(columns, counts.values).astype(np.int64)[columns]
-        shared = shingles.where(totals > 1)
-        answers = {
-            "row_block": block["row_block"],
-            "shingles": shared.to_arrow(),
-            "counts": Ragged(totals[totals > 1], shared.offsets).to_arrow(),
-        }
-        return pa.table(answers).filter(shared.lengths > 0)
-
-    dealt = texts.select("row_block", "text").mapInArrow(deal, f"column_block long, {layout}")
-    return dealt.groupBy("column_block").applyInArrow(add_up, layout)
+    def deal(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for row_block in batch["row_block"].unique():
+            own = batch["text"].filter(pc.equal(batch["row_block"], row_block))
+            shingles, counts = np.unique(shingle_sets(own, width).values, return_counts=True)
+            ranges = (shingles >> 32) * column_blocks >> 32
+            targets, lengths = np.unique(ranges, return_counts=True)
+            yield pa.record_batch(
+                {
+                    "column_block": targets % column_blocks,
+                    "row_block": pa.repeat(row_block, len(targets)),
+                    "shingles": Ragged.of_lengths(shingles, lengths).to_arrow(),
+                    "counts": Ragged.of_lengths(counts, lengths).to_arrow(),
+                }
+            )
+
+    dealt = texts.select("row_block", "text").mapInArrow(
+        lambda batches: flat_map(deal, batches), f"column_block long, {layout}"
+    )
+    return dealt.groupBy("column_block").applyInArrow(
+        lambda block: _keep_only(shared_totals(block)), layout
+    )
+
+
+def _keep_only(result: pa.Table) -> pa.Table:
+    """A block's result, once the working memory that led to it has been released."""
+    release_memory()
+    return result
 
 
 class _BlockedProduct:

@@ -1,9 +1,13 @@
 """Running numpy over texts inside Spark tasks, a bounded piece at a time."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import cache
+from itertools import chain
 from pathlib import Path
 from weakref import WeakSet
 
@@ -27,6 +31,7 @@ _SLICES = "name string, slice int, cells array<short>, counts array<long>"
 
 _equipped = WeakSet()
 
+Batch = pa.Array | pa.RecordBatch
 Counts = Mapping[str, np.ndarray]
 
 
@@ -46,6 +51,34 @@ def ship_library(spark: SparkSession) -> None:
     _equipped.add(spark.sparkContext)
 
 
+def release_memory() -> None:
+    """Hand the memory that Arrow and numpy have freed back to the system.
+
+    Spark keeps Python workers for later tasks and uses them in turn, and their allocators keep what
+    was freed. Each idle worker would otherwise stay as large as the largest task that it has run.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := _heap_trimmer():
+        trim(ctypes.c_size_t(0))
+
+
+@cache
+def _heap_trimmer() -> Callable | None:
+    return getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+
+
+def flat_map(
+    compute: Callable[[Batch], Iterable],
+    batches: Iterable[Batch],
+    finish: Callable[[], None] | None = None,
+) -> Iterator:
+    """All that ``compute`` makes of a task's batches. Then ``finish``, and release the memory."""
+    yield from chain.from_iterable(map(compute, batches))
+    if finish:
+        finish()
+    release_memory()
+
+
 def pieces(texts: pa.Array, max_bytes: int = PIECE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts that begin within ``max_bytes`` of each other."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
@@ -60,15 +93,23 @@ def as_strings(texts: pa.Array | pa.ChunkedArray) -> list[str]:
 
 
 def map_texts(
-    spark: SparkSession, text: Column | str, compute: Callable[[list[str]], pa.Array], returns: str
+    spark: SparkSession,
+    text: Column | str,
+    compute: Callable[[list[str]], pa.Array],
+    returns: str,
+    finish: Callable[[], None] | None = None,
 ) -> Column:
-    """A column of type ``returns``, which ``compute`` works out for a list of texts at a time."""
+    """A column of type ``returns``, which ``compute`` works out for a list of texts at a time.
+
+    ``finish`` is called at the end of each task, to let go of what ``compute`` has cached.
+    """
     ship_library(spark)
 
+    def compute_pieces(texts: pa.Array) -> Iterator[pa.Array]:
+        return (compute(as_strings(texts[piece])) for piece in pieces(texts))
+
     def compute_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for piece in pieces(texts):
-                yield compute(as_strings(texts[piece]))
+        return flat_map(compute_pieces, batches, finish)
 
     # Spark would copy a deterministic function into each filter on its result, and run it again.
     function = F.arrow_udf(compute_all, returns).asNondeterministic()
@@ -91,7 +132,7 @@ def count_by_label(
     """
     ship_library(rows.sparkSession)
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fill_tables(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = defaultdict(lambda: np.zeros(cells, np.int64))
         for batch in batches:
             for label in batch["label"].unique().drop_null():
@@ -102,6 +143,10 @@ def count_by_label(
             for start in range(0, cells, _SLICE_CELLS):
                 yield from _packed(label, start, table[start : start + _SLICE_CELLS])
 
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from fill_tables(batches)
+        release_memory()
+
     labelled = rows.select(F.col("label").cast("string"), F.col("text").cast("string"))
     slices = (
         labelled.mapInArrow(count, _SLICES)
