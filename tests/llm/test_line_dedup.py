@@ -1,6 +1,9 @@
 import random
 from itertools import combinations
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.llm.corpus import (
     documents,
     in_order,
@@ -11,6 +14,8 @@ from tests.llm.corpus import (
     replacing,
     with_clashes,
 )
+from tillstream.llm import line_dedup
+from tillstream.llm.frames import store_counted
 from tillstream.llm.line_dedup import LineMatching, deduplicate_lines, drop_repeated_lines
 
 
@@ -95,5 +100,41 @@ def test_documents_that_lose_every_line_can_be_dropped(spark):
     assert [tuple(row) for row in in_order(kept)] == [(0, line), (1, None), (2, "")]
 
 
+def test_only_buckets_that_the_pivots_leave_divided_are_compared_further(spark, monkeypatch):
+    compared, still_apart = [], line_dedup._still_apart
+
+    def counting(rooted, matching):
+        compared.append(rooted.count())
+        return still_apart(rooted, matching)
+
+    monkeypatch.setattr(line_dedup, "_still_apart", counting)
+    lines = [prose(seed, 40) for seed in range(30)]
+    texts = [f"{line}\n{line}.\n{line}!" for line in lines]
+    assert [row.text for row in in_order(deduplicate_lines(documents(spark, texts)))] == lines
+    assert compared == [0]
+
+
+@pytest.mark.parametrize("most_cells", [1, 1000])
+def test_the_sieve_loses_no_match_however_full(spark, monkeypatch, most_cells):
+    monkeypatch.setattr(line_dedup, "_MOST_CELLS", most_cells)
+    rows = spark.range(5000).withColumn("key", F.xxhash64(F.col("id") % 2500))
+    wanted = store_counted(rows.where("id < 300").select("key"))
+    found = in_order(line_dedup._join_few(rows, wanted, ["key"]), "id")
+    assert [row.id for row in found] == [*range(300), *range(2500, 2800)]
+
+
+def test_shingles_in_runs_fill_the_bins_as_single_ones_do(spark):
+    bins, text = 70, prose(1, 100, "abcdefgäß漢😀")
+    rows = [(length, 0, text[:length]) for length in (*range(1, 21), 400)]
+    lines = spark.createDataFrame(rows, "line_hash long, line_check long, line string")
+    expected = {length: [line_dedup._EMPTY_BIN] * bins for length, _, _ in rows}
+    for length, hashes in lines.select("line_hash", line_dedup._all_shingles("line", 8)).collect():
+        for value in sorted(hashes, reverse=True):
+            expected[length][(value & 65535) * bins >> 16] = value >> 32
+
+    runs = line_dedup._binned_shingles(lines, 8, bins).groupBy("line_hash")
+    assert dict(runs.agg(F.array(*map(line_dedup._least_rank, range(bins)))).collect()) == expected
+
+
 def test_an_empty_table(spark):
     assert deduplicate_lines(documents(spark, [])).collect() == []
