@@ -15,8 +15,9 @@ from tests.odd_tables import odd_rows, write_tables
 from tillstream.operators.delivery import offset_gaps, reconcile
 from tillstream.plans.jobs import keyed_publish, producer_send_log, publish_purchases
 from tillstream.plans.sql import PENDING
-from tillstream.schema import PENDING_PURCHASE, TOPIC_RECORD
+from tillstream.schema import PENDING_PURCHASE, POSITION, TOPIC_RECORD
 from tillstream.sources.files import Folder
+from tillstream.sources.outputs import HistoryTable
 from tillstream.sources.tables import stream_parquet
 from tillstream.sources.topics import START_OFFSETS, FolderTopic, KafkaTopic, from_kafka_columns
 from tillstream.streaming.archive import BatchArchiveJob
@@ -137,6 +138,59 @@ def test_every_send_is_logged_beside_its_record(spark, tmp_path):
     assert all(line.stored_event_id == line.event_id for line in lines if not line.error_text)
 
 
+def mixed_purchases() -> list[dict]:
+    """Forty that can be sent, with null, empty and repeated ids, and two that are too large."""
+    keys = [None, "", *"abcdefgh"]
+    small = [event(event_id=f"e{n}" if n else None, customer_id=keys[n % 10]) for n in range(20)]
+    return [*small[:7], event(event_id="large", product_name="x" * 1000), *small[7:]] * 2
+
+
+def small_value_producer(folder) -> PublishJob:
+    topic = FolderTopic(folder / "topic", max_value_bytes=1000)
+    return PublishJob(folder / "log", folder / "checkpoint", topic=topic)
+
+
+def assert_mixed_purchases_are_logged(job: PublishJob) -> None:
+    lines, held = job.result(), job.topic.records()
+    refused = values(lines.where("log_level = 'error'"), "event_id", *POSITION)
+    assert refused == [("large", None, None)] * 2
+    assert values(lines.where("log_level = 'info'"), *POSITION) == values(held, *POSITION)
+    assert held.count() == 40 and offset_gaps(held).isEmpty() and reconcile(lines, held).isEmpty()
+
+
+@pytest.mark.parametrize("shuffled, cache_lost", [(False, False), (False, True), (True, True)])
+def test_logging_reads_the_topic_only_if_the_order_of_sends_can_change(
+    spark, folder, tmp_path, monkeypatch, shuffled, cache_lost
+):
+    write, files_read = HistoryTable.write, []
+
+    def watched(table, batch_id, lines):
+        if cache_lost:
+            spark.catalog.clearCache()
+        files_read.extend(lines.inputFiles())
+        return write(table, batch_id, lines)
+
+    monkeypatch.setattr(HistoryTable, "write", watched)
+    pending = pending_stream(spark, tmp_path / "pending", mixed_purchases())
+    job = small_value_producer(folder)
+    job.run(pending.repartition(3, "event_id") if shuffled else pending)
+    assert_mixed_purchases_are_logged(job)
+    assert bool(files_read) == shuffled
+
+
+def test_after_a_crash_a_delivery_is_logged_but_not_resent(spark, folder, tmp_path, monkeypatch):
+    def crash(*arguments):
+        raise OSError("made-up crash")
+
+    pending = pending_stream(spark, tmp_path / "pending", mixed_purchases())
+    job = small_value_producer(folder)
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="crash"):
+        patched.setattr(HistoryTable, "write", crash)
+        job.run(pending)
+    job.run(pending)
+    assert_mixed_purchases_are_logged(job)
+
+
 def offsets_read(feed, folder, start) -> list[tuple]:
     job = BatchArchiveJob(folder / "output", folder / "checkpoint")
     stored = job.run(feed.topic.subscribe(start, job.checkpoint))

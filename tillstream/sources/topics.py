producer_send_log: log sends without reading the topic back

Symptom: Publishing and listing 300,000 sends read 1,199,902 rows in five file scans.
Evidence: The purchases are scanned once, but the log was built by reading the 299,891 records just written, beside a pass over the cached batch for the refused sends.
Fix: Number the batch before it is cached, so that one narrow pass gives every log line. A repeated delivery or a shuffled stream still takes its positions from the topic.
Effect: at 1 GB of input CPU 325 -> 289 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 5.45 -> 5.39 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 218 -> 185 MB; at 6 GB of input CPU 804 -> 792 s, shuffle 0.98 -> 0.97 GB, spill 1.01 -> 0.00 GB, read 28.12 -> 12.42 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 294 -> 342 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 5.40 -> 5.34 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 218 -> 185 MB.

@@ -15,7 +15,7 @@ from typing import Literal, Protocol
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,6 +45,17 @@ class Delivery:
 
     records: DataFrame
     count: int
+    # The runs of offsets that the tasks got, if the records were written to a folder just now.
+    runs: DataFrame | None = None
+
+    def with_positions(self, rows: DataFrame, sent: Column) -> DataFrame:
+        """Give the ``rows`` that were ``sent`` their positions, and the others null.
+
+        Routed rows find theirs in the ``runs``, which spares reading the records back.
+        """
+        if self.runs is not None and _is_routed(rows):
+            return _with_offsets(rows, self.runs, sent)
+        return self.records.unionByName(rows.where(~sent), allowMissingColumns=True)
 
 
 class Topic(Protocol):
@@ -59,6 +70,13 @@ class Topic(Protocol):
         The position counts only for the job's first run; later ones go on where it stopped.
         """
 
+    def route(self, rows: DataFrame, sent: Column) -> DataFrame:
+        """Settle ahead of :meth:`publish` where the rows that will be ``sent`` go. All rows stay.
+
+        This optional step is for rows that get cached, and that a repeated task would give in the
+        same order.
+        """
+
     def publish(self, records: DataFrame, delivery: str) -> Delivery:
         """Append rows that have a ``key`` and a ``value``, or raise.
 
@@ -92,6 +110,10 @@ class KafkaTopic:
         reader = self.spark.readStream.format("kafka").options(**self.read_options(start))
         return from_kafka_columns(reader.load())
 
+    def route(self, rows: DataFrame, sent: Column) -> DataFrame:
+        """Kafka places its records itself."""
+        return rows
+
     def publish(self, records: DataFrame, delivery: str) -> Delivery:
         """Delivery is at least once: a retried task or batch sends its records again.
 
@@ -181,16 +203,29 @@ class FolderTopic:
         is_due = F.isnull("start_offset") | (F.col("record_offset") >= F.col("start_offset"))
         return stream.join(starts, "partition_id", "left").where(is_due).drop("start_offset")
 
+    def route(self, rows: DataFrame, sent: Column) -> DataFrame:
+        """Add the partition of each row's key, and number each task's rows by partition."""
+        partition = F.pmod(F.xxhash64(F.coalesce("key", "value")), F.lit(self.partitions))
+        row_in_task = F.monotonically_increasing_id() - F.shiftleft(F.col("_task").cast("long"), 33)
+        # Behind a generator, Spark cannot work out the task's number ahead of the task.
+        routed = rows.withColumn("partition_id", evaluated_once(F.when(sent, partition)))
+        # By partition, then as they came. The key has no ties, which a spilling sort may reorder.
+        unsent_last = F.coalesce("partition_id", F.lit(self.partitions))
+        order = F.shiftleft(unsent_last, 33) + F.monotonically_increasing_id()
+        ordered = routed.withColumn("_order", order).sortWithinPartitions("_order").drop("_order")
+        return ordered.withColumn("_task", F.spark_partition_id()).withColumn("_row", row_in_task)
+
     def publish(self, records: DataFrame, delivery: str) -> Delivery:
         """Delivery is exactly once, and readers see all of its records or none.
 
         It costs the same however much the topic holds. ``records`` is computed twice and must come
         out the same in each task, so one that is costly or random should be cached.
         """
-        segment, failures, count = self.folder / delivery, 0, None
+        routed = records if _is_routed(records) else self.route(records, F.lit(True))
+        segment, failures, count, runs = self.folder / delivery, 0, None, None
         while not segment.exists():
             try:
-                count = self._append(records, delivery)
+                count, runs = self._append(routed, delivery)
             except (OSError, Py4JJavaError, PySparkException) as failure:
                 failures += 1
                 if failures > self.retries:
@@ -199,52 +234,38 @@ class FolderTopic:
                 log.warning("Writing %s is tried again: %s", segment.path, failure, extra=context)
         columns = StructType([*TOPIC_RECORD, *records.drop(*TOPIC_RECORD.names).schema])
         stored = self.folder.spark.read.schema(columns).parquet(segment.path)
-        return Delivery(stored, stored.count() if count is None else count)
+        return Delivery(stored, stored.count() if count is None else count, runs)
 
-    def _append(self, records: DataFrame, delivery: str) -> int:
+    def _append(self, routed: DataFrame, delivery: str) -> tuple[int, DataFrame]:
         """Write each record once, to the partition of its key and at one of the next offsets there.
 
         A narrow first pass counts each task's records per partition. That gives every task its own
         runs of offsets, so the payloads need no shuffle.
         """
-        partition = F.pmod(F.xxhash64(F.coalesce("key", "value")), F.lit(self.partitions))
-        # Behind a generator, Spark cannot work out the task's number ahead of the task.
-        routed = records.withColumn("partition_id", evaluated_once(partition))
-        routed = routed.withColumn("_task", F.spark_partition_id())
         entries = self._journal_length()
         ends, numbered, runs = self._ends_after(entries), Counter(), []
         for task, number, size in sorted(routed.groupBy("_task", "partition_id").count().collect()):
             runs.append((task, number, ends[number] - numbered[task], ends[number], size))
             ends[number] += size
             numbered[task] += size
+        names = ["_task", "partition_id", "_shift", "_first", "_size"]
+        table = pa.table([pa.array([run[n] for run in runs], pa.int64()) for n in range(5)], names)
+        given = self.folder.spark.createDataFrame(table)
 
         written = Observation()
         with (self.folder / delivery).staging() as staging:
-            self._placed(routed, runs).observe(written, F.count("*")).write.parquet(staging.path)
+            self._placed(routed, given).observe(written, F.count("*")).write.parquet(staging.path)
             if list(written.get.values()) != [numbered.total()]:
                 raise OSError(_CHANGED)
             self._journal(entries).write_text(json.dumps([delivery, list(ends.items())]))
-        return numbered.total()
+        return numbered.total(), given
 
-    def _placed(self, routed: DataFrame, runs: list[tuple[int, ...]]) -> DataFrame:
-        names = ["_task", "partition_id", "_shift", "_first", "_size"]
-        table = pa.table([pa.array([run[n] for run in runs], pa.int64()) for n in range(5)], names)
-        row_in_task = F.monotonically_increasing_id() - F.shiftleft(F.col("_task").cast("long"), 33)
-        offset = F.col("_row") + F.col("_shift")
-        in_its_run = (offset - F.col("_first")).between(0, F.col("_size") - 1)
+    def _placed(self, routed: DataFrame, runs: DataFrame) -> DataFrame:
         too_large = F.length("value") > self.max_value_bytes
-        checked = (
-            F.when(too_large, F.raise_error(f"A value is larger than {self.max_value_bytes} bytes"))
-            .when(in_its_run, offset)
-            .otherwise(F.raise_error(_CHANGED))
-        )
-        return (
-            routed.sortWithinPartitions("partition_id")
-            .withColumn("_row", row_in_task)
-            .join(self.folder.spark.createDataFrame(table), names[:2], "left")
-            .withColumns({"record_offset": checked, "arrived_at": F.current_timestamp()})
-            .drop("_task", "_row", *names[2:])
-        )
+        refusal = F.raise_error(f"A value is larger than {self.max_value_bytes} bytes")
+        checked = F.when(too_large, refusal).otherwise(F.col("record_offset"))
+        placed = _with_offsets(routed, runs, F.lit(True))
+        return placed.withColumns({"record_offset": checked, "arrived_at": F.current_timestamp()})
 
     def _journal(self, entry: int) -> Folder:
         """The numbered file that names a delivery, and the end offsets once that has arrived."""
@@ -278,6 +299,21 @@ class FolderTopic:
         return (self.folder if self.folder.exists() else self.folder.create()).path
 
 
+def _is_routed(rows: DataFrame) -> bool:
+    return {"_task", "_row"} <= set(rows.columns)
+
+
+def _with_offsets(routed: DataFrame, runs: DataFrame, sent: Column) -> DataFrame:
+    offset = F.col("_row") + F.col("_shift")
+    in_its_run = (offset - F.col("_first")).between(0, F.col("_size") - 1)
+    checked = F.when(in_its_run, offset).when(sent, F.raise_error(_CHANGED))
+    return (
+        routed.join(runs, ["_task", "partition_id"], "left")
+        .withColumn("record_offset", checked)
+        .drop("_task", "_row", "_shift", "_first", "_size")
+    )
+
+
 def _named_position(start: str) -> str:
     if start not in ("earliest", "latest"):
         raise ValueError(f"A stream starts at 'earliest', 'latest' or given offsets, not {start!r}")

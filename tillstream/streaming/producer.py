@@ -62,14 +62,20 @@ class PublishJob(PerBatchJob):
             return
         name, limit = f"{self.producer_id}-{batch_id:010d}", self.topic.max_value_bytes
         fits = F.col("value_bytes") <= limit
-        with cached(rows.withColumn("value_bytes", F.length("value").cast("long"))) as sends:
+        # Of a value that is refused, only the size is kept.
+        sends = rows.withColumn("value_bytes", F.length("value").cast("long"))
+        sends = sends.withColumn("value", F.when(fits, F.col("value")))
+        # Cached rows can be lost with their executor, and must then get the same places again.
+        if _has_repeatable_order(rows):
+            sends = self.topic.route(sends, fits)
+        with cached(sends):
             try:
                 delivery = self.topic.publish(sends.where(fits), name)
             except Exception as failure:
                 self._log_failure(sends, batch_id, failure)
                 raise
-            refusals = self._errors(sends.where(~fits), f"The value is larger than {limit} bytes")
-            self.table.write(batch_id, self._lines(delivery.records, F.lit(None)).union(refusals))
+            refusals = self._errors(~fits, f"The value is larger than {limit} bytes")
+            self.table.write(batch_id, self._lines(delivery.with_positions(sends, fits), refusals))
         self.published += delivery.count
         figures = {"batch_id": batch_id, "records": delivery.count, "in_run": self.published}
         log.info(
@@ -82,11 +88,13 @@ class PublishJob(PerBatchJob):
         reason = f"{type(failure).__name__}: {failure}".splitlines()[0]
         context = fields(batch_id=batch_id, error=reason)
         log.error("Batch %d failed and does not count as published", batch_id, extra=context)
-        (self.output / f"failed/{batch_id}-{uuid4().hex}").write_once(self._errors(sends, reason))
-
-    def _errors(self, sends: DataFrame, reason: str) -> DataFrame:
         unplaced = sends.withColumns({name: F.lit(None).cast("long") for name in POSITION})
-        return self._lines(unplaced, F.lit(reason))
+        lines = self._lines(unplaced, self._errors(F.lit(True), reason))
+        (self.output / f"failed/{batch_id}-{uuid4().hex}").write_once(lines)
+
+    def _errors(self, failed: Column, reason: str) -> Column:
+        """The ``reason`` for each send that ``failed`` and left no record; null for the others."""
+        return F.when(failed & F.isnull("record_offset"), reason)
 
     def _lines(self, sends: DataFrame, error: Column) -> DataFrame:
         return sends.select(
@@ -98,3 +106,9 @@ class PublishJob(PerBatchJob):
             error.cast("string").alias("error_text"),
             "value_bytes",
         )
+
+
+def _has_repeatable_order(rows: DataFrame) -> bool:
+    """Whether a task that runs again gets the same rows in the same order, as without a shuffle."""
+    level = rows._jdf.queryExecution().toRdd().outputDeterministicLevel()
+    return level.toString() == "DETERMINATE"
